@@ -61,7 +61,7 @@ def day_label(day: ColumnOrName) -> Column:
 
 def month_name(day: ColumnOrName, month_names: Sequence[str] = rules.MONTH_NAMES) -> Column:
     """The capitalised name of the day's month."""
-    return F.element_at(F.lit([name.capitalize() for name in month_names]), F.month(day))
+    return F.try_element_at(F.lit([name.capitalize() for name in month_names]), F.month(day))
 
 
 def period_labels(day: ColumnOrName, month_names: Sequence[str] = rules.MONTH_NAMES) -> Column:

@@ -100,6 +100,16 @@ def tariff_sheet(tariffs: DataFrame) -> DataFrame:
     )
 
 
+def tariff_summary(tariffs: DataFrame, period: str) -> DataFrame:
+    """One row per route that the period prices: its number of `tariff_rows` and highest `tariff`."""
+    column = require_period(period, tariffs.columns).name
+    return (
+        having(tariff_sheet(tariffs), column)
+        .groupBy("route")
+        .agg(F.count("*").alias("tariff_rows"), F.max(column).alias("tariff"))
+    )
+
+
 def period_tariffs(periods: Sequence[TariffPeriod]) -> Column:
     """Unpivots a `tariff_sheet` row into `tariff_period`, `valid_from`, `valid_to` and `tariff`."""
     cells = [

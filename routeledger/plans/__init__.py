@@ -3,3 +3,66 @@
 Every job takes a session and the folder of input tables. A job that stores tables also takes a
 `store_dir`; without one it works in a new folder under `spark.checkpoint.dir`.
 """
+
+from routeledger.plans.incident_details import (
+    attribute_incidents,
+    damage_by_category,
+    extract_priced_incidents,
+    unclassified_incidents,
+)
+from routeledger.plans.loading import (
+    ingest_daily_csv,
+    ingest_daily_exports,
+    load_reference_workbooks,
+    merge_exports_into_trips,
+    read_trip_workbooks,
+)
+from routeledger.plans.reports import (
+    completion_report,
+    damage_report,
+    plan_fact_report,
+    prepare_trips,
+    publish_report_files,
+    route_mileage_report,
+    run_monthly_reports,
+    site_completion_summary,
+)
+from routeledger.plans.restating import backfill_plan_fact, morning_refresh, restate_one_month
+from routeledger.plans.revisions import merge_distance_versions, upsert_route_rates
+from routeledger.plans.snapshot import snapshot_database
+from routeledger.plans.trip_details import (
+    completion_subtotals,
+    match_trip_allocations,
+    plan_fact_full_loss,
+    trip_distances_as_of,
+)
+
+__all__ = [
+    "attribute_incidents",
+    "backfill_plan_fact",
+    "completion_report",
+    "completion_subtotals",
+    "damage_by_category",
+    "damage_report",
+    "extract_priced_incidents",
+    "ingest_daily_csv",
+    "ingest_daily_exports",
+    "load_reference_workbooks",
+    "match_trip_allocations",
+    "merge_distance_versions",
+    "merge_exports_into_trips",
+    "morning_refresh",
+    "plan_fact_full_loss",
+    "plan_fact_report",
+    "prepare_trips",
+    "publish_report_files",
+    "read_trip_workbooks",
+    "restate_one_month",
+    "route_mileage_report",
+    "run_monthly_reports",
+    "site_completion_summary",
+    "snapshot_database",
+    "trip_distances_as_of",
+    "unclassified_incidents",
+    "upsert_route_rates",
+]

@@ -8,7 +8,7 @@ from routeledger.plans.warehouse import Warehouse, with_month
 from routeledger.session import cached
 from routeledger.sources import exports, workbooks
 from routeledger.sources.dataset import Dataset
-from routeledger.sources.landing import EXPORT_TIME_FORMAT, landed_files
+from routeledger.sources.landing import landed_files
 from routeledger.sources.store import PartitionedTable
 
 
@@ -25,10 +25,7 @@ def load_exports(
     newest = exports.recent_exports(files)
     marks = warehouse.progress(f"exports-into-{target.name}")
     loaded = dict(sorted(mark.split("_") for mark in marks.names()))
-    offered = newest.select(
-        F.col("report_day").cast("string"),
-        F.date_format("exported_at", f"{EXPORT_TIME_FORMAT}.SSSSSS"),
-    )
+    offered = newest.selectExpr("string(report_day)", "translate(string(exported_at), ' :', 'T-')")
     due = {day: time for day, time in offered.collect() if time >= loaded.get(day, "")}
 
     due_files = exports.files_of(files.where(F.col("report_day").isin(*due)), newest)

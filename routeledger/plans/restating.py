@@ -33,7 +33,7 @@ def _restate(
 def _seed_figures(data: Dataset, warehouse: Warehouse, period: str) -> None:
     """Give a store that holds no daily figures yet those of the input trips."""
     progress = warehouse.progress("daily_figures")
-    if not warehouse.daily_figures.units():
+    if not warehouse.daily_figures.values():
         progress.mark("seeding")
     if progress.is_marked("seeding") and not progress.is_marked("seeded"):
         _restate(data, warehouse, None, period)
@@ -141,14 +141,13 @@ def backfill_plan_fact(
     data.check("inbox_files", *TRIP_TABLES)
     progress, history = warehouse.progress(f"backfill-{backfill_id}"), warehouse.trip_history
     if not progress.is_marked("gathered"):
-        history.replace(with_month(trip_history(data)), covering=history.units())
+        history.replace(with_month(trip_history(data)), covering=history.values())
         progress.mark("gathered")
 
-    pending = [month for month in history.units() if not progress.is_marked(month)]
+    warehouse.daily_figures.create()
+    pending = [month for month in history.values() if not progress.is_marked(month)]
     for months in batched(pending, months_per_step):
         _restate(data, warehouse, months, period=None, trips=history.read(months))
         for month in months:
             progress.mark(month)
-    if not history.units():
-        _restate(data, warehouse, [], period=None, trips=history.read())
     return as_doubles(_stored_figures(warehouse))

@@ -1,6 +1,7 @@
 """The operator's business vocabulary: every label, list and rate that the reports depend on."""
 
 from dataclasses import dataclass
+from datetime import date
 from decimal import Decimal
 
 # Reports are made for the whole company and for each of these sites.
@@ -29,6 +30,9 @@ PENALTY_FEE = 1000
 # The tariff period that prices trips when a job is not given another.
 DEFAULT_PERIOD = "p20250401_20250630"
 
+# The first day that models predict rather than learn from, when a job is not given another.
+DEFAULT_CUTOFF = date(2025, 6, 1)
+
 # Responsibility categories in report order, keyed by the prefix of their report columns.
 CATEGORIES = {
     "no_driver": "Отсутствие водителя",

@@ -26,7 +26,6 @@ HEADINGS = {
 }
 TRIP_FIELDS = ("route", "reason", "direction", "planned_start", "duty")
 
-_FILE_COLUMNS = ("file_id", "file_path", "report_day", "exported_at")
 _QUOTED_TEXT = r'(?:[^"]++|"")*+'
 _FIELD = rf'(?:"{_QUOTED_TEXT}"|(?!"))[^;]*+'
 
@@ -74,18 +73,19 @@ def export_lines(files: DataFrame) -> DataFrame:
 
     Line 1 stands for the file: its cause is the file's, and a rejected file has no other lines.
     """
+    file_columns = [name for name in files.columns if name != "body"]
     text = F.col("body").cast("string")
     file_cause = (
         F.when(F.octet_length("body") == 0, "empty_file")
         .when(~F.is_valid_utf8(text), "not_utf8")
-        .when(~text.rlike(rf"^﻿?{';'.join(HEADINGS.values())}(?:\r?\n|\z)"), "wrong_header")
+        .when(~text.rlike(rf"^\uFEFF?{';'.join(HEADINGS.values())}(?:\r?\n|\z)"), "wrong_header")
     )
     first_line = F.array(F.substring_index(F.make_valid_utf8(text), "\n", 1))
     lines = F.when(F.isnull("file_cause"), F.split(text, r"\r?\n")).otherwise(first_line)
     numbered = (
         spread(files, "file_id")
         .withColumn("file_cause", computed_once(file_cause))
-        .select(*_FILE_COLUMNS, "file_cause", F.posexplode(lines).alias("position", "line"))
+        .select(*file_columns, "file_cause", F.posexplode(lines).alias("position", "line"))
         .where("position = 0 OR line != ''")
         .withColumn("fields", computed_once(_split_fields(F.col("line"))))
     )
@@ -100,7 +100,7 @@ def export_lines(files: DataFrame) -> DataFrame:
         .when(~parse_day(field("service_date")).eqNullSafe(F.col("report_day")), "wrong_day")
     )
     return numbered.select(
-        *_FILE_COLUMNS,
+        *file_columns,
         (F.col("position") + 1).alias("line_no"),
         "line",
         cause.alias("cause"),

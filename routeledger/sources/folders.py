@@ -25,6 +25,9 @@ class Folder:
     def exists(self) -> bool:
         return self._file_system.exists(self._path)
 
+    def create(self) -> None:
+        self._file_system.mkdirs(self._path)
+
     def names(self, prefix: str = "") -> Iterator[str]:
         """The names in the folder that start with `prefix`, fetched as they are asked for."""
         if not self.exists():

@@ -83,9 +83,13 @@ class PartitionedTable:
     def name(self) -> str:
         return self.path.rpartition("/")[2]
 
-    def units(self) -> list[str]:
-        """The units that have been written, found without reading any data."""
-        level = self.partition_by.index(self.unit)
+    def create(self) -> None:
+        """Make the table readable, as empty, for a job that may find nothing to write."""
+        Folder.at(self.spark, self.path).create()
+
+    def values(self, partition_column: str = "report_month") -> list[str]:
+        """The values that have been written of a partition column. No data is read."""
+        level = self.partition_by.index(partition_column)
         partitions = _partition_files(Folder.at(self.spark, self.path), self.partition_by)
         return sorted({_value(partition[level]) for partition in partitions})
 

@@ -1,0 +1,69 @@
+"""Exactly-once table upkeep for streams.
+
+A micro-batch is first written to a journal under its own number. The days that it touches are then
+worked out again from the journal and replaced in the result table. Neither step reads what it
+writes, so a batch that is replayed after a stop, at any point, leaves the same tables.
+"""
+
+from collections.abc import Callable, Iterable, Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
+
+from routeledger.plans.warehouse import Warehouse, with_month
+from routeledger.schemas import Schema
+from routeledger.sources.store import PartitionedTable
+
+
+class Journal:
+    """Everything that a stream has delivered, by month and micro-batch. `day` is never null."""
+
+    def __init__(self, warehouse: Warehouse, name: str, schema: Schema, day: str = "service_date"):
+        self._day = day
+        self._table = PartitionedTable(
+            warehouse.spark,
+            warehouse.path(name),
+            {**schema, "report_month": "string", "batch_id": "bigint"},
+            partition_by=["report_month", "batch_id"],
+            unit="batch_id",
+        )
+
+    def append(self, rows: DataFrame, batch_id: int) -> list[str]:
+        """Record a batch, in place of any earlier try at it, and return the days that it touches."""
+        stamped = with_month(rows, self._day).withColumn("batch_id", F.lit(batch_id))
+        self._table.replace(stamped, covering=[str(batch_id)])
+        days = self._table.read([str(batch_id)]).select(self._day).distinct()
+        return sorted(day for (day,) in days.select(F.col(self._day).cast("string")).collect())
+
+    def months(self) -> list[str]:
+        return self._table.values()
+
+    def read_months(self, months: Iterable[str]) -> DataFrame:
+        return self._table.read().where(F.col("report_month").isin(*months))
+
+    def read_days(self, days: Sequence[str]) -> DataFrame:
+        return self.read_months({day[:-3] for day in days}).where(F.col(self._day).isin(*days))
+
+
+def rebuild_days(
+    journal: Journal, table: PartitionedTable, summarise: Callable[[DataFrame], DataFrame]
+) -> Callable[[DataFrame, int], None]:
+    """A batch handler that keeps every day of `table` equal to `summarise` of the journal's day."""
+    table.create()
+
+    def handle(rows: DataFrame, batch_id: int) -> None:
+        if days := journal.append(rows, batch_id):
+            table.replace(with_month(summarise(journal.read_days(days))))
+
+    return handle
+
+
+def catch_up(writer: DataStreamWriter, warehouse: Warehouse, name: str) -> None:
+    """Run a stream from its checkpoint until it has read all that has arrived."""
+    checkpoint = warehouse.path(f"checkpoints/{name}")
+    query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+    try:
+        query.awaitTermination()
+    finally:
+        query.stop()
