@@ -104,10 +104,12 @@ def route_revenue_bridge(
     groups = having(priced_tally(Dataset(spark, data_dir), period), *PRICE_GROUP)
     # Spark keeps six decimals in the widest products and revenue has seven, so it is carried in
     # tenths. Every difference below is then exact, and an effect that is zero comes out as zero.
+    revenue = F.sum(times("fact_trips", trip_cost()))
     figures = F.struct(
         F.sum("plan_trips").cast("decimal(18,0)").alias("plan"),
         F.sum("fact_trips").cast("decimal(18,0)").alias("fact"),
-        (F.sum(times("fact_trips", trip_cost())) * 10).cast("decimal(38,6)").alias("tenths"),
+        revenue.cast("double").alias("revenue"),
+        (revenue * 10).cast("decimal(38,6)").alias("tenths"),
     )
     months = groups.groupBy("route", _first_of_month()).agg(figures.alias("now"))
     history = Window.partitionBy("route").orderBy("month")
@@ -116,7 +118,7 @@ def route_revenue_bridge(
         .withColumns({"was": F.lag("now").over(history), "was_month": F.lag("month").over(history)})
         .where("add_months(was_month, 1) = month")
     )
-    prior_revenue = ratio("was.tenths", F.lit(10))
+    prior_revenue = F.col("was.revenue")
     more_planned = ratio(F.expr("now.plan - was.plan"), "was.plan")
     more_completed = ratio(
         F.expr("now.fact * was.plan - now.plan * was.fact"), F.expr("was.plan * was.fact")
@@ -128,7 +130,7 @@ def route_revenue_bridge(
         "route",
         month_label("month").alias("report_month"),
         prior_revenue.alias("prior_revenue"),
-        ratio("now.tenths", F.lit(10)).alias("revenue"),
+        "now.revenue",
         (more_planned * prior_revenue + 0.0).alias("schedule_effect"),
         (more_completed * prior_revenue + 0.0).alias("completion_effect"),
         more_valuable.alias("value_effect"),

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from routeledger.functions import clean_reason, loss_cause
 from routeledger.operators.components import connected_components
 from routeledger.operators.filters import having
+from routeledger.operators.joins import join_lookup
 from routeledger.session import materialize, spread
 from routeledger.sources.dataset import Dataset
 
@@ -55,4 +56,4 @@ def reason_spelling_groups(spark: SparkSession, data_dir: str, least_length: int
         F.count("*").alias("group_causes"),
         F.sum("trip_count").alias("group_trips"),
     )
-    return members.join(groups, "root").drop("root", "node")
+    return join_lookup(members, groups, ["root"]).drop("root", "node")

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from routeledger import rules
 from routeledger.functions import ratio, total
 from routeledger.operators.filters import having
+from routeledger.operators.joins import join_lookup
 from routeledger.operators.ordering import first_per_key
 from routeledger.plans.inputs import attributed_incidents
 from routeledger.schemas import as_doubles
@@ -13,6 +14,8 @@ from routeledger.session import materialize, spread
 from routeledger.sources.dataset import Dataset
 
 _CLAUSE_END = r'[,;.:!?()"«»\r\n]'
+# A word together with the prepositions and particles before it, which say little on their own.
+_WORD = r"((?:\p{L}{1,3} (?=\p{L}))*+\p{L}++)"
 _PHRASES_OF_WORDS = """
     transform(
         sequence(1, greatest(size(words) - 1, 1)),
@@ -26,7 +29,7 @@ def note_phrases(notes: DataFrame) -> DataFrame:
     clauses = notes.withColumn(
         "clause", F.explode(F.array_distinct(F.split(F.lower("note"), _CLAUSE_END)))
     )
-    words = clauses.withColumn("words", F.regexp_extract_all("clause", F.lit(r"(\p{L}+)")))
+    words = clauses.withColumn("words", F.regexp_extract_all("clause", F.lit(_WORD)))
     phrases = words.withColumn("phrase", F.explode(F.expr(_PHRASES_OF_WORDS)))
     return phrases.where("phrase != ''").drop("note", "clause", "words").distinct()
 
@@ -42,7 +45,7 @@ def telling_phrases(phrases: DataFrame, notes: DataFrame, least_entries: int) ->
     together = phrases.groupBy("phrase", "event").agg(F.sum("entries").alias("entries"))
     entries = F.col("entries")
     sums = (
-        together.join(events, "event")
+        join_lookup(together, events, ["event"])
         .groupBy("phrase")
         .agg(
             F.sum(entries).alias("entries"),
@@ -78,14 +81,15 @@ def incident_note_themes(spark: SparkSession, data_dir: str, least_entries: int
     unclaimed = F.col("category") == rules.UNKNOWN_CATEGORY
     open_notes = notes.where(unclaimed)
     phrases = materialize(note_phrases(open_notes), "phrases")
-    weighed = phrases.join(telling_phrases(phrases, open_notes, least_entries), "phrase")
-    themed = first_per_key(weighed, ["note_id", "event"], [F.desc("weight"), "phrase"]).join(
-        open_notes.select("note_id", "event", "note"), ["note_id", "event"]
-    )
+    weights = telling_phrases(phrases, open_notes, least_entries)
+    weighed = join_lookup(phrases, weights, ["phrase"], "inner")
+    note = ["note_id", "event"]
+    most_telling = [F.desc("weight"), F.length("phrase").desc(), "phrase"]
+    themed = first_per_key(weighed, note, most_telling).join(open_notes.select(*note, "note"), note)
     themes = themed.groupBy("phrase").agg(
         F.sum("entries").alias("entries"),
         F.sum("damage").alias("damage"),
-        F.min(F.struct(F.length("note"), "note"))["note"].alias("example_note"),
+        F.max(F.struct("entries", "note"))["note"].alias("example_note"),
     )
     claimed_phrases = note_phrases(spread(notes.where(~unclaimed), "note_id").drop("damage"))
     return as_doubles(

@@ -7,6 +7,7 @@ from routeledger import rules
 from routeledger.functions import column_number, duty_number, month_label
 from routeledger.operators.allocations import DUTY_DAY, allocation_rows, listed_duties
 from routeledger.operators.filters import exclude_routes, having, service_trips
+from routeledger.operators.joins import join_lookup
 from routeledger.operators.lookups import ROUTE_DAY
 from routeledger.operators.ordering import stack_levels
 from routeledger.sources.dataset import Dataset
@@ -40,7 +41,7 @@ def duty_roster_audit(spark: SparkSession, data_dir: str) -> DataFrame:
         .when(F.col("rows_with_duties") > 0, "unlisted")
     )
     doubtful = duties.where("column_count > 1 OR trip_count = 0 OR NOT listed")
-    findings = doubtful.join(rosters, ROUTE_DAY, "left").select(
+    findings = join_lookup(doubtful, rosters, ROUTE_DAY).select(
         *DUTY_DAY, finding.alias("finding"), "trip_count", "column_count"
     )
     return having(findings, "finding")

@@ -7,6 +7,7 @@ from routeledger import rules
 from routeledger.functions import duty_number, parse_day, start_hour
 from routeledger.operators.counts import tally
 from routeledger.operators.filters import project_trips, service_trips, with_service_day
+from routeledger.operators.joins import join_lookup
 from routeledger.operators.lookups import ROUTE_DAY
 from routeledger.operators.versions import SCHEDULED_TRIP, latest_versions
 from routeledger.plans.warehouse import RAW_TRIP, Warehouse
@@ -28,7 +29,8 @@ def check_trips(trips: DataFrame, distances: DataFrame) -> DataFrame:
         "bad_start": F.isnotnull("planned_start") & start_hour("planned_start").isNull(),
         "blank_reason": F.trim("reason").eqNullSafe(""),
     }
-    return project_trips(trips).join(known_routes, "route", "left").withColumns(flags).drop("known")
+    looked_up = join_lookup(project_trips(trips), known_routes, ["route"])
+    return looked_up.withColumns(flags).drop("known")
 
 
 def validate_trips(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from routeledger.operators.allocations import attach_allocation
 from routeledger.operators.counts import tally
 from routeledger.operators.filters import having, service_trips
+from routeledger.operators.joins import join_lookup
 from routeledger.operators.lookups import ROUTE_DAY
 from routeledger.session import materialize
 from routeledger.sources.dataset import Dataset
@@ -32,7 +33,8 @@ def _with_route_factors(cells: DataFrame, columns: DataFrame, loss_rate: float)
     route = Window.partitionBy("route")
     expected = F.col("plan_trips") * F.exp("log_factor") * loss_rate
     route_expected = F.sum(expected).over(route) + PRIOR_LOSSES
-    return cells.join(columns.select("fleet_column", "log_factor"), "fleet_column").withColumns(
+    factors = columns.select("fleet_column", "log_factor")
+    return join_lookup(cells, factors, ["fleet_column"]).withColumns(
         {
             "route_factor": (F.sum("lost_trips").over(route) + PRIOR_LOSSES) / route_expected,
             "own_share": expected / route_expected,

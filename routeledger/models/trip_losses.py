@@ -120,11 +120,13 @@ def route_loss_clusters(
         F.count("*").alias("lost_trips"), *(share.alias(name) for name, share in shares.items())
     )
     profiles = materialize(routes.where(F.col("lost_trips") >= least_lost), "loss-profiles")
-    if profiles.isEmpty():
+    clusters = min(clusters, profiles.select(*shares).distinct().count())
+    if clusters < 2:
         return profiles.withColumn("cluster_id", F.lit(0))
 
     points = VectorAssembler(inputCols=list(shares), outputCol="features").transform(profiles)
-    model = KMeans(k=clusters, seed=1).fit(points)
+    # A seeding step for each cluster makes sure that even very few profiles yield enough centres.
+    model = KMeans(k=clusters, initSteps=clusters, seed=1).fit(points)
     lateness = [centre @ range(len(shares)) for centre in model.clusterCenters()]
     earliest_first = sorted(range(len(lateness)), key=lateness.__getitem__)
     cluster_id = F.array_position(F.lit(earliest_first), F.col("prediction")) - 1

@@ -9,15 +9,18 @@ from pyspark.sql import functions as F
 
 from routeledger.functions import column_number, duty_number
 from routeledger.operators.filters import having
+from routeledger.operators.joins import join_lookup
 from routeledger.operators.lookups import ROUTE_DAY
 from routeledger.operators.ordering import first_per_key
+from routeledger.session import spread
 
 DUTY_DAY = [*ROUTE_DAY, "duty_number"]
 
 
 def allocation_rows(allocations: DataFrame) -> DataFrame:
     """The allocations that name a route and a day, with the label read as `fleet_column`."""
-    return having(allocations, "route", "alloc_date").select(
+    key = ["route", "alloc_date"]
+    return spread(having(allocations, *key), *key).select(
         "route",
         F.col("alloc_date").alias("service_date"),
         "src_order",
@@ -43,13 +46,13 @@ def _first_allocations(candidates: DataFrame, keys: list[str], name: str) -> Dat
 def attach_day_allocation(rows: DataFrame, allocations: DataFrame) -> DataFrame:
     """Add `day_allocation`, the route's first allocation of the day, whatever duties it lists."""
     first = _first_allocations(allocation_rows(allocations), ROUTE_DAY, "day_allocation")
-    return rows.join(first, ROUTE_DAY, "left")
+    return join_lookup(rows, first, ROUTE_DAY)
 
 
 def prefer_duty_allocation(trips: DataFrame, allocations: DataFrame) -> DataFrame:
     """Settle on the first allocation that lists the trip's duty, else on its `day_allocation`."""
     first = _first_allocations(listed_duties(allocations), DUTY_DAY, "duty_allocation")
-    joined = trips.withColumn("duty_number", duty_number("duty")).join(first, DUTY_DAY, "left")
+    joined = join_lookup(trips.withColumn("duty_number", duty_number("duty")), first, DUTY_DAY)
     chosen = F.coalesce("duty_allocation", "day_allocation")
     match_kind = (
         F.when(F.isnotnull("duty_allocation"), "duty")

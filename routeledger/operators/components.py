@@ -7,6 +7,7 @@ and Beyond" (2014). It needs few passes even on long chains, and never gathers a
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from routeledger.operators.joins import join_lookup
 from routeledger.session import materialize
 
 
@@ -17,12 +18,12 @@ def _lowest_neighbours(links: DataFrame) -> DataFrame:
 def _large_star(links: DataFrame) -> DataFrame:
     """Pass each link on to the lowest neighbour of its lower end."""
     onward = _lowest_neighbours(links).withColumnRenamed("node", "root")
-    return links.join(onward, "root", "left").selectExpr("node", "coalesce(lowest, root) AS root")
+    return join_lookup(links, onward, ["root"]).selectExpr("node", "coalesce(lowest, root) AS root")
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Link each node, and its other lower neighbours, to the lowest of them."""
-    return links.join(_lowest_neighbours(links), "node").selectExpr(
+    return join_lookup(links, _lowest_neighbours(links), ["node"]).selectExpr(
         "if(root = lowest, node, root) AS node", "lowest AS root"
     )
 

@@ -117,8 +117,8 @@ def fill_department(entries: DataFrame, event_codes: DataFrame) -> DataFrame:
     return coded.withColumn("department", F.coalesce("responsible_department", "department"))
 
 
-def _names_department(rule: ResponsibilityRule, department: ColumnOrName) -> Column:
-    return text_matches(department, rf"^(?:{rule.departments})\z")
+def _is_one_of(department: ColumnOrName, departments: str) -> Column:
+    return text_matches(department, rf"^(?:{departments})\z")
 
 
 def responsibility_category(
@@ -129,7 +129,7 @@ def responsibility_category(
     note = F.coalesce("reason_event", F.lit(""))
     category = F.lit(rules.UNKNOWN_CATEGORY)
     for rule in reversed(responsibility):
-        applies = _names_department(rule, department)
+        applies = _is_one_of(department, rule.departments)
         if rule.unless_note:
             applies &= ~note.contains(rule.unless_note)
         category = F.when(applies, rule.category).otherwise(category)
@@ -153,19 +153,14 @@ def attribute(priced: DataFrame, column_sites: DataFrame, event_codes: DataFrame
     )
 
 
-def unclassified(
-    classified: DataFrame, responsibility: Sequence[ResponsibilityRule] = rules.RESPONSIBILITY_RULES
-) -> DataFrame:
+def unclassified(classified: DataFrame) -> DataFrame:
     """The entries that no rule claims, with the cause as `miss_kind`.
 
-    A department that some rule names can only have failed on its note about an absent bus driver.
+    An operating unit's entry can only have failed on a note that the bus had nobody to drive it.
     """
-    named_by_a_rule = F.lit(False)
-    for rule in responsibility:
-        named_by_a_rule |= _names_department(rule, "department")
     miss_kind = (
         F.when(F.isnull("department"), "no_department")
-        .when(named_by_a_rule, "driver_absence")
+        .when(_is_one_of("department", rules.OPERATING_UNITS), "driver_absence")
         .otherwise("unknown_department")
     )
     unknown = classified.where(F.col("category") == rules.UNKNOWN_CATEGORY)

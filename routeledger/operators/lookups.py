@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from routeledger.functions import directional_km, route_key
 from routeledger.operators.filters import having
+from routeledger.operators.joins import join_lookup
 from routeledger.operators.ordering import first_per_key
 from routeledger.periods import TariffPeriod, periods_in, require_period
 from routeledger.schemas import TARIFF
@@ -26,13 +27,12 @@ def per_route_day(
 
     If the sheets can be broadcast, the trips stay where they are. Otherwise a join on route would
     send the busiest route to one task, so the lookups run on the distinct route-days, where it
-    weighs no more than any other. One join on route and day, which adaptive execution can split
-    further, then brings the answers back.
+    weighs no more than any other. One join on route and day then brings the answers back.
     """
     if fits_broadcast(*sheets):
         return look_up(trips)
     route_days = trips.select(*ROUTE_DAY).distinct()
-    return trips.join(look_up(route_days), ROUTE_DAY, "left")
+    return join_lookup(trips, look_up(route_days), ROUTE_DAY)
 
 
 def distance_versions(distances: DataFrame) -> DataFrame:
@@ -142,3 +142,15 @@ def attach_tariff(trips: DataFrame, tariffs: DataFrame, period: str | None) -> D
         tariff = F.when(condition, F.col(column)).otherwise(tariff)
     joined = trips.join(tariff_sheet(tariffs).select("route", *applies), "route", "left")
     return joined.withColumns({"tariff": tariff, "tariff_period": name}).drop(*applies)
+
+
+def attach_route_terms(
+    rows: DataFrame,
+    distances: DataFrame,
+    capacity: DataFrame,
+    tariffs: DataFrame,
+    period: str | None,
+) -> DataFrame:
+    """Add the distance version, the capacity and the tariff. The three joins share one shuffle."""
+    versioned = attach_version(rows, distance_versions(distances))
+    return attach_tariff(attach_capacity(versioned, capacity), tariffs, period)

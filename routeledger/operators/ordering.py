@@ -78,9 +78,16 @@ def running_sums(
     local = ranged.withColumns(
         {name: F.sum(amount).over(within_range) for name, amount in amounts.items()}
     )
+
+    def running(name: str) -> Column:
+        # Spark would give up a decimal place to add two sums of the full 38 digits.
+        kind = dict(local.dtypes)[name].replace("decimal(38,", "decimal(37,")
+        before, within = (F.zeroifnull(part).cast(kind) for part in (f"_{name}_before", name))
+        return (before + within).alias(name)
+
     return local.join(offsets, ["_group", "_range"]).select(
         *(f"`{name}`" for name in rows.columns),
-        *((F.zeroifnull(f"_{name}_before") + F.zeroifnull(name)).alias(name) for name in amounts),
+        *map(running, amounts),
         *(f"{name}_total" for name in amounts),
     )
 

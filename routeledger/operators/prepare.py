@@ -5,14 +5,7 @@ from pyspark.sql import DataFrame
 from routeledger import rules
 from routeledger.operators.allocations import attach_day_allocation, prefer_duty_allocation
 from routeledger.operators.filters import project_trips, service_trips
-from routeledger.operators.lookups import (
-    attach_capacity,
-    attach_tariff,
-    attach_version,
-    distance_versions,
-    per_route_day,
-    with_distance,
-)
+from routeledger.operators.lookups import attach_route_terms, per_route_day, with_distance
 from routeledger.schemas import TRIP_COLUMNS
 
 PREPARED_COLUMNS = (*TRIP_COLUMNS, "distance_km", "capacity", "tariff", "fleet_column", "site")
@@ -34,8 +27,7 @@ def enrich_trips(
     """
 
     def look_up(rows: DataFrame) -> DataFrame:
-        rows = attach_version(rows, distance_versions(distances))
-        rows = attach_tariff(attach_capacity(rows, capacity), tariffs, period)
+        rows = attach_route_terms(rows, distances, capacity, tariffs, period)
         return rows if allocations is None else attach_day_allocation(rows, allocations)
 
     enriched = with_distance(per_route_day(trips, look_up, [distances, capacity, tariffs]))

@@ -7,6 +7,9 @@ from collections.abc import Iterable
 from dataclasses import dataclass
 from datetime import date, datetime, timedelta
 
+# One month key such as `04_2025`, several of them, or None for every month that occurs.
+Months = str | Iterable[str] | None
+
 # Accepted spellings, each as a pattern and the date format of what the pattern captures.
 _MONTH_SPELLINGS = ((r"([0-9]{1,2}_[0-9]{4})", "%m_%Y"), (r"([0-9]{4}-[0-9]{2})", "%Y-%m"))
 _PERIOD_SPELLINGS = (
@@ -52,7 +55,7 @@ class Month:
         return self.first_day.replace(month=self.first_day.month + 1) - timedelta(days=1)
 
 
-def parse_months(keys: str | Iterable[str] | None) -> list[Month] | None:
+def parse_months(keys: Months) -> list[Month] | None:
     """Read one month key or several. None stays None and means every month that occurs."""
     if keys is None:
         return None

@@ -25,6 +25,7 @@ from routeledger.plans.reports import (
     publish_report_files,
     route_mileage_report,
     run_monthly_reports,
+    run_stages,
     site_completion_summary,
 )
 from routeledger.plans.restating import backfill_plan_fact, morning_refresh, restate_one_month
@@ -60,6 +61,7 @@ __all__ = [
     "restate_one_month",
     "route_mileage_report",
     "run_monthly_reports",
+    "run_stages",
     "site_completion_summary",
     "snapshot_database",
     "trip_distances_as_of",

@@ -6,9 +6,8 @@ from pyspark.sql import functions as F
 from routeledger.functions import total
 from routeledger.operators.damage import damage_by_site
 from routeledger.operators.incidents import unclassified
-from routeledger.periods import parse_months
+from routeledger.periods import Months, parse_months
 from routeledger.plans.inputs import attributed_incidents, priced_incidents
-from routeledger.plans.report_run import Months
 from routeledger.plans.warehouse import with_month
 from routeledger.schemas import as_doubles
 from routeledger.sources.dataset import Dataset

@@ -8,7 +8,7 @@ from routeledger import rules
 from routeledger.operators.counts import tally
 from routeledger.operators.filters import having, lost_service_trips, project_trips, service_trips
 from routeledger.operators.incidents import ACTS, FORECASTS, IncidentLog, attribute, priced_entries
-from routeledger.operators.lookups import ROUTE_DAY
+from routeledger.operators.lookups import ROUTE_DAY, attach_route_terms, with_distance
 from routeledger.operators.prepare import enrich_trips
 from routeledger.periods import Month
 from routeledger.sources.dataset import Dataset
@@ -30,7 +30,7 @@ def priced_tally(data: Dataset, period: str = rules.DEFAULT_PERIOD) -> DataFrame
     Counting comes before the lookups, so the busiest route brings them no more rows than another.
     """
     counts = tally(service_trips(data["trips"]), [*ROUTE_DAY, "direction"])
-    return enrich_trips(counts, *data.route_sheets, period=period)
+    return with_distance(attach_route_terms(counts, *data.route_sheets, period))
 
 
 def allocated_tally(data: Dataset, period: str = rules.DEFAULT_PERIOD) -> DataFrame:

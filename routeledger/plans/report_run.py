@@ -2,7 +2,7 @@
 
 import logging
 import time
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,7 +14,7 @@ from routeledger.operators.filters import project_trips, trips_in_months
 from routeledger.operators.lookups import ROUTE_DAY
 from routeledger.operators.plan_fact import plan_fact_by_scope, route_mileage
 from routeledger.operators.prepare import prepare_trips
-from routeledger.periods import parse_months, require_period
+from routeledger.periods import Months, parse_months, require_period
 from routeledger.plans.inputs import INCIDENT_TABLES, TRIP_TABLES, attributed_incidents
 from routeledger.plans.publishing import Publisher
 from routeledger.plans.warehouse import Warehouse, with_month
@@ -24,8 +24,6 @@ from routeledger.sources.store import PartitionedTable
 
 log = logging.getLogger(__name__)
 
-Months = str | Iterable[str] | None
-
 STAGES = ("prepare", "plan_fact", "completion", "site_summary", "mileage", "damage")
 
 

@@ -4,6 +4,7 @@
 names the tariff period. Each job returns its rows as read back from the store.
 """
 
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,7 +14,8 @@ from routeledger.functions import total
 from routeledger.operators.damage import MATRIX_CELLS
 from routeledger.operators.plan_fact import MEASURES
 from routeledger.operators.prepare import PREPARED_COLUMNS
-from routeledger.plans.report_run import Months, ReportRun
+from routeledger.periods import Months
+from routeledger.plans.report_run import ReportRun
 from routeledger.rules import DEFAULT_PERIOD
 from routeledger.schemas import as_doubles
 
@@ -105,21 +107,36 @@ def run_monthly_reports(
     Returns a manifest: for each report and month, the stored rows and a control total by which
     two runs can be compared.
     """
-    run = ReportRun.of(spark, data_dir, store_dir, months, period)
-    run.run("prepare", "plan_fact", "completion", "site_summary", "damage")
+    stages = ["prepare", "plan_fact", "completion", "site_summary", "damage"]
+    return run_stages(spark, data_dir, stages, store_dir, months, period)
+
+
+def run_stages(
+    spark: SparkSession,
+    data_dir: str,
+    stages: Sequence[str],
+    store_dir: str | None = None,
+    months: Months = None,
+    period: str = DEFAULT_PERIOD,
+) -> DataFrame:
+    """Run only some stages, on what earlier runs have stored, and return their manifest.
 
+    The stages are prepare, plan_fact, completion, site_summary, mileage and damage.
+    """
+    run = ReportRun.of(spark, data_dir, store_dir, months, period).run(*stages)
     tables = run.warehouse
     damage_cells = [cell for cell in MATRIX_CELLS if cell.endswith("_damage")]
-    controls = {
-        "prepare_trips": (tables.prepared_trips, ["distance_km"]),
-        "plan_fact_report": (tables.daily_figures, ["max_damage"]),
-        "completion_report": (tables.completion_matrix, ["month_total"]),
-        "site_completion_summary": (tables.site_summary, ["completion_pct"]),
-        "damage_report": (tables.damage_matrix, damage_cells),
+    outputs = {
+        "prepare": ("prepare_trips", tables.prepared_trips, ["distance_km"]),
+        "plan_fact": ("plan_fact_report", tables.daily_figures, ["max_damage"]),
+        "completion": ("completion_report", tables.completion_matrix, ["month_total"]),
+        "site_summary": ("site_completion_summary", tables.site_summary, ["completion_pct"]),
+        "mileage": ("route_mileage_report", tables.route_mileage, ["fact_km"]),
+        "damage": ("damage_report", tables.damage_matrix, damage_cells),
     }
     entries = (
         _manifest_entry(report, run.stored(table), columns)
-        for report, (table, columns) in controls.items()
+        for report, table, columns in map(outputs.get, stages)
     )
     return reduce(DataFrame.union, entries)
 

@@ -10,7 +10,8 @@ WITH stored AS (
     SELECT 'site_completion_summary', report_month, completion_pct::DECIMAL(18, 2)
     FROM site_completion_summary
     UNION ALL
-    SELECT 'damage_report', strftime(date_event, '%Y-%m'), sum(forecast_damage + confirmed_damage)
+    SELECT 'damage_report', strftime(date_event, '%Y-%m'),
+           sum(forecast_damage + confirmed_damage)::DECIMAL(38, 9)
     FROM damage_cells GROUP BY scope, date_event
 )
 SELECT report, report_month, count(*) AS row_count,

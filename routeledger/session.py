@@ -12,6 +12,7 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.session.timeZone": "UTC",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
@@ -22,7 +23,8 @@ def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """A session with the recommended settings. The jobs also run on a session made elsewhere."""
-    builder = SparkSession.builder.appName("routeledger").config(map={**SETTINGS, **(settings or {})})
+    builder = SparkSession.builder.appName("routeledger")
+    builder = builder.config(map={**SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
 
 
@@ -77,11 +79,17 @@ def fits_broadcast(*tables: DataFrame) -> bool:
     return all(2 * _estimated_bytes(table) <= limit for table in tables)
 
 
-def _fills_cores(rows: DataFrame) -> bool:
-    """Whether there is enough data for Spark to split it over most of the cores by itself."""
+def fits_one_task(rows: DataFrame) -> bool:
+    """Whether the data is no larger than what Spark gives one task to scan."""
+    return _estimated_bytes(rows) <= _sql_settings(rows.sparkSession).filesMaxPartitionBytes()
+
+
+def _leaves_cores_idle(rows: DataFrame) -> bool:
+    """Whether the data is so small that Spark would give it to fewer than half of the cores."""
     spark = rows.sparkSession
-    smallest_split = _sql_settings(spark).filesOpenCostInBytes()
-    return 2 * _estimated_bytes(rows) >= smallest_split * spark.sparkContext.defaultParallelism
+    settings = _sql_settings(spark)
+    half_of_cores = settings.filesOpenCostInBytes() * spark.sparkContext.defaultParallelism / 2
+    return _estimated_bytes(rows) < min(half_of_cores, settings.filesMaxPartitionBytes())
 
 
 def _over_cores(rows: DataFrame, *keys: str) -> DataFrame:
@@ -90,9 +98,9 @@ def _over_cores(rows: DataFrame, *keys: str) -> DataFrame:
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Share a small scan out before costly work on each row. A large scan is left alone."""
-    return rows if _fills_cores(rows) else _over_cores(rows, *keys)
+    return _over_cores(rows, *keys) if _leaves_cores_idle(rows) else rows
 
 
 def cluster_by(rows: DataFrame, *keys: str) -> DataFrame:
     """Gather rows by key before a partitioned write. In large data, big keys are split again."""
-    return rows.hint("rebalance", *keys) if _fills_cores(rows) else _over_cores(rows, *keys)
+    return _over_cores(rows, *keys) if _leaves_cores_idle(rows) else rows.hint("rebalance", *keys)

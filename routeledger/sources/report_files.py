@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from routeledger.functions import ColumnOrName
 from routeledger.operators.ordering import running_sums
+from routeledger.session import fits_one_task, spread
 from routeledger.sources.store import store_table
 
 LINE_NUMBER = "№"
@@ -36,11 +37,11 @@ def export_report(
     """Write one numbered, ordered file per partition, replacing as `store_table` does.
 
     `headings` maps the columns to show to their titles. A partition too long for a spreadsheet is
-    numbered in parallel and cut into several files, so no task ever holds more than a few sheets.
+    cut into several files, and a report too large for one task is numbered in parallel ranges.
     """
-    if report.count() <= lines_per_file:
+    if fits_one_task(report):
         position = F.row_number().over(Window.partitionBy(*partition_by).orderBy(*order_by))
-        lines = report.withColumn("_line", position)
+        lines = spread(report, *partition_by).withColumn("_line", position)
     else:
         lines = running_sums(report, partition_by, order_by, {"_line": F.lit(1)})
         lines = lines.repartition(*partition_by, F.floor((F.col("_line") - 1) / lines_per_file))

@@ -7,9 +7,8 @@ from routeledger.functions import damage_share
 from routeledger.operators import damage, filters, incidents
 from routeledger.operators.incidents import ACTS, FORECASTS, IncidentLog
 from routeledger.operators.plan_fact import plan_fact_by_scope
-from routeledger.periods import parse_months
+from routeledger.periods import Months, parse_months
 from routeledger.plans.inputs import allocated_tally, attributed_incidents, priced_incidents
-from routeledger.plans.report_run import Months
 from routeledger.schemas import as_doubles
 from routeledger.sources.dataset import Dataset
 
