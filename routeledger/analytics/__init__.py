@@ -14,6 +14,7 @@ from routeledger.analytics.losses import (
     lost_trip_cost_quantiles,
 )
 from routeledger.analytics.reliability import (
+    departure_punctuality,
     duty_outages,
     low_completion_streaks,
     rolling_route_completion,
@@ -33,6 +34,7 @@ from routeledger.analytics.themes import incident_note_themes
 __all__ = [
     "approx_active_duties",
     "confirmed_damage_development",
+    "departure_punctuality",
     "distance_revision_impact",
     "duty_assignment_history",
     "duty_outages",

@@ -10,9 +10,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from routeledger import rules
-from routeledger.functions import computed_once, minute_of_day, ratio
+from routeledger.functions import computed_once, minute_of_day, month_label, ratio
 from routeledger.operators.counts import tally
-from routeledger.operators.filters import having, service_trips
+from routeledger.operators.filters import completed_trips, having, service_trips
 from routeledger.operators.lookups import ROUTE_DAY
 from routeledger.operators.ordering import number_runs
 from routeledger.sources.dataset import Dataset
@@ -20,6 +20,8 @@ from routeledger.sources.dataset import Dataset
 # Scales a median absolute deviation to the standard deviation of a normal distribution.
 MAD_TO_SIGMA = 1.4826
 
+_MINUTES_PER_DAY = 24 * 60
+
 
 def _route_days(spark: SparkSession, data_dir: str) -> DataFrame:
     return tally(service_trips(Dataset(spark, data_dir)["trips"]), ROUTE_DAY)
@@ -159,7 +161,7 @@ def service_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
             "actual_gap": run_minute - last_run,
         }
     )
-    longest_then_earliest = F.col("actual_gap") * (24 * 60) - minute
+    longest_then_earliest = F.col("actual_gap") * _MINUTES_PER_DAY - minute
     return (
         waits.groupBy(*key)
         .agg(
@@ -171,3 +173,33 @@ def service_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
         )
         .where("actual_gap_minutes > planned_gap_minutes")
     )
+
+
+def departure_punctuality(
+    spark: SparkSession, data_dir: str, early_minutes: int = 1, late_minutes: int = 5
+) -> DataFrame:
+    """How closely the trips that ran kept to their planned start, per route and month.
+
+    Completion counts a late trip as run; this is what it leaves out. A delay is taken the shorter
+    way on the clock, so 23:58 to 0:03 is five minutes late.
+    """
+    raw = Dataset(spark, data_dir).with_extra("trips", actual_start="string")
+    slip = minute_of_day("actual_start") - minute_of_day("planned_start")
+    half_day = _MINUTES_PER_DAY // 2
+    timed = completed_trips(service_trips(raw)).withColumn(
+        "delay", computed_once(F.pmod(slip + half_day, _MINUTES_PER_DAY) - half_day)
+    )
+    delay = F.col("delay")
+    on_time = delay.between(-early_minutes, late_minutes)
+    return (
+        having(timed, "delay")
+        .groupBy(month_label("service_date").alias("report_month"), "route")
+        .agg(
+            F.count("*").alias("timed_trips"),
+            F.count_if(delay < -early_minutes).alias("early_trips"),
+            F.count_if(delay > late_minutes).alias("late_trips"),
+            (F.count_if(on_time) / F.count("*")).alias("on_time_share"),
+            (F.sum(delay) / F.count("*")).alias("mean_delay_minutes"),
+            F.max(delay).alias("worst_delay_minutes"),
+        )
+    )

@@ -18,6 +18,7 @@ from routeledger.functions import (
     trip_cost,
 )
 from routeledger.operators.filters import completed_trips, having, project_trips, service_trips
+from routeledger.operators.joins import join_lookup
 from routeledger.operators.lookups import ROUTE_DAY
 from routeledger.operators.ordering import first_per_key
 from routeledger.operators.plan_fact import PRICE_GROUP
@@ -40,18 +41,25 @@ def penalty_cells(data: Dataset, period: str) -> DataFrame:
     """
     trips = service_trips(project_trips(data["trips"]))
     service = [*ROUTE_DAY, "direction"]
-    off_plan = trips.where("isnull(planned_start) = isnull(reason)").join(
-        completed_trips(trips).select(*service).distinct(), service, "left_semi"
+    off_plan = (
+        trips.where("isnull(planned_start) = isnull(reason)")
+        .groupBy(
+            *service,
+            "duty",
+            start_hour("planned_start").cast("string").alias("start_hour"),
+            loss_cause("reason").alias("cause"),
+        )
+        .agg(F.sum(F.when(F.isnull("reason"), -1).otherwise(1)).alias("lost"))
     )
-    priced = enrich_trips(off_plan, *data.route_sheets, data["route_allocations"], period)
-    described = having(priced, *PRICE_GROUP).withColumns(
-        {"start_hour": start_hour("planned_start").cast("string"), "cause": loss_cause("reason")}
+    priced = enrich_trips(
+        materialize(off_plan, "off-plan"), *data.route_sheets, data["route_allocations"], period
     )
-    lost = F.when(F.isnull("reason"), -1).otherwise(1)
+    ran = completed_trips(trips).select(*service).distinct()
     return (
-        described.fillna(NOT_STATED, list(FACTORS))
+        join_lookup(having(priced, *PRICE_GROUP), ran, service, "left_semi")
+        .fillna(NOT_STATED, list(FACTORS))
         .groupBy("service_date", *FACTORS)
-        .agg(max_damage(F.sum(lost), F.sum(times(lost, trip_cost()))).alias("damage"))
+        .agg(max_damage(F.sum("lost"), F.sum(times("lost", trip_cost()))).alias("damage"))
     )
 
 
@@ -123,7 +131,7 @@ def explain_loss_spikes(
     spark: SparkSession,
     data_dir: str,
     period: str = DEFAULT_PERIOD,
-    threshold: float = 3.0,
+    threshold: float = 2.5,
     per_day: int = 3,
     most_factors: int = 3,
 ) -> DataFrame:

@@ -6,12 +6,14 @@ from routeledger.audits.incidents import (
     incident_coverage_funnel,
     incident_price_check,
     price_link_audit,
+    responsibility_rule_hits,
 )
 from routeledger.audits.reconciliation import (
     lost_trips_vs_incidents,
     match_acts_to_forecasts,
     site_company_reconciliation,
 )
+from routeledger.audits.repairs import plan_fact_repair_impact
 from routeledger.audits.route_sheets import (
     missing_route_data,
     reference_conflicts,
@@ -31,8 +33,10 @@ __all__ = [
     "lost_trips_vs_incidents",
     "match_acts_to_forecasts",
     "missing_route_data",
+    "plan_fact_repair_impact",
     "price_link_audit",
     "reference_conflicts",
+    "responsibility_rule_hits",
     "site_company_reconciliation",
     "trip_coverage_funnel",
     "validate_trips",

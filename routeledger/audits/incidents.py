@@ -15,6 +15,7 @@ from routeledger.operators.incidents import (
     fill_department,
     price_summary,
     responsibility_category,
+    rule_tests,
 )
 from routeledger.operators.lookups import (
     attach_capacity,
@@ -23,7 +24,7 @@ from routeledger.operators.lookups import (
     per_route_day,
     tariff_summary,
 )
-from routeledger.plans.inputs import from_both_logs
+from routeledger.plans.inputs import attributed_incidents, from_both_logs
 from routeledger.schemas import as_doubles
 from routeledger.sources.dataset import Dataset
 
@@ -64,6 +65,29 @@ def incident_coverage_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     return as_doubles(funnel)
 
 
+def responsibility_rule_hits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each responsibility rule did, month by month, with the entries of its departments.
+
+    `stood_aside` says that the note kept the rule from applying, and `category` where the entries
+    went in the end. This shows what a change to a rule would move before it is made.
+    """
+    verdicts = [
+        F.struct(F.lit(number), *rule_tests(rule)).cast(
+            "struct<rule_no:int, named:boolean, stood_aside:boolean>"
+        )
+        for number, rule in enumerate(rules.RESPONSIBILITY_RULES, start=1)
+    ]
+    month = month_label("date_event").alias("report_month")
+    hits = (
+        attributed_incidents(Dataset(spark, data_dir))
+        .select("*", F.inline(F.array(*verdicts)))
+        .where("named")
+        .groupBy("kind", month, "rule_no", "stood_aside", "category")
+        .agg(F.count_distinct("id").alias("incident_count"), total("damage").alias("total_damage"))
+    )
+    return as_doubles(hits)
+
+
 def price_link_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Entries with no price or with several, and prices that belong to no entry."""
     data = Dataset(spark, data_dir)

@@ -9,7 +9,7 @@ from routeledger.operators.counts import tally
 from routeledger.operators.filters import project_trips, service_trips, with_service_day
 from routeledger.operators.joins import join_lookup
 from routeledger.operators.lookups import ROUTE_DAY
-from routeledger.operators.versions import SCHEDULED_TRIP, latest_versions
+from routeledger.operators.versions import without_resends
 from routeledger.plans.warehouse import RAW_TRIP, Warehouse
 from routeledger.session import cached, spread
 from routeledger.sources.dataset import Dataset
@@ -59,11 +59,8 @@ def validate_trips(spark: SparkSession, data_dir: str, store_dir: str | None = N
 
 def deduplicate_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each scheduled trip once, in its latest version. Rows that name no trip fully stay as is."""
-    trips = with_service_day(spread(Dataset(spark, data_dir)["trips"], *ROUTE_DAY))
-    unidentified = trips.where(" OR ".join(f"{name} IS NULL" for name in SCHEDULED_TRIP))
-    return latest_versions(trips).union(
-        unidentified.selectExpr(*SCHEDULED_TRIP, "reason", "1L", "false")
-    )
+    trips = spread(Dataset(spark, data_dir)["trips"], *ROUTE_DAY)
+    return without_resends(with_service_day(trips))
 
 
 def late_trip_restatement(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -65,14 +65,14 @@ def suggest_responsibility(
     settled = F.isnotnull("label") & F.isnotnull("date_event") & (F.col("date_event") < cutoff)
     scored = classify(incidents.where(settled), incidents.where(~settled))
     if scored is None:
-        scored = incidents.limit(0).withColumn("chances", F.lit([1.0]))
+        scored = incidents.where("false").withColumn("chances", F.lit([1.0]))
     confidence = F.array_max("chances")
     likeliest = F.array_position("chances", confidence).cast("int")
     return scored.select(
         "id",
         "known_category",
         F.element_at(categories, likeliest).alias("suggested_category"),
-        confidence.alias("confidence"),
+        F.round(confidence, 6).alias("confidence"),
     )
 
 
@@ -89,5 +89,5 @@ def act_withdrawal_chance(
     scored = classify(acts.where(earlier), acts.where(~earlier))
     if scored is None:
         scored = acts.where(~earlier).withColumn("chances", F.lit([0.5, 0.5]))
-    chance = F.zeroifnull(F.get("chances", 1))
+    chance = F.round(F.zeroifnull(F.get("chances", 1)), 6)
     return scored.select("id", "date_event", "withdrawn", chance.alias("withdrawal_probability"))

@@ -57,17 +57,17 @@ def trip_loss_risk(spark: SparkSession, data_dir: str, cutoff: date = DEFAULT_CU
     trips = _with_start_hour(service_trips(Dataset(spark, data_dir)["trips"]))
     day = F.col("service_date")
     slot = ["weekday", "start_hour"]
-    dated = trips.withColumns({"weekday": iso_weekday(day), "service_date": F.when(day >= cutoff, day)})
-    cells = tally(dated, ["route", "service_date", *slot]).selectExpr(
+    weekday = iso_weekday(day).alias("weekday")
+    scored_day = F.when(day >= cutoff, day).alias("service_date")
+    counts = tally(trips, ["route", scored_day, weekday, "start_hour"])
+    cells = materialize(counts.drop("trip_count", "fact_trips"), "risk-cells").selectExpr(
         "*",
         "if(service_date IS NULL, plan_trips, 0) AS past_plan",
         "if(service_date IS NULL, lost_trips, 0) AS past_lost",
     )
 
-    # A week has 168 hours, so the whole table of them may pass through one window.
-    week = Window.partitionBy(F.lit("week"))
-    overall = (F.sum("past_lost").over(week) + 0.5) / (F.sum("past_plan").over(week) + 1)
-    slot_rates = (
+    overall = cells.selectExpr("(sum(past_lost) + 0.5D) / (sum(past_plan) + 1)").scalar()
+    hours_of_week = (
         cells.groupBy(*slot)
         .agg(F.sum("past_plan").alias("past_plan"), F.sum("past_lost").alias("past_lost"))
         .withColumn("rate", overall)
@@ -75,14 +75,18 @@ def trip_loss_risk(spark: SparkSession, data_dir: str, cutoff: date = DEFAULT_CU
         .transform(_refine, "weekday")
         .select(*slot, "rate")
     )
-    rated = _refine(_refine(cells.join(F.broadcast(slot_rates), slot), "route"), "route", _day_part())
-    return having(rated, "service_date").select(
+    rated = (
+        cells.join(F.broadcast(hours_of_week), slot)
+        .transform(_refine, "route")
+        .transform(_refine, "route", _day_part())
+    )
+    return having(rated, "service_date").selectExpr(
         "route",
         "service_date",
         "start_hour",
         "plan_trips",
         "lost_trips",
-        F.least("rate", F.lit(0.99)).alias("loss_probability"),
+        "greatest(least(round(rate, 6), 0.99D), 1e-6) AS loss_probability",
     )
 
 
@@ -90,13 +94,14 @@ def forecast_site_losses(spark: SparkSession, data_dir: str, month: str = "06_20
     """Each site's lost trips on every day of a month, forecast from its plan and earlier days.
 
     The forecast is the plan times the median daily loss rate, which rare disasters do not drag up:
-    the site's on such a day (working or weekend), else the site's, else the company's.
+    the site's on such a day (working or weekend), else the site's on any day, else the company's.
     """
     coming = Month.parse(month)
     planned = for_sites(allocated_tally(Dataset(spark, data_dir))).where("plan_trips > 0")
     days = tally(planned, ["site", "service_date"])
     past_rate = F.when(F.col("service_date") < coming.first_day, ratio("lost_trips", "plan_trips"))
-    peers = (["site", iso_weekday("service_date") > 5], ["site"], [F.lit("company")])
+    weekend = iso_weekday("service_date") > 5
+    peers = (["site", weekend], ["site"], [weekend])
     rate = F.coalesce(*(F.median(past_rate).over(Window.partitionBy(*keys)) for keys in peers))
     forecast = days.withColumn("forecast_lost", F.col("plan_trips") * F.zeroifnull(rate))
     return in_months(forecast, "service_date", [coming]).select(

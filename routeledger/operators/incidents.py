@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from routeledger import rules
 from routeledger.functions import ColumnOrName, max_damage, text_matches
 from routeledger.operators.filters import exclude_status, having, in_months, route_kept
+from routeledger.operators.joins import forget_partitioning
 from routeledger.periods import Month
 from routeledger.rules import ResponsibilityRule
 
@@ -78,7 +79,7 @@ def priced_entries(
 ) -> DataFrame:
     """One row per standing entry and price row. An entry without a price row vanishes."""
     keyed = prices.withColumnRenamed(log.price_key, "id")
-    return standing_entries(entries, log, months).join(keyed, "id")
+    return forget_partitioning(standing_entries(entries, log, months).join(keyed, "id"), "id")
 
 
 def price_summary(prices: DataFrame, log: IncidentLog) -> DataFrame:
@@ -121,18 +122,24 @@ def _is_one_of(department: ColumnOrName, departments: str) -> Column:
     return text_matches(department, rf"^(?:{departments})\z")
 
 
+def rule_tests(
+    rule: ResponsibilityRule, department: ColumnOrName = "department"
+) -> tuple[Column, Column]:
+    """Whether a rule names the department, and whether `reason_event` makes it stand aside."""
+    note = F.coalesce("reason_event", F.lit(""))
+    stands_aside = note.contains(rule.unless_note) if rule.unless_note else F.lit(False)
+    return _is_one_of(department, rule.departments), stands_aside
+
+
 def responsibility_category(
     department: ColumnOrName = "department",
     responsibility: Sequence[ResponsibilityRule] = rules.RESPONSIBILITY_RULES,
 ) -> Column:
     """The category of the first rule that applies to the department and `reason_event`."""
-    note = F.coalesce("reason_event", F.lit(""))
     category = F.lit(rules.UNKNOWN_CATEGORY)
     for rule in reversed(responsibility):
-        applies = _is_one_of(department, rule.departments)
-        if rule.unless_note:
-            applies &= ~note.contains(rule.unless_note)
-        category = F.when(applies, rule.category).otherwise(category)
+        named, stands_aside = rule_tests(rule, department)
+        category = F.when(named & ~stands_aside, rule.category).otherwise(category)
     return category
 
 

@@ -1,4 +1,9 @@
-"""Joins in which one key may hold a large part of the rows."""
+"""Joins in which one key may hold a large part of the rows.
+
+Spark broadcasts a side that turns out small. Otherwise adaptive execution splits the busy keys
+over many tasks, but only if both sides come straight out of a shuffle and no later step counts on
+the join's partitioning.
+"""
 
 from collections.abc import Sequence
 
@@ -8,15 +13,16 @@ from pyspark.sql import functions as F
 from routeledger.functions import computed_once
 
 
+def forget_partitioning(rows: DataFrame, key: str) -> DataFrame:
+    """The same rows, which the planner no longer knows to be partitioned by the key."""
+    return rows.withColumn(key, computed_once(F.col(key)))
+
+
 def join_lookup(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left"
 ) -> DataFrame:
-    """Join rows to a lookup so that a busy key is split over many tasks.
+    """Join rows to a lookup that was just grouped by its keys, and still let busy keys be split.
 
-    Spark broadcasts the lookup if it turns out small. Otherwise adaptive execution splits the
-    busy keys, but only if both sides come straight out of a shuffle, and a lookup that was just
-    grouped by its keys would be joined where it lies. Giving a key a new identity hides that
-    partitioning, at the price of shuffling the smaller side once more.
+    The price, when nothing is broadcast, is one more shuffle of the lookup.
     """
-    reshuffled = lookup.withColumn(keys[0], computed_once(F.col(keys[0])))
-    return rows.join(reshuffled, list(keys), how)
+    return rows.join(forget_partitioning(lookup, keys[0]), list(keys), how)

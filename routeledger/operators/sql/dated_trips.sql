@@ -10,6 +10,7 @@ SELECT
     duty,
     trips.service_date AS raw_date,
     trips.reason AS raw_reason,
+    actual_start,
     exported_at,
     CASE WHEN regexp_full_match(duty, ' *[0-9]{1,9} *') THEN duty::INT END AS duty_number,
     CASE WHEN regexp_full_match(planned_start, '([01]?[0-9]|2[0-3]):[0-5][0-9]')

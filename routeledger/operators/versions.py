@@ -26,3 +26,11 @@ def latest_versions(trips: DataFrame) -> DataFrame:
             (F.min(reason) != F.max(reason)).alias("amended"),
         )
     )
+
+
+def without_resends(trips: DataFrame) -> DataFrame:
+    """`latest_versions`, together with the rows that name no trip fully and so stay as they are."""
+    unidentified = trips.where(" OR ".join(f"{name} IS NULL" for name in SCHEDULED_TRIP))
+    return latest_versions(trips).unionByName(
+        unidentified.selectExpr(*SCHEDULED_TRIP, "reason", "1L AS versions", "false AS amended")
+    )

@@ -11,9 +11,9 @@ from routeledger.operators.incidents import ACTS, FORECASTS, IncidentLog, attrib
 from routeledger.operators.lookups import ROUTE_DAY, attach_route_terms, with_distance
 from routeledger.operators.prepare import enrich_trips
 from routeledger.periods import Month
-from routeledger.sources.dataset import Dataset
+from routeledger.sources.dataset import ROUTE_SHEETS, Dataset
 
-TRIP_TABLES = ("trips", "route_distances", "route_capacity", "route_tariffs", "route_allocations")
+TRIP_TABLES = ("trips", *ROUTE_SHEETS, "route_allocations")
 INCIDENT_TABLES = (
     "forecast_incidents",
     "forecast_prices",
@@ -35,6 +35,7 @@ def priced_tally(data: Dataset, period: str = rules.DEFAULT_PERIOD) -> DataFrame
 
 def allocated_tally(data: Dataset, period: str = rules.DEFAULT_PERIOD) -> DataFrame:
     """Like `priced_tally`, but counted per duty and with the fleet column and site as well."""
+    data.check(*TRIP_TABLES)
     counts = tally(service_trips(data["trips"]), [*ROUTE_DAY, "direction", "duty"])
     return enrich_trips(counts, *data.route_sheets, data["route_allocations"], period)
 
@@ -59,4 +60,5 @@ def priced_incidents(data: Dataset, months: Sequence[Month] | None = None) -> Da
 
 def attributed_incidents(data: Dataset, months: Sequence[Month] | None = None) -> DataFrame:
     """`priced_incidents` with their site, damage, department and category."""
+    data.check(*INCIDENT_TABLES)
     return attribute(priced_incidents(data, months), data["column_sites"], data["event_codes"])

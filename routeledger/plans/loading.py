@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from routeledger.operators.filters import with_service_day
 from routeledger.plans.warehouse import Warehouse, with_month
-from routeledger.session import cached
+from routeledger.session import cached, side_by_side
 from routeledger.sources import exports, workbooks
 from routeledger.sources.dataset import Dataset
 from routeledger.sources.landing import landed_files
@@ -31,9 +31,12 @@ def load_exports(
     due_files = exports.files_of(files.where(F.col("report_day").isin(*due)), newest)
     with cached(exports.export_lines(due_files)) as lines:
         rejects = with_month(exports.rejected_lines(lines), "report_day")
-        warehouse.export_rejects.replace(rejects, covering=due)
         trips = with_month(exports.accepted_trips(lines))
-        written = target.replace(trips, covering=due if clear_unusable else None)
+        written, _ = side_by_side(
+            warehouse.spark,
+            lambda: target.replace(trips, covering=due if clear_unusable else None),
+            lambda: warehouse.export_rejects.replace(rejects, covering=due),
+        )
     for day, time in due.items():
         marks.mark(f"{day}_{time}")
     return written

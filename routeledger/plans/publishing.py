@@ -1,7 +1,9 @@
 """How each report is laid out as a text file: its order, its labels and its titles."""
 
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from datetime import date
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,6 +15,7 @@ from routeledger.operators.damage import CATEGORY_MEASURES
 from routeledger.operators.plan_fact import MEASURES
 from routeledger.plans.warehouse import Warehouse
 from routeledger.schemas import conform, ddl
+from routeledger.session import side_by_side
 from routeledger.sources.report_files import LINE_NUMBER, export_report, read_report
 
 # The titles under which managers know the report columns.
@@ -56,12 +59,33 @@ def _titles(*columns: str) -> dict[str, str]:
     return {column: TITLES[column] for column in columns}
 
 
+def _export(
+    rows: DataFrame,
+    path: str,
+    folders: Sequence[str],
+    order_by: Sequence[ColumnOrName],
+    headings: Mapping[str, str],
+    covering: Sequence[str],
+) -> list[str]:
+    """Export a report with its month's name and its scope at the start of every line."""
+    scope = F.col("scope") if "scope" in rows.columns else F.lit(rules.COMPANY)
+    labelled = rows.withColumns(
+        {
+            "scope": scope,
+            "scope_folder": folder_name(scope),
+            "month_name": month_name(F.col("report_month").cast("date")),
+        }
+    )
+    titles = {**_titles("month_name", "scope"), **headings}
+    return export_report(labelled, path, folders, order_by, titles, covering)
+
+
 class Publisher:
     """Writes stored reports to `reports/<name>/<month>/<scope>`, replacing the given months."""
 
     def __init__(self, warehouse: Warehouse):
         self._warehouse = warehouse
-        self._published: dict[str, set[str]] = {}
+        self._published: dict[str, set[str]] = defaultdict(set)
 
     def plan_fact(self, daily: DataFrame, months: Sequence[str]) -> None:
         days = daily.withColumn("day", day_label("service_date"))
@@ -70,7 +94,8 @@ class Publisher:
     def completion(self, matrix: DataFrame, months: Sequence[str], days: Sequence[date]) -> None:
         """Each month shows only those of its `days` that had trips, so each has its own header."""
         order = ["fleet_column", F.col("row_level") == "column", "route"]
-        for month in months:
+
+        def write(month: str) -> None:
             shown = sorted(day for day in days if day.isoformat().startswith(month))
             headings = (
                 _titles("fleet_column", "route")
@@ -78,7 +103,11 @@ class Publisher:
                 | _titles("month_total")
             )
             rows = matrix.where(F.col("report_month") == month)
-            self._write("completion_report", rows, order, headings, [month])
+            path = f"{self._path('completion_report')}/report_month={month}"
+            if _export(rows, path, ["scope_folder"], order, headings, [rules.COMPANY.lower()]):
+                self._published["completion_report"].add(month)
+
+        side_by_side(self._warehouse.spark, *(partial(write, month) for month in months))
 
     def site_summary(self, summary: DataFrame, months: Sequence[str]) -> None:
         order = ["site", F.asc_nulls_last("fleet_column")]
@@ -101,7 +130,7 @@ class Publisher:
     def read_back(self, report: str, labels: Sequence[str], figure: str) -> DataFrame:
         """The position, label and one figure of each line that was published for a report."""
         spark, path = self._warehouse.spark, self._path(report)
-        months = sorted(self._published.get(report, ()))
+        months = sorted(self._published[report])
         if not months:
             return spark.createDataFrame([], ddl(_LINE_SUMMARY))
         row_label = F.concat_ws("/", *(f"`{TITLES[label]}`" for label in labels))
@@ -114,12 +143,9 @@ class Publisher:
             row_label.alias("row_label"),
             F.col(f"`{TITLES[figure]}`").alias("figure"),
         ]
-        lines, *later = (
-            read_report(spark, path, f"report_month={month}").select(*summary) for month in months
-        )
-        for month_lines in later:
-            lines = lines.union(month_lines)
-        return conform(lines, _LINE_SUMMARY)
+        readers = (partial(read_report, spark, path, f"report_month={month}") for month in months)
+        monthly = (lines.select(*summary) for lines in side_by_side(spark, *readers))
+        return conform(reduce(DataFrame.union, monthly), _LINE_SUMMARY)
 
     def _path(self, report: str) -> str:
         return self._warehouse.path(f"reports/{report}")
@@ -132,20 +158,6 @@ class Publisher:
         headings: Mapping[str, str],
         months: Sequence[str],
     ) -> None:
-        scope = F.col("scope") if "scope" in rows.columns else F.lit(rules.COMPANY)
-        labelled = rows.withColumns(
-            {
-                "scope": scope,
-                "scope_folder": folder_name(scope),
-                "month_name": month_name(F.col("report_month").cast("date")),
-            }
-        )
-        written = export_report(
-            labelled,
-            self._path(report),
-            ["report_month", "scope_folder"],
-            order_by,
-            {**_titles("month_name", "scope"), **headings},
-            covering=months,
-        )
-        self._published.setdefault(report, set()).update(written)
+        folders = ["report_month", "scope_folder"]
+        written = _export(rows, self._path(report), folders, order_by, headings, months)
+        self._published[report].update(written)

@@ -14,7 +14,7 @@ from routeledger.plans.report_run import Months, ReportRun
 from routeledger.plans.warehouse import DAILY_FIGURES, Warehouse, with_month
 from routeledger.rules import DEFAULT_PERIOD
 from routeledger.schemas import TRIP_COLUMNS, as_doubles
-from routeledger.session import materialize
+from routeledger.session import materialize, side_by_side
 from routeledger.sources import exports, workbooks
 from routeledger.sources.dataset import Dataset
 
@@ -74,8 +74,11 @@ def morning_refresh(
     data, warehouse = Dataset(spark, data_dir), Warehouse(spark, store_dir)
     data.check("inbox_files", *TRIP_TABLES)
     require_period(period, data["route_tariffs"].columns)
-    store_input_trips(data, warehouse)
-    _seed_figures(data, warehouse, period)
+    side_by_side(
+        spark,
+        lambda: store_input_trips(data, warehouse),
+        lambda: _seed_figures(data, warehouse, period),
+    )
     old = materialize(_stored_figures(warehouse), "old-figures")
 
     days = load_exports(data["inbox_files"], warehouse, warehouse.trips, clear_unusable=False)

@@ -86,18 +86,24 @@ def conform(rows: DataFrame, schema: Schema) -> DataFrame:
     )
 
 
-def require_schema(rows: DataFrame, schema: Schema, table: str) -> DataFrame:
-    """The declared columns of `rows`; raises SchemaError naming each missing or mistyped one.
+def _stands_in_for(found: str, declared: str) -> bool:
+    """Whether a type holds the declared kind of value, although another writer chose its width.
 
-    Many writers cannot store a timestamp without a zone, so one with a zone is accepted in its
-    place and read in the session's time zone.
+    Many writers cannot store a timestamp without a zone; one with a zone is read in the session's.
     """
+    if found.startswith("decimal") and declared.startswith("decimal"):
+        return found.partition(",")[2] == declared.partition(",")[2]
+    return (found, declared) in {("int", "bigint"), ("timestamp", "timestamp_ntz")}
+
+
+def require_schema(rows: DataFrame, schema: Schema, table: str) -> DataFrame:
+    """The declared columns of `rows`; raises SchemaError naming each missing or mistyped one."""
     found = dict(rows.dtypes)
     faults = []
     for name, declared in schema.items():
         if name not in found:
             faults.append(f"{name} is missing")
-        elif found[name] not in (declared, declared.removesuffix("_ntz")):
+        elif found[name] != declared and not _stands_in_for(found[name], declared):
             faults.append(f"{name} is {found[name]}, not {declared}")
     if faults:
         raise SchemaError(f"table {table}: " + "; ".join(faults))

@@ -1,9 +1,21 @@
 """The input tables: one Parquet file or folder, `<name>.parquet`, for each."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from routeledger.periods import periods_in
 from routeledger.schemas import INPUTS, TARIFF, require_schema
+from routeledger.session import side_by_side
+
+ROUTE_SHEETS = ("route_distances", "route_capacity", "route_tariffs")
+
+
+def _checked(name: str, rows: DataFrame) -> DataFrame:
+    schema = dict(INPUTS[name])
+    if name == "route_tariffs":
+        schema |= dict.fromkeys(periods_in(rows.columns).values(), TARIFF)
+    return require_schema(rows, schema, name)
 
 
 class Dataset:
@@ -12,39 +24,36 @@ class Dataset:
     def __init__(self, spark: SparkSession, data_dir: str):
         self.spark = spark
         self.data_dir = str(data_dir).rstrip("/")
-        self._scans: dict[str, DataFrame] = {}
+        self._tables: dict[str, DataFrame] = {}
 
     def __getitem__(self, name: str) -> DataFrame:
-        return self._checked(name, self._scan(name))
+        if name not in self._tables:
+            self._tables[name] = _checked(name, self._scan(name))
+        return self._tables[name]
+
+    def check(self, *names: str) -> None:
+        """Open the tables now, so that an absent or misshapen one fails before any work is done."""
+        unopened = (name for name in names if name not in self._tables)
+        side_by_side(self.spark, *(partial(self.__getitem__, name) for name in unopened))
+
+    @property
+    def route_sheets(self) -> list[DataFrame]:
+        """Distances, capacity and tariffs, in the order in which the operators take them."""
+        self.check(*ROUTE_SHEETS)
+        return [self[name] for name in ROUTE_SHEETS]
+
+    def with_extra(self, name: str, **columns: str) -> DataFrame:
+        """The table with further columns, given with their types, that only some jobs need."""
+        return require_schema(self._scan(name), {**INPUTS[name], **columns}, name)
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """The table as a stream, in which every file added to its folder arrives once."""
-        self.check(name)
-        stored = self._scan(name).select(*INPUTS[name]).schema
-        reader = self.spark.readStream.schema(stored)
+        stored = self._scan(name)
+        reader = self.spark.readStream.schema(stored.select(*_checked(name, stored).columns).schema)
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         # A stream refuses the path of a single file, but takes a pattern that matches only it.
-        return self._checked(name, reader.parquet(f"{self.data_dir}/{{{name}.parquet}}"))
-
-    def check(self, *names: str) -> None:
-        """Fail now, before any work is done, if one of the tables is absent or misshapen."""
-        for name in names:
-            self._checked(name, self._scan(name))
-
-    @property
-    def route_sheets(self) -> tuple[DataFrame, DataFrame, DataFrame]:
-        """Distances, capacity and tariffs, in the order in which the operators take them."""
-        return self["route_distances"], self["route_capacity"], self["route_tariffs"]
+        return _checked(name, reader.parquet(f"{self.data_dir}/{{{name}.parquet}}"))
 
     def _scan(self, name: str) -> DataFrame:
-        if name not in self._scans:
-            self._scans[name] = self.spark.read.parquet(f"{self.data_dir}/{name}.parquet")
-        return self._scans[name]
-
-    @staticmethod
-    def _checked(name: str, rows: DataFrame) -> DataFrame:
-        schema = dict(INPUTS[name])
-        if name == "route_tariffs":
-            schema |= dict.fromkeys(periods_in(rows.columns).values(), TARIFF)
-        return require_schema(rows, schema, name)
+        return self.spark.read.parquet(f"{self.data_dir}/{name}.parquet")

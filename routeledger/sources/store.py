@@ -2,15 +2,18 @@
 
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from routeledger.schemas import Schema, conform, ddl
-from routeledger.session import cluster_by
+from routeledger.session import cluster_by, side_by_side
 from routeledger.sources.folders import Folder
 
+_OWN_TABLE = "_ROUTELEDGER"
+
 
 def _partition_files(folder: Folder, columns: Sequence[str]) -> dict[tuple[str, ...], str | None]:
     """One file name for each partition folder. The name holds the id of the write that made it."""
@@ -43,7 +46,8 @@ def store_table(
     `covering`. Any partition of theirs that gets no new rows is left empty.
 
     Spark stages the new files and swaps them in only when every task has succeeded. A stop during
-    the swap leaves each partition old, new or absent, and writing again repairs that.
+    the swap leaves each partition old, new or absent, and writing again repairs that. A table
+    that something else wrote is refused.
     """
     table = Folder.at(rows.sparkSession, path)
     level = partition_by.index(unit) if unit else 0
@@ -52,6 +56,9 @@ def store_table(
         return frame.write.format(file_format).mode("overwrite").options(**options)
 
     before = _partition_files(table, partition_by)
+    if before and not table.is_marked(_OWN_TABLE):
+        raise FileExistsError(f"{path} holds a table that this library did not write")
+    table.mark(_OWN_TABLE)
     writer(rows).option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by).save(path)
     after = _partition_files(table, partition_by)
 
@@ -60,7 +67,7 @@ def store_table(
     replaced = written | set(covering)
     for partition in untouched:
         if _value(partition[level]) in replaced:
-            writer(rows.drop(*partition_by).limit(0)).save("/".join([path, *partition]))
+            writer(rows.drop(*partition_by).where("false")).save("/".join([path, *partition]))
     return sorted(written)
 
 
@@ -142,6 +149,9 @@ class Snapshots:
     def write(self, **tables: DataFrame) -> None:
         number = max((int(name.partition("-")[2]) for name in self._versions()), default=0) + 1
         version = f"version-{number:08d}"
-        for name, schema in self._schemas.items():
-            conform(tables[name], schema).write.parquet(f"{self._path}/{version}/{name}")
+        writes = (
+            partial(conform(tables[name], schema).write.parquet, f"{self._path}/{version}/{name}")
+            for name, schema in self._schemas.items()
+        )
+        side_by_side(self._spark, *writes)
         (self._folder / version).mark(self._COMPLETE)

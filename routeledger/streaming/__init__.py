@@ -2,7 +2,8 @@
 
 Each job reads what has arrived since its last run, updates its tables under `store_dir`, stops,
 and returns the result. Called again with the same `store_dir`, it resumes from its checkpoint.
-`files_per_batch` bounds the size of a micro-batch.
+`files_per_batch` bounds the size of a micro-batch. With `poll_seconds` the job does not stop, but
+looks for new files at that interval.
 
 Rows can be weeks late and none may be dropped, so no watermark could ever evict state. Whatever
 grows with the trips is therefore kept in a journal on shared storage, not in the state store.

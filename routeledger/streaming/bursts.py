@@ -11,7 +11,7 @@ from routeledger.operators.incidents import FORECASTS
 from routeledger.plans.warehouse import DAMAGE_TOTAL, Warehouse, with_month
 from routeledger.schemas import as_doubles
 from routeledger.sources.dataset import Dataset
-from routeledger.streaming.journal import Journal, catch_up
+from routeledger.streaming.journal import Journal, run_stream
 
 # An incident belongs to the burst of the one before it if it is logged within this many minutes.
 BURST_GAP_MINUTES = 120
@@ -78,6 +78,7 @@ def stream_incident_bursts(
     data_dir: str,
     store_dir: str | None = None,
     files_per_batch: int | None = None,
+    poll_seconds: int | None = None,
     least_incidents: int = 3,
 ) -> DataFrame:
     """Keep a table of bursts of at least `least_incidents`. A late row may grow or join bursts.
@@ -100,5 +101,5 @@ def stream_incident_bursts(
     logged = Dataset(spark, data_dir).stream(FORECASTS.table, files_per_batch)
     arriving = having(logged, "route", "recorded_at").where(~FORECASTS.cancelled())
     needed = arriving.select("route", "recorded_at", "potential_damage")
-    catch_up(needed.writeStream.foreachBatch(handle), warehouse, alerts.name)
+    run_stream(needed.writeStream.foreachBatch(handle), warehouse, alerts, poll_seconds)
     return as_doubles(alerts.read().select(*BURST))

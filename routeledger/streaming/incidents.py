@@ -18,7 +18,7 @@ from routeledger.plans.inputs import from_both_logs
 from routeledger.plans.warehouse import DAMAGE_TOTAL, Warehouse, with_month
 from routeledger.schemas import PRICE, as_doubles, conform
 from routeledger.sources.dataset import Dataset
-from routeledger.streaming.journal import Journal, catch_up
+from routeledger.streaming.journal import Journal, run_stream
 
 PRICED_INCIDENT = {
     "id": "bigint",
@@ -42,6 +42,7 @@ def stream_priced_incidents(
     data_dir: str,
     store_dir: str | None = None,
     files_per_batch: int | None = None,
+    poll_seconds: int | None = None,
 ) -> DataFrame:
     """Pair forecast incidents with their prices, whichever comes first, and value the damage.
 
@@ -56,7 +57,7 @@ def stream_priced_incidents(
     )
     valued = with_month(impute_damage(pairs, data["event_codes"]), "date_event")
     writer = conform(valued, table.schema).writeStream.format("parquet").option("path", table.path)
-    catch_up(writer.partitionBy(*table.partition_by), warehouse, table.name)
+    run_stream(writer.partitionBy(*table.partition_by), warehouse, table, poll_seconds)
     return as_doubles(table.read().select(*PRICED_INCIDENT))
 
 
@@ -65,6 +66,7 @@ def stream_damage_totals(
     data_dir: str,
     store_dir: str | None = None,
     files_per_batch: int | None = None,
+    poll_seconds: int | None = None,
 ) -> DataFrame:
     """Keep each month's forecast and confirmed damage per site and category current.
 
@@ -103,5 +105,6 @@ def stream_damage_totals(
         if months := journal.append(changed, batch_id):
             table.replace(first_per_key(journal.read_days(months), key, [F.desc("batch_id")]))
 
-    catch_up(totals.writeStream.outputMode("update").foreachBatch(upsert), warehouse, table.name)
+    changes = totals.writeStream.outputMode("update")
+    run_stream(changes.foreachBatch(upsert), warehouse, table, poll_seconds)
     return as_doubles(table.read())

@@ -59,10 +59,18 @@ def rebuild_days(
     return handle
 
 
-def catch_up(writer: DataStreamWriter, warehouse: Warehouse, name: str) -> None:
-    """Run a stream from its checkpoint until it has read all that has arrived."""
-    checkpoint = warehouse.path(f"checkpoints/{name}")
-    query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+def run_stream(
+    writer: DataStreamWriter,
+    warehouse: Warehouse,
+    table: PartitionedTable,
+    poll_seconds: int | None,
+) -> None:
+    """Run a table's stream from its checkpoint: until it has caught up or, polling, until stopped."""
+    if poll_seconds:
+        writer = writer.trigger(processingTime=f"{poll_seconds} seconds")
+    else:
+        writer = writer.trigger(availableNow=True)
+    query = writer.option("checkpointLocation", warehouse.path(f"checkpoints/{table.name}")).start()
     try:
         query.awaitTermination()
     finally:

@@ -20,7 +20,7 @@ from routeledger.schemas import INPUTS, as_doubles
 from routeledger.session import spread
 from routeledger.sources.dataset import Dataset
 from routeledger.sources.exports import export_files
-from routeledger.streaming.journal import Journal, catch_up, rebuild_days
+from routeledger.streaming.journal import Journal, rebuild_days, run_stream
 
 ROUTE_COUNTS = {
     **dict.fromkeys(["route", "fleet_column", "site"], "string"),
@@ -34,6 +34,7 @@ def stream_daily_exports(
     data_dir: str,
     store_dir: str | None = None,
     files_per_batch: int | None = None,
+    poll_seconds: int | None = None,
 ) -> DataFrame:
     """Load export files as they land, so that the trip table holds each day's newest export.
 
@@ -50,7 +51,7 @@ def stream_daily_exports(
             load_exports(archive.read_days(days), warehouse, trips, clear_unusable=True)
 
     arriving = export_files(Dataset(spark, data_dir).stream("inbox_files", files_per_batch))
-    catch_up(arriving.writeStream.foreachBatch(load), warehouse, trips.name)
+    run_stream(arriving.writeStream.foreachBatch(load), warehouse, trips, poll_seconds)
 
     loaded = trips.read().withColumn("reason", clean_reason("reason"))
     export_date = F.col("exported_at").cast("date").alias("export_date")
@@ -62,6 +63,7 @@ def stream_plan_fact(
     data_dir: str,
     store_dir: str | None = None,
     files_per_batch: int | None = None,
+    poll_seconds: int | None = None,
     period: str = rules.DEFAULT_PERIOD,
 ) -> DataFrame:
     """Keep the daily plan-fact figures of the company and each site current.
@@ -83,7 +85,7 @@ def stream_plan_fact(
         update(prepare_trips(spread(trips, *ROUTE_DAY), *lookups, period), batch_id)
 
     arriving = data.stream("trips", files_per_batch)
-    catch_up(arriving.writeStream.foreachBatch(handle), warehouse, report.name)
+    run_stream(arriving.writeStream.foreachBatch(handle), warehouse, report, poll_seconds)
     return as_doubles(report.read().select("scope", "service_date", *MEASURES))
 
 
@@ -92,6 +94,7 @@ def stream_route_completion(
     data_dir: str,
     store_dir: str | None = None,
     files_per_batch: int | None = None,
+    poll_seconds: int | None = None,
 ) -> DataFrame:
     """Keep completion per route, fleet column, site and day current. Only counts are journalled."""
     data, warehouse = Dataset(spark, data_dir), Warehouse(spark, store_dir)
@@ -108,7 +111,7 @@ def stream_route_completion(
         update(route_day_completion(attach_allocation(duties, allocations)), batch_id)
 
     arriving = data.stream("trips", files_per_batch)
-    catch_up(arriving.writeStream.foreachBatch(handle), warehouse, report.name)
+    run_stream(arriving.writeStream.foreachBatch(handle), warehouse, report, poll_seconds)
     return report.read().drop("report_month")
 
 
@@ -117,6 +120,7 @@ def stream_trip_corrections(
     data_dir: str,
     store_dir: str | None = None,
     files_per_batch: int | None = None,
+    poll_seconds: int | None = None,
 ) -> DataFrame:
     """Keep each scheduled trip once, in its latest state, as resent and amended rows arrive.
 
@@ -132,7 +136,7 @@ def stream_trip_corrections(
 
     trips = Dataset(spark, data_dir).stream("trips", files_per_batch)
     arriving = exclude_routes(trips, rules.EXCLUDED_TRIP_ROUTES, keep_null=False)
-    catch_up(arriving.writeStream.foreachBatch(handle), warehouse, current.name)
+    run_stream(arriving.writeStream.foreachBatch(handle), warehouse, current, poll_seconds)
 
     ran = clean_reason("reason").isNull()
     return (

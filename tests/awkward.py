@@ -19,7 +19,7 @@ STARTS = ["6:05", "06:05", "7:00", "9:59", "10:00", "12:30", "15:00", "19:59", "
 ODD_STARTS = [None, None, "", "24:10", "--:--", "7:60", "7:5", "7:00\n", " 7:00"]
 ODD_DUTIES = [None, "", "01", " 2 ", "3.0", "резерв", "1234567890", "\t1", "-1", "1\n", "999999999"]
 SITES = ["Витебский", "Горская", "Зеленогорск"]
-ODD_LABELS = [None, "", "  ", "Колонна №2", "Колонна № 3", "Колонна № 1 \n", "Колонна 2"]
+ODD_LABELS = [None, "", "  ", "Колонна №2", "Колонна №\u00a03", "Колонна № 1 \n", "Колонна\u20032"]
 DEPARTMENTS = [None, None, "Ремзона", "ОЭДО", "Эксплуатация", "ОЭ", "Колонна № 2", "ЦДС"]
 ODD_DEPARTMENTS = ["", "ремзона", "ОЭ\n", "Колонна № ٢", "Склад", "ОБД/Топливо/Другое"]
 NOTES = [None, "Отсутствие водителя, резерва нет", "Запланированный срыв", "течь антифриза"]
@@ -57,6 +57,7 @@ class _Maker:
             self.pick(STARTS, ODD_STARTS, 0.15),
             self.duty(),
             datetime.combine(day + timedelta(days=self.pick([1], [-1, 0, 3, 30], 0.3)), time(6)),
+            self.pick([*STARTS, "6:03", "6:10", "6:11"], ODD_STARTS),
         )
 
     def allocation(self):
@@ -100,7 +101,7 @@ class _Maker:
 
     def export(self, day, exported_at):
         def line():
-            route, _, reason, direction, start, duty, _ = self.trip()
+            route, _, reason, direction, start, duty, *_ = self.trip()
             written = self.pick([f"{day:%d.%m.%Y}"], ["", "Итого", "2.2.2025"])
             fields = [written, route, duty, "101", direction, reason, start, ""]
             texts = ((field or "").replace("\r", "").replace("\n", "") for field in fields)
@@ -113,7 +114,7 @@ class _Maker:
     def trip_sheet(self):
         rows = [["Маршрут", "Дата", "Причина", "Направление", "План начало", "Наряд"]]
         for _ in range(40):
-            _, day, reason, direction, start, duty, _ = self.trip()
+            _, day, reason, direction, start, duty, *_ = self.trip()
             rows.append([self.pick([44, "10"]), self.pick([day], [45745], 0.5), reason, direction, start, duty])
         return workbook({"Свод": [["Сводка"]], "CSV без 557": rows})
 

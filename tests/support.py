@@ -22,7 +22,11 @@ from routeledger.sources.store import PartitionedTable
 from routeledger.specs import spec_sql
 
 PERIODS = ("p20250101_20250331", "p20250401_20250630", "p20250701_20250930")
-SCHEMAS = {**INPUTS, "route_tariffs": {"route": "string", **dict.fromkeys(PERIODS, TARIFF)}}
+SCHEMAS = {
+    **INPUTS,
+    "trips": {**INPUTS["trips"], "actual_start": "string"},
+    "route_tariffs": {"route": "string", **dict.fromkeys(PERIODS, TARIFF)},
+}
 EXPORT_HEADER = "Дата;Маршрут;Наряд;Борт;Направление;Причина;План начало;Факт начало"
 
 _ARROW_TYPES = {
@@ -76,8 +80,9 @@ def trip(
     start="06:00",
     duty="1",
     exported_at="2025-07-01 06:00",
+    actual_start=None,
 ):
-    return route, day, reason, direction, start, duty, exported_at
+    return route, day, reason, direction, start, duty, exported_at, actual_start
 
 
 def inbox_file(kind, body, exported_at="2025-07-02 06:00", report_day=None):

@@ -36,7 +36,7 @@ def test_lines_are_accepted_unchanged_or_quarantined_with_their_cause(spark, tmp
         "02.07.2025;44;1;;от НП;;6:00;",
         "Итого;140;;;;;;",
     ]
-    body = ("﻿" + "\r\n".join([EXPORT_HEADER, *lines])).encode()
+    body = ("\ufeff" + "\r\n".join([EXPORT_HEADER, *lines])).encode()
     unusable = [b"", "Отчёт не сформирован\n".encode(), f"{EXPORT_HEADER}\n".encode() + b"\xff"]
     files = [inbox_file("daily_csv", each, MORNING, DAY) for each in [body, *unusable]]
 

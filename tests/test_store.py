@@ -58,6 +58,14 @@ def test_other_files_in_the_folder_are_left_alone(table, frame, store_dir):
     assert note.read_text() == "keep"
 
 
+def test_a_table_that_something_else_wrote_is_not_overwritten(spark, store_dir, frame):
+    frame(*START).write.partitionBy("month").parquet(store_dir)
+    foreign = PartitionedTable(spark, store_dir, SCHEMA, ["month"], unit="month")
+    with pytest.raises(FileExistsError):
+        foreign.replace(frame(("04", "a", "new")))
+    assert rows_of(foreign.read()) == START
+
+
 def test_snapshots_change_together_or_not_at_all(spark, store_dir, frame):
     snapshots = Snapshots(spark, store_dir, {"first": SCHEMA, "second": SCHEMA})
     assert not snapshots.exists()
