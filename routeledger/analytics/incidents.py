@@ -51,7 +51,8 @@ def estimate_missing_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     incidents = data["forecast_incidents"].join(prices, "id", "left")
 
     peers = having(incidents, "highest_price").selectExpr(
-        "highest_price", "stack(3, 'route', route, 'column', column_num, 'all', '') AS (basis, name)"
+        "highest_price",
+        "stack(3, 'route', route, 'column', column_num, 'all', '') AS (basis, name)",
     )
     medians = exact_medians(having(peers, "name"), ["basis", "name"], "highest_price")
     estimates = medians.select("name", F.struct("median", "basis", "value_count").alias("estimate"))

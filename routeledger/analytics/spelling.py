@@ -44,7 +44,7 @@ def reason_spelling_groups(spark: SparkSession, data_dir: str, least_length: int
     reasons = having(Dataset(spark, data_dir)["trips"], "reason")
     cause = loss_cause(clean_reason("reason")).alias("cause")
     counted = reasons.groupBy(cause).agg(F.count("*").alias("trip_count")).where("cause != ''")
-    # Common spellings sort first: they are the hubs, so most links point at their root from the start.
+    # Common spellings sort first. They are the hubs, so most links point at a root from the start.
     node = F.struct((-F.col("trip_count")).alias("rarity"), F.unhex(F.md5("cause")).alias("digest"))
     causes = materialize(counted.withColumn("node", node), "causes")
 

@@ -74,7 +74,9 @@ def incident_note_themes(spark: SparkSession, data_dir: str, least_entries: int
     """
     entries = having(attributed_incidents(Dataset(spark, data_dir)), "reason_event")
     alike = entries.groupBy(
-        F.col("reason_event").alias("note"), F.coalesce("event", F.lit("")).alias("event"), "category"
+        F.col("reason_event").alias("note"),
+        F.coalesce("event", F.lit("")).alias("event"),
+        "category",
     ).agg(F.count_distinct("kind", "id").alias("entries"), total("damage").alias("damage"))
     notes = materialize(alike.withColumn("note_id", F.unhex(F.md5("note"))), "notes")
 

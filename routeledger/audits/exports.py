@@ -21,7 +21,7 @@ _DELIVERY_COUNTS = {
 
 
 def export_delivery_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For every calendar day: whether its export came, how late, how often, and how usable it was."""
+    """For every calendar day: whether its export came, how late, how often, and how usable."""
     files = export_files(Dataset(spark, data_dir)["inbox_files"])
     span = files.agg(F.min("report_day").alias("first"), F.max("report_day").alias("last"))
     calendar = span.select(F.explode(F.sequence("first", "last")).alias("report_day"))

@@ -60,7 +60,9 @@ def incident_coverage_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     funnel = (
         fill_department(entries, data["event_codes"])
         .groupBy("kind", month_label("date_event").alias("report_month"), outcome.alias("outcome"))
-        .agg(F.count("*").alias("incident_count"), total("potential_damage").alias("entered_damage"))
+        .agg(
+            F.count("*").alias("incident_count"), total("potential_damage").alias("entered_damage")
+        )
     )
     return as_doubles(funnel)
 

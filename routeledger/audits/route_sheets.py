@@ -37,7 +37,7 @@ def _lookup_results(trips: DataFrame, data: Dataset, period: str) -> DataFrame:
 def trip_coverage_funnel(
     spark: SparkSession, data_dir: str, period: str = rules.DEFAULT_PERIOD
 ) -> DataFrame:
-    """Account for every raw trip: counted by the plan-fact report, multiplied, or dropped and why."""
+    """Account for every raw trip: counted by the plan-fact report, multiplied, or why dropped."""
     data = Dataset(spark, data_dir)
     trips = with_service_day(data["trips"]).withColumn("reason", clean_reason("reason"))
     outcome = (
@@ -120,8 +120,9 @@ def reference_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     No tariff row wins: each one counts, and multiplies the route's trips.
     """
     distances, capacity, tariffs = Dataset(spark, data_dir).route_sheets
+    version_key = ["route", "effective_date"]
     return stack_levels(
-        _repeated_keys("route_distances", distances, ["route", "effective_date"], F.min("src_order")),
+        _repeated_keys("route_distances", distances, version_key, F.min("src_order")),
         _repeated_keys("route_capacity", capacity, ["route"], F.max("src_order")),
         _repeated_keys("route_tariffs", tariff_sheet(tariffs), ["route"]),
     )

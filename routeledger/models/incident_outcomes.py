@@ -33,7 +33,8 @@ def classify(known: DataFrame, unknown: DataFrame) -> DataFrame | None:
     """
     hashing = HashingTF(inputCol="terms", outputCol="features", numFeatures=FEATURE_COUNT)
     with cached(known.groupBy("terms", "label").count()) as examples:
-        lowest, highest, size = examples.selectExpr("min(label)", "max(label)", "sum(count)").first()
+        summary = examples.selectExpr("min(label)", "max(label)", "sum(count)")
+        lowest, highest, size = summary.first()
         if size is None:
             return None
         if lowest == highest:

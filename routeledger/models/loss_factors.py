@@ -71,7 +71,7 @@ def _sweep(cells: DataFrame, columns: DataFrame, loss_rate: float) -> DataFrame:
 
 
 def _mixed_target(products: np.ndarray) -> Column:
-    """The weighted mean of the recent targets whose steps, so weighted, come closest to cancelling."""
+    """The mean of the recent targets, weighted so that their steps come closest to cancelling."""
     scale = np.sqrt(np.diag(products))
     damped = products / np.outer(scale, scale) + 1e-10 * np.eye(len(products))
     weights = np.linalg.solve(damped, 1 / scale) / scale

@@ -135,4 +135,5 @@ def route_loss_clusters(
     lateness = [centre @ range(len(shares)) for centre in model.clusterCenters()]
     earliest_first = sorted(range(len(lateness)), key=lateness.__getitem__)
     cluster_id = F.array_position(F.lit(earliest_first), F.col("prediction")) - 1
-    return model.transform(points).select(*profiles.columns, cluster_id.cast("int").alias("cluster_id"))
+    clustered = model.transform(points)
+    return clustered.select(*profiles.columns, cluster_id.cast("int").alias("cluster_id"))

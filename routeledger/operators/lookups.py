@@ -101,7 +101,7 @@ def tariff_sheet(tariffs: DataFrame) -> DataFrame:
 
 
 def tariff_summary(tariffs: DataFrame, period: str) -> DataFrame:
-    """One row per route that the period prices: its number of `tariff_rows` and highest `tariff`."""
+    """Per route that the period prices: its number of `tariff_rows` and its highest `tariff`."""
     column = require_period(period, tariffs.columns).name
     return (
         having(tariff_sheet(tariffs), column)

@@ -32,7 +32,7 @@ def stack_levels(detail: DataFrame, *totals: DataFrame) -> DataFrame:
 def number_runs(rows: DataFrame, keys: Sequence[str], order_by: str, value: str) -> DataFrame:
     """Add `run_no`, which rises whenever `value` changes along the order. Null equals null.
 
-    One task sees a whole key, so reduce the rows to a bounded axis first: days, or minutes of a day.
+    One task sees a whole key, so first reduce the rows to a bounded axis: days, or minutes.
     """
     along = Window.partitionBy(*keys).orderBy(order_by)
     marked = rows.withColumn("_changed", ~F.lag(value).over(along).eqNullSafe(F.col(value)))

@@ -38,7 +38,8 @@ def attribute_incidents(spark: SparkSession, data_dir: str, months: Months = Non
     """Every priced incident and act with its site, damage, department and category."""
     entries = attributed_incidents(Dataset(spark, data_dir), parse_months(months))
     identity = ["kind", "id", "date_event", "column_num"]
-    return as_doubles(entries.select(*identity, "site", "damage", "imputed", "department", "category"))
+    attribution = ["site", "damage", "imputed", "department", "category"]
+    return as_doubles(entries.select(*identity, *attribution))
 
 
 def unclassified_incidents(spark: SparkSession, data_dir: str, months: Months = None) -> DataFrame:

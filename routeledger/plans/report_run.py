@@ -139,7 +139,7 @@ class ReportRun:
         rows: DataFrame,
         publish: Callable[[DataFrame, list[str]], None] | None = None,
     ) -> None:
-        """Replace the months that were asked for, or else prepared, even if they now have no rows."""
+        """Replace the months that were asked for, or else prepared, even those without rows."""
         if "scope" in rows.columns:
             rows = rows.withColumn("scope_folder", folder_name("scope"))
         covered = self._replaced.get(self.warehouse.prepared_trips.path, self._labels) or []

@@ -60,7 +60,9 @@ def merge_versions(history: DataFrame, revisions: DataFrame) -> DataFrame:
     )
     next_start = F.lead("valid_from").over(Window.partitionBy("route").orderBy("valid_from"))
     action = (
-        F.when(F.isnull("revised"), "kept").when(F.isnull("stored"), "inserted").otherwise("updated")
+        F.when(F.isnull("revised"), "kept")
+        .when(F.isnull("stored"), "inserted")
+        .otherwise("updated")
     )
     return both.select(
         *_VERSION_KEY,
@@ -92,7 +94,7 @@ def merge_distance_versions(
     revisions = workbook_versions(load_route_measures(data, warehouse))
 
     versions = stack_levels(
-        sheet.withColumnRenamed("effective_date", "valid_from").withColumn("source", F.lit("sheet")),
+        sheet.withColumns({"valid_from": F.col("effective_date"), "source": F.lit("sheet")}),
         revisions.withColumn("source", F.lit("workbook")),
     )
     warehouse.by_value("unplaced_versions", UNPLACED_VERSION, "source").replace(

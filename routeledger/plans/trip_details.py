@@ -21,7 +21,8 @@ def trip_distances_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every raw trip with the route length in force on its day, and the version that gave it."""
     data = Dataset(spark, data_dir)
     trips = attach_distance(with_service_day(data["trips"]), data["route_distances"])
-    return as_doubles(trips.select(*_DEPARTURE, "effective_date", "version_src_order", "distance_km"))
+    version = ["effective_date", "version_src_order"]
+    return as_doubles(trips.select(*_DEPARTURE, *version, "distance_km"))
 
 
 def match_trip_allocations(spark: SparkSession, data_dir: str) -> DataFrame:

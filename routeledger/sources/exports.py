@@ -36,7 +36,7 @@ def export_files(inbox: DataFrame) -> DataFrame:
 
 
 def recent_exports(files: DataFrame, count: int = 1) -> DataFrame:
-    """Each day's newest exports, numbered from 1 as `recency`, with the day's number of `exports`."""
+    """Each day's newest exports, numbered from 1 as `recency`, and its number of `exports`."""
     day = Window.partitionBy("report_day")
     exports = files.select("report_day", "exported_at").distinct()
     ranked = exports.withColumns(

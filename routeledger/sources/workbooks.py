@@ -85,7 +85,7 @@ _PERIOD_HEADING = r"^([0-9.]{10})-([0-9.]{10})\z"
 
 
 def sheet_rows(inbox: DataFrame, layouts: Mapping[str, Layout]) -> DataFrame:
-    """Every row of the inbox's workbooks of the given kinds, with the workbook's `fault`, if any."""
+    """Every row of the inbox's workbooks of the given kinds, with any `fault` of its workbook."""
     kind = F.col("file_kind")
     sheet = lacks_headings = F.lit(None)
     for name, layout in layouts.items():
@@ -199,9 +199,11 @@ def route_measures(rows: DataFrame) -> DataFrame:
 
 def unreadable_cells(rows: DataFrame) -> DataFrame:
     """The planners' cells that hold words where a number or a date belongs, with the `cause`."""
-    amounts = route_measures(rows).where("amount IS NULL").withColumn("cause", F.lit("not_a_number"))
+    amounts = route_measures(rows).where("amount IS NULL")
     days = _distance_cells(rows, "valid_from").where("valid_from IS NULL")
-    cells = amounts.unionByName(days.withColumn("cause", F.lit("not_a_date")))
+    cells = amounts.withColumn("cause", F.lit("not_a_number")).unionByName(
+        days.withColumn("cause", F.lit("not_a_date"))
+    )
     return cells.where("text IS NOT NULL").select(
         *_FILE_COLUMNS, "cause", "sheet_row", "sheet_column", "text"
     )

@@ -57,7 +57,8 @@ def entry_damages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each priced entry's damage as entered, and as the report takes it."""
     data = Dataset(spark, data_dir)
     valued = incidents.impute_damage(priced_incidents(data), data["event_codes"])
-    return as_doubles(valued.select(*_ENTRY, "potential_damage", "flight_price", "imputed", "damage"))
+    amounts = ["potential_damage", "flight_price", "imputed", "damage"]
+    return as_doubles(valued.select(*_ENTRY, *amounts))
 
 
 def entry_departments(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -111,13 +112,15 @@ def damage_with_blank_days(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def penalty_explained(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much of each day's maximum penalty the forecast incidents, of any category, account for."""
+    """How much of each day's maximum penalty the forecast incidents of any category explain."""
     data = Dataset(spark, data_dir)
     forecast = (
         damage.damage_by_scope(damage.damage_by_site(attributed_incidents(data)))
         .groupBy("scope", F.col("date_event").alias("service_date"))
         .agg(F.sum("forecast_damage").alias("forecast_damage"))
     )
-    days = plan_fact_by_scope(allocated_tally(data)).join(forecast, ["scope", "service_date"], "left")
+    daily = plan_fact_by_scope(allocated_tally(data))
+    days = daily.join(forecast, ["scope", "service_date"], "left")
     share = damage_share("forecast_damage", "max_damage").alias("forecast_share")
-    return as_doubles(days.select("scope", "service_date", "forecast_damage", "max_damage", share))
+    explained = F.zeroifnull("forecast_damage").alias("forecast_damage")
+    return as_doubles(days.select("scope", "service_date", explained, "max_damage", share))

@@ -84,7 +84,8 @@ def mileage_file_lines(
 def completion_per_route(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each route's completion over the whole history, allocated or not."""
     routes = counts.tally(service_trips(Dataset(spark, data_dir)["trips"]), ["route"])
-    return routes.select("route", "plan_trips", "fact_trips", completion_pct().alias("completion_pct"))
+    share = completion_pct().alias("completion_pct")
+    return routes.select("route", "plan_trips", "fact_trips", share)
 
 
 def completion_per_route_day(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -30,7 +30,7 @@ class Journal:
         )
 
     def append(self, rows: DataFrame, batch_id: int) -> list[str]:
-        """Record a batch, in place of any earlier try at it, and return the days that it touches."""
+        """Record a batch in place of any earlier try at it; returns the days that it touches."""
         stamped = with_month(rows, self._day).withColumn("batch_id", F.lit(batch_id))
         self._table.replace(stamped, covering=[str(batch_id)])
         days = self._table.read([str(batch_id)]).select(self._day).distinct()
@@ -65,7 +65,7 @@ def run_stream(
     table: PartitionedTable,
     poll_seconds: int | None,
 ) -> None:
-    """Run a table's stream from its checkpoint: until it has caught up or, polling, until stopped."""
+    """Run a table's stream from its checkpoint until caught up or, if polling, until stopped."""
     if poll_seconds:
         writer = writer.trigger(processingTime=f"{poll_seconds} seconds")
     else:

@@ -1,4 +1,4 @@
-"""Small input tables, all made up for the tests, that are dense with odd values and repeated keys."""
+"""Small input tables, all made up for the tests, dense with odd values and repeated keys."""
 
 import random
 from datetime import date, datetime, time, timedelta
@@ -9,9 +9,10 @@ DAYS = [date(2025, 3, 29) + timedelta(days=n) for n in [*range(8), *range(30, 36
 DAYS += [date(2024, 12, 31), date(2025, 1, 1), date(2024, 2, 29), date(2025, 7, 1)]
 
 ROUTES = ["44", "44", "44", "10", "2", "7К", "30"]
-ODD_ROUTES = [None, "", "557", "531", "10 ", "10.0", "7к", "7K", 'a;"b"', "x\r\ny", "Итог по колонне"]
-ODD_DATES = [None, "", "31.04.2025", "2025-04-01", "01.04.25", "1.4.2025\n", " 1.4.2025", "001.4.2025"]
-ODD_DATES += ["1.4.0000", "29.2.2025", "١.٤.٢٠٢٥"]
+ODD_ROUTES = [None, "", "557", "531", "10 ", "10.0", "7к", "7K", 'a;"b"', "x\r\ny"]
+ODD_ROUTES += ["Итог по колонне"]
+ODD_DATES = [None, "", "31.04.2025", "2025-04-01", "01.04.25", "1.4.2025\n", " 1.4.2025"]
+ODD_DATES += ["001.4.2025", "1.4.0000", "29.2.2025", "١.٤.٢٠٢٥"]
 REASONS = ["Сход", "сход ", "Затор на трассе, заявка 1", "Затор на трасе", "Невыход водителя"]
 ODD_REASONS = ["", "  ", ", после запятой", "Опоздание Р/С 5", "я" * 3000 + " р/С", "p/c", "\tСход"]
 ODD_DIRECTIONS = [None, "", "от нп", "Кольцевое", "Прямое", "НП", "КП"]
@@ -115,7 +116,8 @@ class _Maker:
         rows = [["Маршрут", "Дата", "Причина", "Направление", "План начало", "Наряд"]]
         for _ in range(40):
             _, day, reason, direction, start, duty, *_ = self.trip()
-            rows.append([self.pick([44, "10"]), self.pick([day], [45745], 0.5), reason, direction, start, duty])
+            route, day = self.pick([44, "10"]), self.pick([day], [45745], 0.5)
+            rows.append([route, day, reason, direction, start, duty])
         return workbook({"Свод": [["Сводка"]], "CSV без 557": rows})
 
 

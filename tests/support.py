@@ -69,7 +69,9 @@ def write_tables(folder, **rows_by_table):
 def add_rows(folder, name, rows):
     """Let one more file arrive in a table of `write_tables`."""
     files = Path(folder, f"{name}.parquet")
-    pq.write_table(table(name, rows), files / f"part-{len(list(files.iterdir())):03d}.parquet")
+    arrived = files / f"part-{len(list(files.iterdir())):03d}.parquet"
+    pq.write_table(table(name, rows), files / "_arriving")
+    (files / "_arriving").rename(arrived)
 
 
 def trip(

@@ -76,7 +76,8 @@ def test_a_planted_spike_is_explained_by_its_two_sources(spark, tmp_path):
 def test_spikes_are_measured_in_the_reported_penalty(spark, awkward_dir):
     report = duck(awkward_dir).sql(spec_sql("plan_fact_report")).filter("scope = 'ALL'")
     penalties = set(report.select("service_date, max_damage").fetchall())
-    spikes = rows_of(analytics.explain_loss_spikes(spark, awkward_dir), "service_date", "day_damage")
+    explained = analytics.explain_loss_spikes(spark, awkward_dir)
+    spikes = rows_of(explained, "service_date", "day_damage")
     assert spikes and set(spikes) <= penalties
 
 

@@ -70,7 +70,8 @@ def test_a_very_long_quoted_field_is_kept_whole(spark, tmp_path):
 @pytest.mark.parametrize("order", list(permutations([MORNING, EVENING])))
 def test_the_newest_export_wins_in_any_order_of_loading(spark, tmp_path, store_dir, order):
     for number, time in enumerate(order):
-        inbox = write_tables(tmp_path / str(number), inbox_files=[export_file(DAY, time, line(time))])
+        files = [export_file(DAY, time, line(time))]
+        inbox = write_tables(tmp_path / str(number), inbox_files=files)
         trips = plans.ingest_daily_exports(spark, inbox, store_dir)
     assert rows_of(trips, "route") == [(EVENING,)]
 
@@ -100,7 +101,11 @@ def test_merging_writes_only_exported_days_and_can_be_repeated(spark, tmp_path,
 
 
 def test_exports_load_from_a_landing_folder(spark, tmp_path, store_dir):
-    landed = {"20250702T060000/a.csv": "old", "20250703T060000/a.csv": "1", "20250703T060000/b": "2"}
+    landed = {
+        "20250702T060000/north.csv": "old",
+        "20250703T060000/north.csv": "1",
+        "20250703T060000/south.csv": "2",
+    }
     for name, route in landed.items():
         file = tmp_path / "landing" / DAY / name
         file.parent.mkdir(parents=True, exist_ok=True)

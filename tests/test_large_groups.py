@@ -100,7 +100,8 @@ def test_spelling_groups_match_a_comparison_of_all_pairs(spark, tmp_path):
     words = ["".join(chance.choices("аб😀", k=chance.randint(3, 7))) for _ in range(220)]
     causes = words + words[:40] + ["я" * 1500 + ending for ending in ("а", "б", "", "вв")]
     others = [None, "", " , заметка", "Опоздание р/с"]
-    trips = [trip(reason=text) for text in [f" {each.upper()}, заметка" for each in causes] + others]
+    typed = [f" {cause.upper()}, заметка" for cause in causes]
+    trips = [trip(reason=text) for text in typed + others]
 
     counts = Counter(causes)
     long_enough = [cause for cause in counts if len(cause) >= 5]

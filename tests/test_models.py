@@ -53,7 +53,8 @@ def test_site_forecast_beats_the_mean_of_the_past(spark, large_sample_dir):
     past_mean = days[days.service_date < "2025-06-01"].groupby("site").lost_trips.mean()
     june = days[days.service_date.dt.month == 6]
 
-    forecast = pandas_of(models.forecast_site_losses(spark, large_sample_dir).sort("site", "service_date"))
+    forecast = pandas_of(models.forecast_site_losses(spark, large_sample_dir))
+    forecast = forecast.sort_values(["site", "service_date"])
 
     counts = ["plan_trips", "lost_trips"]
     assert forecast[counts].values.tolist() == june[counts].values.tolist()
@@ -106,7 +107,8 @@ def test_only_categories_seen_in_training_are_suggested(spark, tmp_path, departm
         (number, day, None, None, None, None, None, department, None, None)
         for number, (day, department) in enumerate(entries)
     ]
-    suggestions = models.suggest_responsibility(spark, write_tables(tmp_path, forecast_incidents=incidents))
+    data_dir = write_tables(tmp_path, forecast_incidents=incidents)
+    suggestions = models.suggest_responsibility(spark, data_dir)
     expected = [(0, "Другое", "ОЭДО"), (1, None, "ОЭДО")] if departments else []
     assert rows_of(suggestions.drop("confidence")) == expected
 
@@ -119,7 +121,7 @@ def test_withdrawn_acts_get_the_higher_chances(spark, large_sample_dir):
 
 
 @pytest.mark.parametrize(("statuses", "chance"), [([], 0.5), ([None], 0), (["Нарушение снято"], 1)])
-def test_withdrawal_chance_with_one_outcome_or_none_to_learn_from(spark, tmp_path, statuses, chance):
+def test_withdrawal_chance_with_little_to_learn_from(spark, tmp_path, statuses, chance):
     entries = [("2025-06-01", None), (None, None), *(("2025-05-31", each) for each in statuses)]
     acts = [(number, *entry, *[None] * 6) for number, entry in enumerate(entries)]
     chances = models.act_withdrawal_chance(spark, write_tables(tmp_path, confirmed_acts=acts))

@@ -8,10 +8,13 @@ import pytest
 from routeledger import cli, plans
 from routeledger.operators.plan_fact import MEASURES
 from routeledger.periods import TariffPeriod
+from routeledger.plans.warehouse import Warehouse
+from routeledger.schemas import as_doubles
 from routeledger.specs import spec_sql
 from tests.example import EXAMPLE
 from tests.support import (
     PERIODS,
+    assert_matches_spec,
     data_files,
     duck,
     export_file,
@@ -36,7 +39,7 @@ def data_dir(tmp_path):
 
 
 @pytest.mark.parametrize("arguments", [{"months": "13_2025"}, {"period": "p20990101_20990331"}])
-def test_bad_arguments_are_refused_before_anything_is_written(spark, data_dir, store_dir, arguments):
+def test_bad_arguments_are_refused_before_any_write(spark, data_dir, store_dir, arguments):
     with pytest.raises(ValueError):
         plans.run_monthly_reports(spark, data_dir, store_dir, **arguments)
     assert not Path(store_dir).exists()
@@ -64,7 +67,8 @@ def test_restating_removes_what_it_does_not_produce_again(spark, data_dir, store
 
 def test_morning_refresh_shows_changes_once_and_spares_other_months(spark, data_dir, store_dir):
     changes = plans.morning_refresh(spark, data_dir, store_dir)
-    assert rows_of(changes, "service_date", "scope", "change_kind", "old_fact_trips", "fact_cost") == [
+    columns = ["service_date", "scope", "change_kind", "old_fact_trips", "fact_cost"]
+    assert rows_of(changes, *columns) == [
         (date(2025, 4, 1), "ALL", "unchanged", 3, 6800),
         (date(2025, 4, 1), "Витебский", "unchanged", 2, 4400),
         (date(2025, 4, 1), "Горская", "unchanged", 1, 2400),
@@ -96,19 +100,31 @@ def test_backfill_keeps_finished_months_across_a_stop(spark, data_dir, store_dir
     ]
 
 
+def use_merged_trips(connection, *other_sources):
+    """Makes the `trips` view show the trips after the exports were merged into them."""
+    merged = f"""
+        SELECT * REPLACE (strftime(service_date, '%d.%m.%Y') AS service_date)
+        FROM ({spec_sql("merge_exports_into_trips")})
+    """
+    sources = " UNION ALL BY NAME ".join(["FROM trips WHERE false", merged, *other_sources])
+    connection.execute(f"CREATE TABLE history AS {sources}")
+    connection.execute("CREATE OR REPLACE VIEW trips AS FROM history")
+
+
+def test_a_refreshed_report_equals_one_made_afresh(spark, awkward_dir, store_dir):
+    plans.morning_refresh(spark, awkward_dir, store_dir)
+    stored = Warehouse(spark, store_dir).daily_figures.read()
+    connection = duck(awkward_dir)
+    use_merged_trips(connection)
+    report = as_doubles(stored.select("scope", "service_date", *MEASURES))
+    assert_matches_spec(report, "plan_fact_report", connection)
+
+
 def test_backfill_equals_the_report_made_period_by_period(spark, awkward_dir):
     connection = duck(awkward_dir)
     connection.register("in_workbooks", plans.read_trip_workbooks(spark, awkward_dir).toArrow())
-    connection.execute(
-        f"""
-        CREATE TABLE history AS
-        SELECT * REPLACE (strftime(service_date, '%d.%m.%Y') AS service_date), NULL AS exported_at
-        FROM ({spec_sql("merge_exports_into_trips")})
-        UNION ALL BY NAME FROM in_workbooks;
-        CREATE OR REPLACE VIEW trips AS FROM history;
-        CREATE TABLE all_tariffs AS FROM route_tariffs;
-        """
-    )
+    use_merged_trips(connection, "FROM in_workbooks")
+    connection.execute("CREATE TABLE all_tariffs AS FROM route_tariffs")
     expected = []
     for period in map(TariffPeriod.named_by, PERIODS):
         connection.execute(

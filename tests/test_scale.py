@@ -18,6 +18,18 @@ LARGE_DATA = {
     "spark.sql.files.maxPartitionBytes": "4096",
     "spark.sql.files.openCostInBytes": "0",
 }
+# Makes a few thousand rows count as a busy key, in a session that does not force their splitting.
+EAGER_SKEW_HANDLING = {
+    **LARGE_DATA,
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "20k",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
+}
+
+
+def joins_with_split_keys(frame):
+    frame.toArrow()
+    return len(re.findall(r"\(\d+\) SortMergeJoin\(skew=true\)", plan_of(frame)))
 
 
 def prepared(spark, data_dir):
@@ -51,17 +63,16 @@ def test_copies_of_one_trip_are_split_in_both_joins_that_shuffle_trips(spark, se
     for _ in range(6):
         copies = [trip(reason=f"заявка {number}") for number in range(5000)]
         add_rows(data_dir, "trips", copies + [trip(route=str(number)) for number in range(500)])
-    set_conf(
-        {
-            **LARGE_DATA,
-            "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
-            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "20k",
-            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
-        }
-    )
-    trips = prepared(spark, data_dir)
-    trips.toArrow()
-    assert len(re.findall(r"\(\d+\) SortMergeJoin\(skew=true\)", plan_of(trips))) == 2
+    set_conf(EAGER_SKEW_HANDLING)
+    assert joins_with_split_keys(prepared(spark, data_dir)) == 2
+
+
+def test_the_prices_of_one_incident_are_split(spark, set_conf, tmp_path):
+    data_dir = write_tables(tmp_path, **EXAMPLE)
+    for _ in range(6):
+        add_rows(data_dir, "forecast_prices", [(1, price) for price in range(5000)])
+    set_conf(EAGER_SKEW_HANDLING)
+    assert joins_with_split_keys(JOBS["extract_priced_incidents"](spark, data_dir).distinct()) == 1
 
 
 def test_small_lookups_leave_the_trips_unshuffled(spark, sample_dir):

@@ -100,7 +100,8 @@ def test_a_long_report_is_cut_into_files_that_keep_its_order(spark, store_dir, f
 
 
 def test_a_misshapen_input_is_refused_with_every_fault_named(spark, tmp_path):
-    spark.sql("SELECT 1L AS src_order, 44 AS route").write.parquet(f"{tmp_path}/route_capacity.parquet")
+    misshapen = spark.sql("SELECT 1L AS src_order, 44 AS route")
+    misshapen.write.parquet(f"{tmp_path}/route_capacity.parquet")
     with pytest.raises(SchemaError, match="route is int, not string; capacity is missing"):
         Dataset(spark, tmp_path).check("route_capacity")
 

@@ -1,6 +1,8 @@
 """Streams end where the batch statement does, however their rows arrive and wherever they stop."""
 
 import random
+import time
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
 
 import pytest
@@ -82,11 +84,27 @@ def test_an_equal_export_adds_and_an_older_one_changes_nothing(spark, tmp_path):
     assert rows_of(loaded, "route", "trip_count") == [("first", 1), ("second", 1)]
 
 
+def test_a_polling_stream_takes_in_files_until_it_is_stopped(spark, tmp_path):
+    data_dir = write_tables(tmp_path, trips=[trip(exported_at="2025-04-02 06:00")])
+    with ThreadPoolExecutor(max_workers=1) as pool:
+        job = pool.submit(streaming.stream_trip_corrections, spark, data_dir, poll_seconds=1)
+        while not spark.streams.active and not job.done():
+            time.sleep(0.1)
+        (query,) = spark.streams.active
+        try:
+            query.processAllAvailable()
+            add_rows(data_dir, "trips", [trip(reason="Сход", exported_at="2025-04-09 06:00")])
+            query.processAllAvailable()
+        finally:
+            query.stop()
+    assert rows_of(job.result(), "run_trips", "lost_trips", "superseded_rows") == [(0, 1, 1)]
+
+
 def test_a_late_row_joins_two_bursts_across_a_month_end(spark, tmp_path, store_dir):
     data_dir = write_tables(tmp_path / "data")
 
     def after_logging(*times):
-        rows = [(0, None, "44", None, None, None, None, None, 10, f"2025-{time}") for time in times]
+        rows = [(0, None, "44", None, None, None, None, None, 10, f"2025-{each}") for each in times]
         add_rows(data_dir, "forecast_incidents", rows)
         return rows_of(streaming.stream_incident_bursts(spark, data_dir, store_dir).drop("route"))
 

@@ -82,7 +82,8 @@ def plainly_read_trips(body):
         return
     strings = re.findall(r"<t [^>]*>([^<]*)</t>", strings_xml)
     headings, rows = {}, {}
-    for letter, number, kind, inner in re.findall(r'(?s)<c r="(\D)(\d+)"(.*?)>(.*?)</c>', sheet_xml):
+    cell = r'(?s)<c r="(\D)(\d+)"(.*?)>(.*?)</c>'
+    for letter, number, kind, inner in re.findall(cell, sheet_xml):
         text = re.sub("<.*?>", "", inner)
         text = unescape(strings[int(text)] if 't="s"' in kind else text)
         if number == "1":
