@@ -98,8 +98,9 @@ def load_route_measures(data: Dataset, warehouse: Warehouse) -> DataFrame:
     """Store the planners' workbooks in long form, and list the files and cells that are amiss."""
     kinds = workbooks.ROUTE_LAYOUTS
     with cached(workbooks.sheet_rows(data["inbox_files"], kinds)) as rows:
-        warehouse.route_measures.replace(workbooks.route_measures(rows), covering=kinds)
-        rejects = workbooks.rejected_workbooks(rows).unionByName(workbooks.unreadable_cells(rows))
+        cells = workbooks.route_cells(rows)
+        warehouse.route_measures.replace(workbooks.route_measures(cells), covering=kinds)
+        rejects = workbooks.rejected_workbooks(rows).unionByName(workbooks.unreadable_cells(cells))
         warehouse.workbook_rejects.replace(rejects, covering=kinds)
     return warehouse.route_measures.read()
 

@@ -36,7 +36,7 @@ def read_workbooks(spark: SparkSession, path: str, layout: Layout) -> DataFrame:
     `src_file` and `src_order` say where each row stood. Workbooks that do not fit give no rows.
     """
     rows = sheet_rows(landed_files(spark, path, "workbook"), {"workbook": layout})
-    return data_rows(rows, "workbook", layout).select(
+    return data_rows(rows).select(
         F.col("file_path").alias("src_file"),
         F.col("sheet_row").alias("src_order"),
         *(layout.text(name).alias(name) for name in layout.columns),

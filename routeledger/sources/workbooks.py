@@ -22,6 +22,10 @@ from routeledger.sources.exports import HEADINGS
 # The unpacker travels with its tasks, so executors do not need this package installed.
 cloudpickle.register_pickle_by_value(xlsx)
 
+# Spreadsheets count days from this date; the two counts are those of the years 1 and 9999.
+_DAY_ZERO = "1899-12-30"
+_DAY_COUNTS = (-693_593, 2_958_465)
+
 
 @dataclass(frozen=True)
 class Layout:
@@ -60,10 +64,6 @@ class Layout:
         return F.coalesce(written, self.text(name))
 
 
-# Spreadsheets count days from this date; the two counts are those of the years 1 and 9999.
-_DAY_ZERO = "1899-12-30"
-_DAY_COUNTS = (-693_593, 2_958_465)
-
 # The sheets and headings of the four kinds of workbook. Tariff sheets go on with one column for
 # each period, headed like `01.07.2025-30.09.2025`.
 TRIPS = Layout({name: HEADINGS[name] for name in TRIP_COLUMNS}, sheet="CSV без 557")
@@ -81,34 +81,35 @@ ROUTE_LAYOUTS = {
 }
 
 _FILE_COLUMNS = ("file_id", "file_path", "file_kind", "exported_at")
+_DATE_CELL = "valid_from"
 _PERIOD_HEADING = r"^([0-9.]{10})-([0-9.]{10})\z"
 
 
+def _by_kind(**values: Column) -> Column:
+    """The value that goes with each row's `file_kind`."""
+    return F.coalesce(*(F.when(F.col("file_kind") == kind, values[kind]) for kind in values))
+
+
 def sheet_rows(inbox: DataFrame, layouts: Mapping[str, Layout]) -> DataFrame:
     """Every row of the inbox's workbooks of the given kinds, with any `fault` of its workbook."""
-    kind = F.col("file_kind")
-    sheet = lacks_headings = F.lit(None)
-    for name, layout in layouts.items():
-        sheet = F.when(kind == name, layout.sheet).otherwise(sheet)
-        absent = F.array_except(F.lit(layout.headings).cast("array<string>"), "header")
-        lacks_headings = F.when(kind == name, F.size(absent) > 0).otherwise(lacks_headings)
-
-    files = inbox.where(kind.isin(*layouts)).select(*_FILE_COLUMNS, "body")
+    sheet = _by_kind(**{kind: F.lit(layout.sheet) for kind, layout in layouts.items()})
+    headings = _by_kind(**{kind: F.lit(layout.headings) for kind, layout in layouts.items()})
+    absent = F.array_except(headings.cast("array<string>"), "header")
+
+    files = inbox.where(F.col("file_kind").isin(*layouts)).select(*_FILE_COLUMNS, "body")
     schema = StructType([*files.drop("body").schema, *from_arrow_schema(xlsx.SHEET_SCHEMA)])
-    rows = (
+    return (
         spread(files, "file_id")
         .withColumn("sheet", sheet.cast("string"))
         .mapInArrow(xlsx.unpack_sheets, schema)
+        .withColumn("fault", F.coalesce("fault", F.when(F.size(absent) > 0, "missing_column")))
+        .withColumn("header_rows", F.least(F.size(headings), F.lit(1)))
     )
-    return rows.withColumn("fault", F.coalesce("fault", F.when(lacks_headings, "missing_column")))
 
 
-def data_rows(rows: DataFrame, kind: str, layout: Layout) -> DataFrame:
-    """The `sheet_rows` below the headings in the sound workbooks of one kind."""
-    first_row = 2 if layout.headings else 1
-    return rows.where(
-        (F.col("file_kind") == kind) & F.isnull("fault") & (F.col("sheet_row") >= first_row)
-    )
+def data_rows(rows: DataFrame) -> DataFrame:
+    """The `sheet_rows` below the headings of sound workbooks."""
+    return rows.where("fault IS NULL AND sheet_row > header_rows")
 
 
 def rejected_workbooks(rows: DataFrame) -> DataFrame:
@@ -126,84 +127,70 @@ def workbook_trips(rows: DataFrame) -> DataFrame:
     """The six trip columns, as text, of every trip sheet row that fills one of them."""
     cells = {name: TRIPS.text(name) for name in TRIP_COLUMNS}
     cells["service_date"] = TRIPS.day_text("service_date")
-    trips = data_rows(rows, "trip_workbook", TRIPS).select(
+    trips = data_rows(rows).select(
         "file_id", "file_kind", "sheet_row", *(cell.alias(name) for name, cell in cells.items())
     )
     return trips.dropna(how="all", subset=list(TRIP_COLUMNS))
 
 
-def _measure_cells(
-    rows: DataFrame,
-    route: Column,
-    measure: str,
-    position: Column,
-    valid_from: Column | None = None,
-    valid_to: Column | None = None,
-) -> DataFrame:
-    return rows.select(
-        *_FILE_COLUMNS,
-        "sheet_row",
-        position.alias("sheet_column"),
-        F.lit(measure).alias("measure"),
-        route.alias("route"),
-        F.lit(valid_from).cast("date").alias("valid_from"),
-        F.lit(valid_to).cast("date").alias("valid_to"),
-        F.get("numbers", position - 1).alias("amount"),
-        F.get("texts", position - 1).alias("text"),
-    ).where("route IS NOT NULL")
-
-
-def _distance_cells(rows: DataFrame, measure: str) -> DataFrame:
-    return _measure_cells(
-        data_rows(rows, "distance_workbook", DISTANCES),
-        DISTANCES.text("route"),
-        measure,
-        DISTANCES.position(measure),
-        parse_day(DISTANCES.day_text("valid_from")),
+def _wanted(
+    position: Column, measure: str, valid_from: Column | None = None, valid_to: Column | None = None
+) -> Column:
+    """Says that the cell at a position holds a measure, and for which days."""
+    return F.struct(position, F.lit(measure), F.lit(valid_from), F.lit(valid_to)).cast(
+        "struct<sheet_column:int, measure:string, valid_from:date, valid_to:date>"
     )
 
 
-def _capacity_cells(rows: DataFrame) -> DataFrame:
-    return _measure_cells(
-        data_rows(rows, "capacity_workbook", CAPACITIES),
-        CAPACITIES.text("route"),
-        "capacity",
-        CAPACITIES.position("capacity"),
-    )
+def _distance_columns() -> Column:
+    day = parse_day(DISTANCES.day_text(_DATE_CELL))
+    names = ("km_forward", "km_reverse", _DATE_CELL)
+    return F.array(*(_wanted(DISTANCES.position(name), name, day) for name in names))
 
 
-def _tariff_cells(rows: DataFrame) -> DataFrame:
-    headed = data_rows(rows, "tariff_workbook", TARIFFS).select(
-        "*", F.posexplode("header").alias("offset", "heading")
-    )
-    cells = _measure_cells(
-        headed,
-        route_key(TARIFFS.text("route"), upper=True),
-        "tariff",
-        F.col("offset") + 1,
-        parse_day(F.regexp_extract("heading", _PERIOD_HEADING, 1)),
-        parse_day(F.regexp_extract("heading", _PERIOD_HEADING, 2)),
+def _tariff_columns() -> Column:
+    def column(heading: Column, offset: Column) -> Column:
+        ends = (parse_day(F.regexp_extract(heading, _PERIOD_HEADING, end)) for end in (1, 2))
+        return _wanted(offset + 1, "tariff", *ends)
+
+    return F.filter(
+        F.transform("header", column),
+        lambda period: period["valid_from"].isNotNull() & period["valid_to"].isNotNull(),
     )
-    return cells.where("valid_from IS NOT NULL AND valid_to IS NOT NULL")
 
 
-def route_measures(rows: DataFrame) -> DataFrame:
-    """The planners' sheets in long form: a row for each length, capacity and tariff cell."""
+def route_cells(rows: DataFrame) -> DataFrame:
+    """The planners' sheets in long form: a row for each number or date cell that has a route."""
+    route = _by_kind(
+        distance_workbook=DISTANCES.text("route"),
+        capacity_workbook=CAPACITIES.text("route"),
+        tariff_workbook=route_key(TARIFFS.text("route"), upper=True),
+    )
+    columns = _by_kind(
+        distance_workbook=_distance_columns(),
+        capacity_workbook=F.array(_wanted(CAPACITIES.position("capacity"), "capacity")),
+        tariff_workbook=_tariff_columns(),
+    )
+    offset = F.col("sheet_column") - 1
     return (
-        _distance_cells(rows, "km_forward")
-        .unionByName(_distance_cells(rows, "km_reverse"))
-        .unionByName(_capacity_cells(rows))
-        .unionByName(_tariff_cells(rows))
+        data_rows(rows)
+        .withColumn("route", route)
+        .where("route IS NOT NULL")
+        .select("*", F.inline(columns))
+        .withColumns({"amount": F.get("numbers", offset), "text": F.get("texts", offset)})
     )
 
 
-def unreadable_cells(rows: DataFrame) -> DataFrame:
-    """The planners' cells that hold words where a number or a date belongs, with the `cause`."""
-    amounts = route_measures(rows).where("amount IS NULL")
-    days = _distance_cells(rows, "valid_from").where("valid_from IS NULL")
-    cells = amounts.withColumn("cause", F.lit("not_a_number")).unionByName(
-        days.withColumn("cause", F.lit("not_a_date"))
-    )
-    return cells.where("text IS NOT NULL").select(
-        *_FILE_COLUMNS, "cause", "sheet_row", "sheet_column", "text"
+def route_measures(cells: DataFrame) -> DataFrame:
+    """The lengths, capacities and tariffs among `route_cells`."""
+    return cells.where(F.col("measure") != _DATE_CELL)
+
+
+def unreadable_cells(cells: DataFrame) -> DataFrame:
+    """The `route_cells` that hold words where a number or a date belongs, with the `cause`."""
+    is_date = F.col("measure") == _DATE_CELL
+    unread = F.when(is_date, F.isnull("valid_from")).otherwise(F.isnull("amount"))
+    cause = F.when(is_date, "not_a_date").otherwise("not_a_number")
+    return cells.where(unread & F.isnotnull("text")).select(
+        *_FILE_COLUMNS, cause.alias("cause"), "sheet_row", "sheet_column", "text"
     )

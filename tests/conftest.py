@@ -1,27 +1,40 @@
 """The Spark session and the data folders that the tests share."""
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
+from unittest.mock import patch
 
 import pytest
 
 from routeledger.session import build_session
+from routeledger.sources.store import PartitionedTable
 from tests.awkward import awkward_tables
-from tests.support import write_tables
+from tests.support import stoppable_replace, write_tables
+
+# The tests run thousands of tiny Spark jobs. These cut the fixed cost of each and change no result.
+QUICK_JVM = (
+    "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC -Xms4g"
+    " -XX:+IgnoreUnrecognizedVMOptions -XX:+UseTransparentHugePages"
+)
+QUICK_SETTINGS = {
+    "spark.buffer.pageSize": "1m",
+    "spark.default.parallelism": "3",
+    "spark.shuffle.checksum.enabled": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.ui.explainMode": "simple",
+    "spark.sql.ui.retainedExecutions": "10",
+}
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     folder = tmp_path_factory.mktemp("spark")
-    # Tests run thousands of tiny jobs, for which the JVM's quick compiler is the faster one.
-    java_options = (
-        "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
-        f" -Dderby.stream.error.file={folder / 'derby.log'}"
-    )
+    java_options = f"{QUICK_JVM} -Dderby.stream.error.file={folder / 'derby.log'}"
     settings = {
+        **QUICK_SETTINGS,
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.warehouse.dir": str(folder / "warehouse"),
-        "spark.sql.artifact.isolation.enabled": "false",
         "spark.driver.memory": "6g",
         "spark.driver.extraJavaOptions": java_options,
         "spark.ui.showConsoleProgress": "false",
@@ -32,6 +45,29 @@ def spark(tmp_path_factory):
     session.stop()
 
 
+@pytest.fixture(scope="session", autouse=True)
+def stoppable_writes():
+    with patch.object(PartitionedTable, "replace", stoppable_replace):
+        yield
+
+
+@pytest.fixture(scope="module")
+def start_cases(request):
+    """Starts the selected cases of a test side by side, since each leaves most cores idle.
+
+    Takes the test's name and a function of its parameters; returns a future for each case.
+    """
+    pool = ThreadPoolExecutor(max_workers=6)
+
+    def start(test_name, work):
+        items = (item for item in request.session.items if item.originalname == test_name)
+        cases = (tuple(item.callspec.params.values()) for item in items)
+        return {case: pool.submit(work, *case) for case in cases}
+
+    yield start
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.fixture
 def set_conf(spark):
     """Changes session settings for one test."""

@@ -7,9 +7,9 @@ from collections import Counter
 from contextlib import contextmanager, redirect_stdout
 from datetime import date, datetime
 from decimal import Decimal
+from functools import partial
 from itertools import count
 from pathlib import Path
-from unittest.mock import patch
 from xml.sax.saxutils import escape, quoteattr
 
 import duckdb
@@ -182,21 +182,34 @@ def plan_of(frame):
     return text.getvalue()
 
 
+_replace = PartitionedTable.replace
+_stops = {}
+
+
+def stoppable_replace(stored, *arguments, **options):
+    """`PartitionedTable.replace`, except where `stopping_at` has asked for a stop."""
+    write = partial(_replace, stored, *arguments, **options)
+    return _stops[stored.path](write) if stored.path in _stops else write()
+
+
 @contextmanager
-def stopping_at(table_name, after_writing=False, skip=0):
-    """Expects a job to be stopped, as if killed, at a write to the named stored table."""
-    replace, writes = PartitionedTable.replace, count()
+def stopping_at(table_path, after_writing=False, skip=0):
+    """Expects a job to be stopped, as if killed, at a write to one stored table."""
+    writes = count()
 
-    def replace_or_stop(stored, *arguments, **options):
-        if stored.name != table_name or next(writes) < skip:
-            return replace(stored, *arguments, **options)
+    def stop(write):
+        if next(writes) < skip:
+            return write()
         if after_writing:
-            replace(stored, *arguments, **options)
+            write()
         raise RuntimeError("stopped on purpose")
 
-    with patch.object(PartitionedTable, "replace", replace_or_stop):
+    _stops[table_path] = stop
+    try:
         with pytest.raises(Exception, match="stopped on purpose"):
             yield
+    finally:
+        del _stops[table_path]
 
 
 def data_files(folder):

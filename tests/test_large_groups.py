@@ -7,8 +7,6 @@ from decimal import Decimal
 from itertools import accumulate, combinations
 
 import pytest
-from hypothesis import given, settings
-from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from routeledger.analytics import reason_spelling_groups
@@ -76,9 +74,14 @@ def assert_components(spark, pairs):
     assert rows_of(connected_components(spark.createDataFrame(pairs, "a int, b int"))) == expected
 
 
-@settings(max_examples=6, deadline=None, derandomize=True, database=None)
-@given(pairs=st.lists(st.tuples(st.integers(0, 40), st.integers(0, 40)), min_size=15, max_size=40))
-def test_components_of_any_graph(spark, pairs):
+def test_components_of_many_random_graphs(spark):
+    chance = random.Random(2)
+    graphs = (range(100 * links, 100 * links + 40) for links in range(60))
+    pairs = [
+        tuple(chance.choices(nodes, k=2))
+        for links, nodes in enumerate(graphs)
+        for _ in range(links)
+    ]
     assert_components(spark, pairs)
 
 

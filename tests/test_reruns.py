@@ -46,7 +46,7 @@ def test_bad_arguments_are_refused_before_any_write(spark, data_dir, store_dir,
 
 
 def test_a_stopped_run_skips_later_stages_and_completes_on_restart(spark, data_dir, store_dir):
-    with stopping_at("daily_figures", after_writing=True):
+    with stopping_at(f"{store_dir}/daily_figures", after_writing=True):
         plans.run_monthly_reports(spark, data_dir, store_dir)
     assert {path.name for path in Path(store_dir).iterdir()} == {"prepared_trips", "daily_figures"}
 
@@ -85,7 +85,7 @@ def test_morning_refresh_shows_changes_once_and_spares_other_months(spark, data_
 
 
 def test_backfill_keeps_finished_months_across_a_stop(spark, data_dir, store_dir):
-    with stopping_at("daily_figures", skip=1):
+    with stopping_at(f"{store_dir}/daily_figures", skip=1):
         plans.backfill_plan_fact(spark, data_dir, store_dir, months_per_step=2)
     finished = data_files(f"{store_dir}/daily_figures")
 

@@ -1,7 +1,5 @@
 """Every job that has an SQL statement returns exactly what the statement does."""
 
-from concurrent.futures import ThreadPoolExecutor
-
 import pytest
 
 from routeledger.catalog import JOBS
@@ -14,21 +12,13 @@ CASES += [(name, "sample") for name in [*MAIN_REPORTS, "ingest_daily_exports"]]
 
 
 @pytest.fixture(scope="module")
-def comparisons(request, spark, awkward_dir, sample_dir):
-    """Starts the selected comparisons side by side, since each leaves most cores idle."""
+def comparisons(start_cases, spark, awkward_dir, sample_dir):
     folders = {"awkward": awkward_dir, "sample": sample_dir}
 
     def compare(name, data):
         return assert_matches_spec(JOBS[name](spark, folders[data]), name, duck(folders[data]))
 
-    selected = [
-        (item.callspec.params["name"], item.callspec.params["data"])
-        for item in request.session.items
-        if item.module is request.module
-    ]
-    pool = ThreadPoolExecutor(max_workers=4)
-    yield {case: pool.submit(compare, *case) for case in selected}
-    pool.shutdown(cancel_futures=True)
+    return start_cases("test_job_matches_its_statement", compare)
 
 
 @pytest.mark.parametrize(("name", "data"), CASES)

@@ -35,24 +35,33 @@ STREAMS = {
 }
 
 
+@pytest.fixture(scope="module")
+def replays(start_cases, spark, tmp_path_factory):
+    root = tmp_path_factory.mktemp("streams")
+
+    def feed_in_two_halves(name):
+        followed, result_table = STREAMS[name]
+        tables = awkward_tables()
+        for table in followed:
+            random.Random(7).shuffle(tables[table])
+        early = {table: tables[table][::2] for table in followed}
+        data_dir, store_dir = write_tables(root / name, **tables | early), f"{root}/{name}-store"
+        assert_matches_spec(JOBS[name](spark, data_dir, store_dir), name, duck(data_dir))
+
+        for table in followed:
+            add_rows(data_dir, table, tables[table][1::2])
+        if result_table:
+            with stopping_at(f"{store_dir}/{result_table}", after_writing=True):
+                JOBS[name](spark, data_dir, store_dir)
+        return assert_matches_spec(JOBS[name](spark, data_dir, store_dir), name, duck(data_dir))
+
+    return start_cases("test_shuffled_and_replayed_rows_give_the_batch_result", feed_in_two_halves)
+
+
 @pytest.mark.parametrize("name", STREAMS)
-def test_shuffled_arrivals_and_a_replayed_batch_give_the_batch_result(
-    spark, tmp_path, store_dir, name
-):
-    followed, result_table = STREAMS[name]
-    tables = awkward_tables()
-    for table in followed:
-        random.Random(7).shuffle(tables[table])
-    early = {table: tables[table][::2] for table in followed}
-    data_dir = write_tables(tmp_path / "data", **tables | early)
-    assert_matches_spec(JOBS[name](spark, data_dir, store_dir), name, duck(data_dir))
-
-    for table in followed:
-        add_rows(data_dir, table, tables[table][1::2])
-    if result_table:
-        with stopping_at(result_table, after_writing=True):
-            JOBS[name](spark, data_dir, store_dir)
-    assert_matches_spec(JOBS[name](spark, data_dir, store_dir), name, duck(data_dir))
+def test_shuffled_and_replayed_rows_give_the_batch_result(replays, name):
+    rows_compared = replays[(name,)].result()
+    assert rows_compared > 0
 
 
 def test_one_run_trip_makes_earlier_losses_count_and_only_its_day_is_written(
@@ -69,7 +78,7 @@ def test_one_run_trip_makes_earlier_losses_count_and_only_its_day_is_written(
     assert company_losses() == [0, 0]
     written = data_files(other_day)
     add_rows(data_dir, "trips", [trip()])
-    with stopping_at("live_plan_fact"):
+    with stopping_at(f"{store_dir}/live_plan_fact"):
         company_losses()
     assert company_losses() == [2, 0]
     assert data_files(other_day) == written

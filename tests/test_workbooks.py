@@ -6,6 +6,9 @@ import zipfile
 from datetime import date, timedelta
 from html import unescape
 
+from hypothesis import given, settings
+from hypothesis import strategies as st
+
 from routeledger import plans
 from routeledger.plans.warehouse import Warehouse
 from routeledger.sources import xlsx
@@ -38,6 +41,31 @@ def test_cells_in_every_stored_form():
     ]
 
 
+CELLS = st.one_of(
+    st.none(),
+    st.text(st.characters(categories=["L", "N", "P", "S", "Zs"]), min_size=1),
+    st.floats(allow_nan=False, allow_infinity=False),
+)
+
+
+@settings(deadline=None, derandomize=True, database=None)
+@given(st.lists(st.lists(CELLS, max_size=5), max_size=5))
+def test_any_cells_come_back_where_they_were_written(rows):
+    written = {
+        (number, position): value
+        for number, row in enumerate(rows, start=1)
+        for position, value in enumerate(row)
+        if value is not None
+    }
+    read = {
+        (number, position): text if value is None else float(text)
+        for number, texts, values in xlsx.read_sheet(workbook({"Sheet": rows}), "Sheet")
+        for position, (text, value) in enumerate(zip(texts, values))
+        if text is not None
+    }
+    assert read == written
+
+
 def test_trip_workbooks_are_read_and_bad_ones_set_aside(spark, tmp_path, store_dir):
     rows = [
         ["Наряд", "Борт", "Дата", "Маршрут", "Причина", "Направление", "План начало", "Маршрут"],
