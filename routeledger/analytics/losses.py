@@ -12,13 +12,11 @@ from routeledger.functions import (
     total,
     trip_cost,
 )
-from routeledger.operators.filters import having, lost_service_trips, with_scopes
-from routeledger.operators.lookups import ROUTE_DAY
+from routeledger.operators.filters import having, lost_service_trips, spread_trips, with_scopes
 from routeledger.operators.ordering import running_sums
 from routeledger.operators.prepare import enrich_trips, prepare_trips
 from routeledger.plans.inputs import lost_planned_trips
 from routeledger.rules import DEFAULT_PERIOD
-from routeledger.session import spread
 from routeledger.sources.dataset import Dataset
 
 _QUANTILES = {"p50_cost": 0.5, "p90_cost": 0.9, "p99_cost": 0.99}
@@ -61,7 +59,7 @@ def loss_by_weekday_and_hour(
 ) -> DataFrame:
     """Lost trips by site, weekday and hour, with every subtotal. Null stands for all values."""
     data = Dataset(spark, data_dir)
-    planned = spread(having(data["trips"], "planned_start"), *ROUTE_DAY)
+    planned = spread_trips(having(data["trips"], "planned_start"))
     trips = prepare_trips(planned, *data.route_sheets, data["route_allocations"], period)
     axes = ["site", "iso_weekday", "start_hour"]
     cells = trips.groupBy(

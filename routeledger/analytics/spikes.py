@@ -67,17 +67,19 @@ def judge_days(cells: DataFrame, threshold: float) -> DataFrame:
     """Each day's penalty, whether it is a `spike`, and the mean of the ordinary days like it.
 
     Working days and weekends are judged apart, by a robust z-score. The spread is taken as at
-    least a twentieth of the median, so that a very steady history does not make spikes of trifles.
+    least one fine and a twentieth of the median, so that a steady history makes no false spikes.
     """
     days = cells.groupBy("service_date").agg(F.sum("damage").cast("double").alias("day_damage"))
     alike = Window.partitionBy("weekend")
     damage, median = F.col("day_damage"), F.col("median")
-    spread = F.greatest(MAD_TO_SIGMA * F.median(F.abs(damage - median)).over(alike), median / 20)
+    deviation = F.median(F.abs(damage - median)).over(alike)
+    spread = F.greatest(MAD_TO_SIGMA * deviation, median / 20, F.lit(PENALTY_FEE))
     ordinary_damage = F.when(~F.col("spike"), damage)
     return (
         days.withColumn("weekend", iso_weekday("service_date") > 5)
         .withColumn("median", F.median(damage).over(alike))
-        .withColumn("spike", damage - median > threshold * spread)
+        .withColumn("day_score", (damage - median) / spread)
+        .withColumn("spike", F.col("day_score") > threshold)
         .withColumn("usual_day_damage", F.avg(ordinary_damage).over(alike))
         .withColumn("ordinary_days", F.count(ordinary_damage).over(alike))
     )
@@ -148,6 +150,7 @@ def explain_loss_spikes(
         "service_date",
         "day_damage",
         "usual_day_damage",
+        "day_score",
         "segment_rank",
         *FACTORS,
         "segment_damage",

@@ -13,6 +13,7 @@ from routeledger.schemas import as_doubles
 from routeledger.session import materialize, spread
 from routeledger.sources.dataset import Dataset
 
+_LEAST_NATS_PER_ENTRY = 0.2
 _CLAUSE_END = r'[,;.:!?()"«»\r\n]'
 # A word together with the prepositions and particles before it, which say little on their own.
 _WORD = r"((?:\p{L}{1,3} (?=\p{L}))*+\p{L}++)"
@@ -34,26 +35,27 @@ def note_phrases(notes: DataFrame) -> DataFrame:
     return phrases.where("phrase != ''").drop("note", "clause", "words").distinct()
 
 
-def telling_phrases(phrases: DataFrame, notes: DataFrame, least_entries: int) -> DataFrame:
+def telling_phrases(usage: DataFrame, notes: DataFrame, least_entries: int) -> DataFrame:
     """Recurring phrases with their `weight`: how much they say about which event was logged.
 
-    This is the phrase's part of the mutual information between phrases and events. Routine remarks
-    that are appended to every kind of entry weigh next to nothing, however common they are.
+    This is the phrase's part of the mutual information between phrases and events, less the half
+    a nat per further event that chance alone would give it. Routine remarks, which are appended
+    to every kind of entry, say next to nothing however common they are, and are left out.
     """
     all_entries = notes.agg(F.sum("entries")).scalar()
     events = notes.groupBy("event").agg(F.sum("entries").alias("event_entries"))
-    together = phrases.groupBy("phrase", "event").agg(F.sum("entries").alias("entries"))
+    together = usage.groupBy("phrase", "event").agg(F.sum("entries").alias("entries"))
     entries = F.col("entries")
-    sums = (
+    fit = F.sum(entries * F.log(entries / F.col("event_entries"))) - (F.count("*") - 1) / 2
+    weight = F.round(F.col("fit") - entries * F.log(entries / all_entries), 3)
+    return (
         join_lookup(together, events, ["event"])
         .groupBy("phrase")
-        .agg(
-            F.sum(entries).alias("entries"),
-            F.sum(entries * F.log(entries / F.col("event_entries"))).alias("fit"),
-        )
+        .agg(F.sum(entries).alias("entries"), fit.alias("fit"))
+        .withColumn("weight", weight)
+        .where((entries >= least_entries) & (F.col("weight") >= entries * _LEAST_NATS_PER_ENTRY))
+        .select("phrase", "weight")
     )
-    weight = F.round(F.col("fit") - entries * F.log(entries / all_entries), 3)
-    return sums.where(entries >= least_entries).select("phrase", weight.alias("weight"))
 
 
 def _commonest(phrases: DataFrame, value: str, name: str) -> DataFrame:
@@ -80,11 +82,17 @@ def incident_note_themes(spark: SparkSession, data_dir: str, least_entries: int
     ).agg(F.count_distinct("kind", "id").alias("entries"), total("damage").alias("damage"))
     notes = materialize(alike.withColumn("note_id", F.unhex(F.md5("note"))), "notes")
 
+    counted = (
+        note_phrases(spread(notes.drop("damage"), "note_id"))
+        .groupBy("phrase", "event", "category")
+        .agg(F.sum("entries").alias("entries"))
+    )
+    usage = materialize(counted, "phrase-usage")
+
     unclaimed = F.col("category") == rules.UNKNOWN_CATEGORY
     open_notes = notes.where(unclaimed)
-    phrases = materialize(note_phrases(open_notes), "phrases")
-    weights = telling_phrases(phrases, open_notes, least_entries)
-    weighed = join_lookup(phrases, weights, ["phrase"], "inner")
+    weights = telling_phrases(usage, notes, least_entries)
+    weighed = join_lookup(note_phrases(open_notes), weights, ["phrase"], "inner")
     note = ["note_id", "event"]
     most_telling = [F.desc("weight"), F.length("phrase").desc(), "phrase"]
     themed = first_per_key(weighed, note, most_telling).join(open_notes.select(*note, "note"), note)
@@ -93,10 +101,10 @@ def incident_note_themes(spark: SparkSession, data_dir: str, least_entries: int
         F.sum("damage").alias("damage"),
         F.max(F.struct("entries", "note"))["note"].alias("example_note"),
     )
-    claimed_phrases = note_phrases(spread(notes.where(~unclaimed), "note_id").drop("damage"))
+    suggestions = _commonest(usage.where(~unclaimed), "category", "suggested_category")
     return as_doubles(
         themes.where(F.col("entries") >= least_entries)
         .join(_commonest(themed, "event", "usual_event"), "phrase")
-        .join(_commonest(claimed_phrases, "category", "suggested_category"), "phrase", "left")
+        .join(suggestions, "phrase", "left")
         .withColumnRenamed("phrase", "theme")
     )

@@ -6,7 +6,12 @@ from pyspark.sql import functions as F
 from routeledger import rules
 from routeledger.functions import tidy_route
 from routeledger.operators.counts import tally
-from routeledger.operators.filters import exclude_routes, service_trips, with_service_day
+from routeledger.operators.filters import (
+    exclude_routes,
+    service_trips,
+    spread_trips,
+    with_service_day,
+)
 from routeledger.operators.lookups import (
     ROUTE_DAY,
     attach_route_terms,
@@ -19,7 +24,7 @@ from routeledger.operators.versions import without_resends
 from routeledger.periods import require_period
 from routeledger.plans.warehouse import with_month
 from routeledger.schemas import as_doubles
-from routeledger.session import materialize, spread
+from routeledger.session import materialize
 from routeledger.sources.dataset import Dataset
 
 _FIGURES = ("plan_trips", "fact_trips", "fact_cost", "max_damage")
@@ -39,7 +44,7 @@ def plan_fact_repair_impact(
     one_tariff = tariff_summary(tariffs, period).select("route", F.col("tariff").alias(period))
 
     service = [*ROUTE_DAY, "direction"]
-    trips = with_service_day(spread(data["trips"], *ROUTE_DAY))
+    trips = with_service_day(spread_trips(data["trips"]))
     counts = materialize(tally(service_trips(trips), service), "trip-counts")
     tidied = exclude_routes(
         counts.withColumn("route", tidy_route("route")), rules.EXCLUDED_TRIP_ROUTES, keep_null=False

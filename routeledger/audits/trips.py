@@ -6,12 +6,16 @@ from pyspark.sql import functions as F
 from routeledger import rules
 from routeledger.functions import duty_number, parse_day, start_hour
 from routeledger.operators.counts import tally
-from routeledger.operators.filters import project_trips, service_trips, with_service_day
+from routeledger.operators.filters import (
+    project_trips,
+    service_trips,
+    spread_trips,
+    with_service_day,
+)
 from routeledger.operators.joins import join_lookup
-from routeledger.operators.lookups import ROUTE_DAY
 from routeledger.operators.versions import without_resends
 from routeledger.plans.warehouse import RAW_TRIP, Warehouse
-from routeledger.session import cached, spread
+from routeledger.session import cached
 from routeledger.sources.dataset import Dataset
 
 CHECKS = ("bad_date", "bad_route", "bad_direction", "bad_duty", "bad_start", "blank_reason")
@@ -39,7 +43,7 @@ def validate_trips(spark: SparkSession, data_dir: str, store_dir: str | None = N
     Stores both, with the number of failures per check, and returns the quarantined rows.
     """
     data = Dataset(spark, data_dir)
-    checked = check_trips(spread(data["trips"], *ROUTE_DAY), data["route_distances"])
+    checked = check_trips(spread_trips(data["trips"]), data["route_distances"])
     failed = F.expr(" OR ".join(CHECKS))
     stored = Warehouse(spark, store_dir).snapshots(
         "trip_validation",
@@ -59,7 +63,7 @@ def validate_trips(spark: SparkSession, data_dir: str, store_dir: str | None = N
 
 def deduplicate_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each scheduled trip once, in its latest version. Rows that name no trip fully stay as is."""
-    trips = spread(Dataset(spark, data_dir)["trips"], *ROUTE_DAY)
+    trips = spread_trips(Dataset(spark, data_dir)["trips"])
     return without_resends(with_service_day(trips))
 
 

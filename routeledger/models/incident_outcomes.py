@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from routeledger import rules
 from routeledger.operators.incidents import ACTS, responsibility_category
 from routeledger.rules import DEFAULT_CUTOFF
-from routeledger.session import cached
+from routeledger.session import cached, spread
 from routeledger.sources.dataset import Dataset
 
 # Terms are hashed into this many features, so a model does not grow with the vocabulary.
@@ -23,7 +23,7 @@ def with_terms(entries: DataFrame, fields: Sequence[str]) -> DataFrame:
     """Add `terms`: the different words of the whole note, and each field's value as one term."""
     words = F.regexp_extract_all(F.lower(F.coalesce("reason_event", F.lit(""))), F.lit(r"(\p{L}+)"))
     values = F.array(*(F.concat_ws("=", F.lit(name), F.lower(F.trim(name))) for name in fields))
-    return entries.withColumn("terms", F.array_union(values, words))
+    return spread(entries, "id").withColumn("terms", F.array_union(values, words))
 
 
 def classify(known: DataFrame, unknown: DataFrame) -> DataFrame | None:

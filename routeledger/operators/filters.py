@@ -11,6 +11,7 @@ from routeledger import rules
 from routeledger.functions import clean_reason, computed_once, parse_day
 from routeledger.periods import Month
 from routeledger.schemas import TRIP_COLUMNS, conform
+from routeledger.session import spread
 
 
 def project_trips(raw: DataFrame) -> DataFrame:
@@ -19,6 +20,11 @@ def project_trips(raw: DataFrame) -> DataFrame:
     return conform(raw, {name: types[name] for name in TRIP_COLUMNS})
 
 
+def spread_trips(trips: DataFrame) -> DataFrame:
+    """`spread` for trips. Going by duty keeps like rows together and still splits a busy route."""
+    return spread(trips, "route", "service_date", "duty")
+
+
 def route_kept(routes: Sequence[str], keep_null: bool) -> Column:
     """The condition of `exclude_routes`, in a form that scans can apply."""
     route = F.col("route")

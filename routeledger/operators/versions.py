@@ -16,16 +16,13 @@ def latest_versions(trips: DataFrame) -> DataFrame:
     """
     age = F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00' - exported_at")
     latest = F.min(F.struct(age.alias("age"), "reason"))
-    reason = F.struct("reason")
-    return (
-        having(trips, *SCHEDULED_TRIP)
-        .groupBy(*SCHEDULED_TRIP)
-        .agg(
-            latest["reason"].alias("reason"),
-            F.count("*").alias("versions"),
-            (F.min(reason) != F.max(reason)).alias("amended"),
-        )
-    )
+    versions, with_reason = F.count("*"), F.count("reason")
+    amended = (with_reason > 0) & ((with_reason < versions) | (F.min("reason") != F.max("reason")))
+    # Spark aggregates text by sorting, and a hash in front settles most comparisons at once.
+    groups = having(trips, *SCHEDULED_TRIP).groupBy(F.xxhash64(*SCHEDULED_TRIP), *SCHEDULED_TRIP)
+    return groups.agg(
+        latest["reason"].alias("reason"), versions.alias("versions"), amended.alias("amended")
+    ).select(*SCHEDULED_TRIP, "reason", "versions", "amended")
 
 
 def without_resends(trips: DataFrame) -> DataFrame:

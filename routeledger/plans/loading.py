@@ -72,6 +72,12 @@ def store_input_trips(data: Dataset, warehouse: Warehouse) -> None:
         progress.mark("seeded")
 
 
+def current_trips(data: Dataset, warehouse: Warehouse) -> DataFrame:
+    """The stored trips if there are any, since only they hold the exports; else the input table."""
+    seeded = warehouse.progress("trips").is_marked("seeded")
+    return warehouse.trips.read() if seeded else data["trips"]
+
+
 def merge_exports_into_trips(
     spark: SparkSession, data_dir: str, store_dir: str | None = None
 ) -> DataFrame:

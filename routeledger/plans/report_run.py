@@ -10,15 +10,15 @@ from routeledger import rules
 from routeledger.functions import folder_name
 from routeledger.operators import completion
 from routeledger.operators.damage import damage_calendar
-from routeledger.operators.filters import project_trips, trips_in_months
-from routeledger.operators.lookups import ROUTE_DAY
+from routeledger.operators.filters import project_trips, spread_trips, trips_in_months
 from routeledger.operators.plan_fact import plan_fact_by_scope, route_mileage
 from routeledger.operators.prepare import prepare_trips
 from routeledger.periods import Months, parse_months, require_period
 from routeledger.plans.inputs import INCIDENT_TABLES, TRIP_TABLES, attributed_incidents
+from routeledger.plans.loading import current_trips
 from routeledger.plans.publishing import Publisher
 from routeledger.plans.warehouse import Warehouse, with_month
-from routeledger.session import cached, spread
+from routeledger.session import cached
 from routeledger.sources.dataset import Dataset
 from routeledger.sources.store import PartitionedTable
 
@@ -35,8 +35,8 @@ class ReportRun:
     again after a stop safe.
 
     `months` takes keys such as `04_2025`; None means every month that occurs. `period` names the
-    tariff period; None prices each day with its own. `trips` stands in for the input table of
-    that name. With `publish`, every report is also written as text files.
+    tariff period; None prices each day with its own. `trips` stands in for the `current_trips`.
+    With `publish`, every report is also written as text files.
     """
 
     def __init__(
@@ -95,8 +95,8 @@ class ReportRun:
             self.data.check(*INCIDENT_TABLES)
 
     def _prepare(self) -> None:
-        raw = project_trips(self.data["trips"] if self._trips is None else self._trips)
-        trips = trips_in_months(spread(raw, *ROUTE_DAY), self._months)
+        raw = current_trips(self.data, self.warehouse) if self._trips is None else self._trips
+        trips = trips_in_months(spread_trips(project_trips(raw)), self._months)
         prepared = prepare_trips(
             trips, *self.data.route_sheets, self.data["route_allocations"], self._period
         )

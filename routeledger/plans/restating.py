@@ -10,7 +10,7 @@ from routeledger.operators.plan_fact import MEASURES
 from routeledger.periods import Month, require_period
 from routeledger.plans.inputs import TRIP_TABLES
 from routeledger.plans.loading import load_exports, store_input_trips
-from routeledger.plans.report_run import Months, ReportRun
+from routeledger.plans.report_run import ReportRun
 from routeledger.plans.warehouse import DAILY_FIGURES, Warehouse, with_month
 from routeledger.rules import DEFAULT_PERIOD
 from routeledger.schemas import TRIP_COLUMNS, as_doubles
@@ -18,25 +18,16 @@ from routeledger.session import materialize, side_by_side
 from routeledger.sources import exports, workbooks
 from routeledger.sources.dataset import Dataset
 
-
-def _restate(
-    data: Dataset,
-    warehouse: Warehouse,
-    months: Months,
-    period: str | None,
-    trips: DataFrame | None = None,
-) -> None:
-    """Replace the prepared trips and the daily figures of some months."""
-    ReportRun(data, warehouse, months, period, trips, publish=False).run("prepare", "plan_fact")
+_FIGURE_STAGES = ("prepare", "plan_fact")
 
 
 def _seed_figures(data: Dataset, warehouse: Warehouse, period: str) -> None:
-    """Give a store that holds no daily figures yet those of the input trips."""
+    """Give an empty store its first daily figures, or finish doing so after a stop."""
     progress = warehouse.progress("daily_figures")
     if not warehouse.daily_figures.values():
         progress.mark("seeding")
     if progress.is_marked("seeding") and not progress.is_marked("seeded"):
-        _restate(data, warehouse, None, period)
+        ReportRun(data, warehouse, period=period, publish=False).run(*_FIGURE_STAGES)
         progress.mark("seeded")
 
 
@@ -83,7 +74,7 @@ def morning_refresh(
 
     days = load_exports(data["inbox_files"], warehouse, warehouse.trips, clear_unusable=False)
     if days:
-        _restate(data, warehouse, {day[:7] for day in days}, period, warehouse.trips.read())
+        ReportRun(data, warehouse, {day[:7] for day in days}, period).run(*_FIGURE_STAGES)
     return as_doubles(compare_figures(old, _stored_figures(warehouse)))
 
 
@@ -104,7 +95,7 @@ def restate_one_month(
     data.check(*TRIP_TABLES)
     require_period(period, data["route_tariffs"].columns)
     _seed_figures(data, warehouse, seed_period)
-    _restate(data, warehouse, month, period)
+    ReportRun(data, warehouse, month, period).run(*_FIGURE_STAGES)
     return as_doubles(_stored_figures(warehouse))
 
 
@@ -150,7 +141,8 @@ def backfill_plan_fact(
     warehouse.daily_figures.create()
     pending = [month for month in history.values() if not progress.is_marked(month)]
     for months in batched(pending, months_per_step):
-        _restate(data, warehouse, months, period=None, trips=history.read(months))
+        step = ReportRun(data, warehouse, months, period=None, trips=history.read(months))
+        step.run(*_FIGURE_STAGES)
         for month in months:
             progress.mark(month)
     return as_doubles(_stored_figures(warehouse))

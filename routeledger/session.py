@@ -16,6 +16,9 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.session.timeZone": "UTC",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }
@@ -77,8 +80,11 @@ def _estimated_bytes(rows: DataFrame) -> int:
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
-def _sql_settings(spark: SparkSession):
-    return spark._jsparkSession.sessionState().conf()
+def _size_setting(spark: SparkSession, key: str) -> int:
+    """A setting such as `10MB` or `-1`, in bytes."""
+    size = spark.conf.get(key).strip().lower()
+    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", size).groups()
+    return int(number) * 1024 ** ["", "k", "m", "g", "t", "p"].index(unit)
 
 
 def fits_broadcast(*tables: DataFrame) -> bool:
@@ -86,32 +92,34 @@ def fits_broadcast(*tables: DataFrame) -> bool:
 
     Half of the threshold is left for the columns that a lookup adds to its table.
     """
-    limit = _sql_settings(tables[0].sparkSession).autoBroadcastJoinThreshold()
+    limit = _size_setting(tables[0].sparkSession, "spark.sql.autoBroadcastJoinThreshold")
     return all(2 * _estimated_bytes(table) <= limit for table in tables)
 
 
 def fits_one_task(rows: DataFrame) -> bool:
     """Whether the data is no larger than what Spark gives one task to scan."""
-    return _estimated_bytes(rows) <= _sql_settings(rows.sparkSession).filesMaxPartitionBytes()
+    largest_split = _size_setting(rows.sparkSession, "spark.sql.files.maxPartitionBytes")
+    return _estimated_bytes(rows) <= largest_split
 
 
 def _leaves_cores_idle(rows: DataFrame) -> bool:
     """Whether the data is so small that Spark would give it to fewer than half of the cores."""
     spark = rows.sparkSession
-    settings = _sql_settings(spark)
-    half_of_cores = settings.filesOpenCostInBytes() * spark.sparkContext.defaultParallelism / 2
-    return _estimated_bytes(rows) < min(half_of_cores, settings.filesMaxPartitionBytes())
+    smallest_split = _size_setting(spark, "spark.sql.files.openCostInBytes")
+    half_of_cores = smallest_split * spark.sparkContext.defaultParallelism / 2
+    return _estimated_bytes(rows) < half_of_cores and fits_one_task(rows)
 
 
-def _over_cores(rows: DataFrame, *keys: str) -> DataFrame:
+def over_cores(rows: DataFrame, *keys: str) -> DataFrame:
+    """Share the rows out by key, one part for each core."""
     return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *keys)
 
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Share a small scan out before costly work on each row. A large scan is left alone."""
-    return _over_cores(rows, *keys) if _leaves_cores_idle(rows) else rows
+    return over_cores(rows, *keys) if _leaves_cores_idle(rows) else rows
 
 
 def cluster_by(rows: DataFrame, *keys: str) -> DataFrame:
     """Gather rows by key before a partitioned write. In large data, big keys are split again."""
-    return _over_cores(rows, *keys) if _leaves_cores_idle(rows) else rows.hint("rebalance", *keys)
+    return over_cores(rows, *keys) if _leaves_cores_idle(rows) else rows.hint("rebalance", *keys)

@@ -50,7 +50,7 @@ def recent_exports(files: DataFrame, count: int = 1) -> DataFrame:
 
 def files_of(files: DataFrame, exports: DataFrame) -> DataFrame:
     """The files of some `recent_exports`, of which there is a fixed number per calendar day."""
-    return files.join(F.broadcast(exports), ["report_day", "exported_at"])
+    return spread(files, "file_id").join(F.broadcast(exports), ["report_day", "exported_at"])
 
 
 def _unquote(field: Column) -> Column:
@@ -69,7 +69,7 @@ def _split_fields(line: Column) -> Column:
 
 
 def export_lines(files: DataFrame) -> DataFrame:
-    """One row per non-empty line, with its trip fields, or with the `cause` of its rejection.
+    """One row per non-empty line, with its trip fields, or its text and `cause` if it is rejected.
 
     Line 1 stands for the file: its cause is the file's, and a rejected file has no other lines.
     """
@@ -83,8 +83,7 @@ def export_lines(files: DataFrame) -> DataFrame:
     first_line = F.array(F.substring_index(F.make_valid_utf8(text), "\n", 1))
     lines = F.when(F.isnull("file_cause"), F.split(text, r"\r?\n")).otherwise(first_line)
     numbered = (
-        spread(files, "file_id")
-        .withColumn("file_cause", computed_once(file_cause))
+        files.withColumn("file_cause", computed_once(file_cause))
         .select(*file_columns, "file_cause", F.posexplode(lines).alias("position", "line"))
         .where("position = 0 OR line != ''")
         .withColumn("fields", computed_once(_split_fields(F.col("line"))))
@@ -105,7 +104,7 @@ def export_lines(files: DataFrame) -> DataFrame:
         "line",
         cause.alias("cause"),
         *map(field, TRIP_FIELDS),
-    )
+    ).withColumn("line", F.when(F.isnotnull("cause"), F.col("line")))
 
 
 def accepted_trips(lines: DataFrame) -> DataFrame:

@@ -8,7 +8,13 @@ from routeledger.functions import clean_reason
 from routeledger.operators.allocations import attach_allocation
 from routeledger.operators.completion import COMPLETION_KEY, completion_sums, route_day_completion
 from routeledger.operators.counts import tally
-from routeledger.operators.filters import exclude_routes, having, service_trips, with_service_day
+from routeledger.operators.filters import (
+    exclude_routes,
+    having,
+    service_trips,
+    spread_trips,
+    with_service_day,
+)
 from routeledger.operators.lookups import ROUTE_DAY
 from routeledger.operators.plan_fact import MEASURES, plan_fact_by_scope
 from routeledger.operators.prepare import prepare_trips
@@ -17,7 +23,6 @@ from routeledger.periods import require_period
 from routeledger.plans.loading import load_exports
 from routeledger.plans.warehouse import DAILY_FIGURES, DATED_TRIP, PREPARED_TRIP, Warehouse
 from routeledger.schemas import INPUTS, as_doubles
-from routeledger.session import spread
 from routeledger.sources.dataset import Dataset
 from routeledger.sources.exports import export_files
 from routeledger.streaming.journal import Journal, rebuild_days, run_stream
@@ -82,7 +87,7 @@ def stream_plan_fact(
     )
 
     def handle(trips: DataFrame, batch_id: int) -> None:
-        update(prepare_trips(spread(trips, *ROUTE_DAY), *lookups, period), batch_id)
+        update(prepare_trips(spread_trips(trips), *lookups, period), batch_id)
 
     arriving = data.stream("trips", files_per_batch)
     run_stream(arriving.writeStream.foreachBatch(handle), warehouse, report, poll_seconds)
@@ -132,7 +137,7 @@ def stream_trip_corrections(
     update = rebuild_days(journal, current, latest_versions)
 
     def handle(trips: DataFrame, batch_id: int) -> None:
-        update(having(with_service_day(spread(trips, *ROUTE_DAY)), *SCHEDULED_TRIP), batch_id)
+        update(having(with_service_day(spread_trips(trips)), *SCHEDULED_TRIP), batch_id)
 
     trips = Dataset(spark, data_dir).stream("trips", files_per_batch)
     arriving = exclude_routes(trips, rules.EXCLUDED_TRIP_ROUTES, keep_null=False)

@@ -84,6 +84,12 @@ def test_morning_refresh_shows_changes_once_and_spares_other_months(spark, data_
     assert {name for name in data_files(store_dir) if "2025-05" in name} == may
 
 
+def test_reports_keep_the_exports_that_were_merged_into_their_store(spark, data_dir, store_dir):
+    plans.merge_exports_into_trips(spark, data_dir, store_dir)
+    prepared = plans.prepare_trips(spark, data_dir, store_dir, months="04_2025")
+    assert rows_of(prepared.where("service_date = '2025-04-02'"), "route") == [("20",)]
+
+
 def test_backfill_keeps_finished_months_across_a_stop(spark, data_dir, store_dir):
     with stopping_at(f"{store_dir}/daily_figures", skip=1):
         plans.backfill_plan_fact(spark, data_dir, store_dir, months_per_step=2)
