@@ -46,7 +46,8 @@ def in_months(rows: DataFrame, date_column: str, months: Sequence[Month] | None)
     """Keep the given calendar months, or everything for None. Date ranges reach the scan."""
     if months is None:
         return rows
-    ranges = (F.col(date_column).between(month.first_day, month.last_day) for month in months)
+    day = F.col(date_column)
+    ranges = (day.between(str(month.first_day), str(month.last_day)) for month in months)
     return rows.where(reduce(or_, ranges, F.lit(False)))
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from routeledger import rules
-from routeledger.functions import ColumnOrName, max_damage, text_matches
+from routeledger.functions import ColumnOrName, max_damage, text_matches, times
 from routeledger.operators.filters import exclude_status, having, in_months, route_kept
 from routeledger.operators.joins import forget_partitioning
 from routeledger.periods import Month
@@ -83,9 +83,11 @@ def priced_entries(
 
 
 def price_summary(prices: DataFrame, log: IncidentLog) -> DataFrame:
-    """Per `id` with a price row: the number of `price_rows`, `lowest_price` and `highest_price`."""
+    """One row per `id` with a price row. `known_prices` counts its non-null `price_rows`."""
     return prices.groupBy(F.col(log.price_key).alias("id")).agg(
         F.count("*").alias("price_rows"),
+        F.count("flight_price").alias("known_prices"),
+        F.sum("flight_price").alias("price_total"),
         F.min("flight_price").alias("lowest_price"),
         F.max("flight_price").alias("highest_price"),
     )
@@ -101,12 +103,20 @@ def impute_damage(entries: DataFrame, event_codes: DataFrame) -> DataFrame:
 
     Unreviewed (`imputed`) means no department and a damage of exactly 0. The estimate is the bare
     price for an event that carries no fine, and otherwise the full penalty for one lost trip.
+
+    An entry may come with one price row, or with its `price_summary`. In the second case it gets
+    the damage of all its price rows together.
     """
-    imputed = F.isnull("responsible_department") & F.col("potential_damage").eqNullSafe(0)
+    entered = F.col("potential_damage")
+    if "price_total" in entries.columns:
+        as_entered, price, trips = times("price_rows", entered), "price_total", "known_prices"
+    else:
+        as_entered, price, trips = entered, "flight_price", F.lit(1)
+    imputed = F.isnull("responsible_department") & entered.eqNullSafe(0)
     damage = (
-        F.when(~imputed, F.col("potential_damage"))
-        .when(F.col("non_penalty"), F.col("flight_price"))
-        .otherwise(max_damage(F.lit(1), "flight_price"))
+        F.when(~imputed, as_entered)
+        .when(F.col("non_penalty"), F.col(price))
+        .otherwise(max_damage(trips, price))
     )
     coded = entries.join(event_codes.select("event", "non_penalty"), "event", "left")
     return coded.withColumns({"damage": damage, "imputed": imputed}).drop("non_penalty")

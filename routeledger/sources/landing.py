@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from routeledger.sources.workbooks import Layout, data_rows, sheet_rows
 
 # A daily export lands as `<report day>/<time of export>/<any name>`, for example
-# `2025-07-01/20250702T061952/north.csv`.
-_EXPORT_PATH = r"/([0-9]{4}-[0-9]{2}-[0-9]{2})/([0-9]{8}T[0-9]{6})/[^/]+\z"
-EXPORT_TIME_FORMAT = "yyyyMMdd'T'HHmmss"
+# `2025-07-01/20250702T061952/north.csv`. The time may go on with a fraction of a second.
+_EXPORT_PATH = r"/([0-9]{4}-[0-9]{2}-[0-9]{2})/([0-9]{8}T[0-9.]+)/[^/]+\z"
+EXPORT_TIME_FORMAT = "yyyyMMdd'T'HHmmss[.SSSSSS]"
 
 
 def landed_files(spark: SparkSession, path: str, kind: str) -> DataFrame:

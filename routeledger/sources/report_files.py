@@ -1,6 +1,7 @@
 """Reports as ordered, semicolon-separated text files that open in a spreadsheet."""
 
 from collections.abc import Iterable, Mapping, Sequence
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -59,6 +60,6 @@ def read_report(spark: SparkSession, path: str, partition: str | None = None) ->
 
     `partition`, such as `report_month=2025-04`, picks one folder of a report whose titles vary.
     """
-    # Naming another null text keeps a quoted empty field apart from a missing one.
-    reader = spark.read.options(**_DIALECT, basePath=path, multiLine=True, nullValue="\0")
+    # A null text that no field holds keeps a quoted empty field apart from a missing one.
+    reader = spark.read.options(**_DIALECT, basePath=path, multiLine=True, nullValue=uuid4().hex)
     return reader.csv(f"{path}/{partition}" if partition else path)

@@ -11,9 +11,11 @@ from routeledger.operators.incidents import (
     IncidentLog,
     attribute,
     impute_damage,
+    price_summary,
     priced_entries,
+    standing_entries,
 )
-from routeledger.operators.ordering import first_per_key, stack_levels
+from routeledger.operators.ordering import first_per_key
 from routeledger.plans.inputs import from_both_logs
 from routeledger.plans.warehouse import DAMAGE_TOTAL, Warehouse, with_month
 from routeledger.schemas import PRICE, as_doubles, conform
@@ -70,30 +72,27 @@ def stream_damage_totals(
 ) -> DataFrame:
     """Keep each month's forecast and confirmed damage per site and category current.
 
-    The state is one row per total, so an act counts towards its month however late it comes.
+    Prices are summed per entry first, so each entry is one row and no ids need be remembered. The
+    state is one row per total, and an act counts towards its month however late it comes.
     """
     data, warehouse = Dataset(spark, data_dir), Warehouse(spark, store_dir)
 
     def arriving(log: IncidentLog) -> DataFrame:
-        # A stream cannot count distinct ids, so each priced id gets one more row, to be counted.
-        prices = data[log.price_table]
-        counters = prices.select(log.price_key).distinct().withColumn("counter", F.lit(True))
-        entries = data.stream(log.table, files_per_batch)
-        return priced_entries(entries, stack_levels(prices, counters), log)
+        entries = standing_entries(data.stream(log.table, files_per_batch), log)
+        return entries.join(price_summary(data[log.price_table], log), "id")
 
     entries = attribute(from_both_logs(arriving), data["column_sites"], data["event_codes"])
     forecast, act = F.col("kind") == FORECASTS.kind, F.col("kind") == ACTS.kind
-    counter = F.isnotnull("counter")
     key = ["month", "site", "category"]
     totals = (
         having(entries, "site")
         .withColumn("month", F.trunc("date_event", "month"))
         .groupBy(*key)
         .agg(
-            F.count_if(forecast & counter).alias("forecast_count"),
-            total("damage", forecast & ~counter).alias("forecast_damage"),
-            F.count_if(act & counter).alias("confirmed_count"),
-            total("damage", act & ~counter).alias("confirmed_damage"),
+            F.count_if(forecast).alias("forecast_count"),
+            total("damage", forecast).alias("forecast_damage"),
+            F.count_if(act).alias("confirmed_count"),
+            total("damage", act).alias("confirmed_damage"),
         )
     )
 

@@ -12,39 +12,50 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from routeledger.plans.warehouse import Warehouse, with_month
-from routeledger.schemas import Schema
+from routeledger.schemas import Schema, conform, ddl
+from routeledger.sources.folders import Folder
 from routeledger.sources.store import PartitionedTable
 
 
 class Journal:
-    """Everything that a stream has delivered, by month and micro-batch. `day` is never null."""
+    """Everything that a stream has delivered, by month and micro-batch. `day` is never null.
+
+    Only the folders of the months asked for are listed, so a long history does not slow a batch.
+    """
 
     def __init__(self, warehouse: Warehouse, name: str, schema: Schema, day: str = "service_date"):
+        self._spark = warehouse.spark
+        self._path = warehouse.path(name)
+        self._folder = Folder.at(self._spark, self._path)
+        self._schema = {**schema, "report_month": "string", "batch_id": "bigint"}
         self._day = day
-        self._table = PartitionedTable(
-            warehouse.spark,
-            warehouse.path(name),
-            {**schema, "report_month": "string", "batch_id": "bigint"},
-            partition_by=["report_month", "batch_id"],
-            unit="batch_id",
-        )
 
     def append(self, rows: DataFrame, batch_id: int) -> list[str]:
         """Record a batch in place of any earlier try at it; returns the days that it touches."""
         stamped = with_month(rows, self._day).withColumn("batch_id", F.lit(batch_id))
-        self._table.replace(stamped, covering=[str(batch_id)])
-        days = self._table.read([str(batch_id)]).select(self._day).distinct()
+        writer = conform(stamped, self._schema).write.option("partitionOverwriteMode", "dynamic")
+        writer.parquet(self._path, mode="overwrite", partitionBy=["report_month", "batch_id"])
+
+        places = (f"report_month={month}/batch_id={batch_id}" for month in self.months())
+        written = [place for place in places if (self._folder / place).exists()]
+        if not written:
+            return []
+        days = self._read(written).select(self._day).distinct()
         return sorted(day for (day,) in days.select(F.col(self._day).cast("string")).collect())
 
     def months(self) -> list[str]:
-        return self._table.values()
+        return sorted(name.partition("=")[2] for name in self._folder.names("report_month="))
 
     def read_months(self, months: Iterable[str]) -> DataFrame:
-        return self._table.read().where(F.col("report_month").isin(*months))
+        return self._read(f"report_month={month}" for month in months)
 
     def read_days(self, days: Sequence[str]) -> DataFrame:
         return self.read_months({day[:-3] for day in days}).where(F.col(self._day).isin(*days))
 
+    def _read(self, folders: Iterable[str]) -> DataFrame:
+        reader = self._spark.read.schema(ddl(self._schema)).option("basePath", self._path)
+        return reader.parquet(*(f"{self._path}/{folder}" for folder in folders))
+
 
 def rebuild_days(
     journal: Journal, table: PartitionedTable, summarise: Callable[[DataFrame], DataFrame]
