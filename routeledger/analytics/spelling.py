@@ -1,6 +1,6 @@
 """Bringing the misspellings of hand-typed loss reasons together."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from routeledger.functions import clean_reason, loss_cause
@@ -11,23 +11,39 @@ from routeledger.session import materialize, spread
 from routeledger.sources.dataset import Dataset
 
 
+def _gaps(texts: DataFrame) -> DataFrame:
+    """Hashes of what stands `before` and `after` each letter, and each place between letters.
+
+    A stretch is hashed as the XOR of its letters' hashes, each taken with its distance from the
+    outer end. Running XORs then give all stretches in one pass, however long the text.
+    """
+    # The mark in front gives the place before the first letter a letter to follow.
+    marked = F.concat(F.lit("^"), "text")
+    letters = (
+        spread(texts.repartition("node"), "node")
+        .withColumn("length", F.length(marked))
+        .select("node", "length", F.posexplode(F.split(marked, "")).alias("place", "letter"))
+    )
+    from_start = F.xxhash64("letter", "place")
+    from_end = F.xxhash64("letter", F.col("length") - F.col("place"))
+    whole = Window.partitionBy("node")
+    so_far = whole.orderBy("place").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    stretches = letters.select(
+        "node",
+        from_start.alias("own"),
+        F.bit_xor(from_start).over(so_far).alias("through"),
+        F.bit_xor(from_end).over(whole).bitwiseXOR(F.bit_xor(from_end).over(so_far)).alias("after"),
+    )
+    return stretches.selectExpr("node", "explode(array(through, through ^ own)) AS before", "after")
+
+
 def one_edit_links(texts: DataFrame) -> DataFrame:
     """Enough pairs of `node` to connect every two rows whose `text` is one edit apart.
 
-    A gap is what stands before and after one character, or before and after a place where one
-    could be inserted. Two texts are one edit apart exactly when they share a gap. All texts with
-    one gap are linked to the lowest of them, so the links grow with the text and not with its
-    square. Gaps travel as two 64-bit hashes.
+    Two texts are one edit apart exactly when they share one of their gaps. All texts with one gap
+    are linked to the lowest of them, so no text is ever compared with another.
     """
-    gaps = (
-        spread(texts, "text")
-        .withColumn("place", F.explode(F.expr("sequence(0, 2 * char_length(text))")))
-        .selectExpr(
-            "node",
-            "xxhash64(left(text, int(place / 2))) AS before",
-            "xxhash64(substr(text, int((place + 1) / 2) + 1)) AS after",
-        )
-    )
+    gaps = _gaps(texts)
     shared = (
         gaps.groupBy("before", "after")
         .agg(F.min("node").alias("hub"), F.count("*").alias("texts"))

@@ -111,7 +111,7 @@ def _leaves_cores_idle(rows: DataFrame) -> bool:
 
 
 def over_cores(rows: DataFrame, *keys: str) -> DataFrame:
-    """Share the rows out by key, one part for each core."""
+    """Share rows out by key, one part for each core. Only for data known to be small."""
     return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *keys)
 
 

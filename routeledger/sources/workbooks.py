@@ -15,7 +15,7 @@ from pyspark.sql.types import StructType
 
 from routeledger.functions import parse_day, route_key
 from routeledger.schemas import TRIP_COLUMNS
-from routeledger.session import over_cores
+from routeledger.session import fits_one_task, over_cores
 from routeledger.sources import xlsx
 from routeledger.sources.exports import HEADINGS
 
@@ -98,10 +98,10 @@ def sheet_rows(inbox: DataFrame, layouts: Mapping[str, Layout]) -> DataFrame:
 
     files = inbox.where(F.col("file_kind").isin(*layouts)).select(*_FILE_COLUMNS, "body")
     schema = StructType([*files.drop("body").schema, *from_arrow_schema(xlsx.SHEET_SCHEMA)])
-    # Unpacking a workbook costs far more than moving it, so every core gets a share.
+    # Unpacking costs far more than scanning, so even one split of workbooks is worth sharing out.
+    shared = over_cores(files, "file_id") if fits_one_task(files) else files
     return (
-        over_cores(files, "file_id")
-        .withColumn("sheet", sheet.cast("string"))
+        shared.withColumn("sheet", sheet.cast("string"))
         .mapInArrow(xlsx.unpack_sheets, schema)
         .withColumn("fault", F.coalesce("fault", F.when(F.size(absent) > 0, "missing_column")))
         .withColumn("header_rows", F.least(F.size(headings), F.lit(1)))

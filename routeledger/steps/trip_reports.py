@@ -11,6 +11,7 @@ from routeledger.plans.inputs import allocated_tally, priced_tally
 from routeledger.plans.publishing import Publisher
 from routeledger.plans.warehouse import Warehouse, with_month
 from routeledger.schemas import as_doubles
+from routeledger.session import materialize
 from routeledger.sources.dataset import Dataset
 
 
@@ -114,5 +115,6 @@ def routes_and_column_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The counts behind the matrix's month totals. A column's own row has no route."""
     column = ["report_month", "fleet_column"]
     route_days = with_month(completion_per_route_day(spark, data_dir))
-    routes = route_days.groupBy(*column, "route").agg(*completion.completion_sums())
+    sums = route_days.groupBy(*column, "route").agg(*completion.completion_sums())
+    routes = materialize(sums, "route-months")
     return stack_levels(routes, routes.groupBy(*column).agg(*completion.completion_sums()))

@@ -97,6 +97,14 @@ def one_edit_apart(one, other):
     return any(long[:cut] + long[cut + 1 :] == short for cut in range(len(long)))
 
 
+def test_a_typo_deep_in_a_very_long_cause_is_found(spark, tmp_path):
+    # Made-up causes of a hundred thousand letters.
+    half = "аб" * 25_000
+    trips = [trip(reason=half + middle + half) for middle in ("", "в", "гд")]
+    groups = reason_spelling_groups(spark, write_tables(tmp_path, trips=trips))
+    assert rows_of(groups, F.length("cause") - 100_000, "group_causes") == [(0, 2), (1, 2), (2, 1)]
+
+
 def test_spelling_groups_match_a_comparison_of_all_pairs(spark, tmp_path):
     # Made-up misspellings: random words over a small alphabet, so that chains of typos abound.
     chance = random.Random(11)

@@ -17,12 +17,24 @@ def pandas_of(frame):
     return frame.toArrow().to_pandas()
 
 
+def assert_facts(result, data_dir, query):
+    """The columns that the query names, which no model decides, are exactly as it gives them."""
+    expected = duck(data_dir).sql(query)
+    facts = result[expected.columns].itertuples(index=False, name=None)
+    assert Counter(facts) == Counter(expected.fetchall())
+
+
 def test_trip_loss_risk_beats_the_overall_rate(spark, large_sample_dir):
-    ((past_rate,),) = duck(large_sample_dir).sql(
-        f"SELECT count(reason) / count(*) FROM ({spec_sql('service_trips')})"
-        " WHERE start_minute IS NOT NULL AND service_date < '2025-06-01'"
-    ).fetchall()
+    timed = f"({spec_sql('service_trips')}) WHERE start_minute IS NOT NULL"
+    past = f"SELECT count(reason) / count(*) FROM {timed} AND service_date < '2025-06-01'"
+    ((past_rate,),) = duck(large_sample_dir).sql(past).fetchall()
     cells = pandas_of(models.trip_loss_risk(spark, large_sample_dir))
+    scored = f"""
+        SELECT route, service_date, start_minute // 60 AS start_hour,
+               count(*) AS plan_trips, count(reason) AS lost_trips
+        FROM {timed} AND service_date >= '2025-06-01' GROUP BY ALL
+    """
+    assert_facts(cells, large_sample_dir, scored)
 
     def log_loss(chance):
         ran = cells.plan_trips - cells.lost_trips
@@ -73,6 +85,17 @@ def test_a_site_without_history_is_forecast_at_the_company_rate(spark, tmp_path)
 
 def test_clusters_explain_most_of_the_spread_of_profiles(spark, large_sample_dir):
     routes = pandas_of(models.route_loss_clusters(spark, large_sample_dir))
+    profiles = f"""
+        SELECT route, count(*) AS lost_trips,
+               count(*) FILTER (start_minute < 600) / lost_trips AS morning_share,
+               count(*) FILTER (start_minute BETWEEN 600 AND 899) / lost_trips AS midday_share,
+               count(*) FILTER (start_minute BETWEEN 900 AND 1199) / lost_trips AS evening_share,
+               count(*) FILTER (start_minute >= 1200) / lost_trips AS late_share
+        FROM ({spec_sql("service_trips")})
+        WHERE reason IS NOT NULL AND start_minute IS NOT NULL
+        GROUP BY route HAVING lost_trips >= 10
+    """
+    assert_facts(routes, large_sample_dir, profiles)
     shares = routes.filter(like="_share")
     within = shares - shares.groupby(routes.cluster_id).transform("mean")
     assert set(routes.cluster_id) == {0, 1, 2, 3}
@@ -93,6 +116,14 @@ def test_equal_profiles_share_a_cluster_even_when_there_are_few(spark, tmp_path)
 
 def test_suggested_responsibility_is_mostly_right(spark, large_sample_dir):
     suggestions = pandas_of(models.suggest_responsibility(spark, large_sample_dir))
+    unsettled = f"""
+        SELECT id, if(responsible_department IS NULL, NULL, nullif(category, 'Неизвестно'))
+                   AS known_category
+        FROM ({spec_sql("logged_entries")})
+        WHERE kind = 'forecast'
+          AND (known_category IS NOT NULL AND date_event < '2025-06-01') IS NOT TRUE
+    """
+    assert_facts(suggestions, large_sample_dir, unsettled)
     known = suggestions.dropna(subset="known_category")
     assert suggestions.suggested_category.notna().all()
     assert suggestions.confidence.between(0, 1).all()
@@ -115,6 +146,11 @@ def test_only_categories_seen_in_training_are_suggested(spark, tmp_path, departm
 
 def test_withdrawn_acts_get_the_higher_chances(spark, large_sample_dir):
     acts = pandas_of(models.act_withdrawal_chance(spark, large_sample_dir))
+    recent = """
+        SELECT id, date_event, add_info IS NOT DISTINCT FROM 'Нарушение снято' AS withdrawn
+        FROM confirmed_acts WHERE date_event >= '2025-06-01'
+    """
+    assert_facts(acts, large_sample_dir, recent)
     withdrawn, standing = acts.withdrawn.sum(), (~acts.withdrawn).sum()
     rank_sum = acts.withdrawal_probability.rank()[acts.withdrawn].sum()
     assert (rank_sum - withdrawn * (withdrawn + 1) / 2) / (withdrawn * standing) > 0.72
