@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from routeledger.functions import ColumnOrName
 from routeledger.operators.filters import having
 
-_COUNTERS = {
+COUNTERS = {
     "trip_count": "count(*)",
     "plan_trips": "count(planned_start)",
     "fact_trips": "count_if(reason IS NULL)",
@@ -28,8 +28,8 @@ _COUNTERS = {
 
 def tally(trips: DataFrame, keys: Sequence[ColumnOrName]) -> DataFrame:
     """The four counters per key, from service trips or from a finer tally. Null keys are kept."""
-    tallied = _COUNTERS.keys() <= set(trips.columns)
-    counters = {name: f"sum({name})" for name in _COUNTERS} if tallied else _COUNTERS
+    tallied = COUNTERS.keys() <= set(trips.columns)
+    counters = {name: f"sum({name})" for name in COUNTERS} if tallied else COUNTERS
     return trips.groupBy(*keys).agg(*(F.expr(f"{sql} AS {name}") for name, sql in counters.items()))
 
 

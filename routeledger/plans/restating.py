@@ -5,7 +5,7 @@ from itertools import batched
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from routeledger.operators.filters import having, with_service_day
+from routeledger.operators.filters import having, spread_trips, with_service_day
 from routeledger.operators.plan_fact import MEASURES
 from routeledger.periods import Month, require_period
 from routeledger.plans.inputs import TRIP_TABLES
@@ -108,7 +108,8 @@ def trip_history(data: Dataset) -> DataFrame:
     exported = exports.accepted_trips(exports.export_lines(newest_files))
     # At most one row per calendar day.
     exported_days = F.broadcast(exported.select("service_date").distinct())
-    kept = with_service_day(data["trips"]).join(exported_days, "service_date", "left_anti")
+    stored = with_service_day(spread_trips(data["trips"]))
+    kept = stored.join(exported_days, "service_date", "left_anti")
 
     history = (
         kept.select(*TRIP_COLUMNS)

@@ -30,17 +30,21 @@ class Journal:
         self._schema = {**schema, "report_month": "string", "batch_id": "bigint"}
         self._day = day
 
-    def append(self, rows: DataFrame, batch_id: int) -> list[str]:
-        """Record a batch in place of any earlier try at it; returns the days that it touches."""
+    def record(self, rows: DataFrame, batch_id: int) -> DataFrame:
+        """Record a batch in place of any earlier try at it; returns the batch as recorded."""
         stamped = with_month(rows, self._day).withColumn("batch_id", F.lit(batch_id))
-        writer = conform(stamped, self._schema).write.option("partitionOverwriteMode", "dynamic")
-        writer.parquet(self._path, mode="overwrite", partitionBy=["report_month", "batch_id"])
+        entries, folders = conform(stamped, self._schema), ["report_month", "batch_id"]
+        # In day order, so that a reader of some days can skip the row groups of the others.
+        writer = entries.sortWithinPartitions(*folders, self._day).write.partitionBy(*folders)
+        writer.option("partitionOverwriteMode", "dynamic").parquet(self._path, mode="overwrite")
 
         places = (f"report_month={month}/batch_id={batch_id}" for month in self.months())
         written = [place for place in places if (self._folder / place).exists()]
-        if not written:
-            return []
-        days = self._read(written).select(self._day).distinct()
+        return self._read(written) if written else entries.where("false")
+
+    def append(self, rows: DataFrame, batch_id: int) -> list[str]:
+        """`record` a batch and return the days that it touches."""
+        days = self.record(rows, batch_id).select(self._day).distinct()
         return sorted(day for (day,) in days.select(F.col(self._day).cast("string")).collect())
 
     def months(self) -> list[str]:

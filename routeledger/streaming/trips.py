@@ -7,7 +7,7 @@ from routeledger import rules
 from routeledger.functions import clean_reason
 from routeledger.operators.allocations import attach_allocation
 from routeledger.operators.completion import COMPLETION_KEY, completion_sums, route_day_completion
-from routeledger.operators.counts import tally
+from routeledger.operators.counts import COUNTERS, tally
 from routeledger.operators.filters import (
     exclude_routes,
     having,
@@ -16,7 +16,7 @@ from routeledger.operators.filters import (
     with_service_day,
 )
 from routeledger.operators.lookups import ROUTE_DAY
-from routeledger.operators.plan_fact import MEASURES, plan_fact_by_scope
+from routeledger.operators.plan_fact import MEASURES, PRICE_GROUP, plan_fact_by_scope
 from routeledger.operators.prepare import prepare_trips
 from routeledger.operators.versions import SCHEDULED_TRIP, latest_versions
 from routeledger.periods import require_period
@@ -27,6 +27,11 @@ from routeledger.sources.dataset import Dataset
 from routeledger.sources.exports import export_files
 from routeledger.streaming.journal import Journal, rebuild_days, run_stream
 
+SITE_PRICE_GROUP = (*PRICE_GROUP, "site", "tariff_period")
+PRICE_GROUP_COUNTS = {
+    **{name: PREPARED_TRIP[name] for name in SITE_PRICE_GROUP},
+    **dict.fromkeys(COUNTERS, "bigint"),
+}
 ROUTE_COUNTS = {
     **dict.fromkeys(["route", "fleet_column", "site"], "string"),
     "service_date": "date",
@@ -73,21 +78,24 @@ def stream_plan_fact(
 ) -> DataFrame:
     """Keep the daily plan-fact figures of the company and each site current.
 
-    Arriving trips are enriched once and appended to a prepared trip table. The days that they
-    touch are summed again, because one run trip can make a whole price group's losses count.
+    Arriving trips are enriched once, appended to a prepared trip table and counted by price group.
+    The days that they touch are summed again from those counts, because one run trip can make a
+    whole group's earlier losses count.
     """
     data, warehouse = Dataset(spark, data_dir), Warehouse(spark, store_dir)
     lookups = (*data.route_sheets, data["route_allocations"])
     require_period(period, data["route_tariffs"].columns)
     report = warehouse.by_day("live_plan_fact", DAILY_FIGURES)
+    prepared = Journal(warehouse, "live_prepared_trips", PREPARED_TRIP)
     update = rebuild_days(
-        Journal(warehouse, "live_prepared_trips", PREPARED_TRIP),
+        Journal(warehouse, "live_price_groups", PRICE_GROUP_COUNTS),
         report,
-        lambda prepared: plan_fact_by_scope(prepared, by=["tariff_period"]),
+        lambda counts: plan_fact_by_scope(counts, by=["tariff_period"]),
     )
 
     def handle(trips: DataFrame, batch_id: int) -> None:
-        update(prepare_trips(spread_trips(trips), *lookups, period), batch_id)
+        enriched = prepared.record(prepare_trips(spread_trips(trips), *lookups, period), batch_id)
+        update(tally(having(enriched, *PRICE_GROUP), SITE_PRICE_GROUP), batch_id)
 
     arriving = data.stream("trips", files_per_batch)
     run_stream(arriving.writeStream.foreachBatch(handle), warehouse, report, poll_seconds)

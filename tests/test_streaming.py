@@ -93,6 +93,11 @@ def test_an_equal_export_adds_and_an_older_one_changes_nothing(spark, tmp_path):
     assert rows_of(loaded, "route", "trip_count") == [("first", 1), ("second", 1)]
 
 
+def test_a_batch_of_nothing_but_unusable_rows_is_passed_over(spark, tmp_path):
+    data_dir = write_tables(tmp_path, **EXAMPLE | {"trips": [trip(day="н/д"), trip("557")]})
+    assert rows_of(streaming.stream_plan_fact(spark, data_dir)) == []
+
+
 def test_a_polling_stream_takes_in_files_until_it_is_stopped(spark, tmp_path):
     data_dir = write_tables(tmp_path, trips=[trip(exported_at="2025-04-02 06:00")])
     with ThreadPoolExecutor(max_workers=1) as pool:
