@@ -24,6 +24,7 @@ SETTINGS = {
 }
 
 _CONCURRENT_ACTIONS = 8
+_MOST_PARTITIONS = 2**31 - 1
 
 
 def build_session(
@@ -120,6 +121,11 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     return over_cores(rows, *keys) if _leaves_cores_idle(rows) else rows
 
 
+def merge_small_partitions(rows: DataFrame, least_bytes: int) -> DataFrame:
+    """Merge partitions, without a shuffle, until they hold about `least_bytes` on average."""
+    return rows.coalesce(min(max(_estimated_bytes(rows) // least_bytes, 1), _MOST_PARTITIONS))
+
+
 def cluster_by(rows: DataFrame, *keys: str) -> DataFrame:
     """Gather rows by key before a partitioned write. In large data, big keys are split again."""
     return over_cores(rows, *keys) if _leaves_cores_idle(rows) else rows.hint("rebalance", *keys)
