@@ -100,7 +100,11 @@ class NoveltyMeter:
         )
         # The highest levels pass over short matches, which are just what gives a name away.
         settings = zstandard.ZstdCompressionParameters.from_level(
-            6, 4 * _SURROUNDINGS, len(spellings), min_match=4, write_content_size=False
+            6,
+            source_size=4 * _SURROUNDINGS,
+            dict_size=len(spellings),
+            min_match=4,
+            write_content_size=False,
         )
         dictionary.precompute_compress(compression_params=settings)
         self._compressor = zstandard.ZstdCompressor(
