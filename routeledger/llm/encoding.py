@@ -6,8 +6,10 @@ Ids are passed on as bytes: little-endian unsigned 32-bit numbers.
 import hashlib
 import json
 import os
-from collections.abc import Callable, Iterable
-from itertools import chain
+import re
+import string
+import struct
+from collections.abc import Callable, Iterable, Sequence
 from pathlib import Path
 
 import numpy as np
@@ -18,13 +20,12 @@ from pyspark.sql import SparkSession
 
 from routeledger.llm.batches import limit_batch_bytes
 
-ID_TYPE = np.dtype("<u4")
+BYTES_PER_ID = 4
 
 Encoder = Callable[[pa.Array], pa.Array]
 
 _REMEMBERED_WORDS = 1_000_000
 _LONGEST_REMEMBERED = 32
-_WORDS_AT_ONCE = 10_000
 # The steps of a tokenizer file that are known to treat each word on its own.
 _WORDWISE_NORMALIZERS = (
     {"type": "NFC"},
@@ -42,11 +43,13 @@ _WORD_SPLITTERS = (
 )
 # The bytes with which white space can begin in UTF-8.
 _SPACE_STARTS = bytes([*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3])
+_LATIN_LETTERS = string.ascii_letters + "".join(filter(str.isalpha, map(chr, range(0xC0, 0x100))))
+_LATIN_WORD = re.compile(f" ?[{_LATIN_LETTERS}]+")
 
 
-def _cut_at(offsets: np.ndarray, data: pa.Buffer, kind: pa.DataType) -> pa.Array:
+def _cut_at(offsets: np.ndarray, data: pa.Buffer) -> pa.Array:
     buffers = [None, pa.py_buffer(offsets.astype(np.int64)), data]
-    return pa.Array.from_buffers(kind, len(offsets) - 1, buffers)
+    return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers)
 
 
 def _offsets_and_data(values: pa.Array) -> tuple[np.ndarray, pa.Buffer]:
@@ -54,10 +57,12 @@ def _offsets_and_data(values: pa.Array) -> tuple[np.ndarray, pa.Buffer]:
     return np.frombuffer(offsets, np.int64, len(values) + 1, 8 * values.offset), data
 
 
-def _as_bytes(id_lists: list[list[int]]) -> pa.Array:
-    ids = np.fromiter(chain.from_iterable(id_lists), ID_TYPE)
-    offsets = np.cumsum([0, *map(len, id_lists)]) * ID_TYPE.itemsize
-    return _cut_at(offsets, pa.py_buffer(ids), pa.large_binary())
+def id_bytes(ids: Sequence[int]) -> bytes:
+    return struct.pack(f"<{len(ids)}I", *ids)
+
+
+def _text_by_text(ids_of: Callable[[str], list[int]]) -> Encoder:
+    return lambda texts: pa.array(map(id_bytes, map(ids_of, texts.to_pylist())), pa.large_binary())
 
 
 def _byte_set(members: Iterable[int]) -> np.ndarray:
@@ -72,80 +77,90 @@ def _works_word_by_word(definition: dict) -> bool:
         and (splitter.get("pretokenizers") or [splitter])[0] in _WORD_SPLITTERS
         and not definition["model"].get("dropout")
         and not any(
-            token["rstrip"] or set(token["content"]) & set(" \n.,")
+            token["lstrip"] or token["rstrip"] or token["single_word"] or token["normalized"]
+            or re.search(r"\s", token["content"])
             for token in definition["added_tokens"]
         )
     )
 
 
+class _WordIds(dict):
+    """The ids of each word, worked out when it is first asked for."""
+
+    def __init__(self, tokenizer: tokenizers.Tokenizer):
+        super().__init__()
+        self._encode, self._merge = tokenizer.encode, tokenizer.model.tokenize
+
+        def prepared(word: str) -> str:
+            word = tokenizer.normalizer.normalize_str(word) if tokenizer.normalizer else word
+            return tokenizer.pre_tokenizer.pre_tokenize_str(word)[0][0]
+
+        # The steps before the model cost the most, and change a Latin word only letter by letter.
+        self._prepared = {ord(letter): prepared(letter) for letter in _LATIN_LETTERS}
+        self._prepared[ord(" ")] = prepared(" a").removesuffix("a")
+
+    def __missing__(self, word: bytes) -> bytes:
+        text = word.decode()
+        if _LATIN_WORD.fullmatch(text):
+            ids = id_bytes([token.id for token in self._merge(text.translate(self._prepared))])
+        else:
+            ids = id_bytes(self._encode(text, add_special_tokens=False).ids)
+        if len(word) <= _LONGEST_REMEMBERED:
+            if len(self) >= _REMEMBERED_WORDS:
+                self.clear()
+            self[word] = ids
+        return ids
+
+
 class WordwiseEncoder:
-    """Gives the ids that `encode` would, but calls it only on words that it has not met lately.
+    """Gives a tokenizer's ids for whole texts, but runs it only on words not met lately.
 
     Texts are cut only where the tokenizer is sure to cut too: before a space that starts a word,
-    and between a letter and a full stop, comma or line break.
+    between a letter and a sign, and on either side of a single line break.
     """
 
-    def __init__(self, encode: Encoder, special_tokens: Iterable[str]):
-        self._encode = encode
-        special_starts = (token.encode()[0] for token in special_tokens)
-        self._starts_word = ~_byte_set([*_SPACE_STARTS, *special_starts])
-        self._ends_word = _byte_set(b".,\n")
-        self._is_letter = _byte_set(range(ord("a"), ord("z") + 1))
-        self._known: dict[bytes, bytes] = {}
+    def __init__(self, tokenizer: tokenizers.Tokenizer):
+        added = [token.content.encode() for token in tokenizer.get_added_tokens_decoder().values()]
+        self._starts_word = ~_byte_set([*_SPACE_STARTS, *(token[0] for token in added)])
+        self._is_sign = _byte_set(string.punctuation.encode()) & ~_byte_set(b"".join(added))
+        self._is_letter = _byte_set(string.ascii_letters.encode())
+        self._is_visible = _byte_set(range(0x21, 0x7F))
+        self._ids = _WordIds(tokenizer)
 
     def _cuts(self, text_offsets: np.ndarray, data: pa.Buffer) -> np.ndarray:
         first, last = text_offsets[0], text_offsets[-1]
         text = np.frombuffer(data, np.uint8)[first:last]
+        starts_word = self._starts_word[text]
+        lone_break = self._is_visible[text[:-2]] & (text[1:-1] == ord("\n")) & starts_word[2:]
         is_cut = np.zeros(len(text) + 1, bool)
-        is_cut[:-2] = (text[:-1] == ord(" ")) & self._starts_word[text[1:]]
-        is_cut[1:-1] |= self._is_letter[text[:-1]] & self._ends_word[text[1:]]
+        is_cut[:-2] = (text[:-1] == ord(" ")) & starts_word[1:]
+        is_cut[1:-1] |= self._is_letter[text[:-1]] & self._is_sign[text[1:]]
+        is_cut[1:-2] |= lone_break
+        is_cut[2:-1] |= lone_break
         is_cut[text_offsets - first] = True
         return first + np.flatnonzero(is_cut)
 
-    def _ids_of(self, words: list[bytes]) -> pa.Array:
-        if len(self._known) > _REMEMBERED_WORDS:
-            self._known.clear()
-        new = [word for word in words if word not in self._known]
-        for start in range(0, len(new), _WORDS_AT_ONCE):
-            some = new[start : start + _WORDS_AT_ONCE]
-            ids = self._encode(pa.array(some, pa.large_string()))
-            self._known.update(zip(some, ids.to_numpy(zero_copy_only=False)))
-        ids = pa.array([self._known[word] for word in words], pa.large_binary())
-        for word in new:
-            if len(word) > _LONGEST_REMEMBERED:
-                del self._known[word]
-        return ids
-
     def __call__(self, texts: pa.Array) -> pa.Array:
         text_offsets, data = _offsets_and_data(texts.cast(pa.large_string()))
         cuts = self._cuts(text_offsets, data)
-        words = _cut_at(cuts, data, pa.large_binary()).dictionary_encode()
-        distinct = words.dictionary.to_numpy(zero_copy_only=False).tolist()
-        id_offsets, ids = _offsets_and_data(self._ids_of(distinct).take(words.indices))
-        return _cut_at(id_offsets[np.searchsorted(cuts, text_offsets)], ids, pa.large_binary())
+        words = _cut_at(cuts, data).dictionary_encode()
+        distinct = words.dictionary.to_numpy(zero_copy_only=False)
+        word_ids = pa.array([self._ids[word] for word in distinct], pa.large_binary())
+        id_offsets, ids = _offsets_and_data(word_ids.take(words.indices))
+        return _cut_at(id_offsets[np.searchsorted(cuts, text_offsets)], ids)
 
 
 def _json_encoder(content: bytes) -> Encoder:
-    # Spark already gives each core a task.
-    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     tokenizer = tokenizers.Tokenizer.from_buffer(content)
     tokenizer.no_truncation()
     tokenizer.no_padding()
-
-    def encode(texts: pa.Array) -> pa.Array:
-        strings = texts.to_numpy(zero_copy_only=False).tolist()
-        encodings = tokenizer.encode_batch_fast(strings, add_special_tokens=False)
-        return _as_bytes([encoding.ids for encoding in encodings])
-
-    definition = json.loads(content)
-    if not _works_word_by_word(definition):
-        return encode
-    return WordwiseEncoder(encode, (token["content"] for token in definition["added_tokens"]))
+    if _works_word_by_word(json.loads(content)):
+        return WordwiseEncoder(tokenizer)
+    return _text_by_text(lambda text: tokenizer.encode(text, add_special_tokens=False).ids)
 
 
 def _sentencepiece_encoder(content: bytes) -> Encoder:
-    model = sentencepiece.SentencePieceProcessor(model_proto=content)
-    return lambda texts: _as_bytes(model.encode(texts.to_pylist(), num_threads=1))
+    return _text_by_text(sentencepiece.SentencePieceProcessor(model_proto=content).encode)
 
 
 _LIBRARIES = {

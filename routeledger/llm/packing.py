@@ -22,10 +22,9 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
 from routeledger.llm.documents import whole_text
-from routeledger.llm.encoding import ID_TYPE, TokenizerFile
+from routeledger.llm.encoding import BYTES_PER_ID, TokenizerFile, id_bytes
 from routeledger.session import merge_small_partitions
 
-_ID_BYTES = ID_TYPE.itemsize
 _LEAST_BYTES_PER_TASK = 4 * 2**20
 _SEQUENCES_PER_BATCH = 256
 _SEQUENCE = """sequence_id long, n_tokens long, ids binary,
@@ -58,10 +57,10 @@ class Piece:
     ids: bytes
 
     def __len__(self) -> int:
-        return len(self.ids) // _ID_BYTES
+        return len(self.ids) // BYTES_PER_ID
 
     def cut(self, first: int, end: int) -> "Piece":
-        ids = self.ids[first * _ID_BYTES : end * _ID_BYTES]
+        ids = self.ids[first * BYTES_PER_ID : end * BYTES_PER_ID]
         return Piece(self.doc_id, self.doc_tokens, self.start + first, ids)
 
 
@@ -131,14 +130,10 @@ def pack(documents: Iterable[Piece], packing: Packing) -> Iterator[list[Piece]]:
         yield windows.close_fullest(packing.max_gap)
 
 
-def _id_bytes(token_id: int) -> bytes:
-    return np.array([token_id], ID_TYPE).tobytes()
-
-
 def _sequence(sequence_id: int, window: list[Piece], packing: Packing) -> tuple:
     *offsets, n_tokens = accumulate(map(len, window), initial=0)
     padding = 0 if n_tokens.bit_count() == 1 else packing.window - n_tokens
-    ids = b"".join(piece.ids for piece in window) + _id_bytes(packing.pad_id) * padding
+    ids = b"".join(piece.ids for piece in window) + id_bytes([packing.pad_id]) * padding
     pieces = [(p.doc_id, p.start, len(p), p.doc_tokens, at) for p, at in zip(window, offsets)]
     return sequence_id, n_tokens, ids, pieces
 
@@ -156,14 +151,14 @@ def pack_documents(
     Sequence ids are unique but not consecutive. A task takes its rows in the order of a hash,
     which mixes their lengths and lets a retry give the same sequences.
     """
-    encode, end = tokenizer.shared(docs.sparkSession), _id_bytes(packing.end_id)
+    encode, end = tokenizer.shared(docs.sparkSession), id_bytes([packing.end_id])
     schema = DataType.fromDDL(_SEQUENCE)
     row_type = to_arrow_type(schema)
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[Piece]:
         for batch in batches:
             for doc_id, ids in zip(batch["doc_id"].to_pylist(), encode(batch["text"]).to_pylist()):
-                yield Piece(doc_id, len(ids) // _ID_BYTES + 1, 0, ids + end)
+                yield Piece(doc_id, len(ids) // BYTES_PER_ID + 1, 0, ids + end)
 
     def pack_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         windows = enumerate(pack(encoded(batches), packing), TaskContext.get().partitionId() << 32)
@@ -180,7 +175,7 @@ def pack_documents(
 
 def pieces_of(sequences: DataFrame) -> DataFrame:
     """A row for each piece of `pack_documents`, with its own `ids` and their checksum."""
-    first, size = F.col("offset") * _ID_BYTES + 1, F.col("length") * _ID_BYTES
+    first, size = F.col("offset") * BYTES_PER_ID + 1, F.col("length") * BYTES_PER_ID
     pieces = sequences.select("sequence_id", "ids", F.inline("pieces")).withColumn(
         "ids", F.substring("ids", first.cast("int"), size.cast("int"))
     )

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from routeledger.llm.documents import document_key, one_row_of_each, whole_text
-from routeledger.llm.encoding import ID_TYPE, TokenizerFile
+from routeledger.llm.encoding import BYTES_PER_ID, TokenizerFile
 from routeledger.operators.joins import join_lookup
 from routeledger.session import materialize, scratch_dir
 from routeledger.sources.folders import Folder
@@ -47,7 +47,7 @@ def _counted(texts: DataFrame, tokenizer: TokenizerFile) -> DataFrame:
 
     @F.arrow_udf("long")
     def token_count(batch: pa.Array) -> pa.Array:
-        return pc.divide(pc.binary_length(encode(batch)), ID_TYPE.itemsize)
+        return pc.divide(pc.binary_length(encode(batch)), BYTES_PER_ID)
 
     return texts.select(_content_digest(), token_count("text").alias("n_tokens"))
 
