@@ -15,9 +15,13 @@ def whole_text(column: ColumnOrName = "text") -> Column:
 
 
 def document_key() -> Column:
-    """The column `document`, which is never null and so can be joined on."""
-    doc_id = F.col("doc_id").cast("long").alias("doc_id")
-    return F.struct(doc_id, F.xxhash64(whole_text()).alias("text_hash")).alias("document")
+    """The column `document`, which is never null and so can be joined on.
+
+    Its fields are declared nullable, as they are once stored. Otherwise a join with a stored key
+    would need a cast, and with it a second shuffle.
+    """
+    key = F.struct("doc_id", F.xxhash64(whole_text()))
+    return key.cast("struct<doc_id long, text_hash long>").alias("document")
 
 
 def _unused_name(rows: DataFrame, name: str) -> str:
