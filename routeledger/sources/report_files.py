@@ -7,15 +7,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from routeledger.functions import ColumnOrName
-from routeledger.operators.ordering import running_sums
-from routeledger.session import fits_one_task, spread
+from routeledger.session import spread
 from routeledger.sources.store import store_table
 
 LINE_NUMBER = "№"
 
-# What a spreadsheet can show below a header line.
-SHEET_LINES = 1_048_575
-
 _DIALECT = {
     "header": True,
     "sep": ";",
@@ -33,25 +29,21 @@ def export_report(
     order_by: Sequence[ColumnOrName],
     headings: Mapping[str, str],
     covering: Iterable[str] = (),
-    lines_per_file: int = SHEET_LINES,
+    lines_per_file: int | None = None,
 ) -> list[str]:
     """Write one numbered, ordered file per partition, replacing as `store_table` does.
 
-    `headings` maps the columns to show to their titles. A partition too long for a spreadsheet is
-    cut into several files, and a report too large for one task is numbered in parallel ranges.
+    `headings` maps the columns to show to their titles. A partition is one file however long it
+    is, unless the caller asks for it to be cut after every `lines_per_file` lines.
     """
-    if fits_one_task(report):
-        position = F.row_number().over(Window.partitionBy(*partition_by).orderBy(*order_by))
-        lines = spread(report, *partition_by).withColumn("_line", position)
-    else:
-        lines = running_sums(report, partition_by, order_by, {"_line": F.lit(1)})
-        lines = lines.repartition(*partition_by, F.floor((F.col("_line") - 1) / lines_per_file))
+    position = F.row_number().over(Window.partitionBy(*partition_by).orderBy(*order_by))
+    lines = spread(report, *partition_by).withColumn("_line", position)
     shown = lines.sortWithinPartitions(*partition_by, "_line").selectExpr(
         *partition_by,
         f"_line AS `{LINE_NUMBER}`",
         *(f"CAST({name} AS string) AS `{title}`" for name, title in headings.items()),
     )
-    options = {**_DIALECT, "maxRecordsPerFile": lines_per_file}
+    options = {**_DIALECT, "maxRecordsPerFile": lines_per_file or 0}
     return store_table(shown, path, partition_by, covering=covering, file_format="csv", **options)
 
 
