@@ -56,15 +56,15 @@ class ResponsibilityRule:
     unless_note: str | None = None
 
 
-# The operations office and the fleet columns, as a pattern of department names.
-OPERATING_UNITS = "ОЭ|Колонна № [0-9]+"
+# Operations, its office and the fleet columns, as a pattern of department names.
+OPERATING_UNITS = "Эксплуатация|ОЭ|Колонна № [0-9]+"
 
 # Which departments answer for which category. The first rule that applies decides.
 RESPONSIBILITY_RULES = (
     ResponsibilityRule("Ремзона", "Ремзона"),
     ResponsibilityRule("ОЭДО", "ОЭДО"),
     ResponsibilityRule("Отсутствие водителя", "Эксплуатация", "Запланированный срыв"),
-    ResponsibilityRule("ОЭ", f"Эксплуатация|{OPERATING_UNITS}", "Отсутствие водителя"),
+    ResponsibilityRule("ОЭ", OPERATING_UNITS, "Отсутствие водителя"),
     ResponsibilityRule("Другое", "ОБД|Топливо|Другое|ОБД/Топливо/Другое|ЦДС"),
 )
 
