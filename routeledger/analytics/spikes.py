@@ -2,9 +2,9 @@
 
 from functools import reduce
 from itertools import combinations
-from operator import or_
+from operator import and_
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from routeledger.analytics.reliability import MAD_TO_SIGMA
@@ -15,6 +15,7 @@ from routeledger.functions import (
     ratio,
     start_hour,
     times,
+    total,
     trip_cost,
 )
 from routeledger.operators.filters import completed_trips, having, project_trips, service_trips
@@ -85,48 +86,81 @@ def judge_days(cells: DataFrame, threshold: float) -> DataFrame:
     )
 
 
-def rising_segments(cells: DataFrame, days: DataFrame, most_factors: int) -> DataFrame:
-    """Every combination of a few factors whose penalty on a spike day exceeds its usual one.
-
-    `surprise` is the expectation-based Poisson scan statistic. It favours a segment that holds
-    much of the rise and little else, so neither the broadest nor the narrowest wins by default.
-    """
-    when = ["weekend", "spike_date"]
-    subsets = [s for size in range(1, most_factors + 1) for s in combinations(FACTORS, size)]
-    segments = (
+def _pooled(cells: DataFrame, days: DataFrame) -> DataFrame:
+    """The cells of each `spike_date`, and under a null one those of all ordinary days together."""
+    return (
         cells.join(days, "service_date")
         .withColumn("spike_date", F.when(F.col("spike"), F.col("service_date")))
-        .groupBy(*when, *FACTORS)
+        .groupBy("weekend", "spike_date", *FACTORS)
         .agg(F.sum("damage").alias("damage"))
-        .groupingSets([[*when, *subset] for subset in subsets], *when, *FACTORS)
-        .agg(F.sum("damage").cast("double").alias("segment_damage"))
     )
-    on_ordinary_days = F.when(F.isnull("spike_date"), F.col("segment_damage"))
-    actual = F.col("segment_damage")
-    expected = F.greatest("usual_segment_damage", F.lit(0)) + PENALTY_FEE
+
+
+def _by_segment(cells: DataFrame, keys: list[str], most_factors: int, **sums: Column) -> DataFrame:
+    """Sums for every `segment`: a struct that fixes a few factors and leaves the others null."""
+    subsets = [s for size in range(1, most_factors + 1) for s in combinations(FACTORS, size)]
+    grouped = cells.groupingSets([[*keys, *subset] for subset in subsets], *keys, *FACTORS)
+    summed = grouped.agg(*(amount.cast("double").alias(name) for name, amount in sums.items()))
+    return summed.select(*keys, F.struct(*FACTORS).alias("segment"), *sums)
+
+
+def spike_segments(pooled: DataFrame, days: DataFrame, most_factors: int) -> DataFrame:
+    """Each segment's penalty on each spike day, and its total on the ordinary days like that."""
+    segments = _by_segment(pooled, ["weekend", "spike_date"], most_factors, on_day=total("damage"))
+    ordinary = F.sum(F.when(F.isnull("spike_date"), F.col("on_day")))
     return (
-        segments.withColumn(
-            "ordinary_total", F.sum(on_ordinary_days).over(Window.partitionBy("weekend", *FACTORS))
-        )
+        segments.withColumn("ordinary", ordinary.over(Window.partitionBy("weekend", "segment")))
         .withColumnRenamed("spike_date", "service_date")
         .join(days, ["service_date", "weekend"])
-        .withColumn("usual_segment_damage", F.zeroifnull("ordinary_total") / F.col("ordinary_days"))
-        .where(actual > expected)
-        .withColumn("surprise", actual * F.log(actual / expected) - (actual - expected))
     )
 
 
-def strongest_disjoint(segments: DataFrame, per_day: int) -> DataFrame:
-    """Each day's most surprising segment, then the best that shares no trip with it, and so on."""
-    best_first = [F.desc("surprise"), *(F.asc_nulls_last(factor) for factor in FACTORS)]
-    disjoint = reduce(or_, (F.col(factor) != F.col(f"taken.{factor}") for factor in FACTORS))
-    picks = []
+def _without_taken(
+    segments: DataFrame, pooled: DataFrame, picks: DataFrame, most_factors: int
+) -> DataFrame:
+    """The segments less the cells of the day's picks, both on the day and on ordinary days."""
+
+    def holds_cell(segment: Column) -> Column:
+        return reduce(and_, (F.coalesce(segment[name], name) == F.col(name) for name in FACTORS))
+
+    taken = picks.groupBy("service_date", "weekend").agg(F.collect_list("segment").alias("taken"))
+    claimed = _by_segment(
+        pooled.join(taken, "weekend").where(F.exists("taken", holds_cell)),
+        ["service_date"],
+        most_factors,
+        taken_on_day=total("damage", F.col("spike_date") == F.col("service_date")),
+        taken_ordinary=total("damage", F.isnull("spike_date")),
+    )
+    return segments.join(claimed, ["service_date", "segment"], "left").withColumns(
+        {name: F.col(name) - F.zeroifnull(f"taken_{name}") for name in ("on_day", "ordinary")}
+    )
+
+
+def _most_surprising(segments: DataFrame) -> DataFrame:
+    """Each day's best segment by the expectation-based Poisson scan statistic.
+
+    It favours a segment that holds much of the rise and little else, so neither the broadest nor
+    the narrowest wins by default.
+    """
+    actual, usual = F.col("on_day"), F.zeroifnull("ordinary") / F.col("ordinary_days")
+    expected = F.greatest(usual, F.lit(0)) + PENALTY_FEE
+    surprise = F.round(actual * F.log(actual / expected) - (actual - expected), 3)
+    rising = segments.where(actual > expected).withColumn("usual_segment_damage", usual)
+    best_first = [surprise.desc(), *(F.asc_nulls_last(f"segment.{name}") for name in FACTORS)]
+    return first_per_key(rising, ["service_date"], best_first)
+
+
+def strongest_segments(
+    pooled: DataFrame, days: DataFrame, per_day: int, most_factors: int
+) -> DataFrame:
+    """Each day's most surprising segment, then the best in what that leaves, and so on."""
+    segments = materialize(spike_segments(pooled, days, most_factors), "segments")
+    left, picks = segments, []
     for rank in range(1, per_day + 1):
-        best = materialize(first_per_key(segments, ["service_date"], best_first), "segments")
-        picks.append(best.withColumn("segment_rank", F.lit(rank)))
-        taken = best.select("service_date", F.struct(*FACTORS).alias("taken"))
-        segments = segments.join(taken, "service_date").where(disjoint).drop("taken")
-    return reduce(DataFrame.unionByName, picks)
+        best = _most_surprising(left).select(*segments.columns, "usual_segment_damage")
+        picks.append(materialize(best.withColumn("segment_rank", F.lit(rank)), "picks"))
+        left = _without_taken(segments, pooled, reduce(DataFrame.union, picks), most_factors)
+    return reduce(DataFrame.union, picks)
 
 
 def explain_loss_spikes(
@@ -140,20 +174,21 @@ def explain_loss_spikes(
     """For each day with an unusually high maximum penalty, the segments that explain the rise.
 
     A segment fixes up to `most_factors` of site, fleet column, route, hour and cause; the others
-    are null. A day's segments do not overlap, so their `share_of_rise` can be added up.
+    are null. A trip counts only in the first of a day's segments that holds it, so their
+    `share_of_rise` can be added up.
     """
     cells = materialize(penalty_cells(Dataset(spark, data_dir), period), "penalty-cells")
     days = materialize(judge_days(cells, threshold), "penalty-days")
-    segments = materialize(rising_segments(cells, days, most_factors), "segments")
-    excess = F.col("segment_damage") - F.col("usual_segment_damage")
-    return strongest_disjoint(segments, per_day).select(
+    pooled = materialize(_pooled(cells, days), "pooled-cells")
+    excess = F.col("on_day") - F.col("usual_segment_damage")
+    return strongest_segments(pooled, days, per_day, most_factors).select(
         "service_date",
         "day_damage",
         "usual_day_damage",
         "day_score",
         "segment_rank",
-        *FACTORS,
-        "segment_damage",
+        "segment.*",
+        F.col("on_day").alias("segment_damage"),
         "usual_segment_damage",
         excess.alias("excess_damage"),
         ratio(excess, F.col("day_damage") - F.col("usual_day_damage")).alias("share_of_rise"),

@@ -13,7 +13,9 @@ from routeledger.schemas import as_doubles
 from routeledger.session import materialize, spread
 from routeledger.sources.dataset import Dataset
 
-_LEAST_NATS_PER_ENTRY = 0.2
+# The row for all notes that fall under no theme. No phrase can hold a bracket.
+REMAINDER = "(other)"
+
 _CLAUSE_END = r'[,;.:!?()"«»\r\n]'
 # A word together with the prepositions and particles before it, which say little on their own.
 _WORD = r"((?:\p{L}{1,3} (?=\p{L}))*+\p{L}++)"
@@ -35,7 +37,9 @@ def note_phrases(notes: DataFrame) -> DataFrame:
     return phrases.where("phrase != ''").drop("note", "clause", "words").distinct()
 
 
-def telling_phrases(usage: DataFrame, notes: DataFrame, least_entries: int) -> DataFrame:
+def telling_phrases(
+    usage: DataFrame, notes: DataFrame, least_entries: int, least_nats: float
+) -> DataFrame:
     """Recurring phrases with their `weight`: how much they say about which event was logged.
 
     This is the phrase's part of the mutual information between phrases and events, less the half
@@ -53,7 +57,7 @@ def telling_phrases(usage: DataFrame, notes: DataFrame, least_entries: int) -> D
         .groupBy("phrase")
         .agg(F.sum(entries).alias("entries"), fit.alias("fit"))
         .withColumn("weight", weight)
-        .where((entries >= least_entries) & (F.col("weight") >= entries * _LEAST_NATS_PER_ENTRY))
+        .where((entries >= least_entries) & (F.col("weight") >= entries * least_nats))
         .select("phrase", "weight")
     )
 
@@ -67,12 +71,15 @@ def _commonest(phrases: DataFrame, value: str, name: str) -> DataFrame:
     )
 
 
-def incident_note_themes(spark: SparkSession, data_dir: str, least_entries: int = 3) -> DataFrame:
+def incident_note_themes(
+    spark: SparkSession, data_dir: str, least_entries: int = 3, least_nats: float = 0.2
+) -> DataFrame:
     """Themes in the notes of unclassified incidents and acts, as candidates for new rules.
 
-    Each note falls under its most telling phrase, so no entry or damage is counted twice. A theme
-    needs `least_entries`. `suggested_category` is where entries with the same phrase usually go
-    when a rule does claim them.
+    Each note falls under its most telling phrase. A theme needs `least_entries`, and must say at
+    least `least_nats` about the event of each. All other notes make up the REMAINDER row, so every
+    entry with a note is counted exactly once. `suggested_category` is where entries with the same
+    phrase usually go when a rule does claim them.
     """
     entries = having(attributed_incidents(Dataset(spark, data_dir)), "reason_event")
     alike = entries.groupBy(
@@ -91,11 +98,14 @@ def incident_note_themes(spark: SparkSession, data_dir: str, least_entries: int
 
     unclaimed = F.col("category") == rules.UNKNOWN_CATEGORY
     open_notes = notes.where(unclaimed)
-    weights = telling_phrases(usage, notes, least_entries)
+    weights = telling_phrases(usage, notes, least_entries, least_nats)
     weighed = join_lookup(note_phrases(open_notes), weights, ["phrase"], "inner")
     note = ["note_id", "event"]
     most_telling = [F.desc("weight"), F.length("phrase").desc(), "phrase"]
-    themed = first_per_key(weighed, note, most_telling).join(open_notes.select(*note, "note"), note)
+    chosen = materialize(first_per_key(weighed, note, most_telling), "chosen-phrases")
+    sizes = chosen.groupBy("phrase").agg(F.sum("entries").alias("size"))
+    kept = join_lookup(chosen, sizes.where(F.col("size") >= least_entries), ["phrase"], "semi")
+    themed = open_notes.join(kept.select(*note, "phrase"), note, "left").fillna(REMAINDER, "phrase")
     themes = themed.groupBy("phrase").agg(
         F.sum("entries").alias("entries"),
         F.sum("damage").alias("damage"),
@@ -103,8 +113,7 @@ def incident_note_themes(spark: SparkSession, data_dir: str, least_entries: int
     )
     suggestions = _commonest(usage.where(~unclaimed), "category", "suggested_category")
     return as_doubles(
-        themes.where(F.col("entries") >= least_entries)
-        .join(_commonest(themed, "event", "usual_event"), "phrase")
+        themes.join(_commonest(themed, "event", "usual_event"), "phrase")
         .join(suggestions, "phrase", "left")
         .withColumnRenamed("phrase", "theme")
     )

@@ -73,6 +73,23 @@ def test_a_planted_spike_is_explained_by_its_two_sources(spark, tmp_path):
     assert sum(share for (share,) in rows_of(spikes, "share_of_rise")) == pytest.approx(1)
 
 
+def test_a_cause_and_an_hour_that_overlap_are_both_found_and_counted_once(spark, tmp_path):
+    routes, spike = ("10", "20"), "15.4.2025"
+    trips = []
+    for day in (f"{number}.4.2025" for number in range(7, 28)):
+        trips += [trip(route, day, reason) for route in routes for reason in (None, "Сход")]
+    trips += [trip(route, spike, "Снег", start=f"{h}:00") for route in routes for h in range(24)]
+    trips += [trip(route, spike, c * 3, start="17:00") for route in routes for c in "абвгдежзик"]
+    data_dir = write_tables(tmp_path, **EXAMPLE | {"trips": trips})
+
+    spikes = analytics.explain_loss_spikes(spark, data_dir)
+
+    assert rows_of(spikes, "segment_rank", "cause", "start_hour", "share_of_rise") == [
+        (1, "снег", None, pytest.approx(24 / 34)),
+        (2, None, "17", pytest.approx(10 / 34)),
+    ]
+
+
 def test_spikes_are_measured_in_the_reported_penalty(spark, awkward_dir):
     report = duck(awkward_dir).sql(spec_sql("plan_fact_report")).filter("scope = 'ALL'")
     penalties = set(report.select("service_date, max_damage").fetchall())
@@ -97,6 +114,7 @@ def test_themes_follow_the_substance_of_notes_not_their_routine_remarks(spark, t
     themes = analytics.incident_note_themes(spark, data_dir)
 
     assert rows_of(themes, "theme", "entries", "damage", "usual_event", "suggested_category") == [
+        ("(other)", 1, 100, "Прочее", None),
         ("ждали охрану", 4, 400, "Спор", None),
         ("салон грязный", 5, 600, "Грязь", "ОЭ"),
     ]
