@@ -23,8 +23,11 @@ _OPTION_KINDS = {
     Months: {"nargs": "+", "metavar": "MM_YYYY"},
     Sequence[str]: {"nargs": "+"},
     Sequence[int]: {"nargs": "+", "type": int},
+    Mapping[str, str]: {"type": json.loads, "metavar": "JSON"},
     Mapping[str, str] | None: {"type": json.loads, "metavar": "JSON"},
 }
+# A wrong tariff gives figures that look right, so the command line never assumes one.
+_ALWAYS_REQUIRED = ("period", "periods")
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -35,7 +38,7 @@ def build_parser() -> argparse.ArgumentParser:
         summary = about.partition("\n")[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=about)
         for parameter in list(inspect.signature(job).parameters.values())[1:]:
-            required = parameter.default is parameter.empty
+            required = parameter.default is parameter.empty or parameter.name in _ALWAYS_REQUIRED
             command.add_argument(
                 "--" + parameter.name.replace("_", "-"),
                 required=required,

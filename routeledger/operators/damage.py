@@ -12,6 +12,7 @@ from routeledger import rules
 from routeledger.functions import damage_share, total
 from routeledger.operators.filters import having, with_scopes
 from routeledger.operators.incidents import ACTS, FORECASTS
+from routeledger.session import materialize
 
 _CELL_KEY = ["scope", "date_event", "category"]
 CATEGORY_MEASURES = ("forecast_count", "forecast_damage", "forecast_share", "confirmed_damage")
@@ -20,16 +21,18 @@ MATRIX_CELLS = tuple(
 )
 
 
+def _by_site(attributed: DataFrame) -> DataFrame:
+    return attributed.groupBy("kind", "site", "date_event", "category").agg(
+        F.count_distinct("id").alias("incident_count"), total("damage").alias("total_damage")
+    )
+
+
 def damage_by_site(attributed: DataFrame) -> DataFrame:
     """Entries and their damage per kind, site, day and category. Entries without a site drop.
 
     A second price row adds its damage again but does not count as a second entry.
     """
-    return (
-        having(attributed, "site")
-        .groupBy("kind", "site", "date_event", "category")
-        .agg(F.count_distinct("id").alias("incident_count"), total("damage").alias("total_damage"))
-    )
+    return _by_site(having(attributed, "site"))
 
 
 def damage_all_sites(by_site: DataFrame) -> DataFrame:
@@ -105,7 +108,11 @@ def blank_empty_days(matrix: DataFrame) -> DataFrame:
 def damage_calendar(
     attributed: DataFrame, daily: DataFrame, sites: Sequence[str] = rules.SITES
 ) -> DataFrame:
-    """The damage report: every day of every month that has an entry, for every scope."""
-    by_scope = damage_by_scope(damage_by_site(attributed), sites)
-    aligned = align_damage(calendar_spine(attributed, sites), by_scope, daily)
+    """The damage report: every day of every month that has an entry, for every scope.
+
+    The logs are read once. An entry without a site adds no damage, but does bring in its month.
+    """
+    by_site = materialize(_by_site(attributed), "damage-by-site")
+    by_scope = damage_by_scope(having(by_site, "site"), sites)
+    aligned = align_damage(calendar_spine(by_site, sites), by_scope, daily)
     return blank_empty_days(damage_matrix(aligned))

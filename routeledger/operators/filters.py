@@ -51,6 +51,22 @@ def in_months(rows: DataFrame, date_column: str, months: Sequence[Month] | None)
     return rows.where(reduce(or_, ranges, F.lit(False)))
 
 
+def on_days(rows: DataFrame, date_column: str, days: Sequence[str]) -> DataFrame:
+    """Keep the given ISO days.
+
+    A scan compares dates in the old mixed calendar, which lacks ten days of October 1582. Dates
+    as early as that are therefore compared as text.
+    """
+    day = F.col(date_column)
+    return rows.where((day if min(days, default="") > "1583" else day.cast("string")).isin(*days))
+
+
+def days_of(rows: DataFrame, date_column: str) -> list[str]:
+    """The ISO days that occur in a column, of which the calendar allows only so many."""
+    days = having(rows, date_column).select(date_column).distinct()
+    return sorted(day for (day,) in days.select(F.col(date_column).cast("string")).collect())
+
+
 def for_sites(rows: DataFrame, sites: Sequence[str] = rules.SITES) -> DataFrame:
     """Keep the sites that get a report of their own."""
     return rows.where(F.col("site").isin(*sites))

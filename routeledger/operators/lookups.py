@@ -13,7 +13,7 @@ from routeledger.functions import directional_km, route_key
 from routeledger.operators.filters import having
 from routeledger.operators.joins import join_lookup
 from routeledger.operators.ordering import first_per_key
-from routeledger.periods import TariffPeriod, periods_in, require_period
+from routeledger.periods import Pricing, TariffPeriod, periods_in, priced_days, require_period
 from routeledger.schemas import TARIFF
 from routeledger.session import fits_broadcast
 
@@ -121,27 +121,22 @@ def period_tariffs(periods: Sequence[TariffPeriod]) -> Column:
     return F.inline(F.array(*cells))
 
 
-def attach_tariff(trips: DataFrame, tariffs: DataFrame, period: str | None) -> DataFrame:
-    """Add `tariff` and `tariff_period`: the named period, or for None the one holding the day.
+def attach_tariff(trips: DataFrame, tariffs: DataFrame, period: Pricing) -> DataFrame:
+    """Add `tariff` and `tariff_period`: from the period that prices the trip's day.
 
     Only the sheet's routes are upper-cased, so a trip on `2а` finds nothing. A route that the
     sheet lists twice doubles its trips; `reference_conflicts` reports such routes.
     """
-    if period is None:
-        day = F.col("service_date")
-        applies = {
-            each.name: day.between(each.first_day, each.last_day)
-            for each in periods_in(tariffs.columns)
-        }
-    else:
-        applies = {require_period(period, tariffs.columns).name: F.lit(True)}
-
+    spans = priced_days(period, tariffs.columns)
     name, tariff = F.lit(None).cast("string"), F.lit(None).cast(TARIFF)
-    for column, condition in reversed(applies.items()):
-        name = F.when(condition, column).otherwise(name)
-        tariff = F.when(condition, F.col(column)).otherwise(tariff)
-    joined = trips.join(tariff_sheet(tariffs).select("route", *applies), "route", "left")
-    return joined.withColumns({"tariff": tariff, "tariff_period": name}).drop(*applies)
+    for each, first_day, last_day in reversed(spans):
+        holds_day = F.col("service_date").between(str(first_day), str(last_day))
+        applies = F.lit(True) if isinstance(period, str) else holds_day
+        name = F.when(applies, each.name).otherwise(name)
+        tariff = F.when(applies, F.col(each.name)).otherwise(tariff)
+    columns = dict.fromkeys(each.name for each, _, _ in spans)
+    joined = trips.join(tariff_sheet(tariffs).select("route", *columns), "route", "left")
+    return joined.withColumns({"tariff": tariff, "tariff_period": name}).drop(*columns)
 
 
 def attach_route_terms(
@@ -149,7 +144,7 @@ def attach_route_terms(
     distances: DataFrame,
     capacity: DataFrame,
     tariffs: DataFrame,
-    period: str | None,
+    period: Pricing,
 ) -> DataFrame:
     """Add the distance version, the capacity and the tariff. The three joins share one shuffle."""
     versioned = attach_version(rows, distance_versions(distances))

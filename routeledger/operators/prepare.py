@@ -6,6 +6,7 @@ from routeledger import rules
 from routeledger.operators.allocations import attach_day_allocation, prefer_duty_allocation
 from routeledger.operators.filters import project_trips, service_trips
 from routeledger.operators.lookups import attach_route_terms, per_route_day, with_distance
+from routeledger.periods import Pricing
 from routeledger.schemas import TRIP_COLUMNS
 
 PREPARED_COLUMNS = (*TRIP_COLUMNS, "distance_km", "capacity", "tariff", "fleet_column", "site")
@@ -17,7 +18,7 @@ def enrich_trips(
     capacity: DataFrame,
     tariffs: DataFrame,
     allocations: DataFrame | None = None,
-    period: str | None = rules.DEFAULT_PERIOD,
+    period: Pricing = rules.DEFAULT_PERIOD,
 ) -> DataFrame:
     """Add distance, capacity and tariff and, given allocations, fleet column and site.
 
@@ -40,7 +41,7 @@ def prepare_trips(
     capacity: DataFrame,
     tariffs: DataFrame,
     allocations: DataFrame,
-    period: str | None = rules.DEFAULT_PERIOD,
+    period: Pricing = rules.DEFAULT_PERIOD,
 ) -> DataFrame:
     """Every raw trip that counts, enriched. A lookup that misses leaves a null.
 

@@ -3,13 +3,17 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 from datetime import date, datetime, timedelta
 
 # One month key such as `04_2025`, several of them, or None for every month that occurs.
 Months = str | Iterable[str] | None
 
+# Which tariff period prices a trip: one for all; one from each of some months on, of which the
+# first also prices all before it; or None for the period that holds the trip's day.
+Pricing = str | Mapping[str, str] | None
+
 # Accepted spellings, each as a pattern and the date format of what the pattern captures.
 _MONTH_SPELLINGS = ((r"([0-9]{1,2}_[0-9]{4})", "%m_%Y"), (r"([0-9]{4}-[0-9]{2})", "%Y-%m"))
 _PERIOD_SPELLINGS = (
@@ -85,11 +89,23 @@ def periods_in(columns: Iterable[str]) -> dict[TariffPeriod, str]:
     return {period: column for column in columns if (period := TariffPeriod.named_by(column))}
 
 
-def require_period(text: str, columns: Iterable[str]) -> TariffPeriod:
+def require_period(text: str | None, columns: Iterable[str]) -> TariffPeriod:
     """The period that `text` names, refused unless the tariff table has a column for it."""
     known = periods_in(columns)
-    period = TariffPeriod.named_by(text)
+    period = TariffPeriod.named_by(text or "")
     if period not in known:
         choices = ", ".join(each.name for each in known) or "none"
         raise ValueError(f"unknown tariff period {text!r}; the tariff table has: {choices}")
     return period
+
+
+def priced_days(pricing: Pricing, columns: Iterable[str]) -> list[tuple[TariffPeriod, date, date]]:
+    """Each period of a pricing, with the first and last day that it prices. All must be known."""
+    if pricing is None:
+        return [(period, period.first_day, period.last_day) for period in periods_in(columns)]
+    by_month = {"01_0001": pricing} if isinstance(pricing, str) else pricing
+    starts = sorted((Month.parse(key).first_day, text) for key, text in by_month.items())
+    changes = [day for day, _ in starts[1:]]
+    periods = (require_period(text, columns) for _, text in starts)
+    last_days = [*(day - timedelta(days=1) for day in changes), date.max]
+    return list(zip(periods, [date.min, *changes], last_days))

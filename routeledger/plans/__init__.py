@@ -4,6 +4,7 @@ Every job takes a session and the folder of input tables. A job that stores tabl
 `store_dir`; without one it works in a new folder under `spark.checkpoint.dir`.
 """
 
+from routeledger.plans.damage_refresh import refresh_damage
 from routeledger.plans.incident_details import (
     attribute_incidents,
     damage_by_category,
@@ -13,9 +14,7 @@ from routeledger.plans.incident_details import (
 from routeledger.plans.loading import (
     ingest_daily_csv,
     ingest_daily_exports,
-    load_reference_workbooks,
     merge_exports_into_trips,
-    read_trip_workbooks,
 )
 from routeledger.plans.reports import (
     completion_report,
@@ -25,10 +24,16 @@ from routeledger.plans.reports import (
     publish_report_files,
     route_mileage_report,
     run_monthly_reports,
+    run_reports_from_workbooks,
     run_stages,
     site_completion_summary,
 )
-from routeledger.plans.restating import backfill_plan_fact, morning_refresh, restate_one_month
+from routeledger.plans.restating import (
+    backfill_plan_fact,
+    morning_refresh,
+    restate_one_month,
+    restate_with_route_revisions,
+)
 from routeledger.plans.revisions import merge_distance_versions, upsert_route_rates
 from routeledger.plans.snapshot import snapshot_database
 from routeledger.plans.trip_details import (
@@ -37,6 +42,7 @@ from routeledger.plans.trip_details import (
     plan_fact_full_loss,
     trip_distances_as_of,
 )
+from routeledger.plans.workbook_loads import load_reference_workbooks, read_trip_workbooks
 
 __all__ = [
     "attribute_incidents",
@@ -58,9 +64,12 @@ __all__ = [
     "prepare_trips",
     "publish_report_files",
     "read_trip_workbooks",
+    "refresh_damage",
     "restate_one_month",
+    "restate_with_route_revisions",
     "route_mileage_report",
     "run_monthly_reports",
+    "run_reports_from_workbooks",
     "run_stages",
     "site_completion_summary",
     "snapshot_database",

@@ -13,7 +13,8 @@ from routeledger.operators.prepare import enrich_trips
 from routeledger.periods import Month
 from routeledger.sources.dataset import ROUTE_SHEETS, Dataset
 
-TRIP_TABLES = ("trips", *ROUTE_SHEETS, "route_allocations")
+TRIP_LOOKUPS = (*ROUTE_SHEETS, "route_allocations")
+TRIP_TABLES = ("trips", *TRIP_LOOKUPS)
 INCIDENT_TABLES = (
     "forecast_incidents",
     "forecast_prices",

@@ -1,50 +1,76 @@
-"""Loading daily exports and workbooks into stored tables."""
+"""Loading daily exports into stored tables.
+
+Every export file is parsed once, into a journal of lines. The tables are worked out from that
+journal, so they depend only on which files have ever arrived, not on when or in what company.
+"""
+
+import time
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from routeledger.operators.filters import with_service_day
-from routeledger.plans.warehouse import Warehouse, with_month
-from routeledger.session import cached, side_by_side
-from routeledger.sources import exports, workbooks
+from routeledger.operators.filters import days_of, on_days, with_service_day
+from routeledger.plans.journal import Journal
+from routeledger.plans.warehouse import EXPORT_REJECT, LOADED_TRIP, Warehouse, months_of, with_month
+from routeledger.schemas import conform
+from routeledger.session import materialize, side_by_side, spread
+from routeledger.sources import exports
 from routeledger.sources.dataset import Dataset
+from routeledger.sources.folders import Backlog
 from routeledger.sources.landing import landed_files
-from routeledger.sources.store import PartitionedTable
+from routeledger.sources.store import NO_VALUE, differing_units
 
+EXPORT_LINE = {**EXPORT_REJECT, **dict.fromkeys(exports.TRIP_FIELDS, "string")}
 
-def load_exports(
-    inbox: DataFrame, warehouse: Warehouse, target: PartitionedTable, clear_unusable: bool
-) -> list[str]:
-    """Replace days of `target` by their newest export; returns the days that got trips.
+_EXPORT = ["report_day", "exported_at"]
+_FILE = [*_EXPORT, "file_id"]
 
-    Rejected files and lines are quarantined with their cause. An export without one usable line
-    empties its day if `clear_unusable`, and otherwise leaves it alone. Every loaded export is
-    marked, and one older than a marked export is skipped, so the order of loading does not matter.
-    """
+
+def _of_newest_exports(rows: DataFrame, among: DataFrame) -> DataFrame:
+    # At most one row per calendar day.
+    return rows.join(F.broadcast(exports.recent_exports(among)), _EXPORT, "semi")
+
+
+def _journal_new_files(inbox: DataFrame, journal: Journal, changed_days: Backlog) -> None:
+    """Parse the files that the journal lacks, unless a newer export has superseded them."""
     files = exports.export_files(inbox)
-    newest = exports.recent_exports(files)
-    marks = warehouse.progress(f"exports-into-{target.name}")
-    loaded = dict(sorted(mark.split("_") for mark in marks.names()))
-    offered = newest.selectExpr("string(report_day)", "translate(string(exported_at), ' :', 'T-')")
-    due = {day: time for day, time in offered.collect() if time >= loaded.get(day, "")}
-
-    due_files = exports.files_of(files.where(F.col("report_day").isin(*due)), newest)
-    with cached(exports.export_lines(due_files)) as lines:
-        rejects = with_month(exports.rejected_lines(lines), "report_day")
-        trips = with_month(exports.accepted_trips(lines))
-        written, _ = side_by_side(
-            warehouse.spark,
-            lambda: target.replace(trips, covering=due if clear_unusable else None),
-            lambda: warehouse.export_rejects.replace(rejects, covering=due),
-        )
-    for day, time in due.items():
-        marks.mark(f"{day}_{time}")
-    return written
+    offered = files.select(*_FILE)
+    known = journal.read_days(days_of(offered, "report_day")).where("line_no = 1").select(*_FILE)
+    unseen = offered.join(known, _FILE, "anti")
+    new = materialize(_of_newest_exports(unseen, offered.union(known)), "new-export-files")
+    if days := days_of(new, "report_day"):
+        changed_days.add(days)
+        due = spread(on_days(files, "report_day", days), "file_id").join(new, _FILE, "semi")
+        journal.record(exports.export_lines(due), batch_id=time.time_ns())
+
+
+def load_exports(inbox: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """Bring `exported_trips` up to date with an inbox, and return it: each day's newest export.
+
+    A further file of that export adds to its day, a newer export replaces the day even if it has
+    no usable line, and an older one changes nothing. Rejected files and lines are quarantined with
+    their cause. If no file is new, nothing is written.
+    """
+    journal = Journal(warehouse, "export_lines", EXPORT_LINE, day="report_day")
+    changed_days = warehouse.backlog("exported-days")
+    _journal_new_files(inbox, journal, changed_days)
+    with changed_days.working_off() as days:
+        if days:
+            lines, months = journal.read_days(days), months_of(days)
+            lines = _of_newest_exports(lines, lines.where("line_no = 1"))
+            trips = with_month(exports.accepted_trips(lines))
+            rejects = exports.rejected_lines(lines)
+            side_by_side(
+                warehouse.spark,
+                lambda: warehouse.exported_trips.replace(trips, days, months),
+                lambda: warehouse.export_rejects.replace(rejects, days, months),
+            )
+    warehouse.exported_trips.create()
+    return warehouse.exported_trips.read()
 
 
 def _ingest(inbox: DataFrame, warehouse: Warehouse) -> DataFrame:
-    load_exports(inbox, warehouse, warehouse.exported_trips, clear_unusable=True)
-    return warehouse.exported_trips.read().select("file_id", "service_date", *exports.TRIP_FIELDS)
+    return load_exports(inbox, warehouse).select("file_id", "service_date", *exports.TRIP_FIELDS)
 
 
 def ingest_daily_exports(
@@ -61,59 +87,61 @@ def ingest_daily_csv(
     return _ingest(landed_files(spark, landing_dir, exports.FILE_KIND), Warehouse(spark, store_dir))
 
 
+def _overlaid(trips: DataFrame, exported: DataFrame) -> DataFrame:
+    """The exported trips, and the input trips of all other days."""
+    labelled = with_service_day(trips).selectExpr("*", "'stored' AS origin", "NULL AS file_id")
+    # At most one row per calendar day.
+    days = F.broadcast(exported.select("service_date").distinct())
+    kept = labelled.join(days, "service_date", "anti")
+    return conform(kept, LOADED_TRIP).union(conform(exported, LOADED_TRIP))
+
+
+def current_trips(trips: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """The input trips as they are now, with each day that was merged from an export replaced."""
+    if not warehouse.trips.values():
+        return trips
+    return _overlaid(trips, warehouse.trips.read().where("origin = 'export'"))
+
+
+def changed_trip_months(warehouse: Warehouse) -> Backlog:
+    """The months whose stored trips have changed since their figures were last refreshed."""
+    return warehouse.backlog("changed-trip-months")
+
+
 def store_input_trips(data: Dataset, warehouse: Warehouse) -> None:
-    """Start the stored trip table from the input table. Later calls keep what was merged since."""
+    """Give an empty store its first trips. That is no change for the figures to catch up with."""
     progress = warehouse.progress("trips")
     if not progress.is_marked("seeded"):
-        trips = with_service_day(data["trips"]).withColumns(
-            {"origin": F.lit("stored"), "file_id": F.lit(None)}
-        )
-        warehouse.trips.replace(with_month(trips))
+        warehouse.trips.create()
+        no_exports = warehouse.trips.read([])
+        warehouse.trips.replace(with_month(_overlaid(data["trips"], no_exports)))
         progress.mark("seeded")
 
 
-def current_trips(data: Dataset, warehouse: Warehouse) -> DataFrame:
-    """The stored trips if there are any, since only they hold the exports; else the input table."""
-    seeded = warehouse.progress("trips").is_marked("seeded")
-    return warehouse.trips.read() if seeded else data["trips"]
+def merge_exports(data: Dataset, warehouse: Warehouse) -> DataFrame:
+    """Load the inbox, write the days that exports or late input rows change, and return all."""
+    _, exported = side_by_side(
+        warehouse.spark,
+        lambda: store_input_trips(data, warehouse),
+        lambda: load_exports(data["inbox_files"], warehouse),
+    )
+    merged = _overlaid(data["trips"], exported)
+    if days := differing_units(warehouse.trips.read(), merged, "service_date"):
+        months = months_of(days)
+        changed_trip_months(warehouse).add(set(months) - {NO_VALUE})
+        day = F.coalesce(F.col("service_date").cast("string"), F.lit(NO_VALUE))
+        warehouse.trips.replace(with_month(merged.where(day.isin(*days))), days, months)
+    return warehouse.trips.read()
 
 
 def merge_exports_into_trips(
     spark: SparkSession, data_dir: str, store_dir: str | None = None
 ) -> DataFrame:
-    """Upsert daily exports into the stored trips, a whole day at a time, and return the table."""
-    data, warehouse = Dataset(spark, data_dir), Warehouse(spark, store_dir)
-    inbox = data["inbox_files"]
-    store_input_trips(data, warehouse)
-    load_exports(inbox, warehouse, warehouse.trips, clear_unusable=False)
-    return warehouse.trips.read().select("service_date", *exports.TRIP_FIELDS, "origin")
+    """Upsert daily exports into the stored trips, a whole day at a time, and return the table.
 
-
-def read_trip_workbooks(
-    spark: SparkSession, data_dir: str, store_dir: str | None = None
-) -> DataFrame:
-    """Read the trip sheet of every monthly workbook; one that does not fit is set aside."""
-    warehouse, kinds = Warehouse(spark, store_dir), workbooks.TRIP_LAYOUTS
-    with cached(workbooks.sheet_rows(Dataset(spark, data_dir)["inbox_files"], kinds)) as rows:
-        warehouse.workbook_trips.replace(workbooks.workbook_trips(rows), covering=kinds)
-        warehouse.workbook_rejects.replace(workbooks.rejected_workbooks(rows), covering=kinds)
-    return warehouse.workbook_trips.read().drop("file_kind")
-
-
-def load_route_measures(data: Dataset, warehouse: Warehouse) -> DataFrame:
-    """Store the planners' workbooks in long form, and list the files and cells that are amiss."""
-    kinds = workbooks.ROUTE_LAYOUTS
-    with cached(workbooks.sheet_rows(data["inbox_files"], kinds)) as rows:
-        cells = workbooks.route_cells(rows)
-        warehouse.route_measures.replace(workbooks.route_measures(cells), covering=kinds)
-        rejects = workbooks.rejected_workbooks(rows).unionByName(workbooks.unreadable_cells(cells))
-        warehouse.workbook_rejects.replace(rejects, covering=kinds)
-    return warehouse.route_measures.read()
-
-
-def load_reference_workbooks(
-    spark: SparkSession, data_dir: str, store_dir: str | None = None
-) -> DataFrame:
-    """Read the planners' distance, capacity and tariff workbooks into one typed long table."""
-    measures = load_route_measures(Dataset(spark, data_dir), Warehouse(spark, store_dir))
-    return measures.drop("file_kind", "file_path", "exported_at")
+    A day whose newest export has no usable line has its input trips.
+    """
+    data = Dataset(spark, data_dir)
+    data.check("inbox_files", "trips")
+    merged = merge_exports(data, Warehouse(spark, store_dir))
+    return merged.select("service_date", *exports.TRIP_FIELDS, "origin")

@@ -10,14 +10,26 @@ from routeledger import rules
 from routeledger.functions import folder_name
 from routeledger.operators import completion
 from routeledger.operators.damage import damage_calendar
-from routeledger.operators.filters import project_trips, spread_trips, trips_in_months
+from routeledger.operators.filters import (
+    days_of,
+    project_trips,
+    service_trips,
+    spread_trips,
+    trips_in_months,
+)
 from routeledger.operators.plan_fact import plan_fact_by_scope, route_mileage
 from routeledger.operators.prepare import prepare_trips
-from routeledger.periods import Months, parse_months, require_period
-from routeledger.plans.inputs import INCIDENT_TABLES, TRIP_TABLES, attributed_incidents
+from routeledger.periods import Months, Pricing, parse_months, priced_days
+from routeledger.plans.inputs import (
+    INCIDENT_TABLES,
+    TRIP_LOOKUPS,
+    TRIP_TABLES,
+    attributed_incidents,
+)
 from routeledger.plans.loading import current_trips
 from routeledger.plans.publishing import Publisher
-from routeledger.plans.warehouse import Warehouse, with_month
+from routeledger.plans.stored_inputs import with_stored
+from routeledger.plans.warehouse import Warehouse, months_of, with_month
 from routeledger.session import cached
 from routeledger.sources.dataset import Dataset
 from routeledger.sources.store import PartitionedTable
@@ -25,17 +37,18 @@ from routeledger.sources.store import PartitionedTable
 log = logging.getLogger(__name__)
 
 STAGES = ("prepare", "plan_fact", "completion", "site_summary", "mileage", "damage")
+FIGURE_STAGES = STAGES[:2]
 
 
 class ReportRun:
-    """One run over some months with one tariff period.
+    """One run over some months.
 
     Stages hand over through stored tables, so any of them can be run later on its own. Each
     replaces only the run's months, and all of what was stored for them, which makes running it
     again after a stop safe.
 
-    `months` takes keys such as `04_2025`; None means every month that occurs. `period` names the
-    tariff period; None prices each day with its own. `trips` stands in for the `current_trips`.
+    `months` takes keys such as `04_2025`; None means every month that occurs. `period` is a
+    `Pricing`, most often the name of a tariff period. `trips` stands in for the `current_trips`.
     With `publish`, every report is also written as text files.
     """
 
@@ -44,7 +57,7 @@ class ReportRun:
         data: Dataset,
         warehouse: Warehouse,
         months: Months = None,
-        period: str | None = rules.DEFAULT_PERIOD,
+        period: Pricing = rules.DEFAULT_PERIOD,
         trips: DataFrame | None = None,
         publish: bool = True,
     ):
@@ -65,10 +78,13 @@ class ReportRun:
         data_dir: str,
         store_dir: str | None,
         months: Months,
-        period: str | None,
+        period: Pricing,
+        stored: Sequence[str] = (),
     ) -> "ReportRun":
-        """A run from one folder of input tables into one folder of stored tables."""
-        return cls(Dataset(spark, data_dir), Warehouse(spark, store_dir), months, period)
+        """A run from a folder of input tables, and any `stored` inputs, into a store."""
+        warehouse = Warehouse(spark, store_dir)
+        data = with_stored(Dataset(spark, data_dir), warehouse, stored)
+        return cls(data, warehouse, months, period)
 
     def run(self, *stages: str) -> "ReportRun":
         """Check everything that the stages need, then run them in order until one fails."""
@@ -80,6 +96,35 @@ class ReportRun:
             log.info("stage %s: finished in %.1f s", stage, time.monotonic() - started)
         return self
 
+    def fill_gaps(self, *stages: str) -> "ReportRun":
+        """Run some of the FIGURE_STAGES, each only for the months that its table lacks."""
+        self._check(stages)
+        prepared = self.warehouse.prepared_trips
+        tables = {"prepare": prepared, "plan_fact": self.warehouse.daily_figures}
+        present = {stage: set(tables[stage].values()) for stage in stages}
+        if not any(present.values()):
+            return self.run(*stages)
+        wanted = set(self._labels or [*self.trip_months(), *present["prepare"]])
+        for stage in stages:
+            if missing := wanted - present[stage]:
+                ReportRun(self.data, self.warehouse, missing, self._period, self._trips).run(stage)
+        self._replaced[prepared.path] = sorted(wanted)
+        return self
+
+    def trip_months(self) -> list[str]:
+        """The run's months that hold a trip that counts."""
+        trips = trips_in_months(self._raw_trips(), self._months)
+        return months_of(days_of(service_trips(trips, keep_null_route=True), "service_date"))
+
+    def damage_rows(self) -> DataFrame:
+        """The damage report of the run's months, measured against the stored daily figures."""
+        attributed = attributed_incidents(self.data, self._months)
+        matrix = damage_calendar(attributed, self.warehouse.daily_figures.read(self._labels))
+        return with_month(matrix, "date_event")
+
+    def store_damage(self, rows: DataFrame) -> None:
+        self._store(self.warehouse.damage_matrix, rows, self.publisher.damage)
+
     def stored(self, table: PartitionedTable) -> DataFrame:
         """This run's months of a stored table."""
         return table.read(self._replaced.get(table.path, self._labels))
@@ -88,15 +133,18 @@ class ReportRun:
         if unknown := set(stages) - set(STAGES):
             raise ValueError(f"unknown stages {sorted(unknown)}; choose from {', '.join(STAGES)}")
         if "prepare" in stages:
-            self.data.check(*TRIP_TABLES)
-            if self._period is not None:
-                require_period(self._period, self.data["route_tariffs"].columns)
+            self.data.check(*(TRIP_TABLES if self._trips is None else TRIP_LOOKUPS))
+            priced_days(self._period, self.data["route_tariffs"].columns)
         if "damage" in stages:
             self.data.check(*INCIDENT_TABLES)
 
+    def _raw_trips(self) -> DataFrame:
+        if self._trips is None:
+            return current_trips(self.data["trips"], self.warehouse)
+        return self._trips
+
     def _prepare(self) -> None:
-        raw = current_trips(self.data, self.warehouse) if self._trips is None else self._trips
-        trips = trips_in_months(spread_trips(project_trips(raw)), self._months)
+        trips = trips_in_months(spread_trips(project_trips(self._raw_trips())), self._months)
         prepared = prepare_trips(
             trips, *self.data.route_sheets, self.data["route_allocations"], self._period
         )
@@ -124,11 +172,7 @@ class ReportRun:
         self._store(self.warehouse.route_mileage, mileage, self.publisher.mileage)
 
     def _damage(self) -> None:
-        attributed = attributed_incidents(self.data, self._months)
-        matrix = damage_calendar(attributed, self.warehouse.daily_figures.read(self._labels))
-        self._store(
-            self.warehouse.damage_matrix, with_month(matrix, "date_event"), self.publisher.damage
-        )
+        self.store_damage(self.damage_rows())
 
     def _prepared(self) -> DataFrame:
         return self.stored(self.warehouse.prepared_trips)

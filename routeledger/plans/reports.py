@@ -1,23 +1,32 @@
 """The monthly reports, each from raw inputs to stored tables and published files.
 
 `months` takes month keys such as `04_2025` and defaults to every month that occurs. `period`
-names the tariff period. Each job returns its rows as read back from the store.
+names the tariff period. `stored` names inputs to take from the store (see `stored_inputs`). Each
+job returns its rows as read back from the store.
+
+The later reports read the stored prepared trips and daily figures. They make these, with `period`,
+only for months that the store lacks, and so never undo a restatement.
 """
 
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from routeledger.functions import total
 from routeledger.operators.damage import MATRIX_CELLS
 from routeledger.operators.plan_fact import MEASURES
 from routeledger.operators.prepare import PREPARED_COLUMNS
-from routeledger.periods import Months
-from routeledger.plans.report_run import ReportRun
-from routeledger.rules import DEFAULT_PERIOD
+from routeledger.periods import Months, parse_months, require_period
+from routeledger.plans.report_run import FIGURE_STAGES, STAGES, ReportRun
+from routeledger.plans.stored_inputs import with_stored
+from routeledger.plans.warehouse import Warehouse
+from routeledger.plans.workbook_loads import load_workbook_trips
+from routeledger.rules import COMPANY, DEFAULT_PERIOD
 from routeledger.schemas import as_doubles
+from routeledger.sources.dataset import Dataset
+from routeledger.sources.store import PartitionedTable
 
 
 def prepare_trips(
@@ -26,9 +35,10 @@ def prepare_trips(
     store_dir: str | None = None,
     months: Months = None,
     period: str = DEFAULT_PERIOD,
+    stored: Sequence[str] = (),
 ) -> DataFrame:
     """Enrich every trip with distance, capacity, tariff, fleet column and site, and store it."""
-    run = ReportRun.of(spark, data_dir, store_dir, months, period).run("prepare")
+    run = ReportRun.of(spark, data_dir, store_dir, months, period, stored).run("prepare")
     prepared = run.stored(run.warehouse.prepared_trips).select(*PREPARED_COLUMNS)
     return as_doubles(prepared.withColumn("capacity", F.col("capacity").cast("int")))
 
@@ -39,10 +49,11 @@ def plan_fact_report(
     store_dir: str | None = None,
     months: Months = None,
     period: str = DEFAULT_PERIOD,
+    stored: Sequence[str] = (),
 ) -> DataFrame:
     """Planned, run and lost trips, km and revenue, and the maximum penalty, per day and scope."""
-    run = ReportRun.of(spark, data_dir, store_dir, months, period).run("prepare", "plan_fact")
-    daily = run.stored(run.warehouse.daily_figures)
+    run = ReportRun.of(spark, data_dir, store_dir, months, period, stored)
+    daily = run.run(*FIGURE_STAGES).stored(run.warehouse.daily_figures)
     return as_doubles(daily.select("scope", "service_date", *MEASURES))
 
 
@@ -52,9 +63,11 @@ def completion_report(
     store_dir: str | None = None,
     months: Months = None,
     period: str = DEFAULT_PERIOD,
+    stored: Sequence[str] = (),
 ) -> DataFrame:
     """For supervisors: the share of the plan that each route and column ran, by day and month."""
-    run = ReportRun.of(spark, data_dir, store_dir, months, period).run("prepare", "completion")
+    run = ReportRun.of(spark, data_dir, store_dir, months, period, stored)
+    run.fill_gaps("prepare").run("completion")
     return run.stored(run.warehouse.completion_matrix)
 
 
@@ -64,9 +77,11 @@ def site_completion_summary(
     store_dir: str | None = None,
     months: Months = None,
     period: str = DEFAULT_PERIOD,
+    stored: Sequence[str] = (),
 ) -> DataFrame:
     """The month's completion for each fleet column and each site."""
-    run = ReportRun.of(spark, data_dir, store_dir, months, period).run("prepare", "site_summary")
+    run = ReportRun.of(spark, data_dir, store_dir, months, period, stored)
+    run.fill_gaps("prepare").run("site_summary")
     return run.stored(run.warehouse.site_summary)
 
 
@@ -76,9 +91,11 @@ def route_mileage_report(
     store_dir: str | None = None,
     months: Months = None,
     period: str = DEFAULT_PERIOD,
+    stored: Sequence[str] = (),
 ) -> DataFrame:
     """For finance: each route's planned and actual trips and kilometres in the month."""
-    run = ReportRun.of(spark, data_dir, store_dir, months, period).run("prepare", "mileage")
+    run = ReportRun.of(spark, data_dir, store_dir, months, period, stored)
+    run.fill_gaps("prepare").run("mileage")
     return as_doubles(run.stored(run.warehouse.route_mileage))
 
 
@@ -88,10 +105,11 @@ def damage_report(
     store_dir: str | None = None,
     months: Months = None,
     period: str = DEFAULT_PERIOD,
+    stored: Sequence[str] = (),
 ) -> DataFrame:
     """Forecast and confirmed damage by department, and its share of the day's maximum penalty."""
-    run = ReportRun.of(spark, data_dir, store_dir, months, period)
-    matrix = run.run("prepare", "plan_fact", "damage").stored(run.warehouse.damage_matrix)
+    run = ReportRun.of(spark, data_dir, store_dir, months, period, stored)
+    matrix = run.fill_gaps(*FIGURE_STAGES).run("damage").stored(run.warehouse.damage_matrix)
     return as_doubles(matrix.select("scope", "date_event", *MATRIX_CELLS))
 
 
@@ -101,6 +119,7 @@ def run_monthly_reports(
     store_dir: str | None = None,
     months: Months = None,
     period: str = DEFAULT_PERIOD,
+    stored: Sequence[str] = (),
 ) -> DataFrame:
     """Prepare the trips and make the plan-fact, completion and damage reports, in that order.
 
@@ -108,7 +127,7 @@ def run_monthly_reports(
     two runs can be compared.
     """
     stages = ["prepare", "plan_fact", "completion", "site_summary", "damage"]
-    return run_stages(spark, data_dir, stages, store_dir, months, period)
+    return run_stages(spark, data_dir, stages, store_dir, months, period, stored)
 
 
 def run_stages(
@@ -118,15 +137,24 @@ def run_stages(
     store_dir: str | None = None,
     months: Months = None,
     period: str = DEFAULT_PERIOD,
+    stored: Sequence[str] = (),
 ) -> DataFrame:
     """Run only some stages, on what earlier runs have stored, and return their manifest.
 
     The stages are prepare, plan_fact, completion, site_summary, mileage and damage.
     """
-    run = ReportRun.of(spark, data_dir, store_dir, months, period).run(*stages)
-    tables = run.warehouse
+    run = ReportRun.of(spark, data_dir, store_dir, months, period, stored).run(*stages)
+    entries = (
+        _manifest_entry(report, run.stored(table), columns)
+        for report, table, columns in map(_outputs(run.warehouse).get, stages)
+    )
+    return reduce(DataFrame.union, entries)
+
+
+def _outputs(tables: Warehouse) -> dict[str, tuple[str, PartitionedTable, list[str]]]:
+    """For each stage: its report, the table that holds it, and the columns of its control total."""
     damage_cells = [cell for cell in MATRIX_CELLS if cell.endswith("_damage")]
-    outputs = {
+    return {
         "prepare": ("prepare_trips", tables.prepared_trips, ["distance_km"]),
         "plan_fact": ("plan_fact_report", tables.daily_figures, ["max_damage"]),
         "completion": ("completion_report", tables.completion_matrix, ["month_total"]),
@@ -134,11 +162,6 @@ def run_stages(
         "mileage": ("route_mileage_report", tables.route_mileage, ["fact_km"]),
         "damage": ("damage_report", tables.damage_matrix, damage_cells),
     }
-    entries = (
-        _manifest_entry(report, run.stored(table), columns)
-        for report, table, columns in map(outputs.get, stages)
-    )
-    return reduce(DataFrame.union, entries)
 
 
 def _manifest_entry(report: str, rows: DataFrame, columns: list[str]) -> DataFrame:
@@ -151,19 +174,63 @@ def _manifest_entry(report: str, rows: DataFrame, columns: list[str]) -> DataFra
     )
 
 
+def run_reports_from_workbooks(
+    spark: SparkSession,
+    data_dir: str,
+    store_dir: str | None = None,
+    months: Months = None,
+    period: str = "p20250101_20250331",
+    stored: Sequence[str] = (),
+) -> DataFrame:
+    """Make and store every report from the monthly trip workbooks, for the months that they hold.
+
+    Returns control figures: for each report, month, scope and numeric column, the number of rows
+    and the number and total of its values.
+    """
+    warehouse = Warehouse(spark, store_dir)
+    data = with_stored(Dataset(spark, data_dir), warehouse, stored)
+    parse_months(months)
+    require_period(period, data["route_tariffs"].columns)
+    trips = load_workbook_trips(data, warehouse)
+    held = ReportRun(data, warehouse, months, period, trips).trip_months()
+    run = ReportRun(data, warehouse, held, period, trips).run(*STAGES)
+    figures = (
+        _control_figures(report, run.stored(table))
+        for report, table, _ in _outputs(warehouse).values()
+    )
+    return reduce(DataFrame.union, figures)
+
+
+def _control_figures(report: str, rows: DataFrame) -> DataFrame:
+    def figures(name: str, kind: str) -> Column:
+        exact = F.col(name).cast("decimal(38,15)") if kind == "double" else name
+        return F.struct(
+            F.lit(name).alias("measure"),
+            F.count("*").alias("row_count"),
+            F.count(name).alias("value_count"),
+            total(exact).cast("double").alias("total"),
+        )
+
+    measures = (figures(name, kind) for name, kind in rows.dtypes if kind not in ("string", "date"))
+    scope = "scope" if "scope" in rows.columns else F.lit(COMPANY).alias("scope")
+    summed = rows.groupBy("report_month", scope).agg(F.array(*measures).alias("measures"))
+    return summed.selectExpr(f"'{report}' AS report", "report_month", "scope", "inline(measures)")
+
+
 def publish_report_files(
     spark: SparkSession,
     data_dir: str,
     store_dir: str | None = None,
     months: Months = None,
     period: str = DEFAULT_PERIOD,
+    stored: Sequence[str] = (),
 ) -> DataFrame:
     """Publish the three trip reports as text files and list their lines as read back.
 
     Each line is shown with its position, its label and the report's leading figure.
     """
-    run = ReportRun.of(spark, data_dir, store_dir, months, period)
-    files = run.run("prepare", "plan_fact", "completion", "mileage").publisher
+    run = ReportRun.of(spark, data_dir, store_dir, months, period, stored)
+    files = run.fill_gaps("prepare").run("plan_fact", "completion", "mileage").publisher
     return (
         files.read_back("plan_fact_report", ["day"], "max_damage")
         .union(files.read_back("completion_report", ["fleet_column", "route"], "month_total"))

@@ -1,24 +1,42 @@
-"""Bringing stored plan-fact figures up to date: each morning, for one month, or for all history."""
+"""Bringing stored plan-fact figures up to date: daily, for a month, after revisions, or in full."""
 
+from collections.abc import Mapping, Sequence
 from itertools import batched
+from types import MappingProxyType
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from routeledger.operators.filters import having, spread_trips, with_service_day
-from routeledger.operators.plan_fact import MEASURES
-from routeledger.periods import Month, require_period
+from routeledger.operators.counts import tally
+from routeledger.operators.filters import (
+    project_trips,
+    service_trips,
+    trips_in_months,
+    with_service_day,
+)
+from routeledger.operators.lookups import ROUTE_DAY
+from routeledger.operators.plan_fact import MEASURES, plan_fact_by_scope
+from routeledger.operators.prepare import enrich_trips
+from routeledger.periods import Month, Months, parse_months, periods_in, require_period
 from routeledger.plans.inputs import TRIP_TABLES
-from routeledger.plans.loading import load_exports, store_input_trips
-from routeledger.plans.report_run import ReportRun
-from routeledger.plans.warehouse import DAILY_FIGURES, Warehouse, with_month
+from routeledger.plans.loading import changed_trip_months, merge_exports
+from routeledger.plans.report_run import FIGURE_STAGES, ReportRun
+from routeledger.plans.revisions import (
+    merge_distance_versions,
+    unrevised_sheets,
+    upsert_route_rates,
+)
+from routeledger.plans.stored_inputs import with_stored
+from routeledger.plans.warehouse import DAILY_FIGURES, Warehouse
+from routeledger.plans.workbook_loads import load_workbook_trips
 from routeledger.rules import DEFAULT_PERIOD
-from routeledger.schemas import TRIP_COLUMNS, as_doubles
+from routeledger.schemas import as_doubles
 from routeledger.session import materialize, side_by_side
-from routeledger.sources import exports, workbooks
 from routeledger.sources.dataset import Dataset
 
-_FIGURE_STAGES = ("prepare", "plan_fact")
+DEFAULT_PERIODS = MappingProxyType({"04_2025": DEFAULT_PERIOD, "07_2025": "p20250701_20250930"})
+
+_DAY_OF_SCOPE = ["scope", "service_date"]
 
 
 def _seed_figures(data: Dataset, warehouse: Warehouse, period: str) -> None:
@@ -27,7 +45,7 @@ def _seed_figures(data: Dataset, warehouse: Warehouse, period: str) -> None:
     if not warehouse.daily_figures.values():
         progress.mark("seeding")
     if progress.is_marked("seeding") and not progress.is_marked("seeded"):
-        ReportRun(data, warehouse, period=period, publish=False).run(*_FIGURE_STAGES)
+        ReportRun(data, warehouse, period=period, publish=False).run(*FIGURE_STAGES)
         progress.mark("seeded")
 
 
@@ -37,7 +55,7 @@ def _stored_figures(warehouse: Warehouse) -> DataFrame:
 
 def compare_figures(old: DataFrame, new: DataFrame) -> DataFrame:
     """Each scope and day of either report, with whether and how its figures changed."""
-    key = ["scope", "service_date"]
+    key = _DAY_OF_SCOPE
     both = new.select(*key, F.struct(*MEASURES).alias("new")).join(
         old.select(*key, F.struct(*MEASURES).alias("old")), key, "full"
     )
@@ -55,26 +73,39 @@ def compare_figures(old: DataFrame, new: DataFrame) -> DataFrame:
     )
 
 
+def periods_as_stored(warehouse: Warehouse, months: Sequence[str], period: str) -> dict[str, str]:
+    """For each month, the tariff period that its stored figures have, or else `period`."""
+    warehouse.daily_figures.create()
+    stored = warehouse.daily_figures.read(months).groupBy("report_month")
+    return dict.fromkeys(months, period) | dict(stored.agg(F.max("tariff_period")).collect())
+
+
 def morning_refresh(
-    spark: SparkSession, data_dir: str, store_dir: str | None = None, period: str = DEFAULT_PERIOD
+    spark: SparkSession,
+    data_dir: str,
+    store_dir: str | None = None,
+    period: str = DEFAULT_PERIOD,
+    stored: Sequence[str] = (),
 ) -> DataFrame:
-    """Load the new exports, restate the months that they touch, and show which days changed.
+    """Load the new exports, restate the months whose trips changed, and show which days moved.
 
-    An empty store is first filled from the input trips.
+    A month keeps the tariff period that it is stored with, and `period` prices new months. An
+    empty store is first filled from the input trips. If nothing is new, nothing is written.
     """
-    data, warehouse = Dataset(spark, data_dir), Warehouse(spark, store_dir)
+    warehouse = Warehouse(spark, store_dir)
+    data = with_stored(Dataset(spark, data_dir), warehouse, stored)
     data.check("inbox_files", *TRIP_TABLES)
     require_period(period, data["route_tariffs"].columns)
-    side_by_side(
+    _seed_figures(data, warehouse, period)
+    old, trips = side_by_side(
         spark,
-        lambda: store_input_trips(data, warehouse),
-        lambda: _seed_figures(data, warehouse, period),
+        lambda: materialize(_stored_figures(warehouse), "old-figures"),
+        lambda: merge_exports(data, warehouse),
     )
-    old = materialize(_stored_figures(warehouse), "old-figures")
-
-    days = load_exports(data["inbox_files"], warehouse, warehouse.trips, clear_unusable=False)
-    if days:
-        ReportRun(data, warehouse, {day[:7] for day in days}, period).run(*_FIGURE_STAGES)
+    with changed_trip_months(warehouse).working_off() as months:
+        if months:
+            pricing = periods_as_stored(warehouse, months, period)
+            ReportRun(data, warehouse, months, pricing, trips).run(*FIGURE_STAGES)
     return as_doubles(compare_figures(old, _stored_figures(warehouse)))
 
 
@@ -85,65 +116,88 @@ def restate_one_month(
     month: str = "05_2025",
     period: str = DEFAULT_PERIOD,
     seed_period: str = "p20250101_20250331",
+    stored: Sequence[str] = (),
 ) -> DataFrame:
     """Price one month again with the named tariff period, and return the whole stored report.
 
     Other months are not written. An empty store is first filled using `seed_period`.
     """
-    data, warehouse = Dataset(spark, data_dir), Warehouse(spark, store_dir)
+    warehouse = Warehouse(spark, store_dir)
+    data = with_stored(Dataset(spark, data_dir), warehouse, stored)
     Month.parse(month)
     data.check(*TRIP_TABLES)
     require_period(period, data["route_tariffs"].columns)
     _seed_figures(data, warehouse, seed_period)
-    ReportRun(data, warehouse, month, period).run(*_FIGURE_STAGES)
+    ReportRun(data, warehouse, month, period).run(*FIGURE_STAGES)
     return as_doubles(_stored_figures(warehouse))
 
 
-def trip_history(data: Dataset) -> DataFrame:
-    """Every dated trip: those in workbooks, and the input trips with exported days replaced."""
-    inbox = data["inbox_files"]
-    in_workbooks = workbooks.workbook_trips(workbooks.sheet_rows(inbox, workbooks.TRIP_LAYOUTS))
-    files = exports.export_files(inbox)
-    newest_files = exports.files_of(files, exports.recent_exports(files))
-    exported = exports.accepted_trips(exports.export_lines(newest_files))
-    # At most one row per calendar day.
-    exported_days = F.broadcast(exported.select("service_date").distinct())
-    stored = with_service_day(spread_trips(data["trips"]))
-    kept = stored.join(exported_days, "service_date", "left_anti")
-
-    history = (
-        kept.select(*TRIP_COLUMNS)
-        .union(exported.select(*TRIP_COLUMNS))
-        .union(with_service_day(in_workbooks).select(*TRIP_COLUMNS))
-    )
-    return having(history, "service_date")
+def restate_with_route_revisions(
+    spark: SparkSession,
+    data_dir: str,
+    store_dir: str | None = None,
+    months: Months = None,
+    periods: Mapping[str, str] = DEFAULT_PERIODS,
+) -> DataFrame:
+    """Carry revised lengths, capacities and tariffs into the stored figures; show before and after.
+
+    `periods` maps a month key to the tariff period that holds from that month on, the first also
+    before it. A period need be known only from a workbook. The `old_` figures are those that the
+    same trips give without any of the planners' workbooks.
+    """
+    if not periods or not all(periods.values()):
+        raise ValueError("a tariff period must be named for the months that are restated")
+    chosen = parse_months(months)
+    data, warehouse = Dataset(spark, data_dir), Warehouse(spark, store_dir)
+    data.check("inbox_files", *TRIP_TABLES)
+
+    def merge_revisions() -> Dataset:
+        merge_distance_versions(spark, data_dir, warehouse.root)
+        upsert_route_rates(spark, data_dir, warehouse.root)
+        return with_stored(data, warehouse, ["routes"])
+
+    revised, trips = side_by_side(spark, merge_revisions, lambda: merge_exports(data, warehouse))
+    run = ReportRun(revised, warehouse, months, periods, trips).run(*FIGURE_STAGES)
+    new = run.stored(warehouse.daily_figures).select(*_DAY_OF_SCOPE, *MEASURES)
+
+    before = data.replacing(**unrevised_sheets(data, periods_in(revised["route_tariffs"].columns)))
+    counts = tally(service_trips(trips_in_months(trips, chosen)), [*ROUTE_DAY, "direction", "duty"])
+    priced = enrich_trips(counts, *before.route_sheets, data["route_allocations"], periods)
+    compared = (f"{name} AS old_{name}" for name in ("fact_km", "fact_cost", "max_damage"))
+    old = plan_fact_by_scope(priced).selectExpr(*_DAY_OF_SCOPE, *compared)
+    return as_doubles(new.join(old, _DAY_OF_SCOPE, "full"))
 
 
 def backfill_plan_fact(
     spark: SparkSession,
     data_dir: str,
     store_dir: str | None = None,
-    backfill_id: str = "first",
     months_per_step: int = 6,
+    stored: Sequence[str] = (),
 ) -> DataFrame:
     """Rebuild all plan-fact figures from every trip source, each day at its own period's tariff.
 
-    The sources are first gathered into one table by month, which is then reported on a few months
-    at a time. Running again with the same `backfill_id` goes on after the last finished step; a
-    new id starts over.
+    The inbox is loaded first, and the history is all that the store has ever taken in. It is
+    reported on a few months at a time. After a stop the job goes on from the last finished step;
+    after a finished backfill it starts afresh.
     """
-    data, warehouse = Dataset(spark, data_dir), Warehouse(spark, store_dir)
+    warehouse = Warehouse(spark, store_dir)
+    data = with_stored(Dataset(spark, data_dir), warehouse, stored)
     data.check("inbox_files", *TRIP_TABLES)
-    progress, history = warehouse.progress(f"backfill-{backfill_id}"), warehouse.trip_history
-    if not progress.is_marked("gathered"):
-        history.replace(with_month(trip_history(data)), covering=history.values())
-        progress.mark("gathered")
+    merged, in_workbooks = side_by_side(
+        spark, lambda: merge_exports(data, warehouse), lambda: load_workbook_trips(data, warehouse)
+    )
+    history = project_trips(merged).union(project_trips(with_service_day(in_workbooks)))
 
+    backfills = warehouse.progress("backfills")
+    number = len(list(backfills.names("finished-"))) + 1
+    progress = backfills / f"months-{number}"
     warehouse.daily_figures.create()
-    pending = [month for month in history.values() if not progress.is_marked(month)]
+    held = ReportRun(data, warehouse, trips=history).trip_months()
+    pending = sorted({*held, *warehouse.daily_figures.values()} - set(progress.names()))
     for months in batched(pending, months_per_step):
-        step = ReportRun(data, warehouse, months, period=None, trips=history.read(months))
-        step.run(*_FIGURE_STAGES)
+        ReportRun(data, warehouse, months, period=None, trips=history).run(*FIGURE_STAGES)
         for month in months:
             progress.mark(month)
+    backfills.mark(f"finished-{number}")
     return as_doubles(_stored_figures(warehouse))

@@ -1,6 +1,8 @@
 """Merging the planners' revised workbooks into the stored lengths, capacities and tariffs."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from collections.abc import Iterable
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from routeledger.operators.filters import having
@@ -11,10 +13,12 @@ from routeledger.operators.lookups import (
     tariff_sheet,
 )
 from routeledger.operators.ordering import first_per_key, stack_levels
-from routeledger.periods import periods_in
-from routeledger.plans.loading import load_route_measures
+from routeledger.periods import TariffPeriod, periods_in
 from routeledger.plans.warehouse import Warehouse
+from routeledger.plans.workbook_loads import load_route_measures
+from routeledger.schemas import CAPACITY, KM, TARIFF, ddl
 from routeledger.sources.dataset import Dataset
+from routeledger.sources.store import Snapshots
 
 _VALIDITY = {"valid_from": "date", "valid_to": "date"}
 _LENGTHS = {"km_forward": "double", "km_reverse": "double"}
@@ -39,6 +43,14 @@ _VERSION_KEY = ["route", "valid_from"]
 _RATE_KEY = ["measure", "route", "valid_from", "valid_to"]
 
 
+def _distance_history(warehouse: Warehouse) -> Snapshots:
+    return warehouse.snapshots("distance_history", versions=DISTANCE_HISTORY)
+
+
+def _route_rates(warehouse: Warehouse) -> Snapshots:
+    return warehouse.snapshots("route_rates", rates=ROUTE_RATE, periods=_VALIDITY)
+
+
 def workbook_versions(measures: DataFrame) -> DataFrame:
     """The distance cells of `route_measures`, put together again as one version per sheet row."""
     return (
@@ -101,7 +113,7 @@ def merge_distance_versions(
         versions.where("route IS NULL OR valid_from IS NULL"), covering=["sheet", "workbook"]
     )
 
-    stored = warehouse.snapshots("distance_history", versions=DISTANCE_HISTORY)
+    stored = _distance_history(warehouse)
     if not stored.exists():
         stored.write(versions=_sheet_history(sheet))
     stored.write(versions=merge_versions(stored.read("versions"), revisions))
@@ -144,7 +156,12 @@ def _sheet_rates(capacity: DataFrame, tariffs: DataFrame) -> DataFrame:
         .agg(F.max("tariff").alias("amount"))
     )
     rates = having(stack_levels(prices, places), "amount")
-    return rates.withColumns({"previous_amount": F.col("amount"), "merge_action": F.lit("kept")})
+    return rates.withColumn("amount", F.col("amount").cast("double"))
+
+
+def _sheet_periods(tariffs: DataFrame) -> DataFrame:
+    days = [(period.first_day, period.last_day) for period in periods_in(tariffs.columns)]
+    return tariffs.sparkSession.createDataFrame(days, ddl(_VALIDITY))
 
 
 def upsert_route_rates(
@@ -155,8 +172,51 @@ def upsert_route_rates(
     The table starts from the input sheets. Being long, it takes new tariff periods as rows.
     """
     data, warehouse = Dataset(spark, data_dir), Warehouse(spark, store_dir)
-    stored = warehouse.snapshots("route_rates", rates=ROUTE_RATE)
-    if not stored.exists():
-        stored.write(rates=_sheet_rates(data["route_capacity"], data["route_tariffs"]))
-    stored.write(rates=merge_rates(stored.read("rates"), load_route_measures(data, warehouse)))
+    stored, measures = _route_rates(warehouse), load_route_measures(data, warehouse)
+    if stored.exists():
+        rates, periods = stored.read("rates"), stored.read("periods")
+    else:
+        rates = _sheet_rates(data["route_capacity"], data["route_tariffs"])
+        periods = _sheet_periods(data["route_tariffs"])
+    sent_periods = measures.where("measure = 'tariff'").select(*_VALIDITY)
+    stored.write(rates=merge_rates(rates, measures), periods=periods.union(sent_periods).distinct())
     return stored.read("rates")
+
+
+def _as_sheets(
+    history: DataFrame, rates: DataFrame, periods: Iterable[TariffPeriod]
+) -> dict[str, DataFrame]:
+    """A distance history and rates in the shape of the three route sheets, with no repeats.
+
+    Amounts are rounded to the sheets' precision. One too large for its sheet counts as missing.
+    """
+
+    def tariff(period: TariffPeriod) -> Column:
+        in_period = F.expr(f"valid_from = '{period.first_day}' AND valid_to = '{period.last_day}'")
+        return F.max(F.when(in_period, F.col("amount"))).try_cast(TARIFF).alias(period.name)
+
+    return {
+        "route_distances": history.selectExpr(
+            "0L AS src_order",
+            "route",
+            "valid_from AS effective_date",
+            *(f"try_cast({km} AS {KM}) AS {km}" for km in _LENGTHS),
+        ),
+        "route_capacity": rates.where("measure = 'capacity'").selectExpr(
+            "0L AS src_order", "route", f"try_cast(amount AS {CAPACITY}) AS capacity"
+        ),
+        "route_tariffs": rates.groupBy("route").agg(F.count("*"), *map(tariff, periods)),
+    }
+
+
+def revised_sheets(warehouse: Warehouse) -> dict[str, DataFrame]:
+    """The route sheets with every merged revision, and a column for each period ever named."""
+    rates = _route_rates(warehouse)
+    periods = sorted(TariffPeriod(*days) for days in rates.read("periods").collect())
+    return _as_sheets(_distance_history(warehouse).read("versions"), rates.read("rates"), periods)
+
+
+def unrevised_sheets(data: Dataset, periods: Iterable[TariffPeriod]) -> dict[str, DataFrame]:
+    """What `revised_sheets` would hold for the given periods if no workbook had been sent."""
+    rates = _sheet_rates(data["route_capacity"], data["route_tariffs"])
+    return _as_sheets(_sheet_history(data["route_distances"]), rates, periods)

@@ -3,6 +3,7 @@
 from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import reduce
+from itertools import starmap
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,6 +12,7 @@ from routeledger.functions import month_label, total
 from routeledger.plans.warehouse import Warehouse
 from routeledger.schemas import INPUTS
 from routeledger.sources.database import read_database
+from routeledger.sources.store import Snapshots
 
 
 @dataclass(frozen=True)
@@ -48,6 +50,19 @@ def control_figures(name: str, rows: DataFrame) -> DataFrame:
     )
 
 
+def _copies(warehouse: Warehouse) -> Snapshots:
+    return warehouse.snapshots("database", **{name: INPUTS[name] for name in DATABASE_TABLES})
+
+
+def store_database_copies(warehouse: Warehouse, tables: Mapping[str, DataFrame]) -> None:
+    """Replace the five stored copies together, or not at all."""
+    _copies(warehouse).write(**tables)
+
+
+def database_copies(warehouse: Warehouse) -> dict[str, DataFrame]:
+    return {name: _copies(warehouse).read(name) for name in DATABASE_TABLES}
+
+
 def snapshot_database(
     spark: SparkSession,
     url: str,
@@ -61,19 +76,18 @@ def snapshot_database(
     The five copies replace the previous five only if all were read to the end. `source_names`
     gives the database's own name for a table where it differs.
     """
-    schemas = {name: INPUTS[name] for name in DATABASE_TABLES}
     sources = {
         name: read_database(
             spark,
             url,
             (source_names or {}).get(name, name),
-            schemas[name],
+            INPUTS[name],
             split_on=controls.key,
             connections=connections,
             properties=properties,
         )
         for name, controls in DATABASE_TABLES.items()
     }
-    copies = Warehouse(spark, store_dir).snapshots("database", **schemas)
-    copies.write(**sources)
-    return reduce(DataFrame.union, (control_figures(name, copies.read(name)) for name in schemas))
+    warehouse = Warehouse(spark, store_dir)
+    store_database_copies(warehouse, sources)
+    return reduce(DataFrame.union, starmap(control_figures, database_copies(warehouse).items()))

@@ -1,5 +1,7 @@
 """Every table that the batch jobs store: its name, columns and partitioning."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from routeledger.functions import month_label
@@ -7,8 +9,8 @@ from routeledger.operators.completion import DAYS_OF_MONTH, day_column
 from routeledger.operators.damage import MATRIX_CELLS
 from routeledger.schemas import CAPACITY, KM, TARIFF, TRIP_COLUMNS, Schema
 from routeledger.session import scratch_dir
-from routeledger.sources.folders import Folder
-from routeledger.sources.store import PartitionedTable, Snapshots
+from routeledger.sources.folders import Backlog, Folder
+from routeledger.sources.store import NO_VALUE, PartitionedTable, Snapshots
 
 KM_TOTAL = "decimal(38,3)"
 COST_TOTAL = "decimal(38,7)"
@@ -89,6 +91,11 @@ def with_month(rows: DataFrame, day: str = "service_date") -> DataFrame:
     return rows.withColumn("report_month", month_label(day))
 
 
+def months_of(days: Iterable[str]) -> list[str]:
+    """The month partitions in which the partitions of some ISO days lie."""
+    return sorted({day if day == NO_VALUE else day.rpartition("-")[0] for day in days})
+
+
 class Warehouse:
     """The stored tables under one folder. One job at a time may write to a table."""
 
@@ -99,10 +106,9 @@ class Warehouse:
         self.trips = self.by_day("trips", LOADED_TRIP)
         self.exported_trips = self.by_day("exported_trips", LOADED_TRIP)
         self.export_rejects = self.by_day("export_rejects", EXPORT_REJECT, "report_day")
-        self.workbook_trips = self.by_value("workbook_trips", WORKBOOK_TRIP, "file_kind")
-        self.route_measures = self.by_value("route_measures", ROUTE_MEASURE, "file_kind")
-        self.workbook_rejects = self.by_value("workbook_rejects", WORKBOOK_REJECT, "file_kind")
-        self.trip_history = self.by_month("trip_history", DATED_TRIP)
+        self.workbook_trips = self.by_value("workbook_trips", WORKBOOK_TRIP, "load")
+        self.route_measures = self.by_value("route_measures", ROUTE_MEASURE, "load")
+        self.workbook_rejects = self.by_value("workbook_rejects", WORKBOOK_REJECT, "load")
         self.prepared_trips = self.by_month("prepared_trips", PREPARED_TRIP)
         self.daily_figures = self.by_month_and_scope("daily_figures", DAILY_FIGURES)
         self.completion_matrix = self.by_month("completion_matrix", COMPLETION_MATRIX)
@@ -140,3 +146,6 @@ class Warehouse:
     def progress(self, job: str) -> Folder:
         """Where a job marks the steps that a restart must not repeat."""
         return Folder.at(self.spark, self.path(f"progress/{job}"))
+
+    def backlog(self, name: str) -> Backlog:
+        return Backlog(self.progress(name))

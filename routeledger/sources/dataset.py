@@ -31,6 +31,12 @@ class Dataset:
             self._tables[name] = _checked(name, self._scan(name))
         return self._tables[name]
 
+    def replacing(self, **tables: DataFrame) -> "Dataset":
+        """The same inputs, except that the given tables stand in for those of the folder."""
+        other = Dataset(self.spark, self.data_dir)
+        other._tables = self._tables | {name: _checked(name, rows) for name, rows in tables.items()}
+        return other
+
     def check(self, *names: str) -> None:
         """Open the tables now, so that an absent or misshapen one fails before any work is done."""
         unopened = (name for name in names if name not in self._tables)

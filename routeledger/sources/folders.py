@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
+from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
@@ -44,3 +46,22 @@ class Folder:
 
     def is_marked(self, name: str) -> bool:
         return (self / name).exists()
+
+
+class Backlog:
+    """Days or months whose upkeep is owed. They are added before the change that causes it."""
+
+    def __init__(self, folder: Folder):
+        self._added, self._done = folder / "added", folder / "done"
+
+    def add(self, items: Iterable[str]) -> None:
+        for item in items:
+            self._added.mark(f"{item}.{uuid4().hex}")
+
+    @contextmanager
+    def working_off(self) -> Iterator[list[str]]:
+        """The items that are owed. They stay so unless the block ends without an error."""
+        owed = set(self._added.names()) - set(self._done.names())
+        yield sorted({mark.rpartition(".")[0] for mark in owed})
+        for mark in owed:
+            self._done.mark(mark)

@@ -20,8 +20,10 @@ def landed_files(spark: SparkSession, path: str, kind: str) -> DataFrame:
     export_time = F.try_to_timestamp(
         F.regexp_extract("path", _EXPORT_PATH, 2), F.lit(EXPORT_TIME_FORMAT)
     )
+    # An export's file is the same file in whichever landing folder it is found.
+    name = F.coalesce(F.regexp_substr("path", F.lit(_EXPORT_PATH)), "path")
     return files.select(
-        F.xxhash64("path").alias("file_id"),
+        F.xxhash64(name).alias("file_id"),
         F.col("path").alias("file_path"),
         F.lit(kind).alias("file_kind"),
         F.regexp_extract("path", _EXPORT_PATH, 1).try_cast("date").alias("report_day"),

@@ -3,6 +3,7 @@
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
+from itertools import islice
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,14 +15,20 @@ from routeledger.sources.folders import Folder
 
 _OWN_TABLE = "_ROUTELEDGER"
 
+# What Spark names the partition of a null value.
+NO_VALUE = "__HIVE_DEFAULT_PARTITION__"
 
-def _partition_files(folder: Folder, columns: Sequence[str]) -> dict[tuple[str, ...], str | None]:
+
+def _partition_files(
+    folder: Folder, columns: Sequence[str], within: Iterable[str] | None = None
+) -> dict[tuple[str, ...], str]:
     """One file name for each partition folder. The name holds the id of the write that made it."""
     if not columns:
-        return {(): next(folder.names("part-"), None)}
+        return {(): name for name in islice(folder.names("part-"), 1)}
+    prefix = f"{columns[0]}="
     return {
         (name, *deeper): file_name
-        for name in folder.names(f"{columns[0]}=")
+        for name in (folder.names(prefix) if within is None else (prefix + v for v in within))
         for deeper, file_name in _partition_files(folder / name, columns[1:]).items()
     }
 
@@ -36,6 +43,7 @@ def store_table(
     partition_by: Sequence[str],
     unit: str | None = None,
     covering: Iterable[str] = (),
+    within: Sequence[str] | None = None,
     file_format: str = "parquet",
     **options: str | int | bool,
 ) -> list[str]:
@@ -43,7 +51,9 @@ def store_table(
 
     `unit` is the partition column whose values are replaced whole, by default the first. The
     write speaks for the units that occur in `rows`, which are returned, and for those in
-    `covering`. Any partition of theirs that gets no new rows is left empty.
+    `covering`. Any partition of theirs that gets no new rows is left empty. A caller that knows
+    which values of the first partition column it writes names them in `within`, and then only
+    their folders are listed.
 
     Spark stages the new files and swaps them in only when every task has succeeded. A stop during
     the swap leaves each partition old, new or absent, and writing again repairs that. A table
@@ -55,22 +65,38 @@ def store_table(
     def writer(frame: DataFrame):
         return frame.write.format(file_format).mode("overwrite").options(**options)
 
-    before = _partition_files(table, partition_by)
-    if before and not table.is_marked(_OWN_TABLE):
+    if not table.is_marked(_OWN_TABLE) and any(table.names(f"{partition_by[0]}=")):
         raise FileExistsError(f"{path} holds a table that this library did not write")
     table.mark(_OWN_TABLE)
+    before = _partition_files(table, partition_by, within)
     writer(rows).option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by).save(path)
-    after = _partition_files(table, partition_by)
+    after = _partition_files(table, partition_by, within)
 
     untouched = {partition for partition, _ in before.items() & after.items()}
     written = {_value(partition[level]) for partition in after.keys() - untouched}
     replaced = written | set(covering)
-    for partition in untouched:
-        if _value(partition[level]) in replaced:
-            writer(rows.drop(*partition_by).where("false")).save("/".join([path, *partition]))
+    stale = (partition for partition in untouched if _value(partition[level]) in replaced)
+    nothing = rows.drop(*partition_by).where("false")
+    emptyings = (partial(writer(nothing).save, "/".join([path, *partition])) for partition in stale)
+    side_by_side(rows.sparkSession, *emptyings)
     return sorted(written)
 
 
+def differing_units(old: DataFrame, new: DataFrame, unit: str) -> list[str]:
+    """The values of `unit`, a day or a month, for which two tables do not hold the same rows.
+
+    Each task adds up the hashes of its rows, so only those sums are shuffled.
+    """
+
+    def signed(rows: DataFrame, sign: int) -> DataFrame:
+        cells = (part for name in new.columns for part in (F.isnull(name), name))
+        return rows.select(unit, (F.xxhash64(*cells).cast("decimal(20,0)") * sign).alias("hash"))
+
+    balance = signed(old, -1).union(signed(new, 1)).groupBy(unit).agg(F.sum("hash").alias("hash"))
+    values = balance.where("hash != 0").select(F.col(unit).cast("string")).collect()
+    return sorted(value or NO_VALUE for (value,) in values)
+
+
 @dataclass(frozen=True)
 class PartitionedTable:
     """A Parquet table with a declared schema that is replaced one `unit` at a time.
@@ -94,23 +120,27 @@ class PartitionedTable:
         """Make the table readable, as empty, for a job that may find nothing to write."""
         Folder.at(self.spark, self.path).create()
 
-    def values(self, partition_column: str = "report_month") -> list[str]:
-        """The values that have been written of a partition column. No data is read."""
-        level = self.partition_by.index(partition_column)
-        partitions = _partition_files(Folder.at(self.spark, self.path), self.partition_by)
-        return sorted({_value(partition[level]) for partition in partitions})
+    def values(self) -> list[str]:
+        """The values that have been written of the first partition column. No data is read."""
+        folders = Folder.at(self.spark, self.path).names(f"{self.partition_by[0]}=")
+        return sorted(map(_value, folders))
 
     def read(self, units: Sequence[str] | None = None) -> DataFrame:
         """The whole table, or only the given units. A table never written is an error."""
         rows = self.spark.read.schema(ddl(self.schema)).parquet(self.path).selectExpr(*self.schema)
         return rows if units is None else rows.where(F.col(self.unit).cast("string").isin(*units))
 
-    def replace(self, rows: DataFrame, covering: Iterable[str] | None = None) -> list[str]:
+    def replace(
+        self,
+        rows: DataFrame,
+        covering: Iterable[str] | None = None,
+        within: Sequence[str] | None = None,
+    ) -> list[str]:
         """Replace the units in `rows` and in `covering`; returns those that got rows."""
         rows = conform(rows, self.schema)
         if self.clustered:
             rows = cluster_by(rows, *self.partition_by)
-        return store_table(rows, self.path, self.partition_by, self.unit, covering or ())
+        return store_table(rows, self.path, self.partition_by, self.unit, covering or (), within)
 
 
 class Snapshots:
@@ -136,6 +166,10 @@ class Snapshots:
         complete = (v for v in self._versions() if (self._folder / v).is_marked(self._COMPLETE))
         return next(complete, None)
 
+    def number(self) -> int:
+        """The number of the current version, which only rises; 0 before the first."""
+        return int((self._current() or "version-0").partition("-")[2])
+
     def exists(self) -> bool:
         return self._current() is not None
 
@@ -143,6 +177,8 @@ class Snapshots:
         version = self._current()
         if version is None:
             raise FileNotFoundError(f"no complete snapshot in {self._path}")
+        if not any((self._folder / version / name).names("part-")):
+            raise FileNotFoundError(f"the files of {name} are gone from {self._path}/{version}")
         reader = self._spark.read.schema(ddl(self._schemas[name]))
         return reader.parquet(f"{self._path}/{version}/{name}")
 

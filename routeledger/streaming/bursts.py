@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 from routeledger.functions import total
 from routeledger.operators.filters import having
 from routeledger.operators.incidents import FORECASTS
+from routeledger.plans.journal import Journal
 from routeledger.plans.warehouse import DAMAGE_TOTAL, Warehouse, with_month
 from routeledger.schemas import as_doubles
 from routeledger.sources.dataset import Dataset
-from routeledger.streaming.journal import Journal, run_stream
+from routeledger.streaming.upkeep import run_stream
 
 # An incident belongs to the burst of the one before it if it is logged within this many minutes.
 BURST_GAP_MINUTES = 120

@@ -1,5 +1,7 @@
 """Damage, kept current as incidents, prices and acts arrive."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,12 +17,14 @@ from routeledger.operators.incidents import (
     priced_entries,
     standing_entries,
 )
-from routeledger.operators.ordering import first_per_key
+from routeledger.operators.ordering import first_per_key, stack_levels
 from routeledger.plans.inputs import from_both_logs
-from routeledger.plans.warehouse import DAMAGE_TOTAL, Warehouse, with_month
-from routeledger.schemas import PRICE, as_doubles, conform
+from routeledger.plans.journal import Journal
+from routeledger.plans.warehouse import DAMAGE_TOTAL, Warehouse
+from routeledger.schemas import INPUTS, PRICE, as_doubles
+from routeledger.session import materialize, side_by_side
 from routeledger.sources.dataset import Dataset
-from routeledger.streaming.journal import Journal, run_stream
+from routeledger.streaming.upkeep import run_stream
 
 PRICED_INCIDENT = {
     "id": "bigint",
@@ -39,6 +43,25 @@ DAMAGE_TOTALS = {
 }
 
 
+def new_pairs(incidents: DataFrame, prices: DataFrame, batch_id: int) -> DataFrame:
+    """The pairs that a batch completes, among incidents and prices that are stored by `batch`.
+
+    Only the range of ids that the batch holds is asked of the other side, which lets its scan
+    skip most of the history. Adaptive execution splits an id that has very many prices.
+    """
+    batch = F.col("batch").cast("bigint")
+    new_incidents, new_prices = incidents.where(batch == batch_id), prices.where(batch == batch_id)
+
+    def near(rows: DataFrame, key: str, new: DataFrame, new_key: str) -> DataFrame:
+        return rows.where(F.col(key).between(*new.agg(F.min(new_key), F.max(new_key)).first()))
+
+    all_prices = near(prices.where(batch <= batch_id), FORECASTS.price_key, new_incidents, "id")
+    waiting = near(incidents.where(batch < batch_id), "id", new_prices, FORECASTS.price_key)
+    return priced_entries(new_incidents.drop("batch"), all_prices, FORECASTS).unionByName(
+        priced_entries(waiting.drop("batch"), new_prices, FORECASTS)
+    )
+
+
 def stream_priced_incidents(
     spark: SparkSession,
     data_dir: str,
@@ -48,18 +71,29 @@ def stream_priced_incidents(
 ) -> DataFrame:
     """Pair forecast incidents with their prices, whichever comes first, and value the damage.
 
-    Rows wait for their partners in the join's checkpointed state, and each pair is appended once.
+    Both sides are stored batch by batch, so rows wait for their partners on shared storage for as
+    long as it takes. A pair is stored under the batch that brought the later of its two rows, and
+    a replayed batch writes the same pairs over its own.
     """
     data, warehouse = Dataset(spark, data_dir), Warehouse(spark, store_dir)
-    table = warehouse.by_month("live_priced_incidents", PRICED_INCIDENT)
-    pairs = priced_entries(
-        data.stream(FORECASTS.table, files_per_batch),
-        data.stream(FORECASTS.price_table, files_per_batch),
-        FORECASTS,
-    )
-    valued = with_month(impute_damage(pairs, data["event_codes"]), "date_event")
-    writer = conform(valued, table.schema).writeStream.format("parquet").option("path", table.path)
-    run_stream(writer.partitionBy(*table.partition_by), warehouse, table, poll_seconds)
+    table = warehouse.by_value("live_priced_incidents", PRICED_INCIDENT, "batch")
+    keys = {FORECASTS.table: "id", FORECASTS.price_table: FORECASTS.price_key}
+    table.create()
+
+    def record(name: str, rows: DataFrame, batch: str) -> DataFrame:
+        side = warehouse.by_value(f"arrived_{name}", INPUTS[name], "batch")
+        own = having(rows, keys[name]).sortWithinPartitions(keys[name])
+        side.replace(own.withColumn("batch", F.lit(batch)), within=[batch])
+        return side.read()
+
+    def pair(rows: DataFrame, batch_id: int) -> None:
+        batch = str(batch_id)
+        sides = side_by_side(spark, *(partial(record, name, rows, batch) for name in keys))
+        valued = impute_damage(new_pairs(*sides, batch_id), data["event_codes"])
+        table.replace(valued.withColumn("batch", F.lit(batch)), within=[batch])
+
+    arriving = stack_levels(*(data.stream(name, files_per_batch) for name in keys))
+    run_stream(arriving.writeStream.foreachBatch(pair), warehouse, table, poll_seconds)
     return as_doubles(table.read().select(*PRICED_INCIDENT))
 
 
@@ -72,14 +106,14 @@ def stream_damage_totals(
 ) -> DataFrame:
     """Keep each month's forecast and confirmed damage per site and category current.
 
-    Prices are summed per entry first, so each entry is one row and no ids need be remembered. The
-    state is one row per total, and an act counts towards its month however late it comes.
+    Prices are summed per entry once, at the start, so each entry is one row and no ids need be
+    remembered. The state is one row per total, and an act counts however late it comes.
     """
     data, warehouse = Dataset(spark, data_dir), Warehouse(spark, store_dir)
 
     def arriving(log: IncidentLog) -> DataFrame:
         entries = standing_entries(data.stream(log.table, files_per_batch), log)
-        return entries.join(price_summary(data[log.price_table], log), "id")
+        return entries.join(materialize(price_summary(data[log.price_table], log), "prices"), "id")
 
     entries = attribute(from_both_logs(arriving), data["column_sites"], data["event_codes"])
     forecast, act = F.col("kind") == FORECASTS.kind, F.col("kind") == ACTS.kind

@@ -9,8 +9,10 @@ from routeledger.operators.allocations import attach_allocation
 from routeledger.operators.completion import COMPLETION_KEY, completion_sums, route_day_completion
 from routeledger.operators.counts import COUNTERS, tally
 from routeledger.operators.filters import (
+    days_of,
     exclude_routes,
     having,
+    on_days,
     service_trips,
     spread_trips,
     with_service_day,
@@ -20,12 +22,23 @@ from routeledger.operators.plan_fact import MEASURES, PRICE_GROUP, plan_fact_by_
 from routeledger.operators.prepare import prepare_trips
 from routeledger.operators.versions import SCHEDULED_TRIP, latest_versions
 from routeledger.periods import require_period
+from routeledger.plans.journal import Journal
 from routeledger.plans.loading import load_exports
-from routeledger.plans.warehouse import DAILY_FIGURES, DATED_TRIP, PREPARED_TRIP, Warehouse
-from routeledger.schemas import INPUTS, as_doubles
+from routeledger.plans.warehouse import (
+    DAILY_FIGURES,
+    DATED_TRIP,
+    PREPARED_TRIP,
+    Warehouse,
+    months_of,
+    with_month,
+)
+from routeledger.schemas import as_doubles
 from routeledger.sources.dataset import Dataset
 from routeledger.sources.exports import export_files
-from routeledger.streaming.journal import Journal, rebuild_days, run_stream
+from routeledger.streaming.upkeep import rebuild_days, run_stream
+
+# The number of parts into which the current trips of a day are divided, by a hash of the trip.
+DAY_PARTS = 8
 
 SITE_PRICE_GROUP = (*PRICE_GROUP, "site", "tariff_period")
 PRICE_GROUP_COUNTS = {
@@ -39,6 +52,12 @@ ROUTE_COUNTS = {
 }
 
 
+def allocations_for(trips: DataFrame, allocations: DataFrame) -> DataFrame:
+    """The allocations of the days that a batch of trips has. The days reach the scan."""
+    days = days_of(with_service_day(trips.select("service_date").distinct()), "service_date")
+    return on_days(allocations, "alloc_date", days)
+
+
 def stream_daily_exports(
     spark: SparkSession,
     data_dir: str,
@@ -48,17 +67,15 @@ def stream_daily_exports(
 ) -> DataFrame:
     """Load export files as they land, so that the trip table holds each day's newest export.
 
-    The files are archived, and a day is loaded again from the archive whenever one more of its
-    files comes. Returns the trip table summed up by day and route.
+    Each file is parsed once, as in the batch load, so a replayed batch adds nothing. Returns the
+    trip table summed up by day and route.
     """
     warehouse = Warehouse(spark, store_dir)
-    archive = Journal(warehouse, "export_archive", INPUTS["inbox_files"], day="report_day")
     trips = warehouse.exported_trips
     trips.create()
 
-    def load(files: DataFrame, batch_id: int) -> None:
-        if days := archive.append(files, batch_id):
-            load_exports(archive.read_days(days), warehouse, trips, clear_unusable=True)
+    def load(files: DataFrame, _batch_id: int) -> None:
+        load_exports(files, warehouse)
 
     arriving = export_files(Dataset(spark, data_dir).stream("inbox_files", files_per_batch))
     run_stream(arriving.writeStream.foreachBatch(load), warehouse, trips, poll_seconds)
@@ -83,7 +100,7 @@ def stream_plan_fact(
     whole group's earlier losses count.
     """
     data, warehouse = Dataset(spark, data_dir), Warehouse(spark, store_dir)
-    lookups = (*data.route_sheets, data["route_allocations"])
+    sheets, allocations = data.route_sheets, data["route_allocations"]
     require_period(period, data["route_tariffs"].columns)
     report = warehouse.by_day("live_plan_fact", DAILY_FIGURES)
     prepared = Journal(warehouse, "live_prepared_trips", PREPARED_TRIP)
@@ -94,6 +111,7 @@ def stream_plan_fact(
     )
 
     def handle(trips: DataFrame, batch_id: int) -> None:
+        lookups = (*sheets, allocations_for(trips, allocations))
         enriched = prepared.record(prepare_trips(spread_trips(trips), *lookups, period), batch_id)
         update(tally(having(enriched, *PRICE_GROUP), SITE_PRICE_GROUP), batch_id)
 
@@ -121,7 +139,8 @@ def stream_route_completion(
 
     def handle(trips: DataFrame, batch_id: int) -> None:
         duties = tally(service_trips(trips), [*ROUTE_DAY, "duty"])
-        update(route_day_completion(attach_allocation(duties, allocations)), batch_id)
+        allocated = attach_allocation(duties, allocations_for(trips, allocations))
+        update(route_day_completion(allocated), batch_id)
 
     arriving = data.stream("trips", files_per_batch)
     run_stream(arriving.writeStream.foreachBatch(handle), warehouse, report, poll_seconds)
@@ -137,15 +156,23 @@ def stream_trip_corrections(
 ) -> DataFrame:
     """Keep each scheduled trip once, in its latest state, as resent and amended rows arrive.
 
-    Returns the table of current trips summed up by route and day.
+    A day is stored in parts, and a late row has only its own part written again. Returns the table
+    of current trips summed up by route and day.
     """
-    warehouse = Warehouse(spark, store_dir)
-    current = warehouse.by_day("current_trips", {**DATED_TRIP, "versions": "bigint"})
-    journal = Journal(warehouse, "trip_versions", {**DATED_TRIP, "exported_at": "timestamp_ntz"})
-    update = rebuild_days(journal, current, latest_versions)
+    warehouse, in_part = Warehouse(spark, store_dir), {**DATED_TRIP, "day_part": "string"}
+    current = warehouse.by_day("current_trips", {**in_part, "versions": "bigint"}, day="day_part")
+    journal = Journal(warehouse, "trip_versions", {**in_part, "exported_at": "timestamp_ntz"})
+    day_part = F.concat_ws("_", "service_date", F.pmod(F.xxhash64(*SCHEDULED_TRIP), DAY_PARTS))
+    current.create()
 
     def handle(trips: DataFrame, batch_id: int) -> None:
-        update(having(with_service_day(spread_trips(trips)), *SCHEDULED_TRIP), batch_id)
+        scheduled = having(with_service_day(spread_trips(trips)), *SCHEDULED_TRIP)
+        recorded = journal.record(scheduled.withColumn("day_part", day_part), batch_id)
+        if parts := [part for (part,) in recorded.select("day_part").distinct().collect()]:
+            days = sorted({part.partition("_")[0] for part in parts})
+            latest = latest_versions(journal.read_days(days).where(F.col("day_part").isin(*parts)))
+            placed = with_month(latest).withColumn("day_part", day_part)
+            current.replace(placed, within=months_of(days))
 
     trips = Dataset(spark, data_dir).stream("trips", files_per_batch)
     arriving = exclude_routes(trips, rules.EXCLUDED_TRIP_ROUTES, keep_null=False)

@@ -83,6 +83,25 @@ def test_an_unusable_newer_export_empties_its_day(spark, tmp_path, store_dir):
     assert plans.ingest_daily_exports(spark, second, store_dir).count() == 0
 
 
+def test_any_split_and_order_of_the_inbox_gives_one_table(spark, tmp_path):
+    stored = [trip("input", "1.7.2025"), trip("input", "2.7.2025")]
+    first, second = (export_file(DAY, MORNING, line(route)) for route in ("1", "2"))
+    usable = export_file("2025-07-02", MORNING, "02.07.2025;3;;;;;;")
+    unusable = inbox_file("daily_csv", b"", EVENING, "2025-07-02")
+    halves = [
+        write_tables(tmp_path / str(number), trips=stored, inbox_files=files)
+        for number, files in enumerate([[first, usable], [second, unusable]])
+    ]
+    for number, order in enumerate(permutations(halves)):
+        for inbox in order:
+            merged = plans.merge_exports_into_trips(spark, inbox, f"{tmp_path}/store-{number}")
+        assert rows_of(merged, "route", "service_date") == [
+            ("1", date(2025, 7, 1)),
+            ("2", date(2025, 7, 1)),
+            ("input", date(2025, 7, 2)),
+        ]
+
+
 def test_merging_writes_only_exported_days_and_can_be_repeated(spark, tmp_path, store_dir):
     stored = [trip("old", "1.7.2025"), trip("kept", "30.06.2025"), trip("undated", "н/д")]
     files = [export_file(DAY, MORNING, line("new")), export_file("2025-06-30", MORNING)]

@@ -14,6 +14,7 @@ from routeledger.specs import spec_sql
 from tests.example import EXAMPLE
 from tests.support import (
     PERIODS,
+    add_rows,
     assert_matches_spec,
     data_files,
     duck,
@@ -77,11 +78,21 @@ def test_morning_refresh_shows_changes_once_and_spares_other_months(spark, data_
         (date(2025, 5, 5), "ALL", "unchanged", 1, 750),
         (date(2025, 7, 1), "ALL", "added", None, 2200),
     ]
-    may = {name for name in data_files(store_dir) if "2025-05" in name}
+    plans.restate_one_month(spark, data_dir, store_dir, month="07_2025", period=SUMMER)
+    files = set(Path(store_dir).rglob("*"))
 
     again = plans.morning_refresh(spark, data_dir, store_dir)
     assert rows_of(again, "change_kind") == [("unchanged",)] * 6
-    assert {name for name in data_files(store_dir) if "2025-05" in name} == may
+    assert set(Path(store_dir).rglob("*")) == files
+
+    spring = {name for name in data_files(store_dir) if "2025-07" not in name}
+    next_day = export_file("2025-07-02", "2025-07-03 06:00", "02.07.2025;10;1;;от НП;;06:00;")
+    add_rows(data_dir, "inbox_files", [next_day])
+    with stopping_at(f"{store_dir}/prepared_trips"):
+        plans.morning_refresh(spark, data_dir, store_dir)
+    july = plans.morning_refresh(spark, data_dir, store_dir).where("month(service_date) = 7")
+    assert rows_of(july, "change_kind", "fact_cost") == [("added", 4400), ("unchanged", 4400)]
+    assert {name for name in data_files(store_dir) if "2025-07" not in name} == spring
 
 
 def test_reports_keep_the_exports_that_were_merged_into_their_store(spark, data_dir, store_dir):
@@ -89,6 +100,40 @@ def test_reports_keep_the_exports_that_were_merged_into_their_store(spark, data_
     prepared = plans.prepare_trips(spark, data_dir, store_dir, months="04_2025")
     assert rows_of(prepared.where("service_date = '2025-04-02'"), "route") == [("20",)]
 
+    add_rows(data_dir, "trips", [trip("late", "2.4.2025"), trip("late", "9.4.2025")])
+    for job in (plans.prepare_trips, plans.merge_exports_into_trips):
+        late = job(spark, data_dir, store_dir).where("route = 'late'")
+        assert rows_of(late, "service_date") == [(date(2025, 4, 9),)]
+
+
+def test_later_reports_read_stored_months_and_make_only_the_missing(spark, data_dir, store_dir):
+    def may_figures():
+        tables = ("prepared_trips", "daily_figures")
+        return [data_files(f"{store_dir}/{table}/report_month=2025-05") for table in tables]
+
+    plans.plan_fact_report(spark, data_dir, store_dir, months="05_2025", period=WINTER)
+    restated = may_figures()
+    plans.damage_report(spark, data_dir, store_dir, months="05_2025")
+    reports = ("route_mileage_report", "damage_report", "completion_report")
+    for name in (*reports, "site_completion_summary"):
+        assert_matches_spec(getattr(plans, name)(spark, data_dir, store_dir), name, duck(data_dir))
+    assert may_figures() == restated and all(restated)
+
+
+def test_a_new_backfill_keeps_merged_exports_and_sees_changed_inputs(
+    spark, data_dir, store_dir, tmp_path
+):
+    plans.backfill_plan_fact(spark, data_dir, store_dir)
+    trips = [*EXAMPLE["trips"], trip("20", "6.6.2025")]
+    empty_inbox = write_tables(tmp_path / "later", **EXAMPLE | {"trips": trips})
+    figures = plans.backfill_plan_fact(spark, empty_inbox, store_dir).where("scope = 'ALL'")
+    assert rows_of(figures, "service_date", "fact_cost") == [
+        (date(2025, 4, 1), 6800),
+        (date(2025, 4, 2), 750),
+        (date(2025, 6, 6), 750),
+        (date(2025, 7, 1), 4400),
+    ]
+
 
 def test_backfill_keeps_finished_months_across_a_stop(spark, data_dir, store_dir):
     with stopping_at(f"{store_dir}/daily_figures", skip=1):
@@ -150,9 +195,12 @@ def test_backfill_equals_the_report_made_period_by_period(spark, awkward_dir):
 def test_command_line_runs_a_stage_on_stored_trips_and_reports_failure(
     spark, data_dir, store_dir, tmp_path
 ):
-    command = ["run_stages", "--data-dir", data_dir, "--store-dir", store_dir, "--stages"]
+    folders = ["--data-dir", data_dir, "--store-dir", store_dir]
+    command = ["run_stages", *folders, "--period", SPRING, "--stages"]
     output = str(tmp_path / "manifest")
 
+    with pytest.raises(SystemExit):
+        cli.main(["plan_fact_report", *folders])
     assert cli.main([*command, "mileage"]) == 1
     assert cli.main([*command, "prepare"]) == 0
     assert cli.main([*command, "mileage", "--months", "05_2025", "--output", output]) == 0

@@ -9,6 +9,8 @@ from routeledger.operators.filters import trips_in_months
 from routeledger.operators.prepare import prepare_trips
 from routeledger.periods import parse_months
 from routeledger.sources.dataset import Dataset
+from routeledger.streaming.incidents import new_pairs
+from routeledger.streaming.trips import allocations_for
 from tests.example import EXAMPLE
 from tests.support import add_rows, assert_matches_spec, duck, plan_of, trip, write_tables
 
@@ -75,6 +77,23 @@ def test_the_prices_of_one_incident_are_split(spark, set_conf, tmp_path):
     assert joins_with_split_keys(JOBS["extract_priced_incidents"](spark, data_dir).distinct()) == 1
 
 
+def test_the_streamed_prices_of_one_incident_are_split(spark, set_conf, tmp_path):
+    data_dir = write_tables(tmp_path, **EXAMPLE)
+    for _ in range(6):
+        add_rows(data_dir, "forecast_prices", [(1, price) for price in range(5000)])
+    set_conf(EAGER_SKEW_HANDLING)
+    data = Dataset(spark, data_dir)
+    incidents = data["forecast_incidents"].selectExpr("*", "0 AS batch")
+    prices = data["forecast_prices"].selectExpr("*", "1 AS batch")
+    assert joins_with_split_keys(new_pairs(incidents, prices, 1)) == 1
+
+
+def test_the_days_of_a_batch_reach_the_scan_of_allocations(spark, tmp_path):
+    data = Dataset(spark, write_tables(tmp_path, **EXAMPLE))
+    needed = allocations_for(data["trips"], data["route_allocations"])
+    assert "In(alloc_date, [2025-04-01,2025-04-02])" in plan_of(needed)
+
+
 def test_small_lookups_leave_the_trips_unshuffled(spark, sample_dir):
     plan = plan_of(prepared(spark, sample_dir))
     assert len(re.findall(r"\(\d+\) BroadcastHashJoin", plan)) == 5

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from routeledger.schemas import SchemaError, ddl
 from routeledger.session import scratch_dir
 from routeledger.sources.dataset import Dataset
+from routeledger.sources.folders import Folder
 from routeledger.sources.report_files import LINE_NUMBER, export_report, read_report
 from routeledger.sources.store import PartitionedTable, Snapshots
 from tests.support import data_files, rows_of
@@ -87,7 +88,22 @@ def test_report_text_survives_being_read_back(spark, store_dir, frame):
     assert rows_of(lines) == list(enumerate([None, *sorted(values[1:])], start=1))
 
 
-def test_a_long_report_is_cut_into_files_that_keep_its_order(spark, store_dir, frame):
+def test_a_report_is_one_file_even_beyond_a_spreadsheets_length(spark, store_dir):
+    rows = spark.range(1_100_000).withColumn("month", F.lit("m"))
+    export_report(rows, store_dir, ["month"], [F.desc("id")], {"id": "Value"})
+    (file,) = Path(store_dir).rglob("*.csv")
+    assert file.read_text("utf-8").endswith("\n1099999;1\n1100000;0\n")
+
+
+def test_a_write_that_names_its_month_lists_no_other(table, frame, store_dir, monkeypatch):
+    entered, enter = [], Folder.__truediv__
+    monkeypatch.setattr(Folder, "__truediv__", lambda *way: entered.append(way[1]) or enter(*way))
+    table.replace(frame(("04", "a", "new")), within=["04"])
+    assert "month=04" in entered and "month=05" not in entered
+    assert rows_of(table.read()) == [("04", "a", "new"), ("05", "a", "old")]
+
+
+def test_on_request_a_report_is_cut_into_files_that_keep_its_order(spark, store_dir, frame):
     values = [f"{number:03d}" for number in range(95)]
     rows = frame(*(("m", "a", value) for value in reversed(values)))
     export_report(rows, store_dir, ["month"], ["value"], {"value": "Value"}, lines_per_file=10)

@@ -29,7 +29,7 @@ STREAMS = {
     "stream_plan_fact": (["trips"], "live_plan_fact"),
     "stream_route_completion": (["trips"], "live_completion"),
     "stream_trip_corrections": (["trips"], "current_trips"),
-    "stream_priced_incidents": (["forecast_incidents", "forecast_prices"], None),
+    "stream_priced_incidents": (["forecast_incidents", "forecast_prices"], "live_priced_incidents"),
     "stream_damage_totals": (["forecast_incidents", "confirmed_acts"], "live_damage_totals"),
     "stream_incident_bursts": (["forecast_incidents"], "incident_bursts"),
 }
@@ -50,9 +50,8 @@ def replays(start_cases, spark, tmp_path_factory):
 
         for table in followed:
             add_rows(data_dir, table, tables[table][1::2])
-        if result_table:
-            with stopping_at(f"{store_dir}/{result_table}", after_writing=True):
-                JOBS[name](spark, data_dir, store_dir)
+        with stopping_at(f"{store_dir}/{result_table}", after_writing=True):
+            JOBS[name](spark, data_dir, store_dir)
         return assert_matches_spec(JOBS[name](spark, data_dir, store_dir), name, duck(data_dir))
 
     return start_cases("test_shuffled_and_replayed_rows_give_the_batch_result", feed_in_two_halves)
@@ -84,6 +83,27 @@ def test_one_run_trip_makes_earlier_losses_count_and_only_its_day_is_written(
     assert data_files(other_day) == written
 
 
+@pytest.mark.parametrize("name", [name for name in STREAMS if STREAMS[name][0] == ["trips"]])
+def test_a_day_that_the_old_calendar_skipped_is_kept(spark, tmp_path, name):
+    early = {
+        "trips": [trip(day="10.10.1582")],
+        "route_distances": [(0, "10", "1500-01-01", 10, 12)],
+        "route_allocations": [(0, "10", "1582-10-10", None, "Колонна № 1", "Витебский")],
+    }
+    result = JOBS[name](spark, write_tables(tmp_path, **EXAMPLE | early))
+    assert set(rows_of(result.selectExpr("string(service_date)"))) == {("1582-10-10",)}
+
+
+def test_a_late_row_rewrites_only_a_part_of_its_day(spark, tmp_path, store_dir):
+    data_dir = write_tables(tmp_path / "data", trips=[trip(duty=str(duty)) for duty in range(60)])
+    streaming.stream_trip_corrections(spark, data_dir, store_dir)
+    parts = data_files(f"{store_dir}/current_trips")
+    add_rows(data_dir, "trips", [trip(reason="Сход", exported_at="2025-07-09 06:00")])
+    current = streaming.stream_trip_corrections(spark, data_dir, store_dir)
+    assert rows_of(current, "run_trips", "lost_trips") == [(59, 1)]
+    assert len(parts - data_files(f"{store_dir}/current_trips")) == 1 < len(parts)
+
+
 def test_an_equal_export_adds_and_an_older_one_changes_nothing(spark, tmp_path):
     data_dir = write_tables(tmp_path)
     for route, hour in [("replaced", 6), ("first", 8), ("stale", 7), ("second", 8)]:
