@@ -24,7 +24,7 @@ BYTES_PER_ID = 4
 
 Encoder = Callable[[pa.Array], pa.Array]
 
-_REMEMBERED_WORDS = 1_000_000
+_REMEMBERED_WORDS = 170_000
 _LONGEST_REMEMBERED = 32
 # The steps of a tokenizer file that are known to treat each word on its own.
 _WORDWISE_NORMALIZERS = (
@@ -85,7 +85,7 @@ def _works_word_by_word(definition: dict) -> bool:
 
 
 class _WordIds(dict):
-    """The ids of each word, worked out when it is first asked for."""
+    """The ids of any word. The first words to be met, which the common ones are, are kept."""
 
     def __init__(self, tokenizer: tokenizers.Tokenizer):
         super().__init__()
@@ -105,15 +105,13 @@ class _WordIds(dict):
             ids = id_bytes([token.id for token in self._merge(text.translate(self._prepared))])
         else:
             ids = id_bytes(self._encode(text, add_special_tokens=False).ids)
-        if len(word) <= _LONGEST_REMEMBERED:
-            if len(self) >= _REMEMBERED_WORDS:
-                self.clear()
+        if len(word) <= _LONGEST_REMEMBERED and len(self) < _REMEMBERED_WORDS:
             self[word] = ids
         return ids
 
 
 class WordwiseEncoder:
-    """Gives a tokenizer's ids for whole texts, but runs it only on words not met lately.
+    """Gives a tokenizer's ids for whole texts, but runs it at most once per word of a batch.
 
     Texts are cut only where the tokenizer is sure to cut too: before a space that starts a word,
     between a letter and a sign, and on either side of a single line break.
