@@ -13,14 +13,13 @@ therefore learns from every document in one scan, and no sample is taken.
 from dataclasses import dataclass
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from routeledger.llm.batches import batched
 from routeledger.llm.documents import whole_text
 from routeledger.llm.fitting import descend, sigmoid
-from routeledger.llm.text_profile import FEATURE_COUNT, features_of, profile_of
+from routeledger.llm.text_profile import FEATURE_COUNT, feature_columns, features_of, profile_of
 from routeledger.operators.joins import join_lookup
 from routeledger.session import materialize
 
@@ -39,11 +38,9 @@ class QualityModel:
     prior: float
 
     def score(self, profile: Column) -> Column:
-        @F.arrow_udf("double")
-        def quality_score(profiles: pa.Array) -> pa.Array:
-            return pa.array(sigmoid(_logits(self.weights, features_of(profiles.to_numpy()))))
-
-        return quality_score(profile)
+        weights = F.lit(self.weights.tolist())
+        logit = sum(F.get(weights, feature) for feature in feature_columns(profile))
+        return 1 / (1 + F.exp(-logit - float(self.weights[-1])))
 
 
 def _logits(weights: np.ndarray, features: np.ndarray) -> np.ndarray:

@@ -8,8 +8,10 @@ import math
 import operator
 import string
 from bisect import bisect_right
+from collections.abc import Iterator
 
 import numpy as np
+from pyspark.sql import Column
 
 # The values at which each measure moves up a level. All but the first two are shares.
 LEVEL_EDGES = {
@@ -25,6 +27,8 @@ LEVEL_EDGES = {
     "repeated_lines": (0.3, 0.6),
 }
 _LEVEL_COUNTS = tuple(len(edges) + 1 for edges in LEVEL_EDGES.values())
+_FIRST_FEATURES = np.cumsum((0, *_LEVEL_COUNTS[:-1]))
+FEATURE_COUNT = sum(_LEVEL_COUNTS)
 PROFILE_COUNT = math.prod(_LEVEL_COUNTS)
 
 _PUNCTUATION = b".,;:!?'\"()-"
@@ -64,10 +68,13 @@ def profile_of(text: str) -> int:
     return profile
 
 
-FEATURE_COUNT = sum(_LEVEL_COUNTS)
-_FIRST_FEATURES = np.cumsum((0, *_LEVEL_COUNTS[:-1]))
-
-
 def features_of(profiles: np.ndarray) -> np.ndarray:
     """A row for each profile, with the number of the feature that each of its levels is."""
     return np.stack(np.unravel_index(profiles, _LEVEL_COUNTS), axis=-1) + _FIRST_FEATURES
+
+
+def feature_columns(profile: Column) -> Iterator[Column]:
+    """`features_of` as Spark expressions."""
+    for index, levels in enumerate(_LEVEL_COUNTS):
+        stride = math.prod(_LEVEL_COUNTS[index + 1 :])
+        yield (profile / stride).cast("int") % levels + int(_FIRST_FEATURES[index])

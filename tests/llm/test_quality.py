@@ -7,7 +7,7 @@ from routeledger.llm.jobs import quality_scores
 from routeledger.llm.quality import estimate_prior, keep_good, learn_quality, score_quality
 from routeledger.llm.text_profile import PROFILE_COUNT, measure, profile_of
 from tests.llm.support import documents, odd_documents, prose, stored_rows, with_clashing_columns
-from tests.support import rows_of
+from tests.support import plan_of, rows_of
 
 SPOILERS = (
     lambda text: text.upper().replace(" ", "!! "),
@@ -57,6 +57,7 @@ def test_odd_rows_each_get_a_score_and_keep_their_columns(spark):
     assert len(scores) == len(rows) and 0 <= scores[0] and scores[-1] <= 1
     kept = keep_good(docs, learn_quality(docs, known))
     assert kept.columns == docs.columns
+    assert plan_of(kept).count("apply(") == 1
     assert kept.count() == sum(score >= 0.3 for score in scores)
 
 
