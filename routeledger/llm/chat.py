@@ -15,13 +15,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from routeledger.llm.documents import whole_text
-from routeledger.operators.joins import join_lookup
 from routeledger.operators.ordering import running_sums
 from routeledger.session import materialize
 
 TURNS_PER_PART = 1_000
 
-_TURN_ORDER = ("is_unnumbered", "turn", "role", "text")
+_TURN_ORDER = ("is_unnumbered", "turn", "role", "opening", "digest")
+_OPENING_LENGTH = 8
 
 
 @dataclass(frozen=True)
@@ -48,74 +48,89 @@ class ChatTemplate:
 CHAT_ML = ChatTemplate()
 
 
-def _parts(turns: DataFrame, turns_per_part: int) -> DataFrame:
-    """The distinct `turns` of each `conversation`, in order, in arrays numbered by `part`."""
+def _digest(*parts: Column) -> Column:
+    return F.unhex(F.substring(F.sha2(F.concat(*parts), 256), 1, 32))
+
+
+def _place(conv_id: Column, part: Column, id_type: str) -> Column:
+    """A part of a conversation, as one key that is never null and needs no cast once stored."""
+    return F.struct(conv_id, part).cast(f"struct<conv_id {id_type}, part int>").alias("place")
+
+
+def _placed(turns: DataFrame, turns_per_part: int, id_type: str) -> DataFrame:
+    """The turns, each with a `digest` of its role and text and the `place` of its part."""
+    role = F.coalesce(F.col("role").cast("string"), F.lit("unknown"))
     turns = turns.select(
         F.struct("conv_id").alias("conversation"),
         F.isnull("turn").alias("is_unnumbered"),
         F.col("turn").cast("long"),
-        F.coalesce(F.col("role").cast("string"), F.lit("unknown")).alias("role"),
+        _digest(F.length(role), F.lit(":"), role, whole_text()).alias("digest"),
+        role.alias("role"),
+        F.substring(whole_text(), 1, _OPENING_LENGTH).alias("opening"),
         whole_text().alias("text"),
     )
     sizes = turns.groupBy("conversation").count()
     long_ones = materialize(sizes.where(F.col("count") > turns_per_part), "long-conversations")
-    placed = turns.join(long_ones, "conversation", "anti").withColumn("part", F.lit(0))
+    placed = turns.withColumn("part", F.lit(0))
     if not long_ones.isEmpty():
         long_turns = turns.join(long_ones, "conversation", "semi").distinct()
         numbered = running_sums(long_turns, ["conversation"], _TURN_ORDER, {"number": F.lit(1)})
-        part = F.expr(f"int((number - 1) DIV {turns_per_part})").alias("part")
-        placed = placed.unionByName(numbered.select(*turns.columns, part))
-    ordered = F.sort_array(F.collect_set(F.struct(*_TURN_ORDER)))
-    return placed.groupBy("conversation", "part").agg(ordered.alias("turns"))
+        part = F.expr(f"(number - 1) DIV {turns_per_part}").alias("part")
+        placed = placed.join(long_ones, "conversation", "anti").unionByName(
+            numbered.select(*turns.columns, part)
+        )
+    return placed.withColumn("place", _place(F.col("conversation.conv_id"), F.col("part"), id_type))
+
+
+def _gathered(placed: DataFrame, *columns: str) -> DataFrame:
+    """The distinct `turns` of each part, in order, with their digests and the given columns."""
+    ordered = F.sort_array(F.collect_set(F.struct(*_TURN_ORDER, *columns)))
+    return placed.groupBy("place").agg(ordered.alias("turns"))
 
 
-def _rolling_hashes(turns: Column) -> Column:
-    """For each turn, a 128-bit hash of the roles and texts up to and including it."""
+def _rolling_hashes(digests: Column) -> Column:
+    """For each turn, a 128-bit hash of the turns up to and including it."""
 
-    def extend(hashes: Column, turn: Column) -> Column:
-        role, text = F.sha2(turn["role"], 256), turn["text"]
-        step = F.concat(F.element_at(hashes, -1), role.cast("binary"), text.cast("binary"))
-        return F.array_append(hashes, F.unhex(F.substring(F.sha2(step, 256), 1, 32)))
+    def extend(hashes: Column, digest: Column) -> Column:
+        return F.array_append(hashes, _digest(F.element_at(hashes, -1), digest))
 
     start = F.array(F.lit(b"")).cast("array<binary>")
-    return F.aggregate(turns, start, extend, lambda hashes: F.slice(hashes, 2, F.size(hashes)))
+    return F.aggregate(digests, start, extend, lambda hashes: F.slice(hashes, 2, F.size(hashes)))
 
 
-def _prefixes(parts: DataFrame) -> DataFrame:
-    """Every `prefix` of every conversation, and whether it `is_whole`.
+def _prefixes(placed: DataFrame) -> DataFrame:
+    """Every `prefix` of every conversation, the `place` where it ends and whether it `is_whole`.
 
     A prefix is known by its rolling hash within its part and a hash of the parts before that.
     """
-    hashed = parts.select("conversation", "part", _rolling_hashes(F.col("turns")).alias("hashes"))
-    hashed = materialize(hashed, "prefix-hashes")
-    in_order = Window.partitionBy("conversation").orderBy("part")
+    hashes = _rolling_hashes(F.col("turns.digest")).alias("hashes")
+    hashed = materialize(_gathered(placed).select("place", hashes), "prefix-hashes")
+    in_order = Window.partitionBy("place.conv_id").orderBy("place.part")
     earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
-    places = hashed.select(
-        "conversation",
-        "part",
-        F.bit_xor(F.xxhash64("part", F.element_at("hashes", -1))).over(earlier).alias("history"),
-        F.lead("part").over(in_order).isNull().alias("is_last"),
+    part_hash = F.xxhash64("place.part", F.element_at("hashes", -1))
+    links = hashed.select(
+        "place",
+        F.bit_xor(part_hash).over(earlier).alias("history"),
+        F.lead("place").over(in_order).isNull().alias("is_last"),
     )
-    steps = join_lookup(hashed, places, ["conversation", "part"], "inner").select(
+    steps = hashed.join(links, "place").select(
         "*", F.size("hashes").alias("size"), F.posexplode("hashes").alias("index", "hash")
     )
     return steps.selectExpr(
-        "conversation",
-        "part",
-        "struct(history, hash) AS prefix",
-        "is_last AND index = size - 1 AS is_whole",
+        "place", "struct(history, hash) AS prefix", "is_last AND index = size - 1 AS is_whole"
     )
 
 
-def _maximal_parts(prefixes: DataFrame) -> DataFrame:
+def _maximal_parts(prefixes: DataFrame, id_type: str) -> DataFrame:
     """The parts of the conversations that no other continues, and how often each was logged."""
-    first = F.min(F.struct(F.isnull("conversation.conv_id"), "conversation", "part"))
+    lowest_id = F.min(F.struct(F.isnull("place.conv_id"), "place"))["place"]
     wholes = prefixes.where("is_whole").groupBy("prefix")
-    wholes = wholes.agg(first.alias("first"), F.count("*").alias("n_copies"))
+    wholes = wholes.agg(lowest_id.alias("last"), F.count("*").alias("n_copies"))
     continued = prefixes.where("NOT is_whole").select("prefix").distinct()
-    return wholes.join(continued, "prefix", "anti").selectExpr(
-        "first.conversation", "explode(sequence(0, first.part)) AS part", "n_copies"
+    parts = wholes.join(continued, "prefix", "anti").withColumn(
+        "part", F.explode(F.sequence(F.lit(0), "last.part"))
     )
+    return parts.select(_place(F.col("last.conv_id"), F.col("part"), id_type), "n_copies")
 
 
 def _trained_spans(pieces: Column) -> Column:
@@ -142,9 +157,9 @@ def format_chats(
 
     Conversations are compared by their roles and texts in order, whatever the turn numbers. Of
     equal ones the lowest id stays, and `n_copies` counts them. A repeated row counts once. Turns
-    that share a number are ordered by role and text, and turns without one come last. A null text
-    is empty, a null role is `unknown`, and rows without an id form one conversation. Other columns
-    are ignored.
+    that share a number are ordered by role, first characters and a hash, and turns without one
+    come last. A null text is empty, a null role is `unknown`, and rows without an id form one
+    conversation. Other columns are ignored.
     """
 
     def piece(turn: Column) -> Column:
@@ -154,12 +169,13 @@ def format_chats(
             (turn["role"] == template.trained_role).alias("is_trained"),
         )
 
-    parts = _parts(turns, turns_per_part)
-    kept = parts.join(_maximal_parts(_prefixes(parts)), ["conversation", "part"])
+    id_type = dict(turns.dtypes)["conv_id"]
+    placed = _placed(turns, turns_per_part, id_type)
+    maximal = _maximal_parts(_prefixes(placed), id_type)
+    kept = _gathered(placed, "text").join(maximal, "place")
     lines = F.transform("pieces", lambda turn: F.concat(turn["heading"], turn["body"], F.lit("\n")))
     return kept.withColumn("pieces", F.transform("turns", piece)).select(
-        "conversation.conv_id",
-        "part",
+        "place.*",
         F.size("turns").alias("n_turns"),
         "n_copies",
         F.array_join(lines, "").alias("text"),
