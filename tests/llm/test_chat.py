@@ -69,7 +69,7 @@ def test_spans_mark_what_the_assistant_wrote_and_markers_cannot_be_forged(spark)
 
 def test_odd_rows_have_a_defined_place(spark):
     long = "word " * 100_000
-    rows = [(1, None, "user", "last"), (1, 0, "user", "b"), (1, 0, "user", "a"), (1, 0, "user", "a")]
+    rows = [(1, None, "user", "last"), (1, 0, "user", "b"), *[(1, 0, "user", "a")] * 2]
     rows += [(1, 1, None, None), (None, 0, "user", long), (None, 1, "assistant", "")]
     result = format_chats(with_clashing_columns(turns_table(spark, rows)))
     assert rows_of(result, "conv_id", "text") == [

@@ -1,10 +1,10 @@
 """The prefix-filtered join against a brute-force search."""
 
-import hashlib
 import math
 import random
 import re
 from collections import defaultdict
+from hashlib import sha256
 
 import pytest
 
@@ -58,7 +58,9 @@ def plain_contamination(docs, items, containment=1.0):
     return in_order(row(doc_id, words_of(text)) for doc_id, text in docs)
 
 
-@pytest.mark.parametrize("matching", [Matching(), Matching(broadcast_bytes=0), Matching(containment=0.6)])
+@pytest.mark.parametrize(
+    "matching", [Matching(), Matching(broadcast_bytes=0), Matching(containment=0.6)]
+)
 def test_dense_overlaps_and_short_items(spark, set_conf, matching):
     set_conf({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     chance = random.Random(5)
@@ -80,7 +82,8 @@ def test_odd_rows_on_both_sides(spark):
     items += [(None, prose(3)), (5, "😀 ΟΔΟΣ"), (6, "😀 οδος")]
     docs = with_clashing_columns(documents(spark, odd_documents()))
     benchmark = with_clashing_columns(items_table(spark, items))
-    assert rows_of(find_contamination(docs, benchmark)) == plain_contamination(odd_documents(), items)
+    found = find_contamination(docs, benchmark)
+    assert rows_of(found) == plain_contamination(odd_documents(), items)
 
     kept = drop_contaminated(docs, benchmark)
     clean = [row for row in odd_documents() if not plain_contamination([row], items)[0][2]]
@@ -100,7 +103,7 @@ def test_the_sample_corpus_is_reported_as_by_brute_force_and_without_python(spar
     docs = stored_rows(sample_dir, "documents", "doc_id", "text")
     items = stored_rows(sample_dir, "benchmark", "item_id", "text")
     expected = [
-        (i, n_words, len(hit), len(ids), hashlib.sha256(",".join(ids).encode()).hexdigest(), bool(hit))
+        (i, n_words, len(hit), len(ids), sha256(",".join(ids).encode()).hexdigest(), bool(hit))
         for i, n_words, hit, ids in plain_contamination(docs, items)
     ]
     report = contamination_report(spark, sample_dir)

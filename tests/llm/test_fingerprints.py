@@ -37,7 +37,8 @@ def test_odd_rows_get_the_plain_sum_without_python(spark):
 
 def test_order_does_not_matter_but_repeats_do(spark):
     texts = ["a\nb\nb", "b\n\na\nb\n", "a\nb", "a\n" * 65_536, ""]
-    found = [value for _, value in rows_of(fingerprint_documents(documents(spark, enumerate(texts))))]
+    docs = documents(spark, enumerate(texts))
+    found = [value for _, value in rows_of(fingerprint_documents(docs))]
     assert found[0] == found[1] != found[2]
     assert found[3] != found[4]
 
@@ -51,8 +52,9 @@ def test_a_stored_fingerprint_is_updated_from_the_changes_alone(spark):
 def test_likeness_follows_the_share_of_common_paragraphs(spark):
     others = [lines(range(shift, shift + 100)) for shift in (0, 10, 50, 100)] + [None]
     rows = [(i, lines(range(100)), other) for i, other in enumerate(others)] + [(9, None, "")]
-    docs = with_clashing_columns(spark.createDataFrame(rows, "doc_id long, text string, new string"))
-    near = [value for _, value in rows_of(compare_versions(docs, {"new": "new"}), "doc_id", "near_new")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, new string")
+    compared = compare_versions(with_clashing_columns(docs), {"new": "new"})
+    near = [value for _, value in rows_of(compared, "doc_id", "near_new")]
     assert near[1:4] == pytest.approx([90 / 110, 50 / 150, 0], abs=0.15)
     assert (near[0], near[4], near[5]) == (1, 0, 1)
 

@@ -14,7 +14,7 @@ CLEAN = {i: prose(i, 60 + i) for i in range(100, 200)}
 @pytest.fixture
 def input_folder(spark, tmp_path):
     def write(docs):
-        labels = [(i, 1, 0) for i in range(100, 160)] + [(None, 1, 0), (100, 1, 0), (161, None, None)]
+        labels = [(i, 1, 0) for i in [*range(100, 160), None, 100]] + [(161, None, None)]
         tables = {
             "documents": docs,
             "labels": spark.createDataFrame(labels, "doc_id long, quality int, toxic int"),

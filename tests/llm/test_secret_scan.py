@@ -20,7 +20,13 @@ from tests.llm.support import documents, in_order, odd_documents, stored_rows, w
 from tests.support import rows_of
 
 BASE62 = string.ascii_letters + string.digits
-CODE = 'def connect(host):\n    client = Client(host, timeout=30)\n    client.auth = "{}"\n    return client\n'
+CODE = """def connect(host):
+    client = Client(host, timeout=30)
+    client.auth = "{}"
+    return client
+"""
+ASSIGN = r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
+PIECES = ["Token", "api_key", "ſecret", "=", ": '", " ", "AKIA", "0" * 12, "ab", "é"]
 
 find = secret_finder()
 
@@ -30,8 +36,7 @@ def made_up_key(seed, length=32, alphabet=BASE62):
 
 
 def plain_spans(text):
-    assign = r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
-    found = [("assign", *m.span()) for m in re.finditer(assign, text) if len(m[2]) >= 6]
+    found = [("assign", *m.span()) for m in re.finditer(ASSIGN, text) if len(m[2]) >= 6]
     found += [("access", *m.span()) for m in re.finditer("AKIA[A-Z0-9]+", text) if len(m[0]) >= 20]
     found += [("hex", *m.span()) for m in re.finditer("[0-9a-f]+", text) if len(m[0]) >= 24]
     return sorted(found, key=lambda span: span[1])
@@ -42,7 +47,7 @@ def novel_strings(text, finder=find):
 
 
 @settings(deadline=None, database=None, max_examples=300)
-@given(st.lists(st.sampled_from(["Token", "api_key", "ſecret", "=", ": '", " ", "AKIA", "0" * 12, "ab", "é"])))
+@given(st.lists(st.sampled_from(PIECES)))
 def test_patterns_match_as_their_plain_form_does(pieces):
     text = "".join(pieces)
     assert [span[:3] for span in find(text) if span.kind != "novel"] == plain_spans(text)
@@ -57,7 +62,12 @@ def test_random_strings_in_a_sensitive_place_are_reported(alphabet, length):
 
 @pytest.mark.parametrize(
     "harmless",
-    ["DefaultCredentialProviderFactory", "YOUR_ACCESS_TOKEN_HERE_123", "Ab1" * 12, "plain_lower_case_name"],
+    [
+        "DefaultCredentialProviderFactory",
+        "YOUR_ACCESS_TOKEN_HERE_123",
+        "Ab1" * 12,
+        "plain_lower_case_name",
+    ],
 )
 def test_names_and_placeholders_are_not(harmless):
     assert novel_strings(CODE.format(harmless)) == []
@@ -88,7 +98,8 @@ def test_redaction_leaves_no_secret_and_touches_nothing_else(spark):
     assert rows_of(redacted, "doc_id", "text", "n_chars") == in_order(
         (i, text, None if text is None else len(text)) for i, text in [*odd_documents(), (7, clean)]
     )
-    assert rows_of(scan_secrets(redacted, learn_identifiers(docs)), "spans") == [([],)] * docs.count()
+    scanned_again = scan_secrets(redacted, learn_identifiers(docs))
+    assert rows_of(scanned_again, "spans") == [([],)] * docs.count()
 
 
 def test_an_empty_table_has_no_secrets(spark):

@@ -20,7 +20,8 @@ from tests.llm.support import documents, in_order, odd_documents, stored_rows, w
 from tests.support import data_files, rows_of
 
 AWKWARD_PIECES = [
-    *" \n\r\t.,'!<1sdéΣİ\u0301\u00a0\u2003\u3000\x85\x1c\x00😀", "  ", "word", "'ll", "<|endoftext|>",
+    *" \n\r\t.,'!<1sdéΣİ\u0301\u00a0\u2003\u3000\x85\x1c\x00😀",
+    *("  ", "word", "'ll", "<|endoftext|>"),
 ]
 
 
@@ -72,7 +73,8 @@ def test_only_distinct_misses_are_encoded_and_appended(spark, store_dir):
     assert count(COUNTING_TOKENIZER, "one two", "one two three") == [2, 3]
     assert spark.read.parquet(store_dir).count() == 3
 
-    model = sentencepiece.SentencePieceProcessor(f"{os.environ['TOKENIZER_DIR']}/piece_bpe_32k.model")
+    model_file = f"{os.environ['TOKENIZER_DIR']}/piece_bpe_32k.model"
+    model = sentencepiece.SentencePieceProcessor(model_file)
     texts = ["one two", "12345"]
     assert count("piece_bpe_32k.model", *texts) == list(map(len, model.encode(texts)))
     assert spark.read.parquet(store_dir).count() == 5
@@ -80,6 +82,6 @@ def test_only_distinct_misses_are_encoded_and_appended(spark, store_dir):
 
 def test_the_sample_corpus_is_counted_as_by_the_library(spark, sample_dir, library_ids):
     texts = stored_rows(sample_dir, "documents", "doc_id", "text")
-    sizes = [(i, len(text.encode()), len(library_ids(COUNTING_TOKENIZER, text))) for i, text in texts]
+    sizes = [(i, len(t.encode()), len(library_ids(COUNTING_TOKENIZER, t))) for i, t in texts]
     expected = sorted((*row, row[-1] > 512) for row in sizes)
     assert rows_of(document_token_counts(spark, sample_dir)) == expected

@@ -45,7 +45,8 @@ def test_an_exception_excuses_only_the_term_inside_it():
 
 
 def test_the_same_hits_weigh_less_in_a_longer_text(spark):
-    texts = ["you loser", f"{prose(1, 3000)} you loser", prose(1, 3000), prose(1, 3000) + " loser" * 40]
+    filler = prose(1, 3000)
+    texts = ["you loser", f"{filler} you loser", filler, filler + " loser" * 40]
     scored = rows_of(score_toxicity(documents(spark, enumerate(texts)), LEXICON), "doc_id", "score")
     short, long, clean, abusive_end = (score for _, score in scored)
     assert min(short, abusive_end) > 0.5 > long > clean
@@ -54,8 +55,10 @@ def test_the_same_hits_weigh_less_in_a_longer_text(spark):
 def test_a_learned_stem_covers_forms_that_no_label_showed(spark):
     forms = ["zorgak", "zorgim", "zorgul", "zorgen"]
     texts = [prose(i, 60) + f" {forms[i % 4]} {forms[i % 3]}" * (i % 5 == 0) for i in range(150)]
-    labels = spark.createDataFrame([(i, int(i % 5 == 0)) for i in range(150)], "doc_id long, label int")
-    lexicon = learn_lexicon(documents(spark, enumerate(texts)), labels, Lexicon({}), max_examples=120)
+    marks = [(i, int(i % 5 == 0)) for i in range(150)]
+    labels = spark.createDataFrame(marks, "doc_id long, label int")
+    docs = documents(spark, enumerate(texts))
+    lexicon = learn_lexicon(docs, labels, Lexicon({}), max_examples=120)
     new = documents(spark, [(1, f"{prose(900, 40)} z0rgoth zorgeth"), (2, prose(901, 40))])
     scored = rows_of(score_toxicity(new, lexicon), "doc_id", "score")
     assert [score >= 0.5 for _, score in scored] == [True, False]
