@@ -65,6 +65,9 @@ def store_table(
     def writer(frame: DataFrame):
         return frame.write.format(file_format).mode("overwrite").options(**options)
 
+    def empty(partition: tuple[str, ...]) -> None:
+        writer(rows.drop(*partition_by).where("false")).save("/".join([path, *partition]))
+
     if not table.is_marked(_OWN_TABLE) and any(table.names(f"{partition_by[0]}=")):
         raise FileExistsError(f"{path} holds a table that this library did not write")
     table.mark(_OWN_TABLE)
@@ -76,9 +79,7 @@ def store_table(
     written = {_value(partition[level]) for partition in after.keys() - untouched}
     replaced = written | set(covering)
     stale = (partition for partition in untouched if _value(partition[level]) in replaced)
-    nothing = rows.drop(*partition_by).where("false")
-    emptyings = (partial(writer(nothing).save, "/".join([path, *partition])) for partition in stale)
-    side_by_side(rows.sparkSession, *emptyings)
+    side_by_side(rows.sparkSession, *(partial(empty, partition) for partition in stale))
     return sorted(written)
 
 
