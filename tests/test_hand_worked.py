@@ -8,19 +8,21 @@ import pytest
 from routeledger import audits
 from routeledger.catalog import JOBS
 from tests.example import EXAMPLE
-from tests.support import export_file, rows_of, trip, write_tables
+from tests.support import export_file, inbox_file, rows_of, trip, write_tables
 
 APRIL_1, APRIL_2, APRIL_3, APRIL_4 = (date(2025, 4, day) for day in (1, 2, 3, 4))
 LOST = "Сход"
 NO_DRIVER, CALLED_OFF = "Отсутствие водителя", "Запланированный срыв"
 
 
-def forecast(number, department=None, note=None, event=None, damage=0, column="1", route="10"):
-    return number, "2025-04-01", route, None, column, event, note, department, damage, None
+def forecast(
+    number, department=None, note=None, event=None, damage=0, column="1", route="10", status=None
+):
+    return number, "2025-04-01", route, status, column, event, note, department, damage, None
 
 
-def act(number, column="1", status=None):
-    return number, "2025-04-01", status, column, None, None, "ОЭ", 5, None
+def act(number, column="1", status=None, recorded_at=None):
+    return number, "2025-04-01", status, column, None, None, "ОЭ", 5, recorded_at
 
 
 def allocation(order, duties, label, site="Витебский", day="2025-04-01"):
@@ -32,6 +34,19 @@ def departures(**reasons):
     return [trip(reason=reason, start=f"{hour[1:]}:00") for hour, reason in reasons.items()]
 
 
+def april(days, route="10"):
+    """Planned trips, from how many ran and how many were lost on each day of the month."""
+    return [
+        trip(route, f"{day}.4.2025", reason)
+        for day, (ran, lost) in days.items()
+        for reason in [None] * ran + [LOST] * lost
+    ]
+
+
+def export_line(day):
+    return f"{day}.4.2025;10;1;7;НП;;06:00;06:00"
+
+
 LOGS = {
     "forecast_incidents": [
         forecast(1, event="breakdown"),
@@ -257,6 +272,254 @@ CASES = {
             ("route_mileage_report", "ALL", 2, "20", 5),
         ],
     ),
+    "trip_coverage_funnel": (
+        {
+            "trips": EXAMPLE["trips"]
+            + [trip(None), trip(direction=None), trip("557", "no date"), trip("40")],
+            "route_distances": [*EXAMPLE["route_distances"], (6, "40", "2025-03-01", 1, 1)],
+            "route_tariffs": [*EXAMPLE["route_tariffs"], ("20", 9, 3, None), ("10", 9, None, 4)],
+        },
+        "outcome report_month trip_count lost_trips route_count",
+        [
+            ("bad_date", None, 1, 0, 1),
+            ("counted", "2025-04", 6, 1, 1),
+            ("excluded_route", "2025-04", 1, 0, 1),
+            ("excluded_route", None, 1, 0, 1),
+            ("multiplied", "2025-04", 1, 1, 1),
+            ("no_capacity", "2025-04", 1, 0, 1),
+            ("no_direction", "2025-04", 1, 0, 1),
+            ("no_distance", "2025-04", 1, 0, 1),
+            ("no_route", "2025-04", 1, 0, 0),
+            ("no_tariff", "2025-04", 1, 0, 1),
+        ],
+    ),
+    "missing_route_data": (
+        {
+            "trips": april({1: (1, 0), 4: (1, 0), 5: (1, 0)}, "30")
+            + [trip("2а"), trip(" 10.0"), trip("99", direction=None)]
+        },
+        "route missing_item trip_count last_date suggested_route",
+        [
+            (" 10.0", "capacity", 1, APRIL_1, "10"),
+            (" 10.0", "distance", 1, APRIL_1, "10"),
+            (" 10.0", "tariff", 1, APRIL_1, "10"),
+            ("2а", "tariff", 1, APRIL_1, "2А"),
+            ("30", "distance", 2, APRIL_4, None),
+        ],
+    ),
+    "reference_conflicts": (
+        {
+            "route_distances": EXAMPLE["route_distances"] + [(n, "20", None, n, n) for n in (6, 7)],
+            "route_tariffs": [*EXAMPLE["route_tariffs"], ("2А", 9, 1, 1), *[(None, 1, 1, 1)] * 2],
+        },
+        "table_name route effective_date row_count variants winning_src_order",
+        [
+            ("route_capacity", "10", None, 2, 2, 1),
+            ("route_distances", "10", APRIL_2, 2, 2, 1),
+            ("route_tariffs", "2А", None, 2, 1, None),
+        ],
+    ),
+    "site_company_reconciliation": (
+        {"trips": [trip(), trip(reason=LOST, duty="2"), *april({2: (1, 1), 3: (1, 1)})]},
+        "service_date company_damage sites_damage rest_damage split_damage rest_plan_trips",
+        [
+            (APRIL_1, 3020, 0, 0, 3020, 0),
+            (APRIL_2, 3222, 3222, 0, 0, 0),
+            (APRIL_3, 3222, 0, 3222, 0, 2),
+        ],
+    ),
+    "completion_subtotals": (
+        {},
+        "fleet_column row_level route service_date plan_trips fact_trips completion_pct",
+        [
+            ("1", "column_day", None, APRIL_1, 4, 2, 50),
+            ("1", "column_day", None, APRIL_2, 1, 2, 200),
+            ("1", "column_month", None, None, 5, 4, 80),
+            ("1", "route_day", "10", APRIL_1, 3, 2, 66.67),
+            ("1", "route_day", "10", APRIL_2, 1, 2, 200),
+            ("1", "route_day", "20", APRIL_1, 1, 0, 0),
+            ("1", "route_month", "10", None, 4, 4, 100),
+            ("1", "route_month", "20", None, 1, 0, 0),
+            ("3", "column_day", None, APRIL_1, 1, 1, 100),
+            ("3", "column_month", None, None, 1, 1, 100),
+            ("3", "route_day", "10", APRIL_1, 1, 1, 100),
+            ("3", "route_month", "10", None, 1, 1, 100),
+        ],
+    ),
+    "plan_fact_full_loss": (
+        {},
+        "route service_date delta_trips delta_cost max_damage hidden_damage",
+        [
+            ("10", APRIL_1, 1, 2000, 3020, 0),
+            ("10", APRIL_2, -1, -2200, -3222, 0),
+            ("20", APRIL_1, 1, 750, 1757.5, 1757.5),
+        ],
+    ),
+    "lost_trips_vs_incidents": (
+        {
+            "trips": [trip(route, reason=LOST) for route in ("10", "10", "30", "531")]
+            + [trip("20", reason=LOST, start=None), trip("40", reason="Р/С 5")],
+            "forecast_incidents": [forecast(n, route=str(n)) for n in (10, 20, 40, 531)]
+            + [forecast(30, route="30", status="Нет")],
+        },
+        "route lost_trips incident_count finding",
+        [
+            ("10", 2, 1, "counts_differ"),
+            ("20", 1, 1, "agree"),
+            ("30", 1, 0, "not_logged"),
+            ("40", 0, 1, "no_lost_trip"),
+        ],
+    ),
+    "incident_coverage_funnel": (
+        LOGS,
+        "kind outcome incident_count entered_damage",
+        [
+            ("act", "cancelled", 1, 5),
+            ("act", "reported", 1, 5),
+            ("forecast", "excluded_route", 1, 0),
+            ("forecast", "no_site", 1, -3),
+            ("forecast", "reported", 4, 7),
+            ("forecast", "unknown_category", 2, 0),
+            ("forecast", "unpriced", 1, 0),
+        ],
+    ),
+    "responsibility_rule_hits": (
+        LOGS,
+        "kind rule_no stood_aside category incident_count total_damage",
+        [
+            ("act", 4, False, "ОЭ", 1, 5),
+            ("forecast", 1, False, "Ремзона", 1, 2202),
+            ("forecast", 3, False, NO_DRIVER, 1, 0),
+            ("forecast", 3, True, "Неизвестно", 1, 0),
+            ("forecast", 3, True, "ОЭ", 1, 7),
+            ("forecast", 4, False, "ОЭ", 1, 7),
+            ("forecast", 4, False, NO_DRIVER, 1, 0),
+            ("forecast", 4, True, "Неизвестно", 1, 0),
+            ("forecast", 5, False, "Другое", 1, 100),
+        ],
+    ),
+    "confirmed_damage_development": (
+        {
+            "forecast_incidents": [forecast(1, "ОЭ", damage=20)],
+            "confirmed_acts": [
+                act(1, recorded_at="2025-04-08 23:59"),
+                act(2, recorded_at="2025-04-09 00:00"),
+                act(3, recorded_at="2025-05-31 12:00"),
+                act(4, recorded_at="2025-06-01 00:00"),
+                act(5),
+            ],
+            "act_prices": [(number, 100) for number in (1, 1, 2, 3, 4, 5)],
+        },
+        "horizon_days confirmed_count confirmed_damage confirmed_ratio",
+        [(7, 1, 10, 0.5), (14, 2, 15, 0.75), (30, 2, 15, 0.75), (60, 3, 20, 1)],
+    ),
+    "distance_revision_impact": (
+        {"trips": [*april({1: (1, 0), 2: (2, 1)}), trip(day="3.4.2025", direction="КП")]},
+        "effective_date previous_date run_trips km_change revenue_change",
+        [(APRIL_2, date(2025, 3, 1), 3, 3, 600)],
+    ),
+    "frequent_loss_causes": (
+        {
+            "trips": departures(h6=" Сход, колесо", h7="сход", h8="СХОД ", h9=", снег", h10="р/с")
+            + [trip("20", reason=LOST, start=None), trip("557", reason=LOST)]
+        },
+        "route cause estimated_trips total_lost",
+        [("10", "", 1, 5), ("10", "сход", 3, 5), ("20", "сход", 1, 5)],
+    ),
+    "low_completion_streaks": (
+        {
+            "trips": april({1: (8, 2), 2: (0, 1), 6: (1, 1), 7: (9, 1), 10: (1, 0)})
+            + april(dict.fromkeys([8, 9, 11, 12, 13], (0, 1)))
+            + [trip(day="3.4.2025", start=None), trip(day="14.4.2025", start=None)]
+        },
+        "first_date last_date low_days plan_trips fact_trips ongoing",
+        [
+            (APRIL_1, date(2025, 4, 6), 3, 13, 9, False),
+            (date(2025, 4, 11), date(2025, 4, 13), 3, 3, 0, True),
+        ],
+    ),
+    "rolling_route_completion": (
+        {
+            "trips": april({1: (0, 1), 7: (1, 0), 8: (1, 0), 29: (1, 1)})
+            + [trip(day="28.4.2025", start=None)]
+        },
+        "service_date completion_7d completion_28d active_days_28d",
+        [
+            (APRIL_1, 0, 0, 1),
+            (date(2025, 4, 7), 0.5, 0.5, 2),
+            (date(2025, 4, 8), 1, 2 / 3, 3),
+            (date(2025, 4, 28), None, 1, 4),
+            (date(2025, 4, 29), 1, 1, 4),
+        ],
+    ),
+    "route_day_anomalies": (
+        {
+            "trips": april(dict.fromkeys(range(3, 15), (4, 0)) | {1: (1, 3), 2: (0, 2)})
+            + april(dict.fromkeys(range(3, 15), (4, 0)) | {1: (1, 3)}, "20")
+        },
+        "route service_date lost_trips loss_rate usual_rate score",
+        [("10", APRIL_1, 3, 0.75, 0, pytest.approx(50.5868, abs=1e-4))],
+    ),
+    "duty_roster_audit": (
+        {
+            "route_allocations": [
+                allocation(0, ["1", "02", "резерв"], "Колонна № 1"),
+                allocation(1, [" 1", "3"], "Колонна № 3"),
+                allocation(2, ["3"], "Колонна №\u00a03 "),
+            ],
+            "trips": [trip(duty=duty) for duty in ("01", "1", "3", "4", "резерв")]
+            + [trip(day="2.4.2025")],
+        },
+        "service_date duty_number finding trip_count column_count",
+        [
+            (APRIL_1, 1, "contested", 2, 2),
+            (APRIL_1, 2, "idle", 0, 1),
+            (APRIL_1, 4, "unlisted", 1, 0),
+            (APRIL_2, 1, "no_allocation", 1, 0),
+        ],
+    ),
+    "export_delivery_audit": (
+        {
+            "inbox_files": [
+                export_file("2025-04-01", "2025-04-02 06:00", export_line(1)),
+                export_file("2025-04-01", "2025-04-05 06:00", *[export_line(1)] * 2, "", "Итого"),
+                export_file("2025-04-03", "2025-04-06 06:00", export_line(3)),
+                inbox_file("daily_csv", b"", "2025-04-06 06:00", "2025-04-03"),
+                export_file("2025-04-04", "2025-04-04 23:00", export_line(5)),
+            ]
+        },
+        "report_day delivery exports days_late files rejected_files accepted_lines rejected_lines",
+        [
+            (APRIL_1, "loaded", 2, 0, 1, 0, 2, 1),
+            (APRIL_2, "missing", 0, None, 0, 0, 0, 0),
+            (APRIL_3, "partial", 1, 2, 2, 1, 1, 0),
+            (APRIL_4, "unusable", 1, -1, 1, 0, 0, 1),
+        ],
+    ),
+    "revenue_by_tariff_period": (
+        {},
+        "tariff_period in_force priced_rows unpriced_rows plan_cost fact_cost",
+        [
+            ("p20250101_20250331", False, 7, 1, 51750, 50400),
+            ("p20250401_20250630", True, 7, 1, 11750, 11200),
+            ("p20250701_20250930", False, 6, 2, 22000, 22400),
+        ],
+    ),
+    "plan_fact_repair_impact": (
+        {
+            "trips": departures(h7=None, h8=LOST)
+            + [trip(), trip(), trip("10.0"), trip("20", reason=LOST)],
+            "route_tariffs": [*EXAMPLE["route_tariffs"], ("20", 9, 3, None)],
+        },
+        "repair plan_trips fact_trips fact_cost max_damage",
+        [
+            ("lost_groups", 6, 3, 6000, 6535),
+            ("none", 6, 3, 6000, 3020),
+            ("one_tariff", 5, 3, 6000, 3020),
+            ("resends_once", 5, 2, 4000, 3020),
+            ("tidy_routes", 7, 4, 8000, 3020),
+        ],
+    ),
 }
 
 
