@@ -7,10 +7,10 @@ from unittest.mock import patch
 
 import pytest
 
-from routeledger.session import build_session
+from routeledger.session import build_session, materialize
 from routeledger.sources.store import PartitionedTable
 from tests.awkward import awkward_tables
-from tests.support import stoppable_replace, write_tables
+from tests.support import plan_of, stoppable_replace, write_tables
 
 # The tests run thousands of tiny Spark jobs. These cut the fixed cost of each and change no result.
 QUICK_JVM = (
@@ -86,6 +86,23 @@ def set_conf(spark):
             spark.conf.set(key, value)
 
 
+@pytest.fixture
+def record_plans(monkeypatch):
+    """Takes a module's name, and returns a list that gets the plan of each step it writes out."""
+
+    def record(module):
+        plans = []
+
+        def recording(rows, label):
+            plans.append(plan_of(rows))
+            return materialize(rows, label)
+
+        monkeypatch.setattr(f"{module}.materialize", recording)
+        return plans
+
+    return record
+
+
 @pytest.fixture(scope="session")
 def sample_dir():
     """About sixty thousand trips on a hundred routes."""

@@ -1,16 +1,21 @@
 """The plans that large data gets: nothing broadcast that grows, and busy keys split."""
 
 import re
+from pathlib import Path
 
 import pytest
 
 from routeledger.catalog import JOBS
+from routeledger.operators.damage import damage_calendar
 from routeledger.operators.filters import trips_in_months
+from routeledger.operators.plan_fact import plan_fact_by_scope
 from routeledger.operators.prepare import prepare_trips
 from routeledger.periods import parse_months
+from routeledger.plans.inputs import attributed_incidents
 from routeledger.sources.dataset import Dataset
 from routeledger.streaming.incidents import new_pairs
 from routeledger.streaming.trips import allocations_for
+from routeledger.streaming.upkeep import run_stream
 from tests.example import EXAMPLE
 from tests.support import add_rows, assert_matches_spec, duck, plan_of, trip, write_tables
 
@@ -109,3 +114,31 @@ def test_month_filters_reach_the_scans(spark, sample_dir):
 
 def test_the_worst_routes_are_cut_down_before_the_shuffle(spark, sample_dir):
     assert "row_number(), 5, Partial" in plan_of(JOBS["worst_routes_per_column"](spark, sample_dir))
+
+
+def test_the_damage_report_scans_each_log_and_price_table_once(spark, tmp_path, record_plans):
+    steps = record_plans("routeledger.operators.damage")
+    data = Dataset(spark, write_tables(tmp_path, **EXAMPLE))
+    daily = plan_fact_by_scope(prepared(spark, str(tmp_path)))
+    report = damage_calendar(attributed_incidents(data), daily)
+    plans = "".join([*steps, plan_of(report)])
+    scanned = re.findall(r"Location: .*/(\w+_(?:incidents|acts|prices))\.parquet", plans)
+    assert sorted(scanned) == [
+        "act_prices", "confirmed_acts", "forecast_incidents", "forecast_prices",
+    ]
+
+
+def test_streamed_damage_reads_prices_only_before_its_first_batch(spark, tmp_path, monkeypatch):
+    first, *later = EXAMPLE["forecast_incidents"]
+    whole = write_tables(tmp_path / "whole", **EXAMPLE)
+    arriving = write_tables(tmp_path / "arriving", **EXAMPLE | {"forecast_incidents": [first]})
+    add_rows(arriving, "forecast_incidents", later)
+
+    def run_with_unreadable_prices(*arguments):
+        for prices in Path(arriving).glob("*_prices.parquet/*.parquet"):
+            prices.write_bytes(b"damage made up for the test")
+        run_stream(*arguments)
+
+    monkeypatch.setattr("routeledger.streaming.incidents.run_stream", run_with_unreadable_prices)
+    totals = JOBS["stream_damage_totals"](spark, arriving, files_per_batch=1)
+    assert assert_matches_spec(totals, "stream_damage_totals", duck(whole)) > 0
