@@ -4,7 +4,7 @@ import argparse
 import inspect
 import json
 import logging
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date
 
 from routeledger.catalog import JOBS
@@ -30,10 +30,12 @@ _OPTION_KINDS = {
 _ALWAYS_REQUIRED = ("period", "periods")
 
 
-def build_parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="routeledger", description="Run one reporting job.")
+def build_parser(
+    jobs: Mapping[str, Callable] = JOBS, program: str = "routeledger"
+) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog=program, description="Run one job.")
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         about = inspect.getdoc(job)
         summary = about.partition("\n")[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=about)
@@ -50,14 +52,18 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> int:
+def main(
+    argv: Sequence[str] | None = None,
+    jobs: Mapping[str, Callable] = JOBS,
+    program: str = "routeledger",
+) -> int:
     """Run a job and show or save its result. Returns the exit status: 0, or 1 after a failure."""
-    options = vars(build_parser().parse_args(argv))
+    options = vars(build_parser(jobs, program).parse_args(argv))
     name, output = options.pop("job"), options.pop("output")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     log.setLevel(logging.INFO)
     try:
-        result = JOBS[name](build_session(), **options)
+        result = jobs[name](build_session(), **options)
         if output:
             result.write.parquet(output)
         else:
