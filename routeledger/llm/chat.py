@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from routeledger.llm.documents import whole_text
+from routeledger.llm.documents import valid_text, whole_text
 from routeledger.operators.ordering import running_sums
 from routeledger.session import materialize
 
@@ -59,7 +59,7 @@ def _place(conv_id: Column, part: Column, id_type: str) -> Column:
 
 def _placed(turns: DataFrame, turns_per_part: int, id_type: str) -> DataFrame:
     """The turns, each with a `digest` of its role and text and the `place` of its part."""
-    role = F.coalesce(F.col("role").cast("string"), F.lit("unknown"))
+    role = F.coalesce(valid_text("role"), F.lit("unknown"))
     turns = turns.select(
         F.struct("conv_id").alias("conversation"),
         F.isnull("turn").alias("is_unnumbered"),

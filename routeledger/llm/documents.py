@@ -1,7 +1,8 @@
 """What all operators take a document to be, and how they pick documents out of a table.
 
-A table of documents has a `doc_id` and a `text`, and any other columns. A null text is an empty
-one. An id may be null or repeated, so a document is known by its id together with its text.
+A table of documents has an integer `doc_id` and a `text`, and any other columns. A null text is an
+empty one, and bytes that are not UTF-8 are read as U+FFFD. An id may be null or repeated, so a
+document is known by its id together with its text.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -10,8 +11,13 @@ from pyspark.sql import functions as F
 from routeledger.functions import ColumnOrName, to_column
 
 
+def valid_text(column: ColumnOrName = "text") -> Column:
+    """Spark lets a string hold any bytes, and one bad byte would stop a task that runs Python."""
+    return F.make_valid_utf8(to_column(column).cast("string"))
+
+
 def whole_text(column: ColumnOrName = "text") -> Column:
-    return F.coalesce(to_column(column).cast("string"), F.lit(""))
+    return F.coalesce(valid_text(column), F.lit(""))
 
 
 def document_key() -> Column:

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from routeledger.llm.batches import batched
-from routeledger.llm.documents import whole_text
+from routeledger.llm.documents import valid_text, whole_text
 from routeledger.llm.novelty import (
     SENSITIVE_WORDS,
     NoveltyMeter,
@@ -131,14 +131,15 @@ def redact_secrets(
     """Every row, with the value of each secret in its `text` replaced by `PLACEHOLDER`.
 
     Overlapping secrets become one placeholder. A text without any, a null one too, stays as it
-    is. `n_chars`, if there is such a column, becomes the text's length; no other column changes.
+    is, except that bytes that are not UTF-8 become U+FFFD. `n_chars`, if there is such a column,
+    becomes the text's length; no other column changes.
     """
 
     def make_redactor() -> Callable[[str | None], str | None]:
         find = secret_finder(identifiers, least_novelty)
         return lambda text: text and _redacted(text, find(text))
 
-    clean = docs.withColumn("text", batched(make_redactor, "string")(F.col("text").cast("string")))
+    clean = docs.withColumn("text", batched(make_redactor, "string")(valid_text()))
     if "n_chars" in docs.columns:
         clean = clean.withColumn("n_chars", F.length("text").cast("long"))
     return clean
