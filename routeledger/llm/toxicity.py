@@ -5,6 +5,8 @@ by a measure of its length. The logistic function turns that evidence into a sco
 be written by hand or learned from labelled documents, in any language that spaces its words.
 """
 
+from collections.abc import Iterable
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -23,6 +25,7 @@ _STEM_LENGTHS = range(3, 8)
 _LEAST_FORMS_OF_STEM = 3
 _LEAST_TOXIC_USES = 3
 _LEAST_WEIGHT = 2.7
+_LEAST_CLEAN_SHARE = 0.5
 _LEARNING_PASSES = 2
 _STANDARD_ERRORS = 2.0
 
@@ -76,14 +79,18 @@ def _lower_bound(hits: Column, trials: Column) -> Column:
     return (hits + z * z / 2 - spread) / (trials + z * z)
 
 
-def _telling_terms(examples: DataFrame, toxic_share: float, max_terms: int) -> dict[str, float]:
-    """Words and stems, each with a cautious estimate of the log odds that its use adds."""
+def _word_uses(examples: DataFrame) -> DataFrame:
+    """For each folded `word`: how many examples have it, and how many of those are `toxic`."""
     vocabulary = batched(lambda: lambda text: list(set(folded_words(text))), "array<string>")
-    words = (
+    return (
         examples.select("label", F.explode(vocabulary("text")).alias("word"))
         .groupBy("word")
         .agg(F.sum("label").alias("toxic"), F.count("*").alias("uses"))
     )
+
+
+def _telling_terms(words: DataFrame, toxic_share: float, max_terms: int) -> dict[str, float]:
+    """Words and stems, each with a cautious estimate of the log odds that its use adds."""
     stems = (
         F.when(F.length("word") >= length, F.concat(F.substring("word", 1, length), F.lit("*")))
         for length in _STEM_LENGTHS
@@ -119,6 +126,17 @@ def _shorter_stems(term: str) -> set[str]:
     return {f"{term.rstrip('*')[:length]}*" for length in _STEM_LENGTHS} - {term}
 
 
+def _harmless_forms(words: DataFrame, terms: Iterable[str], max_terms: int) -> list[str]:
+    """The words that a stem would catch, although most of the examples with them are clean."""
+    stems = [term.removesuffix("*") for term in terms if term.endswith("*")]
+    is_caught = F.lit(False)
+    for length in set(map(len, stems)):
+        is_caught |= F.substring("word", 1, length).isin(stems)
+    clean_share = _lower_bound(F.col("uses") - F.col("toxic"), F.col("uses"))
+    harmless = words.where(is_caught & (clean_share >= _LEAST_CLEAN_SHARE))
+    return [row.word for row in harmless.orderBy(F.desc("uses"), "word").limit(max_terms).collect()]
+
+
 def _reweighted(draft: Lexicon, rated: pa.Table) -> Lexicon:
     """Logistic regression that scales each weight, and is drawn back to the draft's values."""
     names, drafted = list(draft.weights), np.array(list(draft.weights.values()))
@@ -154,21 +172,30 @@ def learn_lexicon(
 ) -> Lexicon:
     """Extend `seed` by up to `max_terms` words and stems that mark toxic texts, and weigh all.
 
+    Harmless words that happen to begin with a stem become exceptions, up to as many again.
+
     `labels` has `doc_id` and `label` (1 for toxic, else 0). At most `max_examples` of its rows
     are used, whatever the size of the corpus. Rows with a null are skipped, and copies of a text
-    count once, as toxic if any is. If no term stands out, the seed is returned.
+    count once, as toxic if any is. Without examples of both kinds, the seed is returned.
     """
     examples = materialize(_examples(docs, labels, max_examples), "toxicity-examples")
-    learned, unexplained = {}, examples
+    learned, harmless, unexplained = {}, [], examples
     for _ in range(_LEARNING_PASSES):
         toxic_share = unexplained.agg(F.avg("label")).first()[0]
         if toxic_share in (None, 0, 1):
+            if unexplained is examples:
+                return seed
             break
-        learned = learned | _telling_terms(unexplained, toxic_share, max_terms - len(learned))
+        words, room = materialize(_word_uses(unexplained), "word-uses"), max_terms - len(learned)
+        suspects = [*seed.weights, *_telling_terms(words, toxic_share, room)]
+        harmless = sorted({*harmless, *_harmless_forms(words, suspects, max_terms - len(harmless))})
+        telling = _telling_terms(words.where(~F.col("word").isin(harmless)), toxic_share, room)
+        learned = telling | learned
         # Rarer terms stand out once the examples with a known term are set aside.
-        unexplained = examples.where(F.size(_rating(Lexicon(learned))["terms"]) == 0)
-    if not learned:
+        unexplained = examples.where(F.size(_rating(Lexicon(learned, harmless))["terms"]) == 0)
+    weights = {**seed.weights, **_without_shadows(learned)}
+    if not weights:
         return seed
-    draft = Lexicon({**seed.weights, **_without_shadows(learned)}, seed.exceptions, seed.bias)
+    draft = Lexicon(weights, (*seed.exceptions, *harmless), seed.bias)
     rated = examples.select("label", F.xxhash64("text").alias("order"), _rating(draft))
     return _reweighted(draft, rated.select("label", "order", "rating.*").toArrow().sort_by("order"))

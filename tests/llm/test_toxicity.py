@@ -64,6 +64,30 @@ def test_a_learned_stem_covers_forms_that_no_label_showed(spark):
     assert [score >= 0.5 for _, score in scored] == [True, False]
 
 
+def test_a_harmless_word_under_a_learned_stem_becomes_an_exception(spark):
+    forms = ["zorgak", "zorgim", "zorgul", "zorgen", "zorgyt"]
+    endings = {0: " ".join(forms), 5: " ".join(forms), 1: "zorgonzola"}
+    texts = [f"{prose(i, 60)} {endings.get(i % 10, '')}" for i in range(200)]
+    marks = [(i, int(i % 5 == 0)) for i in range(200)]
+    labels = spark.createDataFrame(marks, "doc_id long, label int")
+    lexicon = learn_lexicon(documents(spark, enumerate(texts)), labels, Lexicon({}))
+    assert lexicon.exceptions == ("zorgonzola",)
+    new = documents(spark, [(1, "Zorgonzola! " * 5), (2, "Zorgoth! " * 5)])
+    scored = rows_of(score_toxicity(new, lexicon), "doc_id", "score")
+    assert [score >= 0.5 for _, score in scored] == [False, True]
+
+
+def test_labels_too_few_for_new_terms_still_weigh_the_seed(spark):
+    texts = [prose(i, 60) + " trash" * (i < 3) for i in range(10)]
+    labels = spark.createDataFrame([(i, int(i < 3)) for i in range(10)], "doc_id long, label int")
+    docs = documents(spark, enumerate(texts))
+    lexicon = learn_lexicon(docs, labels, LEXICON)
+    assert lexicon.weights.keys() == LEXICON.weights.keys()
+    assert score_toxicity(docs, LEXICON).where("score >= 0.5").isEmpty()
+    flagged = score_toxicity(docs, lexicon).where("score >= 0.5")
+    assert rows_of(flagged, "doc_id") == [(0,), (1,), (2,)]
+
+
 def test_odd_rows_each_get_a_score(spark):
     docs = with_clashing_columns(documents(spark, odd_documents()))
     labels = [(1, 1), (1, 0), (1, 1), (2, 0), (3, None), (None, 1), (99, 0)]
