@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from routeledger.llm.documents import document_key, whole_text, without
+from routeledger.operators.joins import join_lookup
 from routeledger.session import materialize
 
 _WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
@@ -180,17 +181,18 @@ def find_contamination(
     item without an id hits words but is not listed. Repeated documents are repeated in the result,
     ids may be null, and other columns are ignored.
     """
-    found = _occurrences(docs, items, matching).groupBy("document", "n_words").agg(
-        F.count_if(F.isnull("span")).alias("copies"),
-        F.collect_set("span").alias("spans"),
+    found = materialize(_occurrences(docs, items, matching).drop("window"), "occurrences")
+    words = F.transform(F.collect_set("span"), lambda span: F.sequence(span["first"], span["last"]))
+    hits = found.where("span IS NOT NULL").groupBy("document").agg(
+        F.sort_array(F.array_distinct(F.flatten(words))).alias("hit_words"),
         F.sort_array(F.collect_set("item_id")).alias("item_ids"),
     )
-    hit = F.flatten(F.transform("spans", lambda span: F.sequence(span["first"], span["last"])))
-    return found.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))).select(
+    # The repeats of a row are never gathered, so there may be any number of them.
+    rows = found.where("span IS NULL").select("document", "n_words")
+    return join_lookup(rows, hits, ["document"]).select(
         "document.doc_id",
         F.col("n_words").cast("long"),
-        F.sort_array(F.array_distinct(hit)).alias("hit_words"),
-        "item_ids",
+        *(F.coalesce(name, F.array()).alias(name) for name in ("hit_words", "item_ids")),
     )
 
 

@@ -61,8 +61,9 @@ def plain_contamination(docs, items, containment=1.0):
 @pytest.mark.parametrize(
     "matching", [Matching(), Matching(broadcast_bytes=0), Matching(containment=0.6)]
 )
-def test_dense_overlaps_and_short_items(spark, set_conf, matching):
+def test_dense_overlaps_and_short_items(spark, set_conf, record_plans, matching):
     set_conf({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    steps = record_plans("routeledger.llm.decontamination")
     chance = random.Random(5)
 
     def text(n_words):
@@ -73,7 +74,7 @@ def test_dense_overlaps_and_short_items(spark, set_conf, matching):
     items += [(1, "É"), (2, "é b"), (3, "b é a")]
     found = find_contamination(documents(spark, docs), items_table(spark, items), matching)
     assert rows_of(found) == plain_contamination(docs, items, matching.containment)
-    assert ("Broadcast" in plan_of(found)) == (matching.broadcast_bytes > 0)
+    assert ("Broadcast" in "".join([*steps, plan_of(found)])) == (matching.broadcast_bytes > 0)
 
 
 def test_odd_rows_on_both_sides(spark):
@@ -91,6 +92,15 @@ def test_odd_rows_on_both_sides(spark):
     assert rows_of(kept, "doc_id", "text") == in_order(clean)
 
 
+def test_the_repeats_of_one_row_stay_spread_over_tasks(spark):
+    docs = spark.range(0, 30_000, 1, 3).selectExpr("7L AS doc_id", "'one leaked answer' AS text")
+    found = find_contamination(docs, items_table(spark, [(1, "leaked answer")]))
+    by_task = found.selectExpr("*", "spark_partition_id() AS task").groupBy(*found.columns, "task")
+    counts = by_task.count().collect()
+    assert all(row[:4] == (7, 3, [2, 3], ["1"]) for row in counts)
+    assert len(counts) > 1 and sum(row["count"] for row in counts) == 30_000
+
+
 def test_empty_tables(spark):
     some, none = [(1, "a b")], []
     assert rows_of(find_contamination(documents(spark, some), items_table(spark, none))) == [
@@ -99,7 +109,10 @@ def test_empty_tables(spark):
     assert find_contamination(documents(spark, none), items_table(spark, some)).count() == 0
 
 
-def test_the_sample_corpus_is_reported_as_by_brute_force_and_without_python(spark, sample_dir):
+def test_the_sample_corpus_is_reported_as_by_brute_force_and_without_python(
+    spark, sample_dir, record_plans
+):
+    steps = record_plans("routeledger.llm.decontamination")
     docs = stored_rows(sample_dir, "documents", "doc_id", "text")
     items = stored_rows(sample_dir, "benchmark", "item_id", "text")
     expected = [
@@ -108,4 +121,4 @@ def test_the_sample_corpus_is_reported_as_by_brute_force_and_without_python(spar
     ]
     report = contamination_report(spark, sample_dir)
     assert rows_of(report) == expected and any(row[-1] for row in expected)
-    assert "Python" not in plan_of(report)
+    assert "Python" not in "".join([*steps, plan_of(report)])
