@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from routeledger.llm.chat import format_chats
 from routeledger.llm.decontamination import find_contamination
 from routeledger.llm.extraction import extract_main_text
+from routeledger.llm.fingerprints import fingerprint_documents, to_hex
 from routeledger.llm.inputs import (
     is_held_out,
     read_table,
@@ -49,6 +50,12 @@ def simhash_components(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_duplicate_classes(read_table(spark, data_dir, "documents"))
 
 
+def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's fingerprint in hex digits, the same for any order of its paragraphs."""
+    fingerprints = fingerprint_documents(read_table(spark, data_dir, "documents"))
+    return fingerprints.withColumn("fingerprint", to_hex("fingerprint"))
+
+
 def formatted_chats(spark: SparkSession, data_dir: str) -> DataFrame:
     """The logged conversations that no other continues, rendered for training."""
     return format_chats(read_table(spark, data_dir, "conversations"))
@@ -106,3 +113,20 @@ def packed_pieces(
     tokenizer = tokenizer_file(PACKING_TOKENIZER, tokenizer_dir)
     sequences = pack_documents(read_table(spark, data_dir, "documents"), tokenizer)
     return pieces_of(sequences).drop("ids")
+
+
+JOBS = {
+    job.__name__: job
+    for job in (
+        toxicity_scores,
+        quality_scores,
+        simhash_components,
+        document_fingerprints,
+        formatted_chats,
+        page_texts,
+        secret_report,
+        contamination_report,
+        document_token_counts,
+        packed_pieces,
+    )
+}
