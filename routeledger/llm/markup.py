@@ -6,6 +6,8 @@ surrounds an article: menus, headers, footers, sidebars, notices, adverts, forms
 """
 
 import re
+import sys
+import zlib
 from collections import defaultdict
 from html import unescape
 from typing import NamedTuple
@@ -42,11 +44,12 @@ _ARTICLE_WORDS = frozenset("article content entry main post story".split())
 
 _MARKUP = re.compile(
     r"""<(?:
-        !--.*?(?:-->|\Z)
-      | (?P<raw>script|style|title|textarea|noscript|iframe)(?=[\s/>]).*?(?:</(?P=raw)\s*>|\Z)
+        !--(?:-?>|.*?(?:--!?>|\Z))
+      | (?P<raw>script|style|title|textarea|noscript|iframe)(?=[\s/>])
+        (?:[^>]*+(?<=/)>|.*?(?:</(?P=raw)(?=[\s/>])[^>]*+>?|\Z))
       | (?P<slash>/?)(?P<tag>[a-z][^\s/>]*+)
         (?P<attributes>(?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+)(?:>|\Z)
-      | [!?][^>]*+(?:>|\Z)
+      | [!?/][^>]*+(?:>|\Z)
     )""",
     re.DOTALL | re.IGNORECASE | re.VERBOSE | re.ASCII,
 )
@@ -55,7 +58,9 @@ _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORE
 _STATE_OR_TOPIC = re.compile(r"(?<!\S)(?:has|is|no|with|tag|category)[-_]\S*")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _NOT_IN_PATH = re.compile(r"[\d/]+")
+_LONG_NUMBER = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 _NAMED_DEPTH = 64
+_LONGEST_STEP = 80
 
 
 class Element(NamedTuple):
@@ -78,6 +83,17 @@ class Block(NamedTuple):
     element: Element
 
 
+def _decoded(text: str) -> str:
+    """Python refuses numbers of thousands of digits. Eight already lie past the last code point."""
+    return unescape(_LONG_NUMBER.sub(r"&#\1", text) if "&#" in text else text)
+
+
+def _step(tag: str, classes: str) -> str:
+    """An element's name in a path. A long one becomes a checksum, as all beneath it repeat it."""
+    step = ".".join([tag, *sorted(set(_NOT_IN_PATH.sub("", classes).split()))]) if classes else tag
+    return step if len(step) <= _LONGEST_STEP else f"{tag}.{zlib.crc32(step.encode()):08x}"
+
+
 def _child(parent: Element, tag: str, markup: str) -> Element:
     classes, words, is_unread = "", {tag}, parent.is_unread or tag in _UNREAD
     if markup:
@@ -97,11 +113,11 @@ def _child(parent: Element, tag: str, markup: str) -> Element:
         is_furniture |= not parent.in_article
     else:
         is_furniture |= tag in _FURNITURE
-    step = ".".join([tag, *sorted(set(_NOT_IN_PATH.sub("", classes).split()))]) if classes else tag
+    path = f"{parent.path}/{_step(tag, classes)}" if parent.depth < _NAMED_DEPTH else parent.path
     return Element(
         tag=tag,
         block=tag,
-        path=f"{parent.path}/{step}" if parent.depth < _NAMED_DEPTH else parent.path,
+        path=sys.intern(path),
         depth=parent.depth + 1,
         furniture_depth=parent.depth + 1 if is_furniture else parent.furniture_depth,
         is_named_article=is_named_article,
@@ -115,7 +131,8 @@ class Page:
     """A page's `blocks` in order, and its `containers`: the first element of each path.
 
     Any text is accepted. Tags left open are closed where a browser would close them, and end tags
-    that close nothing are ignored.
+    that close nothing are ignored. A script, style or title that closes itself, as in XHTML and
+    SVG, is empty.
     """
 
     def __init__(self, html: str):
@@ -139,7 +156,7 @@ class Page:
 
     def _read(self, text: str) -> None:
         if text and not self._open[-1].is_unread:
-            self._pieces.append(unescape(text))
+            self._pieces.append(_decoded(text))
             if self._open[-1].in_link:
                 self._linked += len(self._pieces[-1].strip())
 
