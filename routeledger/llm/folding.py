@@ -4,14 +4,27 @@ import re
 import unicodedata
 from collections.abc import Callable
 
-# Cyrillic and Greek letters, and the Latin letters that they are taken for.
+# Cyrillic, Greek and Armenian letters, Latin variants and small capitals, and the plain letters
+# that they, or their capitals, are taken for.
 _HOMOGLYPHS = {
-    **str.maketrans("авекмнорстухіјѕԁ", "abekmhopctyxijsd"),
-    **str.maketrans("αβεικνορτυχω", "abeikvoptuxw"),
+    **str.maketrans("авекмнорстухіјѕԁһԛԝ", "abekmhopctyxijsdhqw"),
+    **str.maketrans("αβεζηικμνορτυχω", "abezhikmvoptuxw"),
+    **str.maketrans("հոսցօ", "hnugo"),
+    **str.maketrans("ɑƀđɡħıȷłøŧ", "abdghijlot"),
+    **str.maketrans("ᴀʙᴄᴅᴇꜰɢʜɪᴊᴋʟᴍɴᴏᴘʀꜱᴛᴜᴠᴡʏᴢ", "abcdefghijklmnoprstuvwyz"),
 }
+# Greek letters that look like another Latin letter than their other case does.
+_BY_SHAPE = str.maketrans("ΝΥημ", "NYnu")
 # Digits and signs that are typed in place of letters. A 1 may mean i or l, so it is left open.
-_SUBSTITUTIONS = str.maketrans("0345789@$!", "oeastbgasi")
+_SUBSTITUTIONS = str.maketrans("023456789@$!", "ozeasgtbgasi")
 
+# Normalising sorts a run of combining marks in quadratic time. As in Unicode's stream-safe format,
+# a grapheme joiner cuts it after every 30; folding then drops the joiner with the other marks.
+_RUN_OF_MARKS = re.compile(r"(?:[^\w\x00-\x7f]|[\uff9e\uff9f]){30}")
+_JOINER = "\u034f"
+
+_WORD = re.compile(r"\w+")
+_LATIN_LETTER = re.compile("[A-Za-z]")
 _SUBSTITUTE_RUN = re.compile(r"[0-9@$!][0-9@$!]*")
 _SIGNS_AT_WORD_EDGE = re.compile(r"[@!]|\${3,}")
 
@@ -54,10 +67,18 @@ def _as_letters(run: re.Match) -> str:
     return signs.translate(_SUBSTITUTIONS) if letters_beside else signs
 
 
+def _by_shape(word: re.Match) -> str:
+    """Among Latin letters only the shape counts. A Greek word must fold alike in either case."""
+    return word[0].translate(_BY_SHAPE) if _LATIN_LETTER.search(word[0]) else word[0]
+
+
 def folded_words(text: str) -> list[str]:
     """The words of a text without case, stray or invisible marks, homoglyphs or substitutions."""
-    plain = unicodedata.normalize("NFKC", text).translate(_FOLDS)
-    return _SUBSTITUTE_RUN.sub(_as_letters, plain).split()
+    if not text.isascii():
+        text = unicodedata.normalize("NFKC", _RUN_OF_MARKS.sub(rf"\g<0>{_JOINER}", text))
+    if any(chr(letter) in text for letter in _BY_SHAPE):
+        text = _WORD.sub(_by_shape, text)
+    return _SUBSTITUTE_RUN.sub(_as_letters, text.translate(_FOLDS)).split()
 
 
 def skeleton(folded: str) -> str:

@@ -1,5 +1,6 @@
 """Toxicity scores. The insults are made up for the test and are aimed at nobody."""
 
+import time
 import zlib
 
 import pytest
@@ -26,6 +27,37 @@ def test_disguised_words_are_found(disguise):
     assert terms_in(f"what a {disguise} again") == {"loser": 1}
 
 
+@pytest.mark.parametrize(
+    "disguise, word",
+    [
+        ("ΜΟRΟΝ", "moron"),
+        ("moroη", "moron"),
+        ("ΗΑΤΕ", "hate"),
+        ("ΥΟU", "you"),
+        ("ıdıøt", "idiot"),
+        ("ʟᴏꜱᴇʀ", "loser"),
+        ("stսpid", "stupid"),
+        ("6ar8a9e", "garbage"),
+        ("cra2y", "crazy"),
+    ],
+)
+def test_letters_of_other_scripts_and_digits_fold_to_what_they_look_like(disguise, word):
+    assert folded_words(disguise) == [word]
+
+
+@pytest.mark.parametrize("word", ["μηνυμα", "невежа"])
+def test_a_greek_or_cyrillic_term_is_found_in_any_case(word):
+    text = f"{word} {word.upper()} {word.capitalize()}"
+    assert TermFinder(Lexicon({word: 1}))(text)[1] == {word: 3}
+
+
+@pytest.mark.parametrize("marks", ["\u0301\u0316", "\u0301\uff9e"])
+def test_a_pile_of_combining_marks_neither_stalls_nor_hides_a_word(marks):
+    started = time.process_time()
+    assert terms_in(f"what a los{marks * 100_000}er") == {"loser": 1}
+    assert time.process_time() - started < 5
+
+
 def test_numbers_and_punctuation_are_not_read_as_letters():
     assert folded_words("Route 455, @home! b!t sale$$$") == ["route", "455", "home", "bit", "sale"]
 
