@@ -39,6 +39,11 @@ _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _CHARACTER_KINDS = {re.compile("[a-z]"): 26, re.compile("[A-Z]"): 26, re.compile("[0-9]"): 10}
 _HEX = re.compile(r"[0-9a-f-]+|[0-9A-F-]+")
 _DOTTED_NAME = re.compile(r"[A-Za-z_]+\d*(?:\.[A-Za-z_]+\d*)+")
+_WORDS_AND_SIGNS = re.compile(r"(?:[A-Za-z]++\d{0,3}+(?![A-Za-z\d])|[_./-])++")
+_VOWEL = re.compile("[aeiouy]")
+_BEFORE_VALUE = re.compile(r"""([\w-]+)["'\]]*\s*(?:[:=]+>?|\sis\s)?\s*["']?\Z""", re.ASCII)
+_LEAST_SHARE_IN_WORDS = 0.7
+_LEAST_VOWEL_SHARE = 0.25
 _SENSITIVE_REACH = 40
 _SURROUNDINGS = 256
 
@@ -52,18 +57,39 @@ def _could_be_random(string: str) -> bool:
     return kinds > 1 and not _DOTTED_NAME.fullmatch(string)
 
 
+def _reads_as_words(string: str) -> bool:
+    """Whether most of a string is parts that could be spoken, as in a name or a passphrase."""
+    spoken = "".join(part for part in _name_parts(string) if len(part) > 3 and _VOWEL.search(part))
+    return (
+        bool(_WORDS_AND_SIGNS.fullmatch(string))
+        and len(spoken) >= _LEAST_SHARE_IN_WORDS * sum(map(str.isalnum, string))
+        and len(_VOWEL.findall(spoken)) >= _LEAST_VOWEL_SHARE * len(spoken)
+    )
+
+
+def _has_sensitive_part(text: str) -> bool:
+    return any(part in SENSITIVE_WORDS for part in _name_parts(text))
+
+
+def _is_sensitive(lead: str, string: str) -> bool:
+    if not _has_sensitive_part(lead):
+        return False
+    name = _BEFORE_VALUE.search(lead)
+    return bool(name and _has_sensitive_part(name[1])) or not _reads_as_words(string)
+
+
 def candidates(text: str) -> Iterator[re.Match]:
     """Long strings of mixed characters soon after a sensitive word.
 
-    Such a string also vouches for one on the next line, as in an armoured private key.
+    Code is full of names near such words, so a string that reads as words counts only as the very
+    value of one. A candidate also vouches for a string on the next line, as in an armoured key.
     """
     previous_end = None
     for match in _CANDIDATE.finditer(text):
         start = match.start()
         lead = text[max(start - _SENSITIVE_REACH, 0) : start]
         continues = previous_end in (start - 1, start - 2) and lead.endswith("\n")
-        is_sensitive = continues or any(part in SENSITIVE_WORDS for part in _name_parts(lead))
-        if is_sensitive and _could_be_random(match[0]):
+        if (continues or _is_sensitive(lead, match[0])) and _could_be_random(match[0]):
             previous_end = match.end()
             yield match
 

@@ -73,6 +73,22 @@ def test_names_and_placeholders_are_not(harmless):
     assert novel_strings(CODE.format(harmless)) == []
 
 
+@pytest.mark.parametrize(
+    "place, is_reported",
+    [
+        ("passphrase = '{}'", True),
+        ("settings['db_pwd'] = '{}'", True),
+        ("the password is {}", True),
+        ("if key is None: raise {}()", False),
+        ("def sign(token) -> '{}':", False),
+    ],
+)
+def test_words_count_only_as_the_value_of_a_sensitive_name(place, is_reported):
+    words, key = "QuokkaWranglerZephyrVortex", made_up_key(5)
+    assert novel_strings(place.format(words)) == [words] * is_reported
+    assert novel_strings(place.format(key)) == [key]
+
+
 def test_context_decides_and_a_copy_does_not_hide_a_key():
     key, more = made_up_key(1, 64), made_up_key(2, 64)
     assert novel_strings(f"the video is called {key}") == []
