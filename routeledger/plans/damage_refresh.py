@@ -9,7 +9,7 @@ from routeledger import rules
 from routeledger.operators.damage import CATEGORY_MEASURES
 from routeledger.operators.filters import having
 from routeledger.plans.report_run import FIGURE_STAGES, ReportRun
-from routeledger.plans.restating import periods_as_stored
+from routeledger.plans.restating import refresh_months
 from routeledger.plans.warehouse import DAMAGE_MATRIX, with_month
 from routeledger.schemas import as_doubles, conform
 from routeledger.session import materialize
@@ -57,8 +57,7 @@ def _follow_allocations(run: ReportRun, period: str) -> None:
 
     stale = set(changed) & set(warehouse.prepared_trips.values())
     if months := stale and sorted(stale & set(run.trip_months())):
-        pricing = periods_as_stored(warehouse, months, period)
-        ReportRun(run.data, warehouse, months, pricing).run(*FIGURE_STAGES)
+        refresh_months(run.data, warehouse, months, period)
     run.fill_gaps(*FIGURE_STAGES)
     if changed:
         followed.write(months=digests)

@@ -28,7 +28,7 @@ from routeledger.plans.inputs import (
 )
 from routeledger.plans.loading import current_trips
 from routeledger.plans.publishing import Publisher
-from routeledger.plans.stored_inputs import with_stored
+from routeledger.plans.stored_inputs import InputLog, with_stored
 from routeledger.plans.warehouse import Warehouse, months_of, with_month
 from routeledger.session import cached
 from routeledger.sources.dataset import Dataset
@@ -148,7 +148,9 @@ class ReportRun:
         prepared = prepare_trips(
             trips, *self.data.route_sheets, self.data["route_allocations"], self._period
         )
-        self._store(self.warehouse.prepared_trips, with_month(prepared))
+        table = self.warehouse.prepared_trips
+        self._store(table, with_month(prepared))
+        InputLog(self.warehouse).record(self._replaced[table.path], self.data.origins)
 
     def _plan_fact(self) -> None:
         daily = with_month(plan_fact_by_scope(self._prepared(), by=["tariff_period"]))

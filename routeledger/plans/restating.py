@@ -1,5 +1,6 @@
 """Bringing stored plan-fact figures up to date: daily, for a month, after revisions, or in full."""
 
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from itertools import batched
 from types import MappingProxyType
@@ -26,7 +27,7 @@ from routeledger.plans.revisions import (
     unrevised_sheets,
     upsert_route_rates,
 )
-from routeledger.plans.stored_inputs import with_stored
+from routeledger.plans.stored_inputs import InputLog, with_stored
 from routeledger.plans.warehouse import DAILY_FIGURES, Warehouse
 from routeledger.plans.workbook_loads import load_workbook_trips
 from routeledger.rules import DEFAULT_PERIOD
@@ -73,13 +74,34 @@ def compare_figures(old: DataFrame, new: DataFrame) -> DataFrame:
     )
 
 
-def periods_as_stored(warehouse: Warehouse, months: Sequence[str], period: str) -> dict[str, str]:
+def _periods_as_stored(warehouse: Warehouse, months: Sequence[str], period: str) -> dict[str, str]:
     """For each month, the tariff period that its stored figures have, or else `period`."""
     warehouse.daily_figures.create()
     stored = warehouse.daily_figures.read(months).groupBy("report_month")
     return dict.fromkeys(months, period) | dict(stored.agg(F.max("tariff_period")).collect())
 
 
+def refresh_months(
+    data: Dataset,
+    warehouse: Warehouse,
+    months: Sequence[str],
+    period: str,
+    trips: DataFrame | None = None,
+) -> None:
+    """Make the months' figures again, without undoing an earlier restatement.
+
+    Each month keeps its tariff period and the stored inputs that it was last prepared from.
+    `period` prices the months that are new.
+    """
+    log, by_inputs = InputLog(warehouse), defaultdict(list)
+    for month in months:
+        by_inputs[log[month] - data.origins].append(month)
+    for stored, alike in by_inputs.items():
+        inputs = with_stored(data, warehouse, sorted(stored))
+        pricing = _periods_as_stored(warehouse, alike, period)
+        ReportRun(inputs, warehouse, alike, pricing, trips).run(*FIGURE_STAGES)
+
+
 def morning_refresh(
     spark: SparkSession,
     data_dir: str,
@@ -89,8 +111,9 @@ def morning_refresh(
 ) -> DataFrame:
     """Load the new exports, restate the months whose trips changed, and show which days moved.
 
-    A month keeps the tariff period that it is stored with, and `period` prices new months. An
-    empty store is first filled from the input trips. If nothing is new, nothing is written.
+    A month keeps the tariff period and the stored inputs that made it, and `period` prices new
+    months. An empty store is first filled from the input trips. If nothing is new, nothing is
+    written.
     """
     warehouse = Warehouse(spark, store_dir)
     data = with_stored(Dataset(spark, data_dir), warehouse, stored)
@@ -103,9 +126,7 @@ def morning_refresh(
         lambda: merge_exports(data, warehouse),
     )
     with changed_trip_months(warehouse).working_off() as months:
-        if months:
-            pricing = periods_as_stored(warehouse, months, period)
-            ReportRun(data, warehouse, months, pricing, trips).run(*FIGURE_STAGES)
+        refresh_months(data, warehouse, months, period, trips)
     return as_doubles(compare_figures(old, _stored_figures(warehouse)))
 
 

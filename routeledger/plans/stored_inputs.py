@@ -1,6 +1,6 @@
 """Letting reports read what the loading jobs have stored, in place of input tables."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from routeledger.plans.revisions import revised_sheets
 from routeledger.plans.snapshot import database_copies
@@ -19,5 +19,28 @@ def with_stored(data: Dataset, warehouse: Warehouse, stored: Sequence[str]) -> D
         choices = ", ".join(STORED_INPUTS)
         raise ValueError(f"unknown stored inputs {sorted(unknown)}; choose from {choices}")
     for name in stored:
-        data = data.replacing(**STORED_INPUTS[name](warehouse))
+        data = data.replacing(name, **STORED_INPUTS[name](warehouse))
     return data
+
+
+class InputLog:
+    """Which stored inputs each month's trips were last prepared from.
+
+    A mark is added only when that changes, and its name holds the month, a number and the inputs.
+    """
+
+    def __init__(self, warehouse: Warehouse):
+        self._folder = warehouse.progress("prepared-from")
+        marks = sorted(name.split(".") for name in self._folder.names())
+        self._count = len(marks)
+        self._latest = {month: frozenset(stored) for month, _, *stored in marks}
+
+    def __getitem__(self, month: str) -> frozenset[str]:
+        return self._latest.get(month, frozenset())
+
+    def record(self, months: Iterable[str], stored: frozenset[str]) -> None:
+        for month in months:
+            if self[month] != stored:
+                self._folder.mark(".".join([month, f"{self._count:08}", *sorted(stored)]))
+                self._latest[month] = stored
+                self._count += 1

@@ -19,11 +19,15 @@ def _checked(name: str, rows: DataFrame) -> DataFrame:
 
 
 class Dataset:
-    """A folder of input tables. Each is checked against its declared schema when first used."""
+    """A folder of input tables. Each is checked against its declared schema when first used.
+
+    `origins` names the sources of the tables that stand in for the folder's own.
+    """
 
     def __init__(self, spark: SparkSession, data_dir: str):
         self.spark = spark
         self.data_dir = str(data_dir).rstrip("/")
+        self.origins: frozenset[str] = frozenset()
         self._tables: dict[str, DataFrame] = {}
 
     def __getitem__(self, name: str) -> DataFrame:
@@ -31,9 +35,10 @@ class Dataset:
             self._tables[name] = _checked(name, self._scan(name))
         return self._tables[name]
 
-    def replacing(self, **tables: DataFrame) -> "Dataset":
+    def replacing(self, *origins: str, **tables: DataFrame) -> "Dataset":
         """The same inputs, except that the given tables stand in for those of the folder."""
         other = Dataset(self.spark, self.data_dir)
+        other.origins = self.origins.union(origins)
         other._tables = self._tables | {name: _checked(name, rows) for name, rows in tables.items()}
         return other
 

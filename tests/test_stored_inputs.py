@@ -7,6 +7,7 @@ import pytest
 
 from routeledger import plans
 from routeledger.plans.snapshot import DATABASE_TABLES, store_database_copies
+from routeledger.plans.stored_inputs import InputLog
 from routeledger.plans.warehouse import Warehouse
 from routeledger.sources.dataset import Dataset
 from tests.example import EXAMPLE
@@ -84,6 +85,32 @@ def test_revised_lengths_places_and_a_new_period_reach_the_figures(spark, tmp_pa
             plans.restate_with_route_revisions(spark, data_dir, store_dir, periods=unusable)
 
 
+def test_a_refresh_prices_each_month_from_the_sheets_that_made_it(spark, tmp_path, store_dir):
+    inbox = [inbox_file("capacity_workbook", workbook({"Sheet1": [["20", 60]]}))]
+    trips = [trip("20", "31.3.2025"), trip("20", "1.4.2025")]
+    early, late = (
+        write_tables(tmp_path / str(n), **EXAMPLE | {"trips": trips * n, "inbox_files": inbox})
+        for n in (1, 2)
+    )
+    plans.restate_with_route_revisions(spark, early, store_dir, periods={"04_2025": SPRING})
+    plans.restate_one_month(spark, early, store_dir, "03_2025", SPRING)
+
+    report = plans.morning_refresh(spark, late, store_dir, SPRING)
+
+    assert rows_of(report.where("scope = 'ALL'"), "service_date", "fact_cost") == [
+        (date(2025, 3, 31), 2 * 5 * 3 * 50),
+        (date(2025, 4, 1), 2 * 5 * 3 * 60),
+    ]
+
+
+def test_the_input_log_gives_each_months_latest_entry(spark, store_dir):
+    warehouse = Warehouse(spark, store_dir)
+    for stored in [{"routes", "database"}, set(), {"routes"}] * 4:
+        InputLog(warehouse).record(["2025-04"], frozenset(stored))
+        log = InputLog(warehouse)
+        assert (log["2025-04"], log["2025-05"]) == (stored, set())
+
+
 def test_damage_follows_the_database_copies(spark, tmp_path, store_dir):
     emptied = dict.fromkeys(DATABASE_TABLES, [])
     data_dir = write_tables(tmp_path / "data", **EXAMPLE | emptied)
