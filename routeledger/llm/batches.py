@@ -3,6 +3,7 @@
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
@@ -18,6 +19,12 @@ def limit_batch_bytes(spark: SparkSession) -> None:
         spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
 
 
+def shared[T](spark: SparkSession, value: T) -> Callable[[], T]:
+    """Send a value to each executor once, with the code of its classes; call the result to get it."""
+    sent = spark.sparkContext.broadcast(cloudpickle.dumps(value))
+    return lambda: cloudpickle.loads(sent.value)
+
+
 def batched(make_function: Callable[[], Callable], result_type: str) -> Callable[..., Column]:
     """A column function that applies a Python function to the values of each row of a batch.
 

@@ -14,18 +14,29 @@ from routeledger.llm.inputs import (
     training_labels,
     trusted_documents,
 )
+from routeledger.llm.merkle import Manifest
 from routeledger.llm.packing import pack_documents, pieces_of
 from routeledger.llm.quality import KEEP_FROM_SCORE, score_quality
+from routeledger.llm.resampling import importance_ranks
 from routeledger.llm.secret_scan import PATTERN_KINDS, learn_identifiers, scan_secrets, span_list
 from routeledger.llm.simhash import near_duplicate_classes
 from routeledger.llm.token_counts import count_tokens
 from routeledger.llm.toxicity import learn_lexicon, score_toxicity
+from routeledger.llm.url_filter import ALLOW, BLOCK, judge_urls, rules_table
 
 TOXIC_FROM_SCORE = 0.5
 TOKEN_LIMIT = 512
 COUNTING_TOKENIZER = "byte_bpe_50k.json"
 PACKING_TOKENIZER = "word_bpe_49k.json"
 
+# The rules for addresses where no table of them is given: host, path and verdict.
+URL_RULES = (
+    ("net", "/", BLOCK),
+    ("example.net", "/en/", ALLOW),
+    ("example.com", "/de/", BLOCK),
+    ("org", "/fr/", ALLOW),
+)
+
 
 def _decisions(scores: DataFrame, threshold: float) -> DataFrame:
     predicted = (F.col("score") >= threshold).cast("int").alias("predicted")
@@ -115,6 +126,22 @@ def packed_pieces(
     return pieces_of(sequences).drop("ids")
 
 
+def document_proofs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's leaf in the Merkle manifest of the corpus, with its proof and the roots."""
+    return Manifest(read_table(spark, data_dir, "documents")).proofs()
+
+
+def resampling_ranks(spark: SparkSession, data_dir: str, target: str = "benchmark") -> DataFrame:
+    """How much each document is like the texts of a target table, and its rank if it is drawn."""
+    return importance_ranks(*(read_table(spark, data_dir, name) for name in ("documents", target)))
+
+
+def url_verdicts(spark: SparkSession, data_dir: str, rules_path: str | None = None) -> DataFrame:
+    """Whether each page is allowed, by the Parquet table at `rules_path` or else by `URL_RULES`."""
+    rules = spark.read.parquet(rules_path) if rules_path else rules_table(spark, URL_RULES)
+    return judge_urls(read_table(spark, data_dir, "pages"), rules)
+
+
 JOBS = {
     job.__name__: job
     for job in (
@@ -128,5 +155,8 @@ JOBS = {
         contamination_report,
         document_token_counts,
         packed_pieces,
+        document_proofs,
+        resampling_ranks,
+        url_verdicts,
     )
 }
