@@ -1,88 +1,35 @@
 """The main text of web pages, by the consensus of each host on where its articles are.
 
-One page can mislead: its comments may be longer than its article. But the pages of a host share
-a few templates. So each page scores its containers and votes for the path of the best, the votes
-are counted by host, and every page is then read again at its host's winning paths.
+One page can mislead: its comments may be longer than its article, and have no telling name. But
+the pages of a host share a few templates. So each page scores its containers and votes on their
+paths, the votes are counted by host, and every page is then read again with its host's advice:
+where the articles lie, which paths mostly lie beside them, and which notices recur within them.
 """
 
-from collections import Counter
-from collections.abc import Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from routeledger.llm.article import BESIDE, BEST, HostAdvice, Reading, main_text
 from routeledger.llm.batches import batched
 from routeledger.llm.documents import whole_text
-from routeledger.llm.markup import Block, Element, Page
 from routeledger.operators.joins import join_lookup
 from routeledger.session import materialize
 
-LEAST_VOTE_SHARE = 0.1
-
 _HOST = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#:]+)"
-_SHARE_PASSED_UP = 0.7
-_MOSTLY_LINKS = 0.7
-
-
-def _is_menu_line(block: Block) -> bool:
-    is_prose = block.element.in_article or block.element.block not in ("body", "div", "li", "td")
-    return block.link_share > _MOSTLY_LINKS and not is_prose
-
-
-def _standing(container: Element) -> float:
-    """How far a container's markup speaks for it. Inside furniture, only its name can."""
-    standing = 4 if container.tag == "article" else 1.4 if container.is_named_article else 1
-    return standing * 0.05 * container.is_named_article if container.furniture_depth else standing
-
-
-def best_path(page: Page) -> str | None:
-    """The path of the container with the most prose close beneath it, if any has prose."""
-    prose = Counter()
-    for block in page.blocks:
-        prose[block.element] += len(block.text) * (1 - block.link_share)
-    scores = Counter()
-    for element, amount in prose.items():
-        path = element.path
-        while path:
-            if container := page.containers.get(path):
-                if container.furniture_depth != element.furniture_depth:
-                    break
-                scores[path] += amount * _standing(container)
-                amount *= _SHARE_PASSED_UP
-            path = path.rpartition("/")[0]
-    return max(+scores, key=scores.get, default=None)
-
-
-def _text_at(page: Page, container: Element) -> str:
-    """The text of every element with the container's path, without the furniture inside it."""
-
-    def lies_in(block: Block, path: str) -> bool:
-        return (
-            f"{block.element.path}/".startswith(f"{path}/")
-            and block.element.furniture_depth == container.furniture_depth
-            and not _is_menu_line(block)
-        )
-
-    blocks = [block for block in page.blocks if lies_in(block, container.path)]
-    parent = container.path.rpartition("/")[0]
-    if blocks and "/" in parent and all(block.element.block != "h1" for block in blocks):
-        # Many templates set the headline just before the container of the paragraphs.
-        before = page.blocks[: page.blocks.index(blocks[0])]
-        blocks[:0] = [b for b in before if b.element.block == "h1" and lies_in(b, parent)][-1:]
-    return "\n".join(block.text for block in blocks)
+_VOTES = "array<struct<path string, place string, digest long, story long>>"
 
 
-def main_text(html: str, host_paths: Sequence[str] | None = None) -> tuple[str, str | None]:
-    """The text at the first of its host's paths where a page has any, and that path.
+@dataclass(frozen=True)
+class Consensus:
+    """A path matters to a host from `least_share` of its pages on. Rarer templates go by themselves.
 
-    A page that has none of these containers is read at its own best path.
+    To count as furniture or as a notice, a box must also be seen so on `least_pages`.
     """
-    page = Page(html)
-    paths = [path for path in host_paths or () if path in page.containers] or [best_path(page)]
-    for path in filter(None, paths):
-        if text := _text_at(page, page.containers[path]):
-            return text, path
-    return "", None
+
+    least_share: float = 0.1
+    least_pages: int = 3
 
 
 def _hosted(pages: DataFrame) -> DataFrame:
@@ -90,39 +37,74 @@ def _hosted(pages: DataFrame) -> DataFrame:
     return pages.select("page_id", "url", host.alias("host"), whole_text("html").alias("html"))
 
 
-def winning_paths(pages: DataFrame, least_share: float = LEAST_VOTE_SHARE) -> DataFrame:
-    """For each `host`, the `paths` that won at least `least_share` of its votes, best first.
+def _path_counts(pages: DataFrame) -> DataFrame:
+    """For each host and path: its pages by place, and the text that most `stories` have there."""
+
+    def pages_where(place: str) -> Column:
+        return F.sum(F.when(F.col("place") == place, F.col("pages")).otherwise(0)).alias(place)
+
+    vote = batched(lambda: lambda html: Reading(html).votes(), _VOTES)
+    votes = _hosted(pages).where("host IS NOT NULL").select("host", F.inline(vote("html")))
+    texts = votes.groupBy("host", "path", "place", "digest").agg(
+        F.count("*").alias("pages"), F.count_distinct("story").alias("stories")
+    )
+    return texts.groupBy("host", "path").agg(
+        F.sum("pages").alias("pages"),
+        pages_where(BEST),
+        pages_where(BESIDE),
+        F.max(F.struct("stories", "digest")).alias("commonest"),
+    )
+
 
-    A tie goes to the path that sorts first. Each task counts its own votes before the shuffle,
-    and a host has at most 1 / `least_share` winners, so it may have any number of pages.
+def host_advice(pages: DataFrame, consensus: Consensus = Consensus()) -> DataFrame:
+    """For each `host`: its winning `paths`, the paths `beside` them and its `notices`, all sorted.
+
+    Each task counts its own votes before the shuffle. No list is longer than the paths of an
+    average page divided by `least_share`, so a host may have any number of pages.
     """
-    vote = batched(lambda: lambda html: best_path(Page(html)), "string")
-    ballots = _hosted(pages).where("host IS NOT NULL").select("host", vote("html").alias("path"))
-    votes = materialize(ballots.groupBy("host", "path").count(), "path-votes").dropna()
-    turnout = votes.groupBy("host").agg(F.sum("count").alias("turnout"))
-    ranked = F.sort_array(F.collect_list(F.struct(-F.col("count"), "path")))
+
+    def is_frequent(count: str) -> Column:
+        return F.col(count) >= consensus.least_share * F.col("turnout")
+
+    def is_usual(count: str) -> Column:
+        is_majority = 2 * F.col(count) > F.col("pages")
+        return is_frequent(count) & is_majority & (F.col(count) >= consensus.least_pages)
+
+    def listed(column: str, condition: Column) -> Column:
+        return F.sort_array(F.collect_set(F.when(condition, F.col(column))))
+
+    counts = materialize(_path_counts(pages), "path-votes")
+    turnout = counts.groupBy("host").agg(F.sum(BEST).alias("turnout"))
     return (
-        join_lookup(votes, turnout, ["host"])
-        .where(F.col("count") >= least_share * F.col("turnout"))
+        join_lookup(counts, turnout, ["host"])
+        .where(is_frequent("pages"))
         .groupBy("host")
-        .agg(ranked["path"].alias("paths"))
+        .agg(
+            listed("path", is_frequent(BEST) & ~is_usual(BESIDE)).alias("paths"),
+            listed("path", is_usual(BESIDE)).alias("beside"),
+            listed("commonest.digest", is_usual("commonest.stories")).alias("notices"),
+        )
     )
 
 
-def extract_main_text(pages: DataFrame, least_share: float = LEAST_VOTE_SHARE) -> DataFrame:
+def extract_main_text(pages: DataFrame, consensus: Consensus = Consensus()) -> DataFrame:
     """For each row of `pages`: `page_id`, `url`, the main `text`, its `n_chars` and its `path`.
 
     Character references are decoded, white space in a block becomes one space, and blocks are
-    joined by line breaks. A page whose `html` is null or holds no article gives an empty text and
-    a null path. A page without a host is judged alone. Repeated rows each vote and each get a row,
-    ids may be null, and other columns are ignored.
+    joined by line breaks. Markup is read whole and to any depth. A page whose `html` is null or
+    holds no article gives an empty text and a null path, and of containers that score alike the
+    first wins. A page without a host is judged alone. Repeated rows each vote and each get a row,
+    ids may be null, other columns are ignored, and an empty table gives no rows.
 
-    Pages are not shuffled while the winners are small enough for Spark to broadcast. Beyond that
+    Pages are not shuffled while the advice is small enough for Spark to broadcast. Beyond that
     they are joined by host, and adaptive execution splits the busy hosts.
     """
-    winners = materialize(winning_paths(pages, least_share), "host-paths")
-    extract = batched(lambda: main_text, "text string, path string")
-    advised = _hosted(pages).join(winners, "host", "left")
-    return advised.withColumn("main", extract("html", "paths")).selectExpr(
+
+    def read(html: str, *advice: list | None) -> tuple[str, str | None]:
+        return main_text(html, HostAdvice(*(listed or () for listed in advice)))
+
+    advice = materialize(host_advice(pages, consensus), "host-advice")
+    main = batched(lambda: read, "text string, path string")("html", *HostAdvice._fields)
+    return _hosted(pages).join(advice, "host", "left").withColumn("main", main).selectExpr(
         "page_id", "url", "main.text", "bigint(length(main.text)) AS n_chars", "main.path"
     )

@@ -1,26 +1,28 @@
-"""Cutting one page's markup into blocks of text, each with the path of its element.
+"""Cutting one page's markup into a tree of block elements, and the blocks of text in them.
 
 A path names the block elements from the body down, each by its tag and classes. Digits are left
-out of the classes, so that the pages of one template share their paths. Furniture is what
-surrounds an article: menus, headers, footers, sidebars, notices, adverts, forms and comments.
+out of the classes, so that the pages of one template share their paths.
 """
 
 import re
-import sys
 import zlib
 from collections import defaultdict
+from collections.abc import Iterator
+from dataclasses import dataclass, field
 from html import unescape
 from typing import NamedTuple
 
 # HTML elements by the part that they play.
-_CONTAINERS = frozenset("article center div main section td".split())
-_PARAGRAPHS = frozenset("h1 h2 h3 h4 h5 h6 p".split())
-_FURNITURE = frozenset("aside dialog footer form header menu nav".split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+CONTAINERS = frozenset("article body center div form main section td".split())
+MARGINS = frozenset("aside dialog footer header menu nav".split())
+_PARAGRAPHS = HEADINGS | {"p"}
 _OTHER_BLOCKS = frozenset(
     "address blockquote caption dd details dl dt fieldset figcaption figure hgroup li ol pre"
     " summary table th tr ul".split()
 )
-_BLOCKS = _CONTAINERS | _PARAGRAPHS | _FURNITURE | _OTHER_BLOCKS
+_BLOCKS = (CONTAINERS | MARGINS | _PARAGRAPHS | _OTHER_BLOCKS) - {"body"}
+_CONTROLS = frozenset("button input select".split())
 _UNREAD = frozenset("audio button canvas object select svg template video".split())
 _WITHOUT_CONTENT = frozenset(
     "area base body col embed head html img input link meta param source track wbr".split()
@@ -33,14 +35,6 @@ _ENDS_OPEN = {
     "th": ("td", "th"),
     "tr": ("td", "th", "tr"),
 }
-# Words in a class, id or role that mark furniture, and those that mark an article.
-_FURNITURE_WORDS = frozenset(
-    "ad ads advert advertisement advertising adverts alert banner breadcrumb breadcrumbs comment"
-    " comments complementary consent contentinfo cookie cookies footer masthead menu modal nav"
-    " navbar navigation newsletter notice pagination popup promo related replies share sharing"
-    " sidebar social sponsor sponsored subscribe toolbar widget".split()
-)
-_ARTICLE_WORDS = frozenset("article content entry main post story".split())
 
 _MARKUP = re.compile(
     r"""<(?:
@@ -56,79 +50,79 @@ _MARKUP = re.compile(
 _ATTRIBUTE = re.compile(r"""([\w-]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _STATE_OR_TOPIC = re.compile(r"(?<!\S)(?:has|is|no|with|tag|category)[-_]\S*")
-_NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _NOT_IN_PATH = re.compile(r"[\d/]+")
 _LONG_NUMBER = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
-_NAMED_DEPTH = 64
+_HIDDEN_INPUT = re.compile(r"""type\s*=\s*["']?hidden""", re.IGNORECASE)
 _LONGEST_STEP = 80
+_LONGEST_PATH = 240
+
 
+@dataclass(eq=False, repr=False)
+class Element:
+    """A block element, which holds the page's blocks from `first` to before `end`.
 
-class Element(NamedTuple):
-    """An open element. An inline one takes all but its tag and flags from the block around it."""
+    The figures from `chars` on are totals of all that it holds. `prose` counts the characters
+    outside links, and `digest` stands for the text.
+    """
 
     tag: str = "body"
-    block: str = "body"
     path: str = "body"
-    depth: int = 0
-    furniture_depth: int = 0
-    is_named_article: bool = False
+    parent: "Element | None" = None
+    attributes: dict[str, str] = field(default_factory=dict)
     in_article: bool = False
-    in_link: bool = False
-    is_unread: bool = False
+    first: int = 0
+    end: int = 0
+    chars: int = 0
+    prose: int = 0
+    controls: int = 0
+    headlines: int = 0
+    digest: int = 0
+
+    def upwards(self) -> Iterator["Element"]:
+        """The element itself and all those around it."""
+        element = self
+        while element:
+            yield element
+            element = element.parent
 
 
 class Block(NamedTuple):
     text: str
-    link_share: float
+    prose: int
     element: Element
 
 
+class _OpenTag(NamedTuple):
+    tag: str
+    element: Element
+    in_link: bool = False
+    is_unread: bool = False
+
+
 def _decoded(text: str) -> str:
     """Python refuses numbers of thousands of digits. Eight already lie past the last code point."""
     return unescape(_LONG_NUMBER.sub(r"&#\1", text) if "&#" in text else text)
 
 
-def _step(tag: str, classes: str) -> str:
-    """An element's name in a path. A long one becomes a checksum, as all beneath it repeat it."""
+def _shortened(name: str, longest: int) -> str:
+    """A long part of a path becomes a checksum, since everything beneath it repeats it."""
+    return name if len(name) <= longest else f"~{zlib.crc32(name.encode()):08x}"
+
+
+def _child_path(parent: Element, tag: str, classes: str) -> str:
     step = ".".join([tag, *sorted(set(_NOT_IN_PATH.sub("", classes).split()))]) if classes else tag
-    return step if len(step) <= _LONGEST_STEP else f"{tag}.{zlib.crc32(step.encode()):08x}"
-
-
-def _child(parent: Element, tag: str, markup: str) -> Element:
-    classes, words, is_unread = "", {tag}, parent.is_unread or tag in _UNREAD
-    if markup:
-        values = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(markup)}
-        classes = _STATE_OR_TOPIC.sub("", values.get("class", ""))
-        names = f"{classes} {values.get('id', '')} {values.get('role', '')}"
-        words.update(map(str.lower, _NAME_WORD.findall(names)))
-        is_unread |= "hidden" in values or bool(_INVISIBLE.search(values.get("style", "")))
-    is_furniture = not _FURNITURE_WORDS.isdisjoint(words)
-    if tag not in _BLOCKS:
-        is_unread |= is_furniture and parent.block != "pre"
-        return parent._replace(tag=tag, in_link=parent.in_link or tag == "a", is_unread=is_unread)
-
-    is_named_article = not is_furniture and not _ARTICLE_WORDS.isdisjoint(words)
-    if "header" in words:
-        # An article's own header holds its headline.
-        is_furniture |= not parent.in_article
-    else:
-        is_furniture |= tag in _FURNITURE
-    path = f"{parent.path}/{_step(tag, classes)}" if parent.depth < _NAMED_DEPTH else parent.path
-    return Element(
-        tag=tag,
-        block=tag,
-        path=sys.intern(path),
-        depth=parent.depth + 1,
-        furniture_depth=parent.depth + 1 if is_furniture else parent.furniture_depth,
-        is_named_article=is_named_article,
-        in_article=parent.in_article or tag in ("article", "main"),
-        in_link=parent.in_link,
-        is_unread=is_unread,
-    )
+    return f"{_shortened(parent.path, _LONGEST_PATH)}/{_shortened(step, _LONGEST_STEP)}"
+
+
+def _attributes(markup: str) -> dict[str, str]:
+    values = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(markup)}
+    if "class" in values:
+        values["class"] = _STATE_OR_TOPIC.sub("", values["class"])
+    return values
 
 
 class Page:
-    """A page's `blocks` in order, and its `containers`: the first element of each path.
+    """A page's `blocks` and block `elements`, both in order. The first element is the body.
 
     Any text is accepted. Tags left open are closed where a browser would close them, and end tags
     that close nothing are ignored. A script, style or title that closes itself, as in XHTML and
@@ -137,8 +131,8 @@ class Page:
 
     def __init__(self, html: str):
         self.blocks: list[Block] = []
-        self.containers = {"body": Element()}
-        self._open = [Element()]
+        self.elements = [Element()]
+        self._open = [_OpenTag("body", self.elements[0])]
         self._places = defaultdict(list)
         self._pieces: list[str] = []
         self._linked = 0
@@ -153,6 +147,8 @@ class Page:
                 self._start(markup["tag"].lower(), markup["attributes"])
         self._read(html[position:])
         self._finish_block()
+        self._close_down_to(1)
+        self.elements[0].end = len(self.blocks)
 
     def _read(self, text: str) -> None:
         if text and not self._open[-1].is_unread:
@@ -161,37 +157,58 @@ class Page:
                 self._linked += len(self._pieces[-1].strip())
 
     def _finish_block(self) -> None:
-        if self._pieces:
-            if text := " ".join("".join(self._pieces).split()):
-                self.blocks.append(Block(text, min(self._linked / len(text), 1), self._open[-1]))
-            self._pieces, self._linked = [], 0
-
-    def _start(self, tag: str, attributes: str) -> None:
+        if text := self._pieces and " ".join("".join(self._pieces).split()):
+            element, prose = self._open[-1].element, max(len(text) - self._linked, 0)
+            self.blocks.append(Block(text, prose, element))
+            element.chars += len(text)
+            element.prose += prose
+            element.headlines += element.tag == "h1"
+            element.digest += zlib.crc32(text.encode())
+        self._pieces, self._linked = [], 0
+
+    def _start(self, tag: str, markup: str) -> None:
+        if tag in _CONTROLS and not _HIDDEN_INPUT.search(markup):
+            self._open[-1].element.controls += 1
         if tag in ("br", "hr"):
             self._finish_block()
         elif tag in _BLOCKS:
             self._finish_block()
             ended = _ENDS_OPEN.get(tag, ())
-            while (block := self._open[-1].block) in _PARAGRAPHS or block in ended:
+            while (block := self._open[-1].element.tag) in _PARAGRAPHS or block in ended:
                 self._end(block)
-            self._push(tag, attributes)
-        elif tag not in _WITHOUT_CONTENT and (tag == "a" or not attributes.endswith("/")):
-            self._push(tag, attributes)
-
-    def _push(self, tag: str, attributes: str) -> None:
-        element = _child(self._open[-1], tag, attributes)
+            self._push(tag, markup)
+        elif tag not in _WITHOUT_CONTENT and (tag == "a" or not markup.endswith("/")):
+            self._push(tag, markup)
+
+    def _push(self, tag: str, markup: str) -> None:
+        _, element, in_link, is_unread = self._open[-1]
+        values = _attributes(markup) if markup else {}
+        is_unread |= tag in _UNREAD or "hidden" in values
+        is_unread |= "style" in values and bool(_INVISIBLE.search(values["style"]))
+        if tag in _BLOCKS:
+            path = _child_path(element, tag, values.get("class", ""))
+            in_article = element.in_article or tag in ("article", "main")
+            element = Element(tag, path, element, values, in_article, first=len(self.blocks))
+            self.elements.append(element)
         self._places[tag].append(len(self._open))
-        self._open.append(element)
-        if tag in _CONTAINERS:
-            self.containers.setdefault(element.path, element)
+        self._open.append(_OpenTag(tag, element, in_link or tag == "a", is_unread))
 
     def _end(self, tag: str) -> None:
         if tag in _BLOCKS:
             self._finish_block()
-        if not self._places[tag]:
-            return
-        place = self._places[tag][-1]
-        closed = self._open[place]
-        if tag in _BLOCKS or closed.is_unread or closed.depth == self._open[-1].depth:
-            while len(self._open) > place:
-                self._places[self._open.pop().tag].pop()
+        if self._places[tag]:
+            closed = self._open[place := self._places[tag][-1]]
+            if tag in _BLOCKS or closed.is_unread or closed.element is self._open[-1].element:
+                self._close_down_to(place)
+
+    def _close_down_to(self, place: int) -> None:
+        while len(self._open) > place:
+            tag, element, *_ = self._open.pop()
+            self._places[tag].pop()
+            if tag in _BLOCKS:
+                element.end, parent = len(self.blocks), element.parent
+                parent.chars += element.chars
+                parent.prose += element.prose
+                parent.controls += element.controls
+                parent.headlines += element.headlines
+                parent.digest += element.digest
