@@ -18,7 +18,14 @@ from routeledger.llm.merkle import Manifest
 from routeledger.llm.packing import pack_documents, pieces_of
 from routeledger.llm.quality import KEEP_FROM_SCORE, score_quality
 from routeledger.llm.resampling import importance_ranks
-from routeledger.llm.secret_scan import PATTERN_KINDS, learn_identifiers, scan_secrets, span_list
+from routeledger.llm.secret_scan import (
+    DICTIONARY_PARTS,
+    PATTERN_KINDS,
+    Sensitivity,
+    learn_identifiers,
+    scan_secrets,
+    span_list,
+)
 from routeledger.llm.simhash import near_duplicate_classes
 from routeledger.llm.token_counts import count_tokens
 from routeledger.llm.toxicity import learn_lexicon, score_toxicity
@@ -77,14 +84,20 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return extract_main_text(read_table(spark, data_dir, "pages"))
 
 
-def secret_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def secret_report(
+    spark: SparkSession,
+    data_dir: str,
+    least_length: int = Sensitivity.least_length,
+    dictionary_parts: int = DICTIONARY_PARTS,
+) -> DataFrame:
     """For each document: the secrets of each pattern, a digest of their spans, and all spans."""
 
     def spans_of(*kinds: str) -> Column:
         return F.filter("spans", lambda span: span.kind.isin(*kinds))
 
-    docs = read_table(spark, data_dir, "documents")
-    return scan_secrets(docs, learn_identifiers(docs)).select(
+    docs, sensitivity = read_table(spark, data_dir, "documents"), Sensitivity(least_length)
+    identifiers = learn_identifiers(docs, dictionary_parts, sensitivity)
+    return scan_secrets(docs, identifiers, sensitivity).select(
         "doc_id",
         *(F.size(spans_of(kind)).cast("long").alias(f"n_{kind}") for kind in PATTERN_KINDS),
         F.sha2(span_list(spans_of(*PATTERN_KINDS)), 256).alias("base_sha256"),

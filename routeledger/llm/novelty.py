@@ -1,21 +1,21 @@
 """Telling random strings from names by how badly they compress.
 
 Zstandard is primed with a dictionary of identifiers and shown the text around a string. A name is
-made of parts that it has already seen, and adds few bytes. A key adds as many as its alphabet
-allows, or more.
+made of parts that it has already seen, and adds few bytes. How many a key adds depends on its
+length, its alphabet and the text around it, so the bar is set anew for every string: random ones of
+the same length and alphabet are measured in its place.
 """
 
-import math
 import re
+import statistics
+import string
 from collections.abc import Iterator, Sequence
+from hashlib import shake_128
 
 import zstandard
 
-# Words after which a string may be a secret.
-SENSITIVE_WORDS = (
-    "apikey", "auth", "authorization", "bearer", "credential", "credentials", "key", "passphrase",
-    "passwd", "password", "pwd", "secret", "signature", "token",
-)
+from routeledger.llm.candidates import SENSITIVE_WORDS, Candidate, is_sensitive, name_parts
+
 # Words of which identifiers and placeholders are commonly made.
 COMMON_IDENTIFIERS = tuple(
     """access account address admin algorithm application argument attribute authentication bucket
@@ -32,91 +32,69 @@ COMMON_IDENTIFIERS = tuple(
     0123456789 1234567890 abcdefghijklmnopqrstuvwxyz""".split()
 )
 
-_CANDIDATE = re.compile(
-    r"""(?<=["'])[!#-&*+\--9<-Z^-z~]{12,}(?=["'])|[\w+/-][\w+/.-]{14,}[\w+/-]={0,2}""", re.ASCII
-)
-_NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
-_CHARACTER_KINDS = {re.compile("[a-z]"): 26, re.compile("[A-Z]"): 26, re.compile("[0-9]"): 10}
+_ALPHABETS = (string.ascii_lowercase, string.ascii_uppercase, string.digits)
 _HEX = re.compile(r"[0-9a-f-]+|[0-9A-F-]+")
-_DOTTED_NAME = re.compile(r"[A-Za-z_]+\d*(?:\.[A-Za-z_]+\d*)+")
-_WORDS_AND_SIGNS = re.compile(r"(?:[A-Za-z]++\d{0,3}+(?![A-Za-z\d])|[_./-])++")
+_WORD_OR_NUMBER = re.compile(r"[A-Z]?[a-z_./-]{1,19}|[A-Z_./-]{1,19}|[\d_./-]{1,19}")
+_SIGNS = re.compile(r"[\W_]+")
+_RUN = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])|\d+")
+# The log odds that a letter comes from a word rather than by chance, for four classes of letters.
+_LETTER_ODDS = {"aeinorst": 0.75, "cdfghlmpuy": -0.3, "bkvw": -1.0, "jqxz": -2.0}
 _VOWEL = re.compile("[aeiouy]")
-_BEFORE_VALUE = re.compile(r"""([\w-]+)["'\]]*\s*(?:[:=]+>?|\sis\s)?\s*["']?\Z""", re.ASCII)
-_LEAST_SHARE_IN_WORDS = 0.7
-_LEAST_VOWEL_SHARE = 0.25
-_SENSITIVE_REACH = 40
-_SURROUNDINGS = 256
-
-
-def _name_parts(text: str) -> Iterator[str]:
-    return map(str.lower, _NAME_PART.findall(text))
 
+_SURROUNDINGS = 256
+_TRIALS = 6
+_STANDARD_DEVIATIONS = 3
+# A string that is not words may be a key behind a well-known prefix, or among the fixed fields of a
+# key file. It needs only this share of the new bytes, or this many if they are at least half.
+_SHARE_OF_A_KEY = 0.8
+_BYTES_OF_A_KEY = 24
 
-def _could_be_random(string: str) -> bool:
-    kinds = sum(bool(kind.search(string, 1)) for kind in _CHARACTER_KINDS)
-    return kinds > 1 and not _DOTTED_NAME.fullmatch(string)
 
+def _reads_as_words(text: str) -> bool:
+    """Whether a string has the long runs, the vowels and the common letters of a name or a phrase.
 
-def _reads_as_words(string: str) -> bool:
-    """Whether most of a string is parts that could be spoken, as in a name or a passphrase."""
-    spoken = "".join(part for part in _name_parts(string) if len(part) > 3 and _VOWEL.search(part))
+    A random string of mixed characters changes between their kinds all the time, so the more parts
+    a string has while they stay long, the less its letters need to prove.
+    """
+    runs, letters = _RUN.findall(text), "".join(name_parts(text))
+    size = sum(map(len, runs))
+    odds = sum(weight * sum(map(letters.count, kind)) for kind, weight in _LETTER_ODDS.items())
+    odds += sum(2.5 if len(run) > 2 and _VOWEL.search(run.lower()) else -1 for run in runs[1:])
     return (
-        bool(_WORDS_AND_SIGNS.fullmatch(string))
-        and len(spoken) >= _LEAST_SHARE_IN_WORDS * sum(map(str.isalnum, string))
-        and len(_VOWEL.findall(spoken)) >= _LEAST_VOWEL_SHARE * len(spoken)
+        len(letters) >= 0.7 * size > 0
+        and size >= 3 * len(runs) - 2 * len(_SIGNS.findall(text))
+        and len(_VOWEL.findall(letters)) >= 0.15 * len(letters)
+        and odds >= -1
     )
 
 
-def _has_sensitive_part(text: str) -> bool:
-    return any(part in SENSITIVE_WORDS for part in _name_parts(text))
-
+def _is_plain_name(payload: str) -> bool:
+    """Whether words are joined by signs, as in a variable or a path, or speak of a secret."""
+    return bool(_SIGNS.search(payload)) or is_sensitive(payload)
 
-def _is_sensitive(lead: str, string: str) -> bool:
-    if not _has_sensitive_part(lead):
-        return False
-    name = _BEFORE_VALUE.search(lead)
-    return bool(name and _has_sensitive_part(name[1])) or not _reads_as_words(string)
 
-
-def candidates(text: str) -> Iterator[re.Match]:
-    """Long strings of mixed characters soon after a sensitive word.
-
-    Code is full of names near such words, so a string that reads as words counts only as the very
-    value of one. A candidate also vouches for a string on the next line, as in an armoured key.
-    """
-    previous_end = None
-    for match in _CANDIDATE.finditer(text):
-        start = match.start()
-        lead = text[max(start - _SENSITIVE_REACH, 0) : start]
-        continues = previous_end in (start - 1, start - 2) and lead.endswith("\n")
-        if (continues or _is_sensitive(lead, match[0])) and _could_be_random(match[0]):
-            previous_end = match.end()
-            yield match
-
-
-def _surroundings(match: re.Match) -> str:
+def surroundings(text: str, candidate: Candidate) -> str:
     """The text after and before a string. Its copies are left out, or it would explain itself."""
-    text, (start, end) = match.string, match.span()
-    reach = _SURROUNDINGS + end - start
-    before = text[max(start - reach, 0) : start].rpartition(match[0])[2][-_SURROUNDINGS:]
-    after = text[end : end + reach].partition(match[0])[0][:_SURROUNDINGS]
+    start, end, _ = candidate
+    own, reach = text[start:end], _SURROUNDINGS + end - start
+    before = text[max(start - reach, 0) : start].rpartition(own)[2][-_SURROUNDINGS:]
+    after = text[end : end + reach].partition(own)[0][:_SURROUNDINGS]
     return f"{after}\n{before}"
 
 
-def surrounding_identifiers(text: str) -> list[str]:
-    """The distinct parts of the names around a text's candidates, never of the candidates."""
-    plain = (_CANDIDATE.sub(" ", _surroundings(match)) for match in candidates(text))
-    return sorted({part for near in plain for part in _name_parts(near) if 4 <= len(part) <= 24})
-
-
-def _bits_per_character(string: str) -> float:
-    if _HEX.fullmatch(string):
-        return 4
-    return math.log2(sum(size for kind, size in _CHARACTER_KINDS.items() if kind.search(string)))
+def _random_likes(payload: str) -> Iterator[bytes]:
+    """Random strings of the same length and alphabet, which are the same in every run."""
+    used = set(payload)
+    kinds = (set(kind) for kind in _ALPHABETS if not used.isdisjoint(kind))
+    alphabet = used.union(*kinds)
+    if _HEX.fullmatch(payload):
+        alphabet &= used.union(string.hexdigits)
+    table = ("".join(sorted(alphabet)).encode() * 256)[:256]
+    return (shake_128(bytes([n])).digest(len(payload)).translate(table) for n in range(_TRIALS))
 
 
 class NoveltyMeter:
-    """Gives a candidate's marginal compressed size, as a share of a random string's entropy."""
+    """Gives a candidate's marginal compressed size as a share of the least that a key would have."""
 
     def __init__(self, identifiers: Sequence[str] = ()):
         words = dict.fromkeys([*identifiers, *COMMON_IDENTIFIERS, *SENSITIVE_WORDS])
@@ -137,10 +115,22 @@ class NoveltyMeter:
             dict_data=dictionary, compression_params=settings
         )
 
-    def _size(self, text: str) -> int:
-        return len(self._compressor.compress(text.encode()))
-
-    def __call__(self, candidate: re.Match) -> float:
-        string, context = candidate[0], _surroundings(candidate)
-        marginal_bytes = self._size(context + string) - self._size(context)
-        return 8 * marginal_bytes / (len(string) * _bits_per_character(string))
+    def __call__(self, text: str, candidate: Candidate) -> float:
+        """Code and prose are full of names and numbers near sensitive words, so these count only
+        as the very value of one, and plain names not even then.
+        """
+        payload, context = candidate.payload(text), surroundings(text, candidate).encode()
+        is_words = _reads_as_words(payload)
+        if is_words and (not candidate.is_value or _is_plain_name(payload)):
+            return 0.0
+        if not candidate.is_value and _WORD_OR_NUMBER.fullmatch(payload):
+            return 0.0
+        known = len(self._compressor.compress(context))
+        own, *trials = (
+            len(self._compressor.compress(context + added)) - known
+            for added in (payload.encode(), *_random_likes(payload))
+        )
+        least = statistics.fmean(trials) - _STANDARD_DEVIATIONS * statistics.stdev(trials)
+        if not is_words:
+            least = min(least * _SHARE_OF_A_KEY, max(_BYTES_OF_A_KEY, least / 2))
+        return own / max(least, 1)

@@ -1,27 +1,24 @@
 """Finding and removing passwords, keys and tokens.
 
-Three patterns catch the well-known shapes. Beyond them, a string that follows a sensitive word is
+Three patterns catch the well-known shapes. Beyond them, a string in a sensitive place is
 reported if it is as hard to compress as a random one (see `novelty`).
 """
 
 import re
 from collections.abc import Callable, Iterator, Sequence
+from dataclasses import dataclass
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from routeledger.llm.batches import batched
+from routeledger.llm.candidates import CandidateFinder, name_parts
 from routeledger.llm.documents import valid_text, whole_text
-from routeledger.llm.novelty import (
-    SENSITIVE_WORDS,
-    NoveltyMeter,
-    candidates,
-    surrounding_identifiers,
-)
+from routeledger.llm.novelty import NoveltyMeter, surroundings
 
 PATTERN_KINDS = ("assign", "access", "hex")
-LEAST_NOVELTY = 1.0
+DICTIONARY_PARTS = 2_000
 PLACEHOLDER = "[REDACTED]"
 
 _KINDS = (*PATTERN_KINDS, "novel")
@@ -29,6 +26,7 @@ _ASSIGNMENT = re.compile(
     r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
     re.IGNORECASE | re.ASCII,
 )
+_ASSIGNED_WORDS = ("passw", "secret", "token", "key")
 _SHORTEST_ASSIGNED = 6
 _BARE_SECRETS = {"access": re.compile(r"AKIA[A-Z0-9]{16,}"), "hex": re.compile(r"[0-9a-f]{24,}")}
 
@@ -45,9 +43,16 @@ class Span(NamedTuple):
     novelty: float | None = None
 
 
-def _has_sensitive_word(text: str) -> bool:
-    lowered = text.lower()
-    return any(word in lowered for word in SENSITIVE_WORDS)
+@dataclass(frozen=True)
+class Sensitivity:
+    """Strings of `least_length` or more are measured, and reported from `least_novelty` on.
+
+    A novelty of 1 lies just under the spread of random strings. Much under 12 characters, words
+    compress no better than keys do.
+    """
+
+    least_length: int = 12
+    least_novelty: float = 1.0
 
 
 def _bare_spans(text: str) -> Iterator[Span]:
@@ -57,45 +62,45 @@ def _bare_spans(text: str) -> Iterator[Span]:
 
 
 def _assigned_spans(text: str) -> Iterator[Span]:
-    for match in _ASSIGNMENT.finditer(text):
-        if len(match[2]) >= _SHORTEST_ASSIGNED:
-            yield Span("assign", *match.span(), match.start(2))
-
-
-def _novel_spans(text: str, known: Sequence[Span], meter: NoveltyMeter) -> Iterator[Span]:
-    """The candidates that the known spans do not wholly cover, each with its novelty."""
-    covered = bytearray(len(text))
-    for span in known:
-        covered[span.start : span.end] = b"\1" * (span.end - span.start)
-    for match in candidates(text):
-        if 0 in covered[match.start() : match.end()]:
-            yield Span("novel", *match.span(), match.start(), meter(match))
+    lowered = text.lower()
+    if any(word in lowered for word in _ASSIGNED_WORDS):
+        for match in _ASSIGNMENT.finditer(text):
+            if len(match[2]) >= _SHORTEST_ASSIGNED:
+                yield Span("assign", *match.span(), match.start(2))
 
 
 def secret_finder(
-    identifiers: Sequence[str] = (), least_novelty: float = LEAST_NOVELTY
+    identifiers: Sequence[str] = (), sensitivity: Sensitivity = Sensitivity()
 ) -> Callable[[str], list[Span]]:
     """A function from a text to its spans, by start and then by kind."""
-    meter = NoveltyMeter(identifiers)
+    candidates, novelty_of = CandidateFinder(sensitivity.least_length), NoveltyMeter(identifiers)
 
     def find(text: str) -> list[Span]:
-        spans = list(_bare_spans(text))
-        if _has_sensitive_word(text):
-            spans += _assigned_spans(text)
-            spans += [s for s in _novel_spans(text, spans, meter) if s.novelty >= least_novelty]
+        spans, covered = [*_bare_spans(text), *_assigned_spans(text)], bytearray(len(text))
+        for span in spans:
+            covered[span.start : span.end] = b"\1" * (span.end - span.start)
+        for each in candidates(text):
+            novelty = 0 in covered[each.start : each.end] and novelty_of(text, each)
+            if novelty and novelty >= sensitivity.least_novelty:
+                spans.append(Span("novel", each.start, each.end, each.start, novelty))
         return sorted(spans, key=lambda span: (span.start, _KINDS.index(span.kind)))
 
     return find
 
 
-def learn_identifiers(docs: DataFrame, size: int = 2_000) -> list[str]:
+def learn_identifiers(
+    docs: DataFrame, size: int = DICTIONARY_PARTS, sensitivity: Sensitivity = Sensitivity()
+) -> list[str]:
     """The `size` name parts that stand near candidates in the most documents, commonest last.
 
-    They teach the scanner a corpus's own vocabulary. Every document is counted.
+    They teach the scanner a corpus's own vocabulary, never the candidates themselves. Every
+    document is counted, ties go by spelling, and an empty table teaches nothing.
     """
+    candidates = CandidateFinder(sensitivity.least_length)
 
     def parts_of(text: str) -> list[str]:
-        return surrounding_identifiers(text) if _has_sensitive_word(text) else []
+        plain = (candidates.strings.sub(" ", surroundings(text, each)) for each in candidates(text))
+        return list({part for near in plain for part in name_parts(near) if 4 <= len(part) <= 24})
 
     parts = batched(lambda: parts_of, "array<string>")(whole_text())
     counts = docs.select(F.explode(parts).alias("part")).groupBy("part").count().where("count > 1")
@@ -104,15 +109,16 @@ def learn_identifiers(docs: DataFrame, size: int = 2_000) -> list[str]:
 
 
 def scan_secrets(
-    docs: DataFrame, identifiers: Sequence[str] = (), least_novelty: float = LEAST_NOVELTY
+    docs: DataFrame, identifiers: Sequence[str] = (), sensitivity: Sensitivity = Sensitivity()
 ) -> DataFrame:
     """For each row its `doc_id` and the `spans` of the secrets in its whole text.
 
-    Spans of one kind never overlap, but those of different kinds may. A null or empty text has
-    none. Repeated rows and rows without an id are scanned like any other, and other columns are
-    ignored. Nothing is shuffled.
+    Spans of one kind never overlap, but those of different kinds may. A key that is wrapped over
+    lines is one span. A null or empty text has none. Repeated rows and rows without an id are
+    scanned like any other, other columns are ignored, and an empty table gives no rows. Nothing is
+    shuffled.
     """
-    find = batched(lambda: secret_finder(identifiers, least_novelty), _SPANS)
+    find = batched(lambda: secret_finder(identifiers, sensitivity), _SPANS)
     return docs.select("doc_id", find(whole_text()).alias("spans"))
 
 
@@ -126,17 +132,17 @@ def _redacted(text: str, spans: Sequence[Span]) -> str:
 
 
 def redact_secrets(
-    docs: DataFrame, identifiers: Sequence[str] = (), least_novelty: float = LEAST_NOVELTY
+    docs: DataFrame, identifiers: Sequence[str] = (), sensitivity: Sensitivity = Sensitivity()
 ) -> DataFrame:
     """Every row, with the value of each secret in its `text` replaced by `PLACEHOLDER`.
 
     Overlapping secrets become one placeholder. A text without any, a null one too, stays as it
     is, except that bytes that are not UTF-8 become U+FFFD. `n_chars`, if there is such a column,
-    becomes the text's length; no other column changes.
+    becomes the text's length; no other column changes. Repeats stay, and so does an empty table.
     """
 
     def make_redactor() -> Callable[[str | None], str | None]:
-        find = secret_finder(identifiers, least_novelty)
+        find = secret_finder(identifiers, sensitivity)
         return lambda text: text and _redacted(text, find(text))
 
     clean = docs.withColumn("text", batched(make_redactor, "string")(valid_text()))

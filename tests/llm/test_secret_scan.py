@@ -1,9 +1,13 @@
 """Secret scans. Every key and password is made up for the test, most by a random generator."""
 
+import base64
 import hashlib
 import random
 import re
 import string
+import textwrap
+import time
+from itertools import product
 
 import pytest
 from hypothesis import given, settings
@@ -11,6 +15,7 @@ from hypothesis import strategies as st
 
 from routeledger.llm.jobs import secret_report
 from routeledger.llm.secret_scan import (
+    Sensitivity,
     learn_identifiers,
     redact_secrets,
     scan_secrets,
@@ -93,7 +98,85 @@ def test_context_decides_and_a_copy_does_not_hide_a_key():
     key, more = made_up_key(1, 64), made_up_key(2, 64)
     assert novel_strings(f"the video is called {key}") == []
     assert novel_strings(f"Bearer {key} and again Bearer {key}") == [key, key]
-    assert novel_strings(f"BEGIN MADE-UP KEY\n{key}\n{more}\nEND") == [key, more]
+    assert novel_strings(f"BEGIN MADE-UP KEY\n{key}\n{more}\nEND") == [f"{key}\n{more}"]
+
+
+@pytest.mark.parametrize(
+    "place",
+    [
+        "Authorization: Bearer {}",
+        "auth_key = {}",
+        "SECRETKEY={}",
+        "accesskey={}",
+        "privatekey: {}",
+        "export DB_PASS={}",
+        "api_keys = ['{}']",
+        "tokens:\n  - {}",
+        "postgres://admin:{}@host/db",
+        "<password>{}</password>",
+        "signing_key: str =" + " " * 45 + "'{}'",
+    ],
+)
+def test_keys_of_any_alphabet_and_length_are_found_in_any_form(place):
+    alphabets = [string.ascii_lowercase, string.ascii_uppercase, string.digits, BASE62]
+    for alphabet, length in product(alphabets, [12, 20, 40]):
+        keys = [made_up_key(seed, length, alphabet) for seed in range(100)]
+        texts = [CODE * (seed % 2) + place.format(key) for seed, key in enumerate(keys)]
+        found = [any(k in t[s.start : s.end] for s in find(t)) for k, t in zip(keys, texts)]
+        assert sum(found) >= 95
+
+
+@pytest.mark.parametrize("line_break", ["\n", "\r\n", "\n    ", "\\n"])
+def test_a_key_block_is_one_span_down_to_its_last_line(line_break):
+    for seed in range(200):
+        chance = random.Random(seed)
+        content = b"fixed fields" * 3 + chance.randbytes(chance.randint(48, 2400))
+        body = line_break.join(textwrap.wrap(base64.b64encode(content).decode(), 64))
+        marks = (f"-----{mark} MADE-UP PRIVATE KEY-----" for mark in ("BEGIN", "END"))
+        assert novel_strings(CODE + f"{line_break}{body}{line_break}".join(marks)) == [body]
+
+
+def test_every_key_of_a_list_and_one_far_along_its_line_are_found():
+    keys = [made_up_key(seed, 16, string.ascii_lowercase) for seed in range(3)]
+    assert novel_strings("api_keys = [\n  '" + "',\n  '".join(keys) + "',\n]") == keys
+    assert novel_strings(f"The key, {'as we said, ' * 50}is now {made_up_key(1)}.") == [made_up_key(1)]
+
+
+@pytest.mark.parametrize(
+    "harmless",
+    [
+        f"the monkey and the author saw {made_up_key(1)}",
+        f"sort by key\nthe video is called {made_up_key(1)}",
+        "key = check_array_indexer(obj)  # a key prerequisite since 202504010000",
+        "https://host.example:8080/people/somebody@example",
+        "-----BEGIN PRIVATE KEY-----\n" + ("X" * 64 + "\n") * 9 + "-----END PRIVATE KEY-----",
+    ],
+    ids=lambda text: text[:20],
+)
+def test_harmless_text_near_sensitive_words_is_left_alone(harmless):
+    assert novel_strings(harmless) == []
+
+
+def test_shorter_strings_are_measured_on_request():
+    text = f"pwd: {made_up_key(1, 9)}"
+    assert novel_strings(text) == []
+    assert novel_strings(text, secret_finder((), Sensitivity(least_length=8))) == [text[5:]]
+
+
+@pytest.mark.parametrize(
+    "piece", ["key ", "key=", "key_", "://a:", "key: aaaaaaaaaaaa, ", "-----BEGIN KEY-----", " ", "'"]
+)
+def test_no_text_stalls_the_scan(piece):
+    started = time.process_time()
+    find(f"token {made_up_key(1)}" + piece * (200_000 // len(piece)))
+    assert time.process_time() - started < 10
+
+
+@settings(deadline=None, database=None, max_examples=500)
+@given(st.lists(st.sampled_from([*PIECES, "\n", "\\n", "-" * 12, "x://u:", "@", made_up_key(1)])))
+def test_novel_spans_never_overlap(pieces):
+    ends = [end for span in find("".join(pieces)) if span.kind == "novel" for end in span[1:3]]
+    assert ends == sorted(ends)
 
 
 def test_the_corpus_teaches_its_own_identifiers_but_not_its_keys(spark):
