@@ -10,6 +10,8 @@ Spark counts the documents of each text profile, and the model is fitted to thos
 therefore learns from every document in one scan, and no sample is taken.
 """
 
+import warnings
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -24,12 +26,15 @@ from routeledger.operators.joins import join_lookup
 from routeledger.session import materialize
 
 KEEP_FROM_SCORE = 0.3
-LEAST_TRUSTED = 20
 
 _RANKING_RIDGE = 1.0
 _RISK_RIDGE = 0.05
 
 
+class NothingTrustedWarning(UserWarning):
+    """A corpus holds no trusted document, so the model that was learned from it rejects nothing."""
+
+
 @dataclass(frozen=True)
 class QualityModel:
     """A weight for each level of each measure, then a bias; and the estimated class prior."""
@@ -47,35 +52,51 @@ def _logits(weights: np.ndarray, features: np.ndarray) -> np.ndarray:
     return weights[features].sum(axis=1) + weights[-1]
 
 
-def _fit(features: np.ndarray, slopes, ridge: float, start: np.ndarray) -> np.ndarray:
-    """Minimise a loss, given its slope by each profile's logit as a function of the scores."""
+def _gradient(features: np.ndarray, slopes: Callable, ridge: float) -> Callable:
+    """The gradient of a loss, given its slope by each profile's logit as a function of the scores."""
 
     def gradient(weights: np.ndarray) -> np.ndarray:
         slope = slopes(sigmoid(_logits(weights, features)))
         by_feature = np.bincount(features.ravel(), slope.repeat(features.shape[1]), FEATURE_COUNT)
         return np.append(by_feature + ridge * weights[:-1], slope.sum())
 
-    return descend(gradient, start)
+    return gradient
+
+
+def risk_gradient(
+    profiles: np.ndarray, trusted: np.ndarray, corpus: np.ndarray, prior: float, ridge: float = 0
+) -> Callable[[np.ndarray], np.ndarray]:
+    """The gradient of the non-negative risk, good @ (1 - scores) + max(0, bad @ scores)."""
+    good = prior * trusted / trusted.sum()
+    bad = corpus / corpus.sum() - good
+
+    def slopes(scores: np.ndarray) -> np.ndarray:
+        return (bad * (bad @ scores > 0) - good) * scores * (1 - scores)
+
+    return _gradient(features_of(profiles), slopes, ridge)
 
 
 def estimate_prior(ranking: np.ndarray, trusted: np.ndarray, corpus: np.ndarray) -> float:
     """The share of good text, from the counts of trusted and of all documents in each profile.
 
     The top of the ranking holds only good text, so its share of the corpus is the prior times its
-    share of the trusted documents. The top is cut where that ratio plus its error is least.
+    share of the trusted documents. The top is cut where the upper bound of that ratio is least. And n
+    trusted documents, however unusual, never make it less than 1 / n.
     """
     order = np.argsort(-ranking, kind="stable")
     top_trusted, top_corpus = (np.cumsum(n[order]) / n.sum() for n in (trusted, corpus))
     top_trusted, top_corpus = top_trusted[top_trusted > 0], top_corpus[top_trusted > 0]
-    error = trusted.sum() ** -0.5 + corpus.sum() ** -0.5
-    cut = np.argmin((top_corpus + error) / top_trusted)
-    return min(float(top_corpus[cut] / top_trusted[cut]), 1.0)
+    surely_trusted = top_trusted - np.sqrt((1 - top_trusted).clip(0) / trusted.sum())
+    cut = np.argmax(surely_trusted / (top_corpus + corpus.sum() ** -0.5 + trusted.sum() ** -0.5))
+    return float(np.clip(top_corpus[cut] / top_trusted[cut], 1 / trusted.sum(), 1))
 
 
 def fit_counts(profiles: np.ndarray, trusted: np.ndarray, corpus: np.ndarray) -> QualityModel:
     """The model for the given counts of trusted and of all documents in each profile."""
     neutral, n_trusted = np.zeros(FEATURE_COUNT + 1), trusted.sum()
-    if n_trusted < LEAST_TRUSTED:
+    if not n_trusted:
+        if corpus.sum():
+            warnings.warn(f"none of {corpus.sum()} documents is trusted", NothingTrustedWarning)
         return QualityModel(neutral, prior=1.0)
     features = features_of(profiles)
     positive, unlabelled = trusted / n_trusted, corpus / corpus.sum()
@@ -83,15 +104,10 @@ def fit_counts(profiles: np.ndarray, trusted: np.ndarray, corpus: np.ndarray) ->
     def telling_apart(scores: np.ndarray) -> np.ndarray:
         return unlabelled * scores - positive * (1 - scores)
 
-    ranker = _fit(features, telling_apart, _RANKING_RIDGE / n_trusted, neutral)
+    ranker = descend(_gradient(features, telling_apart, _RANKING_RIDGE / n_trusted), neutral)
     prior = estimate_prior(_logits(ranker, features), trusted, corpus)
-    good, bad = prior * positive, unlabelled - prior * positive
-
-    def non_negative_risk(scores: np.ndarray) -> np.ndarray:
-        # The risk is good @ (1 - scores) + max(0, bad @ scores).
-        return (bad * (bad @ scores > 0) - good) * scores * (1 - scores)
-
-    return QualityModel(_fit(features, non_negative_risk, _RISK_RIDGE / n_trusted, ranker), prior)
+    gradient = risk_gradient(profiles, trusted, corpus, prior, _RISK_RIDGE / n_trusted)
+    return QualityModel(descend(gradient, ranker), prior)
 
 
 def _profile() -> Column:
@@ -111,8 +127,9 @@ def _learn(profiles: DataFrame, trusted: DataFrame) -> QualityModel:
 def learn_quality(docs: DataFrame, trusted: DataFrame) -> QualityModel:
     """Learn from all `docs`, of which those whose `doc_id` is in `trusted` are known to be good.
 
-    Null and repeated ids in `trusted` add nothing. With fewer than `LEAST_TRUSTED` trusted
-    documents nothing can be learned, and the model gives every text 0.5.
+    Null and repeated ids in `trusted` add nothing. One trusted document is enough to fit with.
+    Without any, the model gives every text 0.5; unless `docs` is empty too, that comes with a
+    `NothingTrustedWarning`, which a warnings filter can turn into an error.
     """
     return _learn(docs.select("doc_id", _profile()), trusted)
 
@@ -121,7 +138,8 @@ def score_quality(docs: DataFrame, trusted: DataFrame) -> DataFrame:
     """Learn as `learn_quality` does, and give each row its `doc_id` and a `score` from 0 to 1.
 
     Whole texts are read once, and a null text is an empty one. Repeated rows and rows without an
-    id count and are scored like any other. Other columns are ignored.
+    id count and are scored like any other. Other columns are ignored, and an empty table gives no
+    rows.
     """
     profiles = materialize(docs.select("doc_id", _profile()), "text-profiles")
     model = _learn(profiles, trusted)
@@ -129,5 +147,9 @@ def score_quality(docs: DataFrame, trusted: DataFrame) -> DataFrame:
 
 
 def keep_good(docs: DataFrame, model: QualityModel, least: float = KEEP_FROM_SCORE) -> DataFrame:
-    """The rows that score at least `least`, unchanged. Each row is judged by its text alone."""
+    """The rows that score at least `least`, unchanged.
+
+    Each row is judged by its text alone, a null one as empty, so repeated rows stay or go together
+    and ids play no part. An empty table stays empty.
+    """
     return docs.where(model.score(_profile()) >= least)

@@ -4,8 +4,21 @@ import numpy as np
 import pytest
 
 from routeledger.llm.jobs import quality_scores
-from routeledger.llm.quality import estimate_prior, keep_good, learn_quality, score_quality
-from routeledger.llm.text_profile import PROFILE_COUNT, measure, profile_of
+from routeledger.llm.quality import (
+    NothingTrustedWarning,
+    estimate_prior,
+    keep_good,
+    learn_quality,
+    risk_gradient,
+    score_quality,
+)
+from routeledger.llm.text_profile import (
+    FEATURE_COUNT,
+    PROFILE_COUNT,
+    features_of,
+    measure,
+    profile_of,
+)
 from tests.llm.support import documents, odd_documents, prose, stored_rows, with_clashing_columns
 from tests.support import plan_of, rows_of
 
@@ -61,12 +74,63 @@ def test_odd_rows_each_get_a_score_and_keep_their_columns(spark):
     assert kept.count() == sum(score >= 0.3 for score in scores)
 
 
-def test_with_too_little_to_learn_from_nothing_is_rejected(spark):
-    docs = documents(spark, corpus(5, 5))
-    assert set(rows_of(score_quality(docs, trusted(spark, [1])), "score")) == {(0.5,)}
+@pytest.mark.parametrize("n_trusted", [8, 19])
+def test_a_few_trusted_documents_are_enough_to_reject_junk(spark, n_trusted):
+    docs = documents(spark, corpus(400, 100))
+    model = learn_quality(docs, trusted(spark, range(0, 17 * n_trusted, 17)))
+    kept = rows_of(keep_good(docs, model), "doc_id")
+    assert len(kept) >= 380 and kept[-1] < (400,)
+
+
+def test_one_unusual_trusted_document_does_not_condemn_the_corpus(spark):
+    docs = documents(spark, corpus(400, 4))
+    assert keep_good(docs, learn_quality(docs, trusted(spark, [10_000]))).count() >= 400
+
+
+def test_with_nothing_trusted_nothing_is_rejected_but_not_in_silence(spark):
+    with pytest.warns(NothingTrustedWarning, match="none of 10 documents"):
+        scores = score_quality(documents(spark, corpus(5, 5)), trusted(spark, [777]))
+    assert set(rows_of(scores, "score")) == {(0.5,)}
     assert score_quality(documents(spark, []), trusted(spark, [])).count() == 0
 
 
+def counted_corpus():
+    """Each document's profile, whether it is trusted, and the counts that the learner works on."""
+    profiles = np.array([profile_of(text) for _, text in corpus(150, 50)])
+    is_trusted = (np.arange(200) % 3 == 0) & (np.arange(200) < 150)
+    distinct, place = np.unique(profiles, return_inverse=True)
+    return profiles, is_trusted, (distinct, np.bincount(place, is_trusted), np.bincount(place))
+
+
+def test_the_prior_equals_one_worked_out_document_by_document():
+    profiles, is_trusted, (distinct, *counts) = counted_corpus()
+    ranking, n_trusted = np.sin(profiles), is_trusted.sum()
+
+    def inverse_bound(top):
+        of_all, of_trusted = top
+        surely_trusted = of_trusted - ((1 - of_trusted) / n_trusted) ** 0.5
+        return surely_trusted / (of_all + len(profiles) ** -0.5 + n_trusted**-0.5)
+
+    tops = [((ranking >= cut).mean(), (ranking[is_trusted] >= cut).mean()) for cut in ranking]
+    of_all, of_trusted = max(tops, key=inverse_bound)
+    expected = min(of_all / of_trusted, 1)
+    assert estimate_prior(np.sin(distinct), *counts) == pytest.approx(expected)
+
+
+@pytest.mark.parametrize("prior", [0.3, 0.75, 3.0], ids=["low", "right", "clipped"])
+def test_the_gradient_is_that_of_the_risk_summed_document_by_document(prior):
+    profiles, is_trusted, counts = counted_corpus()
+
+    def risk(weights):
+        scores = 1 / (1 + np.exp(-weights[features_of(profiles)].sum(axis=1) - weights[-1]))
+        on_bad = scores.mean() - prior * scores[is_trusted].mean()
+        return prior * (1 - scores[is_trusted]).mean() + max(on_bad, 0)
+
+    weights = np.random.default_rng(1).normal(0, 0.3, FEATURE_COUNT + 1)
+    slopes = [(risk(weights + h) - risk(weights - h)) / 2e-6 for h in 1e-6 * np.eye(len(weights))]
+    assert risk_gradient(*counts, prior)(weights) == pytest.approx(slopes, abs=1e-7)
+
+
 def test_held_out_labels_are_predicted(spark, sample_dir):
     truth = dict(stored_rows(sample_dir, "labels", "doc_id", "quality"))
     rows = quality_scores(spark, sample_dir).where("held_out").collect()
