@@ -5,8 +5,8 @@ log would repeat the early turns. Here every prefix of every conversation gets a
 conversation whose own hash is that of a proper prefix of another is a snapshot, and an anti-join
 removes it.
 
-Turns are gathered in parts of bounded size, so a conversation may be of any length. Everything is
-a built-in Spark operation, and the text of an ordinary conversation is shuffled once.
+Turns are hashed and rendered in parts of bounded size, which are joined only at the end. All is
+built-in Spark operations, and the text of an ordinary conversation is shuffled once.
 """
 
 from dataclasses import dataclass
@@ -57,8 +57,8 @@ def _place(conv_id: Column, part: Column, id_type: str) -> Column:
     return F.struct(conv_id, part).cast(f"struct<conv_id {id_type}, part int>").alias("place")
 
 
-def _placed(turns: DataFrame, turns_per_part: int, id_type: str) -> DataFrame:
-    """The turns, each with a `digest` of its role and text and the `place` of its part."""
+def _placed(turns: DataFrame, turns_per_part: int, id_type: str) -> tuple[DataFrame, bool]:
+    """The turns, each with a `digest` and the `place` of its part; and whether any chat has several."""
     role = F.coalesce(valid_text("role"), F.lit("unknown"))
     turns = turns.select(
         F.struct("conv_id").alias("conversation"),
@@ -72,14 +72,15 @@ def _placed(turns: DataFrame, turns_per_part: int, id_type: str) -> DataFrame:
     sizes = turns.groupBy("conversation").count()
     long_ones = materialize(sizes.where(F.col("count") > turns_per_part), "long-conversations")
     placed = turns.withColumn("part", F.lit(0))
-    if not long_ones.isEmpty():
+    if has_long_ones := not long_ones.isEmpty():
         long_turns = turns.join(long_ones, "conversation", "semi").distinct()
         numbered = running_sums(long_turns, ["conversation"], _TURN_ORDER, {"number": F.lit(1)})
         part = F.expr(f"(number - 1) DIV {turns_per_part}").alias("part")
         placed = placed.join(long_ones, "conversation", "anti").unionByName(
             numbered.select(*turns.columns, part)
         )
-    return placed.withColumn("place", _place(F.col("conversation.conv_id"), F.col("part"), id_type))
+    place = _place(F.col("conversation.conv_id"), F.col("part"), id_type)
+    return placed.withColumn("place", place), has_long_ones
 
 
 def _gathered(placed: DataFrame, *columns: str) -> DataFrame:
@@ -130,7 +131,8 @@ def _maximal_parts(prefixes: DataFrame, id_type: str) -> DataFrame:
     parts = wholes.join(continued, "prefix", "anti").withColumn(
         "part", F.explode(F.sequence(F.lit(0), "last.part"))
     )
-    return parts.select(_place(F.col("last.conv_id"), F.col("part"), id_type), "n_copies")
+    place = _place(F.col("last.conv_id"), F.col("part"), id_type)
+    return parts.select(place, "n_copies", (F.col("last.part") > 0).alias("is_long"))
 
 
 def _trained_spans(pieces: Column) -> Column:
@@ -146,20 +148,47 @@ def _trained_spans(pieces: Column) -> Column:
     return F.aggregate(pieces, start, advance, lambda state: state["spans"])
 
 
+def _joined(parts: DataFrame) -> DataFrame:
+    """One row for the rendered parts of each conversation, with their spans moved along."""
+    before = F.sum(F.length("text")).over(Window.partitionBy("conv_id").orderBy("part"))
+
+    def moved(span: Column) -> Column:
+        return F.struct(*((span[end] + F.col("before")).alias(end) for end in ("start", "end")))
+
+    placed = parts.withColumn("before", before - F.length("text"))
+    part = F.struct("part", "text", F.transform("trained_spans", moved).alias("spans"))
+    in_order = F.sort_array(F.collect_list("placed"))
+    return (
+        placed.withColumn("placed", part)
+        .groupBy("conv_id")
+        .agg(
+            F.min("part").alias("part"),
+            F.sum("n_turns").cast("int").alias("n_turns"),
+            F.max("n_copies").alias("n_copies"),
+            F.array_join(in_order["text"], "").alias("text"),
+            F.flatten(in_order["spans"]).alias("trained_spans"),
+        )
+    )
+
+
 def format_chats(
-    turns: DataFrame, template: ChatTemplate = CHAT_ML, turns_per_part: int = TURNS_PER_PART
+    turns: DataFrame,
+    template: ChatTemplate = CHAT_ML,
+    turns_per_part: int = TURNS_PER_PART,
+    in_parts: bool = False,
 ) -> DataFrame:
     """Render the conversations of `turns` (`conv_id`, `turn`, `role`, `text`) that none continues.
 
     A row has `conv_id`, `part`, `n_turns`, `n_copies`, the rendered `text`, and `trained_spans`:
-    the code points, end exclusive, that the trained role wrote. A conversation has one row, part
-    0, unless it has more than `turns_per_part` turns.
+    the code points, end exclusive, that the trained role wrote. A conversation of any length has
+    one row, part 0. For logs with one that is too large for a row, `in_parts` gives a row for every
+    `turns_per_part` turns instead; otherwise that number changes no result.
 
     Conversations are compared by their roles and texts in order, whatever the turn numbers. Of
     equal ones the lowest id stays, and `n_copies` counts them. A repeated row counts once. Turns
     that share a number are ordered by role, first characters and a hash, and turns without one
     come last. A null text is empty, a null role is `unknown`, and rows without an id form one
-    conversation. Other columns are ignored.
+    conversation. Other columns are ignored, and an empty table gives no rows.
     """
 
     def piece(turn: Column) -> Column:
@@ -170,14 +199,19 @@ def format_chats(
         )
 
     id_type = dict(turns.dtypes)["conv_id"]
-    placed = _placed(turns, turns_per_part, id_type)
+    placed, has_long_ones = _placed(turns, turns_per_part, id_type)
     maximal = _maximal_parts(_prefixes(placed), id_type)
     kept = _gathered(placed, "text").join(maximal, "place")
     lines = F.transform("pieces", lambda turn: F.concat(turn["heading"], turn["body"], F.lit("\n")))
-    return kept.withColumn("pieces", F.transform("turns", piece)).select(
+    rendered = kept.withColumn("pieces", F.transform("turns", piece)).select(
         "place.*",
         F.size("turns").alias("n_turns"),
         "n_copies",
         F.array_join(lines, "").alias("text"),
         _trained_spans(F.col("pieces")).alias("trained_spans"),
+        "is_long",
     )
+    if has_long_ones and not in_parts:
+        whole = rendered.where("NOT is_long").drop("is_long")
+        return whole.unionByName(_joined(rendered.where("is_long")))
+    return rendered.drop("is_long")

@@ -49,11 +49,24 @@ def test_only_maximal_conversations_stay_however_they_are_cut(spark, turns_per_p
         for turn in range(chance.randint(1, 6))
     ]
     chance.shuffle(rows)
-    result = format_chats(turns_table(spark, rows + rows[:20]), turns_per_part=turns_per_part)
+    turns = turns_table(spark, rows + rows[:20])
+    result = format_chats(turns, turns_per_part=turns_per_part, in_parts=True)
     assert joined_parts(result) == plain_maximal(rows)
     assert max(rows_of(result, "n_turns")) <= (turns_per_part,)
 
 
+def test_a_conversation_of_any_length_is_one_row(spark):
+    long = [(("user", "assistant")[turn % 2], f"turn {turn}") for turn in range(2500)]
+    chats = {None: long, 2: long[:1700], 3: long[1:3]}
+    rows = [(conv_id, n, *turn) for conv_id, chat in chats.items() for n, turn in enumerate(chat)]
+    result = format_chats(turns_table(spark, rows)).collect()
+    assert sorted(row.n_turns for row in result) == [2, 2500]
+    for row in result:
+        written = [f"{text}<|im_end|>" for role, text in chats[row.conv_id] if role == "assistant"]
+        assert row.text == render(*chats[row.conv_id])
+        assert [row.text[start:end] for start, end in row.trained_spans] == written
+
+
 def test_roles_and_turn_boundaries_tell_conversations_apart(spark):
     rows = [(1, 0, "user", "ab"), (2, 0, "usera", "b"), (3, 0, "user", "a"), (4, 0, "tool", "ab")]
     assert format_chats(turns_table(spark, rows)).count() == 4
