@@ -26,6 +26,7 @@ _JOINER = "\u034f"
 _WORD = re.compile(r"\w+")
 _LATIN_LETTER = re.compile("[A-Za-z]")
 _SUBSTITUTE_RUN = re.compile(r"[0-9@$!][0-9@$!]*")
+_SIGN_BEFORE_WORD = re.compile(r"[@!](?<![\w@$!].)(?=[\w$])")
 _SIGNS_AT_WORD_EDGE = re.compile(r"[@!]|\${3,}")
 
 
@@ -81,6 +82,12 @@ def folded_words(text: str) -> list[str]:
     return _SUBSTITUTE_RUN.sub(_as_letters, text.translate(_FOLDS)).split()
 
 
+def readings(text: str) -> list[list[str]]:
+    """The `folded_words` and, if a sign begins a word, also those with it read as a letter."""
+    lettered, n_signs = _SIGN_BEFORE_WORD.subn(lambda sign: sign[0].translate(_SUBSTITUTIONS), text)
+    return [folded_words(text), folded_words(lettered)] if n_signs else [folded_words(text)]
+
+
 def skeleton(folded: str) -> str:
     """Character for character, what all spellings share: no accents, and i for each of i, l, 1."""
     return folded.translate(_OUTLINES)

@@ -3,10 +3,12 @@
 from collections import Counter
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 import ahocorasick
 
-from routeledger.llm.folding import folded_words, skeleton, spells
+from routeledger.llm.folding import folded_words, readings, skeleton, spells
 
 
 @dataclass(frozen=True)
@@ -65,8 +67,12 @@ class TermFinder:
                     yield start, pattern, term
 
     def __call__(self, text: str) -> tuple[int, Counter]:
+        """Each term counts as often as in the reading of the text that has it most."""
+        usual, *others = readings(text)
+        return len(usual), reduce(or_, map(self._terms, others), self._terms(usual))
+
+    def _terms(self, words: Sequence[str]) -> Counter:
         """A match inside a longer match, of a term or of an exception, is not counted."""
-        words = folded_words(text)
         matches = sorted(self._matches(_spaced(words)), key=lambda m: (m[0], -len(m[1]), m[2]))
         terms, covered = Counter(), 0
         for start, pattern, term in matches:
@@ -74,4 +80,4 @@ class TermFinder:
                 covered = end
                 if term:
                     terms[term] += 1
-        return len(words), terms
+        return terms

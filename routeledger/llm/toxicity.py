@@ -56,8 +56,8 @@ def score_toxicity(docs: DataFrame, lexicon: Lexicon = BASIC_LEXICON) -> DataFra
     """For each row: `doc_id`, a `score` from 0 to 1, `n_words`, and the `terms` that were found.
 
     Whole texts are read, in one scan without a shuffle. A null or empty text gets the lowest
-    score. Repeated rows and rows without an id are scored like any other, and other columns are
-    ignored.
+    score. Repeated rows and rows without an id are scored like any other, other columns are
+    ignored, and an empty table gives no rows.
     """
     return docs.select("doc_id", _rating(lexicon)).select("doc_id", "rating.*")
 
@@ -89,7 +89,7 @@ def _word_uses(examples: DataFrame) -> DataFrame:
     )
 
 
-def _telling_terms(words: DataFrame, toxic_share: float, max_terms: int) -> dict[str, float]:
+def _telling_terms(words: DataFrame, toxic_share: float) -> dict[str, float]:
     """Words and stems, each with a cautious estimate of the log odds that its use adds."""
     stems = (
         F.when(F.length("word") >= length, F.concat(F.substring("word", 1, length), F.lit("*")))
@@ -109,8 +109,7 @@ def _telling_terms(words: DataFrame, toxic_share: float, max_terms: int) -> dict
         .withColumn("weight", F.log(share / (1 - share) * (1 - toxic_share) / toxic_share))
         .where(F.col("weight") >= _LEAST_WEIGHT)
     )
-    heaviest = terms.orderBy(F.desc("weight"), "term").limit(max_terms)
-    return dict(heaviest.select("term", "weight").collect())
+    return dict(sorted(terms.select("term", "weight").collect()))
 
 
 def _without_shadows(weights: dict[str, float]) -> dict[str, float]:
@@ -126,7 +125,7 @@ def _shorter_stems(term: str) -> set[str]:
     return {f"{term.rstrip('*')[:length]}*" for length in _STEM_LENGTHS} - {term}
 
 
-def _harmless_forms(words: DataFrame, terms: Iterable[str], max_terms: int) -> list[str]:
+def _harmless_forms(words: DataFrame, terms: Iterable[str]) -> list[str]:
     """The words that a stem would catch, although most of the examples with them are clean."""
     stems = [term.removesuffix("*") for term in terms if term.endswith("*")]
     is_caught = F.lit(False)
@@ -134,7 +133,7 @@ def _harmless_forms(words: DataFrame, terms: Iterable[str], max_terms: int) -> l
         is_caught |= F.substring("word", 1, length).isin(stems)
     clean_share = _lower_bound(F.col("uses") - F.col("toxic"), F.col("uses"))
     harmless = words.where(is_caught & (clean_share >= _LEAST_CLEAN_SHARE))
-    return [row.word for row in harmless.orderBy(F.desc("uses"), "word").limit(max_terms).collect()]
+    return [word for (word,) in harmless.select("word").collect()]
 
 
 def _reweighted(draft: Lexicon, rated: pa.Table) -> Lexicon:
@@ -168,15 +167,15 @@ def learn_lexicon(
     labels: DataFrame,
     seed: Lexicon = BASIC_LEXICON,
     max_examples: int = 30_000,
-    max_terms: int = 5_000,
 ) -> Lexicon:
-    """Extend `seed` by up to `max_terms` words and stems that mark toxic texts, and weigh all.
+    """Extend `seed` by all the words and stems that mark toxic texts, and weigh all.
 
-    Harmless words that happen to begin with a stem become exceptions, up to as many again.
+    Harmless words that happen to begin with a stem become exceptions.
 
     `labels` has `doc_id` and `label` (1 for toxic, else 0). At most `max_examples` of its rows
-    are used, whatever the size of the corpus. Rows with a null are skipped, and copies of a text
-    count once, as toxic if any is. Without examples of both kinds, the seed is returned.
+    are used, whatever the size of the corpus, which also bounds the lexicon. Rows with a null are
+    skipped, and copies of a text count once, as toxic if any is. Without examples of both kinds,
+    as when a table is empty, the seed is returned.
     """
     examples = materialize(_examples(docs, labels, max_examples), "toxicity-examples")
     learned, harmless, unexplained = {}, [], examples
@@ -186,10 +185,10 @@ def learn_lexicon(
             if unexplained is examples:
                 return seed
             break
-        words, room = materialize(_word_uses(unexplained), "word-uses"), max_terms - len(learned)
-        suspects = [*seed.weights, *_telling_terms(words, toxic_share, room)]
-        harmless = sorted({*harmless, *_harmless_forms(words, suspects, max_terms - len(harmless))})
-        telling = _telling_terms(words.where(~F.col("word").isin(harmless)), toxic_share, room)
+        words = materialize(_word_uses(unexplained), "word-uses")
+        suspects = [*seed.weights, *_telling_terms(words, toxic_share)]
+        harmless = sorted({*harmless, *_harmless_forms(words, suspects)})
+        telling = _telling_terms(words.where(~F.col("word").isin(harmless)), toxic_share)
         learned = telling | learned
         # Rarer terms stand out once the examples with a known term are set aside.
         unexplained = examples.where(F.size(_rating(Lexicon(learned, harmless))["terms"]) == 0)

@@ -1,7 +1,10 @@
 """Toxicity scores. The insults are made up for the test and are aimed at nobody."""
 
+import math
+import random
 import time
 import zlib
+from collections import Counter
 
 import pytest
 
@@ -58,6 +61,37 @@ def test_a_pile_of_combining_marks_neither_stalls_nor_hides_a_word(marks):
     assert time.process_time() - started < 5
 
 
+def test_a_sign_before_a_word_is_read_both_as_a_letter_and_as_none():
+    found = TermFinder(BASIC_LEXICON)("@sshole, !diot! says @moron to a@diot")[1]
+    assert found == {"asshole*": 1, "idiot*": 1, "moron*": 1}
+
+
+def plain_score(text, lexicon):
+    """Tries every phrase at every word, without an automaton."""
+    words, matches = folded_words(text), []
+    for phrase in [*lexicon.weights, *lexicon.exceptions]:
+        wanted = phrase.removesuffix("*")
+        for first in range(len(words)):
+            here = " ".join(words[first : first + len(wanted.split())])
+            if here == wanted or phrase.endswith("*") and here.startswith(wanted):
+                start = sum(len(word) + 1 for word in words[:first])
+                matches.append((start, start + len(wanted), phrase))
+    outermost = Counter(
+        m[2] for m in matches if not any(o != m and o[0] <= m[0] and m[1] <= o[1] for o in matches)
+    )
+    evidence = sum(lexicon.weights.get(phrase, 0) * count for phrase, count in outermost.items())
+    return 1 / (1 + math.exp(-lexicon.bias - evidence / math.sqrt(1 + len(words) / 100)))
+
+
+def test_scores_equal_those_of_a_naive_scan(spark):
+    words = "idiot 1D10TS idiotic idiotical l0ser losers closer trash can cans shut up a".split()
+    chance = random.Random(6)
+    texts = [chance.choice([" ", ",\n"]).join(chance.choices(words, k=n % 25)) for n in range(300)]
+    scores = rows_of(score_toxicity(documents(spark, enumerate(texts)), LEXICON), "doc_id", "score")
+    expected = [plain_score(text.replace("1", "i"), LEXICON) for text in texts]
+    assert [score for _, score in scores] == pytest.approx(expected, abs=1e-12)
+
+
 def test_numbers_and_punctuation_are_not_read_as_letters():
     assert folded_words("Route 455, @home! b!t sale$$$") == ["route", "455", "home", "bit", "sale"]
 
