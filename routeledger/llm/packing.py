@@ -25,7 +25,6 @@ from routeledger.llm.documents import whole_text
 from routeledger.llm.encoding import BYTES_PER_ID, TokenizerFile, id_bytes
 from routeledger.session import merge_small_partitions
 
-_LEAST_BYTES_PER_TASK = 4 * 2**20
 _SEQUENCES_PER_BATCH = 256
 _SEQUENCE = """sequence_id long, n_tokens long, ids binary,
     pieces array<struct<doc_id long, start long, length long, doc_tokens long, offset long>>"""
@@ -37,7 +36,9 @@ class Packing:
 
     `end_id` follows each document. A sequence is filled up to `window` ids with `pad_id`, unless
     its length is a power of two. A task keeps at most `max_open` windows open. One that has to be
-    closed with a gap of over `max_gap` is first topped up by cutting a document.
+    closed with a gap of over `max_gap` is first topped up by cutting a document. Since every task
+    ends with one unfilled window, partitions are merged up to `least_task_bytes`. These three
+    change which documents share a sequence, and never lose an id.
     """
 
     window: int = 4096
@@ -45,6 +46,7 @@ class Packing:
     pad_id: int = 0
     max_gap: int = 32
     max_open: int = 2048
+    least_task_bytes: int = 4 * 2**20
 
 
 @dataclass(frozen=True, slots=True)
@@ -146,7 +148,7 @@ def pack_documents(
     `ids` holds little-endian unsigned 32-bit numbers. A piece says which `length` ids of which
     document, from `start` of its `doc_tokens`, lie at `offset`. Every id of every row lies in
     exactly one piece. A null or empty text is just the end id. Repeated rows are packed as often
-    as they occur, ids may be null, and other columns are ignored.
+    as they occur, ids may be null, other columns are ignored, and an empty table gives no rows.
 
     Sequence ids are unique but not consecutive. A task takes its rows in the order of a hash,
     which mixes their lengths and lets a retry give the same sequences.
@@ -166,7 +168,7 @@ def pack_documents(
             rows = [_sequence(number, window, packing) for number, window in some]
             yield pa.RecordBatch.from_struct_array(pa.array(rows, row_type))
 
-    texts = merge_small_partitions(docs, _LEAST_BYTES_PER_TASK).select(
+    texts = merge_small_partitions(docs, packing.least_task_bytes).select(
         F.col("doc_id").cast("long"), whole_text().alias("text")
     )
     mixed = texts.sortWithinPartitions(F.xxhash64("doc_id"), "text")

@@ -119,7 +119,7 @@ def near_duplicate_classes(
     Fingerprints that differ in at most `max_distance` bits are linked, and a component is named
     by the lowest id in it. Null and empty texts have fingerprint 0 and are linked like any other.
     Repeated rows are repeated in the result. Rows without an id link too, and a component of only
-    such rows has a null name. Other columns are ignored.
+    such rows has a null name. Other columns are ignored, and an empty table gives no rows.
     """
     fingerprints = _fingerprints(docs, shingle_words)
     classes = _classes(fingerprints, max_distance)
@@ -136,7 +136,7 @@ def drop_near_duplicates(
     """Exactly one row, unchanged, of each component of `near_duplicate_classes`.
 
     It is the row with the lowest id. A null id comes last, and the hash of the text breaks a tie.
-    Of rows that agree in id and text, any one stays.
+    Of rows that agree in id and text, any one stays. An empty table stays empty.
     """
     classes = _classes(_fingerprints(docs, shingle_words), max_distance)
     return one_row_of_each(docs, _keepers(classes))

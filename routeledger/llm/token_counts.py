@@ -65,7 +65,7 @@ def count_tokens(
 
     What `normalise` returns is both hashed and encoded. By default it only makes a null text an
     empty one, since any other change could change the count. Repeated rows and rows without an id
-    are counted like any other, and other columns are ignored.
+    are counted like any other, other columns are ignored, and an empty table gives no rows.
     """
     spark = docs.sparkSession
     cache = CountCache(spark, cache_dir or scratch_dir(spark, "token-counts"), tokenizer)

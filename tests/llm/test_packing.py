@@ -6,11 +6,12 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from routeledger.llm.inputs import tokenizer_file
 from routeledger.llm.jobs import PACKING_TOKENIZER, packed_pieces
 from routeledger.llm.packing import OpenWindows, Packing, Piece, pack, pack_documents
-from tests.llm.support import documents, odd_documents, stored_rows, with_clashing_columns
+from tests.llm.support import documents, odd_documents, prose, stored_rows, with_clashing_columns
 from tests.support import plan_of
 
 
@@ -36,6 +37,37 @@ def test_the_chosen_level_minimises_the_sum_of_squares():
         assert windows.best_level(length) == min(choices, key=squares_after)
 
 
+def plain_packing(lengths, size):
+    """Replays the rule by trying every open window, for documents given as id and length."""
+    windows = []
+
+    def level(window):
+        return sum(length for *_, length in window)
+
+    for doc_id, total in lengths:
+        for start in range(0, total, size):
+            piece = doc_id, start, min(size, total - start)
+
+            def squares_after(chosen):
+                levels = [level(w) for w in windows if w is not chosen] + [level([*chosen, piece])]
+                return sum(count**2 for fill, count in Counter(levels).items() if fill < size)
+
+            fitting = [w for w in [*reversed(windows), []] if level(w) + piece[2] <= size]
+            best = min(fitting, key=lambda window: (squares_after(window), -level(window)))
+            windows = [window for window in windows if window is not best] + [[*best, piece]]
+    return sorted(windows)
+
+
+def test_a_whole_packing_equals_a_plain_replay(spark, library_ids):
+    docs = documents(spark, [(i, prose(i, i * i % 47)) for i in range(150)])
+    in_order = docs.orderBy(F.xxhash64("doc_id")).collect()
+    lengths = [(doc_id, len(library_ids(PACKING_TOKENIZER, text)) + 1) for doc_id, text in in_order]
+    uncut = Packing(window=64, max_gap=64)
+    sequences = pack_documents(docs, tokenizer_file(PACKING_TOKENIZER), uncut).collect()
+    windows = [[tuple(piece[:3]) for piece in sequence.pieces] for sequence in sequences]
+    assert sorted(windows) == plain_packing(lengths, 64)
+
+
 def test_documents_that_fill_each_others_gaps_stay_whole():
     windows = packed([6, 7, 4, 3, 25, 5], window=10)
     assert sorted([len(piece) for piece in window] for window in windows) == [
