@@ -7,8 +7,10 @@ are joined to the documents (Xiao et al., "Efficient Similarity Joins for Near D
 Detection", 2008). A match fixes where the window would start. Length and positional bounds drop
 it if the window does not fit there, and the rest are verified on the words themselves.
 
-Everything is a built-in Spark operation. While the benchmark is small enough to broadcast, the
-corpus is scanned twice and only counts and matches are shuffled.
+Everything is a built-in Spark operation. The corpus is cut into words once, and a Bloom filter of
+bounded size lets only the positions of benchmark shingles out of that scan. The words around the
+few that are prefix tokens are fetched afterwards. What is shuffled therefore follows the matches,
+however large the benchmark is.
 """
 
 import string
@@ -18,12 +20,13 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from routeledger.functions import computed_once
+from routeledger.llm.bloom import BloomFilter
 from routeledger.llm.documents import document_key, whole_text, without
 from routeledger.operators.joins import join_lookup
 from routeledger.session import materialize
 
 _WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
-_BYTES_PER_HASH = 32
 _BYTES_PER_WORD = 24
 
 
@@ -33,13 +36,15 @@ class Matching:
 
     A window occurs where the share `containment` of its shingles stand in their places, so at 1
     it must stand there word for word. A table that is measured to need more than
-    `broadcast_bytes` is joined by shuffle instead, with the same result.
+    `broadcast_bytes` is joined by shuffle instead, and no Bloom filter takes more than
+    `filter_bytes`. Neither changes the result.
     """
 
     window_words: int = 10
-    shingle_words: int = 3
+    shingle_words: int = 5
     containment: float = 1.0
     broadcast_bytes: int = 64 * 2**20
+    filter_bytes: int = 32 * 2**20
 
     def __post_init__(self):
         if not (1 <= self.shingle_words <= self.window_words and 0 < self.containment <= 1):
@@ -85,30 +90,20 @@ def _window_shingles(windows: DataFrame, matching: Matching) -> DataFrame:
     return placed.withColumn("shingle", F.xxhash64(*words))
 
 
-def _document_shingles(docs: DataFrame, widths: Sequence[int], matching: Matching) -> DataFrame:
-    """The shingles at each `position`, from 1, with all words that a window over them can reach.
+def _matches(docs: DataFrame, widths: Sequence[int], shingles: BloomFilter) -> DataFrame:
+    """Each `position`, from 1, whose `shingle` may be one of the benchmark's.
 
-    A row at position 0 stands for the document itself. Spark cuts the `context` out only for
-    rows that get past a broadcast filter.
+    A row at position 0 stands for the row of `docs` itself.
     """
     position = F.col("position")
     placed = docs.select(document_key(), _words()).withColumn(
         "position", F.explode(F.sequence(F.lit(0), F.size("words")))
     )
-    shingles = (
-        F.xxhash64(*(F.get("words", position - 1 + i) for i in range(width))) for width in widths
-    )
-    here = F.when(position > 0, F.array(*shingles)).otherwise(F.array(F.xxhash64("document")))
-    context_start = F.greatest(position - matching.shingles_per_window + 1, F.lit(1))
-    context_words = matching.window_words + matching.shingles_per_window - 1
-    return placed.withColumn("shingle", F.explode(here)).select(
-        "document",
-        "position",
-        "shingle",
-        F.size("words").alias("n_words"),
-        context_start.alias("context_start"),
-        F.slice("words", context_start, context_words).alias("context"),
-    )
+    here = (F.xxhash64(*(F.get("words", position - 1 + i) for i in range(n))) for n in widths)
+    hashed = placed.select("*", F.posexplode(F.array(*here)).alias("nth", "shingle"))
+    is_wanted = F.when(position > 0, shingles.may_hold(F.col("shingle")))
+    passed = hashed.where(is_wanted.otherwise(F.col("nth") == 0))
+    return passed.select("document", F.size("words").alias("n_words"), "position", "shingle")
 
 
 def _prefixes(window_shingles: DataFrame, counts: DataFrame, matching: Matching) -> DataFrame:
@@ -125,20 +120,56 @@ def _prefixes(window_shingles: DataFrame, counts: DataFrame, matching: Matching)
     return tokens.drop("count").withColumnRenamed("shingle", "token")
 
 
-def _occurs_at(start: Column) -> Column:
-    length, width = F.size("window"), F.col("width")
-    fits = (start >= 1) & (start + length - 1 <= F.col("n_words"))
+def _start() -> Column:
+    """Where a window starts whose shingle at `offset` stands at `position`."""
+    return F.col("position") - F.col("offset")
+
+
+def _is_within_bounds() -> Column:
+    """Whether a match is a prefix token of a window that fits into the document at that place."""
+    fits = (_start() >= 1) & (_start() + F.size("window") - 1 <= F.col("n_words"))
+    return (F.col("shingle") == F.col("token")) & fits
+
+
+def _is_contained() -> Column:
+    width = F.col("width")
 
     def is_in_place(offset: Column) -> Column:
-        found = F.slice("context", start - F.col("context_start") + offset + 1, width)
+        found = F.slice("context", _start() - F.col("context_start") + offset + 1, width)
         return found == F.slice("window", offset + 1, width)
 
-    in_place = F.size(F.filter(F.sequence(F.lit(0), length - width), is_in_place))
-    return F.when(fits, in_place >= F.col("needed"))
+    in_place = F.size(F.filter(F.sequence(F.lit(0), F.size("window") - width), is_in_place))
+    return _is_within_bounds() & F.when(_start() >= 1, in_place >= F.col("needed"))
+
 
+def _with_context(candidates: DataFrame, docs: DataFrame, matching: Matching) -> DataFrame:
+    """The candidates with all words that a window over them can reach.
 
-def _occurrences(docs: DataFrame, items: DataFrame, matching: Matching) -> DataFrame:
-    """A row for each item's window that occurs, with its `span`, and one for each row of `docs`."""
+    A second Bloom filter keeps the documents without a candidate out of the join.
+    """
+    gathered = F.collect_set(F.struct("position", "shingle")).alias("candidates")
+    by_document = materialize(candidates.groupBy("document").agg(gathered), "leak-candidates")
+    keys = by_document.select(F.xxhash64("document").alias("key"))
+    wanted = BloomFilter(keys, by_document.count(), matching.filter_bytes)
+    keyed = docs.select(document_key(), "text")
+    keyed = keyed.withColumn("key", computed_once(F.xxhash64("document")))
+    texts = keyed.where(wanted.may_hold(F.col("key"))).join(by_document, "document")
+
+    each = texts.select("document", "candidates", _words()).select("*", F.inline("candidates"))
+    context_start = F.greatest(F.col("position") - matching.shingles_per_window + 1, F.lit(1))
+    context_words = matching.window_words + matching.shingles_per_window - 1
+    return each.select(
+        "document",
+        "position",
+        "shingle",
+        F.size("words").alias("n_words"),
+        context_start.alias("context_start"),
+        F.slice("words", context_start, context_words).alias("context"),
+    )
+
+
+def _search(docs: DataFrame, items: DataFrame, matching: Matching) -> tuple[DataFrame, DataFrame]:
+    """The `n_words` of each row of `docs`, and the `span` of each item's window that occurs."""
     windows = materialize(_windows(items, matching), "benchmark-windows")
     row_bytes = F.octet_length(F.concat_ws("", "item_id", "window"))
     row_bytes += _BYTES_PER_WORD * (F.size("window") + 2)
@@ -147,27 +178,20 @@ def _occurrences(docs: DataFrame, items: DataFrame, matching: Matching) -> DataF
     ).first()
 
     wanted = _window_shingles(windows, matching)
-    shingles = _document_shingles(docs, widths or [matching.shingle_words], matching)
-    hash_bytes = n_windows * matching.shingles_per_window * _BYTES_PER_HASH
-    known = matching.shared(wanted.select("shingle"), hash_bytes)
-    counts = shingles.join(known, "shingle", "semi").groupBy("shingle").count()
-    prefixes = materialize(_prefixes(wanted, counts, matching), "benchmark-prefixes")
-
-    n_tokens = prefixes.count()
-    tokens = matching.shared(prefixes.select("token").distinct(), n_tokens * _BYTES_PER_HASH)
-    is_token = F.col("shingle") == F.col("token")
-    candidates = shingles.join(tokens, is_token, "left").where("position = 0 OR token IS NOT NULL")
-
-    start = F.col("position") - F.col("offset")
-    index = matching.shared(prefixes, window_bytes * max(n_tokens / max(n_windows, 1), 1))
-    span = F.struct(start.alias("first"), (start + F.size("window") - 1).alias("last"))
-    verified = (
-        candidates.drop("token")
-        .join(index, is_token & _occurs_at(start), "left")
-        .where("position = 0 OR window IS NOT NULL")
-        .select("document", "n_words", "window", F.when(F.col("position") > 0, span).alias("span"))
-    )
-    return verified.join(matching.shared(windows, window_bytes), "window", "left")
+    shingles = materialize(wanted.select("shingle").distinct(), "benchmark-shingles")
+    known = BloomFilter(shingles, shingles.count(), matching.filter_bytes)
+    scanned = materialize(_matches(docs, widths or [1], known), "shingle-matches")
+    matches = scanned.where("position > 0")
+    prefixes = _prefixes(wanted, matches.groupBy("shingle").count(), matching)
+    prefixes = materialize(prefixes, "benchmark-prefixes")
+
+    index = matching.shared(prefixes, window_bytes * max(prefixes.count() / max(n_windows, 1), 1))
+    candidates = _with_context(matches.join(index, _is_within_bounds(), "semi"), docs, matching)
+    span = F.struct(_start().alias("first"), (_start() + F.size("window") - 1).alias("last"))
+    verified = candidates.join(index, _is_contained()).withColumn("span", span)
+    owned = verified.join(matching.shared(windows, window_bytes), "window")
+    occurrences = owned.select("document", "span", "item_id")
+    return scanned.where("position = 0").select("document", "n_words"), occurrences
 
 
 def find_contamination(
@@ -179,16 +203,15 @@ def find_contamination(
     any occurrence) and `item_ids` (sorted as text). An item shorter than a window is one window.
     Null and empty texts have no words, and match nothing. A repeated item counts once, and an
     item without an id hits words but is not listed. Repeated documents are repeated in the result,
-    ids may be null, and other columns are ignored.
+    ids may be null, and other columns are ignored. No items hit nothing; no documents give no rows.
     """
-    found = materialize(_occurrences(docs, items, matching).drop("window"), "occurrences")
+    rows, occurrences = _search(docs, items, matching)
     words = F.transform(F.collect_set("span"), lambda span: F.sequence(span["first"], span["last"]))
-    hits = found.where("span IS NOT NULL").groupBy("document").agg(
+    hits = occurrences.groupBy("document").agg(
         F.sort_array(F.array_distinct(F.flatten(words))).alias("hit_words"),
         F.sort_array(F.collect_set("item_id")).alias("item_ids"),
     )
     # The repeats of a row are never gathered, so there may be any number of them.
-    rows = found.where("span IS NULL").select("document", "n_words")
     return join_lookup(rows, hits, ["document"]).select(
         "document.doc_id",
         F.col("n_words").cast("long"),
@@ -199,6 +222,10 @@ def find_contamination(
 def drop_contaminated(
     docs: DataFrame, items: DataFrame, matching: Matching = WORD_FOR_WORD
 ) -> DataFrame:
-    """The rows, unchanged, in which `find_contamination` finds no word that is hit."""
-    hits = _occurrences(docs, items, matching).where("span IS NOT NULL")
-    return without(docs, materialize(hits.select("document").distinct(), "contaminated"))
+    """The rows, unchanged, in which `find_contamination` finds no word that is hit.
+
+    Null and empty texts stay. Repeated rows stay or go together, and rows that share an id, null or
+    not, are each judged by their own text. An empty table stays empty.
+    """
+    _, occurrences = _search(docs, items, matching)
+    return without(docs, materialize(occurrences.select("document").distinct(), "contaminated"))

@@ -7,9 +7,12 @@ from collections import defaultdict
 from hashlib import sha256
 
 import pytest
+from pyspark.sql import functions as F
 
+from routeledger.llm.bloom import BloomFilter
 from routeledger.llm.decontamination import Matching, drop_contaminated, find_contamination
 from routeledger.llm.jobs import contamination_report
+from routeledger.session import materialize
 from tests.llm.support import (
     documents,
     in_order,
@@ -59,7 +62,8 @@ def plain_contamination(docs, items, containment=1.0):
 
 
 @pytest.mark.parametrize(
-    "matching", [Matching(), Matching(broadcast_bytes=0), Matching(containment=0.6)]
+    "matching",
+    [Matching(), Matching(broadcast_bytes=0), Matching(shingle_words=3, containment=0.6)],
 )
 def test_dense_overlaps_and_short_items(spark, set_conf, record_plans, matching):
     set_conf({"spark.sql.autoBroadcastJoinThreshold": "-1"})
@@ -77,6 +81,38 @@ def test_dense_overlaps_and_short_items(spark, set_conf, record_plans, matching)
     assert ("Broadcast" in "".join([*steps, plan_of(found)])) == (matching.broadcast_bytes > 0)
 
 
+@pytest.mark.parametrize("max_bytes, most_wrong", [(2**20, 300), (30_000, 5000)])
+def test_a_bloom_filter_holds_its_keys_and_few_others(spark, max_bytes, most_wrong):
+    keys = spark.range(120_000).select("id", F.xxhash64("id").alias("key"))
+    bloom = BloomFilter(keys.where("id < 20000").select("key"), 20_000, max_bytes)
+    passed = keys.where(bloom.may_hold(F.col("key")))
+    held, everything = passed.agg(F.count_if(F.col("id") < 20_000), F.count("*")).first()
+    assert held == 20_000 and everything - held < most_wrong
+
+
+@pytest.mark.parametrize("filter_bytes, most_rows", [(2**20, 800), (0, 100_000)])
+def test_without_broadcasts_only_matches_leave_the_scan(
+    spark, set_conf, monkeypatch, filter_bytes, most_rows
+):
+    set_conf({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    steps = {}
+
+    def recording(rows, label):
+        steps[label] = plan_of(rows), materialize(rows, label)
+        return steps[label][1]
+
+    monkeypatch.setattr("routeledger.llm.decontamination.materialize", recording)
+    items = [(i, prose(f"item {i}", 60)) for i in range(400)]
+    docs = [(i, f"{prose(i, 200)} {items[i][1][:150] if i < 5 else ''}") for i in range(500)]
+    matching = Matching(broadcast_bytes=0, filter_bytes=filter_bytes)
+    found = find_contamination(documents(spark, docs), items_table(spark, items), matching)
+
+    assert rows_of(found) == plain_contamination(docs, items)
+    scan, matches = steps["shingle-matches"]
+    assert not re.search("Exchange|context", scan) and matches.count() < most_rows
+    assert (steps["leak-candidates"][1].count(), "Broadcast" in plan_of(found)) == (5, False)
+
+
 def test_odd_rows_on_both_sides(spark):
     end_of_long = " ".join(prose(4, 70_000).split()[-12:])
     items = [(1, prose(1)[40:200]), (1, prose(1)[40:200]), (2, None), (3, "?"), (4, end_of_long)]
