@@ -83,6 +83,10 @@ class TariffPeriod:
     def name(self) -> str:
         return f"p{self.first_day:%Y%m%d}_{self.last_day:%Y%m%d}"
 
+    def overlaps(self, month: str) -> bool:
+        """Whether it holds a day of the month with that label."""
+        return self.first_day.isoformat()[:7] <= month <= self.last_day.isoformat()[:7]
+
 
 def periods_in(columns: Iterable[str]) -> dict[TariffPeriod, str]:
     """The tariff periods among a table's columns, each with the name of its column."""
@@ -109,3 +113,8 @@ def priced_days(pricing: Pricing, columns: Iterable[str]) -> list[tuple[TariffPe
     periods = (require_period(text, columns) for _, text in starts)
     last_days = [*(day - timedelta(days=1) for day in changes), date.max]
     return list(zip(periods, [date.min, *changes], last_days))
+
+
+def period_of_month(spans: Iterable[tuple[TariffPeriod, date, date]], month: str) -> str:
+    """The name of the period that the `priced_days` of a named pricing give a month."""
+    return next(period.name for period, _, last_day in spans if month <= last_day.isoformat()[:7])

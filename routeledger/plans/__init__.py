@@ -16,6 +16,7 @@ from routeledger.plans.loading import (
     ingest_daily_exports,
     merge_exports_into_trips,
 )
+from routeledger.plans.refreshing import morning_refresh, refresh_stale_reports, stale_reports
 from routeledger.plans.reports import (
     completion_report,
     damage_report,
@@ -30,7 +31,6 @@ from routeledger.plans.reports import (
 )
 from routeledger.plans.restating import (
     backfill_plan_fact,
-    morning_refresh,
     restate_one_month,
     restate_with_route_revisions,
 )
@@ -65,6 +65,7 @@ __all__ = [
     "publish_report_files",
     "read_trip_workbooks",
     "refresh_damage",
+    "refresh_stale_reports",
     "restate_one_month",
     "restate_with_route_revisions",
     "route_mileage_report",
@@ -73,6 +74,7 @@ __all__ = [
     "run_stages",
     "site_completion_summary",
     "snapshot_database",
+    "stale_reports",
     "trip_distances_as_of",
     "unclassified_incidents",
     "upsert_route_rates",

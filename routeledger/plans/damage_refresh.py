@@ -7,17 +7,16 @@ from pyspark.sql import functions as F
 
 from routeledger import rules
 from routeledger.operators.damage import CATEGORY_MEASURES
-from routeledger.operators.filters import having
+from routeledger.plans.freshness import ORPHANED, Upkeep
+from routeledger.plans.lineage import CurrentInputs
 from routeledger.plans.report_run import FIGURE_STAGES, ReportRun
-from routeledger.plans.restating import refresh_months
-from routeledger.plans.warehouse import DAMAGE_MATRIX, with_month
+from routeledger.plans.warehouse import DAMAGE_MATRIX
 from routeledger.schemas import as_doubles, conform
 from routeledger.session import materialize
 from routeledger.sources.store import differing_units
 
 _CELL = ["scope", "date_event", "category"]
 _AMOUNTS = ("forecast_count", "forecast_damage", "confirmed_damage")
-_MONTH_DIGEST = {"report_month": "string", "digest": "decimal(30,0)"}
 _MONTHLY_MATRIX = {**DAMAGE_MATRIX, "report_month": "string"}
 
 
@@ -45,24 +44,6 @@ def moved_cells(old: DataFrame, new: DataFrame) -> DataFrame:
     )
 
 
-def _follow_allocations(run: ReportRun, period: str) -> None:
-    """Make the daily figures that the store lacks, and those whose allocations have changed."""
-    warehouse, allocations = run.warehouse, having(run.data["route_allocations"], "alloc_date")
-    row_hash = F.xxhash64(F.to_json(F.struct(*allocations.columns))).cast("decimal(20,0)")
-    by_month = with_month(allocations, "alloc_date").groupBy("report_month")
-    digests = materialize(by_month.agg(F.sum(row_hash).alias("digest")), "allocation-digests")
-    followed = warehouse.snapshots("followed_allocations", months=_MONTH_DIGEST)
-    earlier = followed.read("months") if followed.exists() else digests.limit(0)
-    changed = differing_units(earlier, digests, "report_month")
-
-    stale = set(changed) & set(warehouse.prepared_trips.values())
-    if months := stale and sorted(stale & set(run.trip_months())):
-        refresh_months(run.data, warehouse, months, period)
-    run.fill_gaps(*FIGURE_STAGES)
-    if changed:
-        followed.write(months=digests)
-
-
 def refresh_damage(
     spark: SparkSession,
     data_dir: str,
@@ -75,20 +56,17 @@ def refresh_damage(
     Allocations, incidents, acts and prices are read only from what `snapshot_database` stored,
     however late an entry was recorded. The whole report is worked out before any of it is
     replaced, so a missing or unreadable copy leaves the last good one. Only the months that
-    differ are written.
+    differ are written. The daily figures first follow any change of allocations or trips.
     """
-    run = ReportRun.of(spark, data_dir, store_dir, None, period, ["database", *stored])
-    table = run.warehouse.damage_matrix
-    _follow_allocations(run, period)
-    table.create()
-    old, new = (
-        materialize(conform(matrix, _MONTHLY_MATRIX), "damage-report")
-        for matrix in (table.read(), run.damage_rows())
-    )
-    unpublished = run.warehouse.backlog("changed-damage-months")
+    inputs = CurrentInputs.of(spark, data_dir, store_dir, ["database", *stored])
+    upkeep, run, warehouse = Upkeep(inputs, period), ReportRun(inputs), inputs.warehouse
+    upkeep.rebuild(lag for lag in upkeep.lags(FIGURE_STAGES) if lag.state != ORPHANED)
+    old = conform(warehouse.damage_matrix.read(), _MONTHLY_MATRIX)
+    new = materialize(conform(run.damage_rows(), _MONTHLY_MATRIX), "damage-report")
+    unpublished = warehouse.backlog("changed-damage-months")
     unpublished.add(differing_units(old, new, "report_month"))
     with unpublished.working_off() as months:
         if months:
-            changed = new.where(F.col("report_month").isin(*months))
-            ReportRun(run.data, run.warehouse, months).store_damage(changed)
+            ReportRun(inputs, months).store_damage(new.where(F.col("report_month").isin(*months)))
+    run.note_damage(warehouse.daily_figures.units())
     return as_doubles(moved_cells(old, new))

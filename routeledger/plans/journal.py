@@ -11,43 +11,65 @@ from routeledger.schemas import Schema, conform, ddl
 from routeledger.sources.folders import Folder
 
 
-class Journal:
-    """Everything that has been delivered, by month and batch. `day` is never null.
+class BatchFolders:
+    """Batches of rows, in a folder for each value of the text column `part` and each batch.
 
-    Only the folders of the months asked for are listed, so a long history does not slow a batch.
+    Only the folders of the parts asked for are listed, so a long history does not slow a batch.
+    Files are in the order of `sort_by`, so that a reader can skip row groups by it.
     """
 
-    def __init__(self, warehouse: Warehouse, name: str, schema: Schema, day: str = "service_date"):
+    def __init__(self, warehouse: Warehouse, name: str, schema: Schema, part: str, sort_by: str):
+        self.path = warehouse.path(name)
         self._spark = warehouse.spark
-        self._path = warehouse.path(name)
-        self._folder = Folder.at(self._spark, self._path)
-        self._schema = {**schema, "report_month": "string", "batch_id": "bigint"}
+        self._folder = Folder.at(self._spark, self.path)
+        self._schema = {**schema, part: "string", "batch_id": "bigint"}
+        self._part = part
+        self._sort_by = sort_by
+
+    def write(self, rows: DataFrame, batch_id: int) -> None:
+        """Store a batch in place of any earlier try at it."""
+        entries = conform(rows.withColumn("batch_id", F.lit(batch_id)), self._schema)
+        folders = [self._part, "batch_id"]
+        writer = entries.sortWithinPartitions(*folders, self._sort_by).write.partitionBy(*folders)
+        writer.option("partitionOverwriteMode", "dynamic").parquet(self.path, mode="overwrite")
+
+    def parts(self) -> list[str]:
+        return sorted(name.partition("=")[2] for name in self._folder.names(f"{self._part}="))
+
+    def read(self, parts: Iterable[str | int], batch_id: int | None = None) -> DataFrame:
+        batch = "" if batch_id is None else f"/batch_id={batch_id}"
+        places = (f"{self._part}={part}{batch}" for part in parts)
+        paths = [f"{self.path}/{place}" for place in places if (self._folder / place).exists()]
+        reader = self._spark.read.schema(ddl(self._schema))
+        return (reader.option("basePath", self.path) if paths else reader).parquet(*paths)
+
+
+class Journal:
+    """Everything that has been delivered, by month and batch. `day` is never null."""
+
+    def __init__(self, warehouse: Warehouse, name: str, schema: Schema, day: str = "service_date"):
+        self.name = name
+        self._folders = BatchFolders(warehouse, name, schema, "report_month", sort_by=day)
         self._day = day
 
-    def record(self, rows: DataFrame, batch_id: int) -> DataFrame:
-        """Record a batch in place of any earlier try at it; returns the batch as recorded."""
-        stamped = with_month(rows, self._day).withColumn("batch_id", F.lit(batch_id))
-        entries, folders = conform(stamped, self._schema), ["report_month", "batch_id"]
-        # In day order, so that a reader of some days can skip the row groups of the others.
-        writer = entries.sortWithinPartitions(*folders, self._day).write.partitionBy(*folders)
-        writer.option("partitionOverwriteMode", "dynamic").parquet(self._path, mode="overwrite")
+    def write(self, rows: DataFrame, batch_id: int) -> None:
+        """Store a batch in place of any earlier try at it."""
+        self._folders.write(with_month(rows, self._day), batch_id)
 
-        return self._read(f"report_month={month}/batch_id={batch_id}" for month in self.months())
+    def record(self, rows: DataFrame, batch_id: int) -> DataFrame:
+        """`write` a batch and return it as stored."""
+        self.write(rows, batch_id)
+        return self._folders.read(self.months(), batch_id)
 
     def append(self, rows: DataFrame, batch_id: int) -> list[str]:
-        """`record` a batch and return the days that it touches."""
+        """`write` a batch and return the days that it touches."""
         return days_of(self.record(rows, batch_id), self._day)
 
     def months(self) -> list[str]:
-        return sorted(name.partition("=")[2] for name in self._folder.names("report_month="))
+        return self._folders.parts()
 
     def read_months(self, months: Iterable[str]) -> DataFrame:
-        return self._read(f"report_month={month}" for month in months)
+        return self._folders.read(months)
 
     def read_days(self, days: Sequence[str]) -> DataFrame:
         return on_days(self.read_months(months_of(days)), self._day, days)
-
-    def _read(self, places: Iterable[str]) -> DataFrame:
-        paths = [f"{self._path}/{place}" for place in places if (self._folder / place).exists()]
-        reader = self._spark.read.schema(ddl(self._schema))
-        return (reader.option("basePath", self._path) if paths else reader).parquet(*paths)

@@ -5,20 +5,28 @@ journal, so they depend only on which files have ever arrived, not on when or in
 """
 
 import time
+from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from routeledger.operators.filters import days_of, on_days, with_service_day
+from routeledger.operators.filters import (
+    days_of,
+    on_days,
+    project_trips,
+    service_trips,
+    with_service_day,
+)
 from routeledger.plans.journal import Journal
-from routeledger.plans.warehouse import EXPORT_REJECT, LOADED_TRIP, Warehouse, months_of, with_month
-from routeledger.schemas import conform
+from routeledger.plans.ledger import UNCOUNTED_TRIPS, InputLedger
+from routeledger.plans.warehouse import EXPORT_REJECT, LOADED_TRIP, Warehouse, with_month
+from routeledger.schemas import TRIP_COLUMNS, conform
 from routeledger.session import materialize, side_by_side, spread
 from routeledger.sources import exports
-from routeledger.sources.dataset import Dataset
+from routeledger.sources.dataset import Dataset, is_one_of
 from routeledger.sources.folders import Backlog
 from routeledger.sources.landing import landed_files
-from routeledger.sources.store import NO_VALUE, differing_units
+from routeledger.sources.store import NO_VALUE, row_hash
 
 EXPORT_LINE = {**EXPORT_REJECT, **dict.fromkeys(exports.TRIP_FIELDS, "string")}
 
@@ -31,46 +39,54 @@ def _of_newest_exports(rows: DataFrame, among: DataFrame) -> DataFrame:
     return rows.join(F.broadcast(exports.recent_exports(among)), _EXPORT, "semi")
 
 
-def _journal_new_files(inbox: DataFrame, journal: Journal, changed_days: Backlog) -> None:
-    """Parse the files that the journal lacks, unless a newer export has superseded them."""
+def _journal_new_files(
+    inbox: DataFrame, lines: Journal, parsed: Journal, changed_days: Backlog
+) -> None:
+    """Parse the files that are not yet `parsed`, unless a newer export has superseded them.
+
+    The files are entered after their lines, and lines count only under the batch of that entry.
+    """
     files = exports.export_files(inbox)
     offered = files.select(*_FILE)
-    known = journal.read_days(days_of(offered, "report_day")).where("line_no = 1").select(*_FILE)
+    known = parsed.read_days(days_of(offered, "report_day")).select(*_FILE)
     unseen = offered.join(known, _FILE, "anti")
     new = materialize(_of_newest_exports(unseen, offered.union(known)), "new-export-files")
     if days := days_of(new, "report_day"):
         changed_days.add(days)
         due = spread(on_days(files, "report_day", days), "file_id").join(new, _FILE, "semi")
-        journal.record(exports.export_lines(due), batch_id=time.time_ns())
+        batch_id = time.time_ns()
+        lines.write(exports.export_lines(due), batch_id)
+        parsed.write(new, batch_id)
 
 
-def load_exports(inbox: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """Bring `exported_trips` up to date with an inbox, and return it: each day's newest export.
+def load_exports(inbox: DataFrame, warehouse: Warehouse) -> None:
+    """Bring `exported_trips` up to date with an inbox, so that it holds each day's newest export.
 
     A further file of that export adds to its day, a newer export replaces the day even if it has
     no usable line, and an older one changes nothing. Rejected files and lines are quarantined with
-    their cause. If no file is new, nothing is written.
+    their cause. If no file is new, no line is read and nothing is written.
     """
     journal = Journal(warehouse, "export_lines", EXPORT_LINE, day="report_day")
+    parsed = Journal(warehouse, "export_files", {c: EXPORT_LINE[c] for c in _FILE}, "report_day")
     changed_days = warehouse.backlog("exported-days")
-    _journal_new_files(inbox, journal, changed_days)
+    _journal_new_files(inbox, journal, parsed, changed_days)
     with changed_days.working_off() as days:
         if days:
-            lines, months = journal.read_days(days), months_of(days)
-            lines = _of_newest_exports(lines, lines.where("line_no = 1"))
+            files = parsed.read_days(days)
+            newest = _of_newest_exports(files, files)
+            lines = journal.read_days(days).join(newest, [*_FILE, "batch_id"], "semi")
             trips = with_month(exports.accepted_trips(lines))
-            rejects = exports.rejected_lines(lines)
             side_by_side(
                 warehouse.spark,
-                lambda: warehouse.exported_trips.replace(trips, days, months),
-                lambda: warehouse.export_rejects.replace(rejects, days, months),
+                lambda: warehouse.exported_trips.replace(trips, days),
+                lambda: warehouse.export_rejects.replace(exports.rejected_lines(lines), days),
             )
     warehouse.exported_trips.create()
-    return warehouse.exported_trips.read()
 
 
 def _ingest(inbox: DataFrame, warehouse: Warehouse) -> DataFrame:
-    return load_exports(inbox, warehouse).select("file_id", "service_date", *exports.TRIP_FIELDS)
+    load_exports(inbox, warehouse)
+    return warehouse.exported_trips.read().select("file_id", "service_date", *exports.TRIP_FIELDS)
 
 
 def ingest_daily_exports(
@@ -87,51 +103,57 @@ def ingest_daily_csv(
     return _ingest(landed_files(spark, landing_dir, exports.FILE_KIND), Warehouse(spark, store_dir))
 
 
-def _overlaid(trips: DataFrame, exported: DataFrame) -> DataFrame:
-    """The exported trips, and the input trips of all other days."""
-    labelled = with_service_day(trips).selectExpr("*", "'stored' AS origin", "NULL AS file_id")
-    # At most one row per calendar day.
-    days = F.broadcast(exported.select("service_date").distinct())
-    kept = labelled.join(days, "service_date", "anti")
-    return conform(kept, LOADED_TRIP).union(conform(exported, LOADED_TRIP))
+def _is_on(days: Iterable[str]) -> Column:
+    return is_one_of(f"coalesce(string(service_date), '{NO_VALUE}')", days)
 
 
-def current_trips(trips: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """The input trips as they are now, with each day that was merged from an export replaced."""
-    if not warehouse.trips.values():
-        return trips
-    return _overlaid(trips, warehouse.trips.read().where("origin = 'export'"))
+def off_days(trips: DataFrame, days: Iterable[str]) -> DataFrame:
+    """The trips of all but the given ISO days, and those without a day."""
+    return trips.where(~_is_on(days))
 
 
-def changed_trip_months(warehouse: Warehouse) -> Backlog:
-    """The months whose stored trips have changed since their figures were last refreshed."""
-    return warehouse.backlog("changed-trip-months")
+def day_digests(trips: DataFrame) -> dict[str, int]:
+    """For each ISO day, the digest of those of its raw trips that count."""
+    counted = service_trips(project_trips(trips), keep_null_route=True)
+    sums = counted.groupBy(F.col("service_date").cast("string")).agg(F.sum(row_hash(TRIP_COLUMNS)))
+    return {day: int(digest) for day, digest in sums.collect()}
 
 
-def store_input_trips(data: Dataset, warehouse: Warehouse) -> None:
-    """Give an empty store its first trips. That is no change for the figures to catch up with."""
-    progress = warehouse.progress("trips")
-    if not progress.is_marked("seeded"):
-        warehouse.trips.create()
-        no_exports = warehouse.trips.read([])
-        warehouse.trips.replace(with_month(_overlaid(data["trips"], no_exports)))
-        progress.mark("seeded")
+def merged_days(warehouse: Warehouse) -> dict[str, int]:
+    """The days whose stored trips come from an export, each with its digest."""
+    notes = warehouse.trips.notes().items()
+    return {day: note["export_digest"] for day, note in notes if "export_digest" in note}
 
 
-def merge_exports(data: Dataset, warehouse: Warehouse) -> DataFrame:
-    """Load the inbox, write the days that exports or late input rows change, and return all."""
-    _, exported = side_by_side(
-        warehouse.spark,
-        lambda: store_input_trips(data, warehouse),
-        lambda: load_exports(data["inbox_files"], warehouse),
+def merge_exports(data: Dataset, warehouse: Warehouse, ledger: InputLedger) -> None:
+    """Load the inbox, and write the days of the stored trips that exports or input rows change.
+
+    Each stored day notes its source: the digest of its input trips, or the folder of its export.
+    Only the days whose source is now another are read, from the files that hold them.
+    """
+    digests, _ = side_by_side(
+        warehouse.spark, ledger.digests, lambda: load_exports(data["inbox_files"], warehouse)
     )
-    merged = _overlaid(data["trips"], exported)
-    if days := differing_units(warehouse.trips.read(), merged, "service_date"):
-        months = months_of(days)
-        changed_trip_months(warehouse).add(set(months) - {NO_VALUE})
-        day = F.coalesce(F.col("service_date").cast("string"), F.lit(NO_VALUE))
-        warehouse.trips.replace(with_month(merged.where(day.isin(*days))), days, months)
-    return warehouse.trips.read()
+    counted, uncounted = digests["trips"], digests[UNCOUNTED_TRIPS]
+    exported = warehouse.exported_trips.folders()
+    wanted = {d: counted.get(d, 0) + uncounted.get(d, 0) for d in counted | uncounted} | exported
+    stored = {day: note["source"] for day, note in warehouse.trips.notes().items()}
+    days = {day for day, _ in wanted.items() ^ stored.items()}
+    warehouse.trips.create()
+    if not days:
+        return
+
+    input_days = sorted(days - exported.keys())
+    from_input = with_service_day(ledger.trips_around(input_days)).where(_is_on(input_days))
+    from_input = from_input.selectExpr("*", "'stored' AS origin", "NULL AS file_id")
+    from_exports = warehouse.exported_trips.read(days)
+
+    notes = {day: {"source": wanted[day]} for day in days & wanted.keys()}
+    export_digests = day_digests(from_exports)
+    for day in days & exported.keys():
+        notes[day]["export_digest"] = export_digests.get(day, 0)
+    rows = conform(from_input, LOADED_TRIP).union(conform(from_exports, LOADED_TRIP))
+    warehouse.trips.replace(with_month(rows), days, lambda _: notes)
 
 
 def merge_exports_into_trips(
@@ -141,7 +163,7 @@ def merge_exports_into_trips(
 
     A day whose newest export has no usable line has its input trips.
     """
-    data = Dataset(spark, data_dir)
+    data, warehouse = Dataset(spark, data_dir), Warehouse(spark, store_dir)
     data.check("inbox_files", "trips")
-    merged = merge_exports(data, Warehouse(spark, store_dir))
-    return merged.select("service_date", *exports.TRIP_FIELDS, "origin")
+    merge_exports(data, warehouse, InputLedger(data, warehouse, ["trips"]))
+    return warehouse.trips.read().select("service_date", *exports.TRIP_FIELDS, "origin")

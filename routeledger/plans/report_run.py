@@ -10,64 +10,84 @@ from routeledger import rules
 from routeledger.functions import folder_name
 from routeledger.operators import completion
 from routeledger.operators.damage import damage_calendar
-from routeledger.operators.filters import (
-    days_of,
-    project_trips,
-    service_trips,
-    spread_trips,
-    trips_in_months,
-)
+from routeledger.operators.filters import spread_trips, trips_in_months
 from routeledger.operators.plan_fact import plan_fact_by_scope, route_mileage
 from routeledger.operators.prepare import prepare_trips
-from routeledger.periods import Months, Pricing, parse_months, priced_days
-from routeledger.plans.inputs import (
-    INCIDENT_TABLES,
-    TRIP_LOOKUPS,
-    TRIP_TABLES,
-    attributed_incidents,
+from routeledger.periods import Months, Pricing, parse_months, period_of_month, priced_days
+from routeledger.plans.inputs import INCIDENT_TABLES, TRIP_TABLES, attributed_incidents
+from routeledger.plans.lineage import (
+    ALL_SOURCES,
+    TRIPS,
+    WORKBOOKS,
+    CurrentInputs,
+    Lineage,
+    Recipe,
+    as_notes,
+    recorded_lineages,
 )
-from routeledger.plans.loading import current_trips
 from routeledger.plans.publishing import Publisher
-from routeledger.plans.stored_inputs import InputLog, with_stored
-from routeledger.plans.warehouse import Warehouse, months_of, with_month
-from routeledger.session import cached
-from routeledger.sources.dataset import Dataset
+from routeledger.plans.warehouse import Warehouse, with_month
+from routeledger.session import cached, side_by_side
 from routeledger.sources.store import PartitionedTable
 
 log = logging.getLogger(__name__)
 
-STAGES = ("prepare", "plan_fact", "completion", "site_summary", "mileage", "damage")
+# The stages in their order, each with the name of the report that it makes.
+REPORT_NAMES = {
+    "prepare": "prepare_trips",
+    "plan_fact": "plan_fact_report",
+    "completion": "completion_report",
+    "site_summary": "site_completion_summary",
+    "mileage": "route_mileage_report",
+    "damage": "damage_report",
+}
+STAGES = tuple(REPORT_NAMES)
 FIGURE_STAGES = STAGES[:2]
 
+_Publish = Callable[[DataFrame, list[str]], None]
+
+
+def stage_tables(warehouse: Warehouse) -> dict[str, PartitionedTable]:
+    return {
+        "prepare": warehouse.prepared_trips,
+        "plan_fact": warehouse.daily_figures,
+        "completion": warehouse.completion_matrix,
+        "site_summary": warehouse.site_summary,
+        "mileage": warehouse.route_mileage,
+        "damage": warehouse.damage_matrix,
+    }
+
+
+def _lineages(table: PartitionedTable, months: Sequence[str]) -> dict[str, Lineage]:
+    return {month: each for month, each in recorded_lineages(table).items() if month in months}
+
 
 class ReportRun:
     """One run over some months.
 
     Stages hand over through stored tables, so any of them can be run later on its own. Each
     replaces only the run's months, and all of what was stored for them, which makes running it
-    again after a stop safe.
+    again after a stop safe. A report gets its lineage only once it is published as text files too.
 
     `months` takes keys such as `04_2025`; None means every month that occurs. `period` is a
-    `Pricing`, most often the name of a tariff period. `trips` stands in for the `current_trips`.
-    With `publish`, every report is also written as text files.
+    `Pricing`, most often the name of a tariff period. `sources` says where trips come from; by
+    default from the input, and from workbooks in the months that were last made with them.
     """
 
     def __init__(
         self,
-        data: Dataset,
-        warehouse: Warehouse,
+        inputs: CurrentInputs,
         months: Months = None,
         period: Pricing = rules.DEFAULT_PERIOD,
-        trips: DataFrame | None = None,
-        publish: bool = True,
+        sources: frozenset[str] | None = None,
     ):
-        self.data = data
-        self.warehouse = warehouse
-        self.publisher = Publisher(warehouse)
+        if months is None and sources:
+            months = inputs.months(sources)
+        self.inputs, self.data, self.warehouse = inputs, inputs.data, inputs.warehouse
+        self.publisher = Publisher(self.warehouse)
         self._months = parse_months(months)
         self._period = period
-        self._trips = trips
-        self._publish = publish
+        self._sources = sources
         self._labels = None if self._months is None else [month.label for month in self._months]
         self._replaced: dict[str, list[str]] = {}
 
@@ -82,9 +102,7 @@ class ReportRun:
         stored: Sequence[str] = (),
     ) -> "ReportRun":
         """A run from a folder of input tables, and any `stored` inputs, into a store."""
-        warehouse = Warehouse(spark, store_dir)
-        data = with_stored(Dataset(spark, data_dir), warehouse, stored)
-        return cls(data, warehouse, months, period)
+        return cls(CurrentInputs.of(spark, data_dir, store_dir, stored), months, period)
 
     def run(self, *stages: str) -> "ReportRun":
         """Check everything that the stages need, then run them in order until one fails."""
@@ -96,25 +114,10 @@ class ReportRun:
             log.info("stage %s: finished in %.1f s", stage, time.monotonic() - started)
         return self
 
-    def fill_gaps(self, *stages: str) -> "ReportRun":
-        """Run some of the FIGURE_STAGES, each only for the months that its table lacks."""
-        self._check(stages)
-        prepared = self.warehouse.prepared_trips
-        tables = {"prepare": prepared, "plan_fact": self.warehouse.daily_figures}
-        present = {stage: set(tables[stage].values()) for stage in stages}
-        if not any(present.values()):
-            return self.run(*stages)
-        wanted = set(self._labels or [*self.trip_months(), *present["prepare"]])
-        for stage in stages:
-            if missing := wanted - present[stage]:
-                ReportRun(self.data, self.warehouse, missing, self._period, self._trips).run(stage)
-        self._replaced[prepared.path] = sorted(wanted)
-        return self
-
-    def trip_months(self) -> list[str]:
-        """The run's months that hold a trip that counts."""
-        trips = trips_in_months(self._raw_trips(), self._months)
-        return months_of(days_of(service_trips(trips, keep_null_route=True), "service_date"))
+    def raw_trips(self) -> DataFrame:
+        """The trips of the run's months, from all their sources, and perhaps some of others."""
+        input_months = self._labels if TRIPS in (self._sources or {TRIPS}) else []
+        return self.inputs.trips(input_months, self._workbook_months())
 
     def damage_rows(self) -> DataFrame:
         """The damage report of the run's months, measured against the stored daily figures."""
@@ -123,7 +126,21 @@ class ReportRun:
         return with_month(matrix, "date_event")
 
     def store_damage(self, rows: DataFrame) -> None:
-        self._store(self.warehouse.damage_matrix, rows, self.publisher.damage)
+        table = self.warehouse.damage_matrix
+        months, _ = side_by_side(
+            self.data.spark,
+            lambda: self._publish(table, rows, self.publisher.damage),
+            lambda: self.inputs.incident_digests,
+        )
+        self.note_damage(months)
+
+    def note_damage(self, months: Sequence[str]) -> None:
+        """Record that the months' stored damage is what their figures and incidents now give."""
+        table = self.warehouse.damage_matrix
+        figures = _lineages(self.warehouse.daily_figures, months).items()
+        due = {month: self.inputs.with_incidents(month, lineage) for month, lineage in figures}
+        recorded = recorded_lineages(table)
+        table.annotate(as_notes({m: new for m, new in due.items() if new != recorded.get(m)}))
 
     def stored(self, table: PartitionedTable) -> DataFrame:
         """This run's months of a stored table."""
@@ -133,24 +150,40 @@ class ReportRun:
         if unknown := set(stages) - set(STAGES):
             raise ValueError(f"unknown stages {sorted(unknown)}; choose from {', '.join(STAGES)}")
         if "prepare" in stages:
-            self.data.check(*(TRIP_TABLES if self._trips is None else TRIP_LOOKUPS))
+            self.data.check(*TRIP_TABLES)
             priced_days(self._period, self.data["route_tariffs"].columns)
         if "damage" in stages:
             self.data.check(*INCIDENT_TABLES)
 
-    def _raw_trips(self) -> DataFrame:
-        if self._trips is None:
-            return current_trips(self.data["trips"], self.warehouse)
-        return self._trips
+    def _workbook_months(self) -> set[str]:
+        if self._sources:
+            return set(self._labels if WORKBOOKS in self._sources else ())
+        recorded = recorded_lineages(self.warehouse.prepared_trips).items()
+        kept = {month for month, lineage in recorded if WORKBOOKS in lineage.recipe.sources}
+        if kept and self._labels is None:
+            return kept & self.inputs.months({TRIPS})
+        return kept.intersection(self._labels or ())
 
     def _prepare(self) -> None:
-        trips = trips_in_months(spread_trips(project_trips(self._raw_trips())), self._months)
-        prepared = prepare_trips(
-            trips, *self.data.route_sheets, self.data["route_allocations"], self._period
-        )
-        table = self.warehouse.prepared_trips
-        self._store(table, with_month(prepared))
-        InputLog(self.warehouse).record(self._replaced[table.path], self.data.origins)
+        table, workbook_months = self.warehouse.prepared_trips, self._workbook_months()
+        spans = priced_days(self._period, self.data["route_tariffs"].columns)
+
+        def recipe(month: str) -> Recipe:
+            usual = ALL_SOURCES if month in workbook_months else frozenset({TRIPS})
+            period = period_of_month(spans, month) if self._period else None
+            return Recipe(period, self._sources or usual, self.data.origins)
+
+        def notes(months: list[str]) -> dict[str, dict]:
+            self._replaced[table.path] = months
+            return as_notes(self.inputs.lineages({month: recipe(month) for month in months}))
+
+        def write() -> None:
+            trips = trips_in_months(spread_trips(self.raw_trips()), self._months)
+            lookups = (*self.data.route_sheets, self.data["route_allocations"])
+            prepared = prepare_trips(trips, *lookups, self._period)
+            table.replace(with_month(prepared), self._labels, notes)
+
+        side_by_side(self.data.spark, write, self.inputs.ledger.digests)
 
     def _plan_fact(self) -> None:
         daily = with_month(plan_fact_by_scope(self._prepared(), by=["tariff_period"]))
@@ -179,17 +212,20 @@ class ReportRun:
     def _prepared(self) -> DataFrame:
         return self.stored(self.warehouse.prepared_trips)
 
-    def _store(
-        self,
-        table: PartitionedTable,
-        rows: DataFrame,
-        publish: Callable[[DataFrame, list[str]], None] | None = None,
-    ) -> None:
+    def _store(self, table: PartitionedTable, rows: DataFrame, publish: _Publish) -> None:
+        """Store a report on the prepared trips, whose lineage it takes over."""
+        months = self._publish(table, rows, publish)
+        table.annotate(as_notes(_lineages(self.warehouse.prepared_trips, months)))
+
+    def _publish(self, table: PartitionedTable, rows: DataFrame, publish: _Publish) -> list[str]:
         """Replace the months that were asked for, or else prepared, even those without rows."""
         if "scope" in rows.columns:
             rows = rows.withColumn("scope_folder", folder_name("scope"))
-        covered = self._replaced.get(self.warehouse.prepared_trips.path, self._labels) or []
+        prepared = self.warehouse.prepared_trips
+        covered = self._replaced.get(prepared.path, self._labels)
+        if covered is None:
+            covered = [*prepared.values(), *table.units()]
         months = sorted({*covered, *table.replace(rows, covered)})
         self._replaced[table.path] = months
-        if publish and self._publish:
-            publish(table.read(months), months)
+        publish(table.read(months), months)
+        return months

@@ -4,14 +4,16 @@
 names the tariff period. `stored` names inputs to take from the store (see `stored_inputs`). Each
 job returns its rows as read back from the store.
 
-The later reports read the stored prepared trips and daily figures. They make these, with `period`,
-only for months that the store lacks, and so never undo a restatement.
+The later reports read the stored prepared trips and daily figures. They first make the months that
+the store lacks, and rebuild, with a warning, those whose inputs have changed. A stored month keeps
+its tariff period, so a restatement is never undone, and a `period` that names another is refused.
 """
 
+import logging
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from routeledger.functions import total
@@ -19,14 +21,49 @@ from routeledger.operators.damage import MATRIX_CELLS
 from routeledger.operators.plan_fact import MEASURES
 from routeledger.operators.prepare import PREPARED_COLUMNS
 from routeledger.periods import Months, parse_months, require_period
-from routeledger.plans.report_run import FIGURE_STAGES, STAGES, ReportRun
-from routeledger.plans.stored_inputs import with_stored
-from routeledger.plans.warehouse import Warehouse
+from routeledger.plans.freshness import MISSING, ORPHANED, Upkeep
+from routeledger.plans.lineage import WORKBOOKS, CurrentInputs
+from routeledger.plans.report_run import (
+    FIGURE_STAGES,
+    REPORT_NAMES,
+    STAGES,
+    ReportRun,
+    stage_tables,
+)
 from routeledger.plans.workbook_loads import load_workbook_trips
 from routeledger.rules import COMPANY, DEFAULT_PERIOD
 from routeledger.schemas import as_doubles
-from routeledger.sources.dataset import Dataset
-from routeledger.sources.store import PartitionedTable
+
+log = logging.getLogger(__name__)
+
+# For each stage, the columns that add up to the control total of its report.
+_CONTROL_COLUMNS = {
+    "prepare": ["distance_km"],
+    "plan_fact": ["max_damage"],
+    "completion": ["month_total"],
+    "site_summary": ["completion_pct"],
+    "mileage": ["fact_km"],
+    "damage": [cell for cell in MATRIX_CELLS if cell.endswith("_damage")],
+}
+
+
+def _caught_up(
+    inputs: CurrentInputs, months: Months, period: str | None, *stages: str
+) -> ReportRun:
+    """A run whose earlier `stages` are stored and fresh. A month that lost its trips is kept."""
+    run = ReportRun(inputs, months, period or DEFAULT_PERIOD)
+    if not inputs.warehouse.prepared_trips.exists():
+        # Every month is missing, so the work need not wait for the digests that would say so.
+        return run.run(*stages)
+    upkeep = Upkeep(inputs, period or DEFAULT_PERIOD, months=months, named=period)
+    lags = upkeep.lags(stages)
+    for stage, month, state, changed, _ in lags:
+        if state != MISSING:
+            remedy = "reported as stored" if state == ORPHANED else "rebuilt first"
+            facts = REPORT_NAMES[stage], month, state, ", ".join(changed)
+            log.warning("%s of %s is %s (%s changed) and is %s", *facts, remedy)
+    upkeep.rebuild(lag for lag in lags if lag.state != ORPHANED)
+    return run
 
 
 def prepare_trips(
@@ -62,12 +99,12 @@ def completion_report(
     data_dir: str,
     store_dir: str | None = None,
     months: Months = None,
-    period: str = DEFAULT_PERIOD,
+    period: str | None = None,
     stored: Sequence[str] = (),
 ) -> DataFrame:
     """For supervisors: the share of the plan that each route and column ran, by day and month."""
-    run = ReportRun.of(spark, data_dir, store_dir, months, period, stored)
-    run.fill_gaps("prepare").run("completion")
+    inputs = CurrentInputs.of(spark, data_dir, store_dir, stored)
+    run = _caught_up(inputs, months, period, "prepare").run("completion")
     return run.stored(run.warehouse.completion_matrix)
 
 
@@ -76,12 +113,12 @@ def site_completion_summary(
     data_dir: str,
     store_dir: str | None = None,
     months: Months = None,
-    period: str = DEFAULT_PERIOD,
+    period: str | None = None,
     stored: Sequence[str] = (),
 ) -> DataFrame:
     """The month's completion for each fleet column and each site."""
-    run = ReportRun.of(spark, data_dir, store_dir, months, period, stored)
-    run.fill_gaps("prepare").run("site_summary")
+    inputs = CurrentInputs.of(spark, data_dir, store_dir, stored)
+    run = _caught_up(inputs, months, period, "prepare").run("site_summary")
     return run.stored(run.warehouse.site_summary)
 
 
@@ -90,12 +127,12 @@ def route_mileage_report(
     data_dir: str,
     store_dir: str | None = None,
     months: Months = None,
-    period: str = DEFAULT_PERIOD,
+    period: str | None = None,
     stored: Sequence[str] = (),
 ) -> DataFrame:
     """For finance: each route's planned and actual trips and kilometres in the month."""
-    run = ReportRun.of(spark, data_dir, store_dir, months, period, stored)
-    run.fill_gaps("prepare").run("mileage")
+    inputs = CurrentInputs.of(spark, data_dir, store_dir, stored)
+    run = _caught_up(inputs, months, period, "prepare").run("mileage")
     return as_doubles(run.stored(run.warehouse.route_mileage))
 
 
@@ -104,12 +141,13 @@ def damage_report(
     data_dir: str,
     store_dir: str | None = None,
     months: Months = None,
-    period: str = DEFAULT_PERIOD,
+    period: str | None = None,
     stored: Sequence[str] = (),
 ) -> DataFrame:
     """Forecast and confirmed damage by department, and its share of the day's maximum penalty."""
-    run = ReportRun.of(spark, data_dir, store_dir, months, period, stored)
-    matrix = run.fill_gaps(*FIGURE_STAGES).run("damage").stored(run.warehouse.damage_matrix)
+    inputs = CurrentInputs.of(spark, data_dir, store_dir, stored)
+    run = _caught_up(inputs, months, period, *FIGURE_STAGES).run("damage")
+    matrix = run.stored(run.warehouse.damage_matrix)
     return as_doubles(matrix.select("scope", "date_event", *MATRIX_CELLS))
 
 
@@ -144,26 +182,14 @@ def run_stages(
     The stages are prepare, plan_fact, completion, site_summary, mileage and damage.
     """
     run = ReportRun.of(spark, data_dir, store_dir, months, period, stored).run(*stages)
+    tables = stage_tables(run.warehouse)
     entries = (
-        _manifest_entry(report, run.stored(table), columns)
-        for report, table, columns in map(_outputs(run.warehouse).get, stages)
+        _manifest_entry(REPORT_NAMES[stage], run.stored(tables[stage]), _CONTROL_COLUMNS[stage])
+        for stage in stages
     )
     return reduce(DataFrame.union, entries)
 
 
-def _outputs(tables: Warehouse) -> dict[str, tuple[str, PartitionedTable, list[str]]]:
-    """For each stage: its report, the table that holds it, and the columns of its control total."""
-    damage_cells = [cell for cell in MATRIX_CELLS if cell.endswith("_damage")]
-    return {
-        "prepare": ("prepare_trips", tables.prepared_trips, ["distance_km"]),
-        "plan_fact": ("plan_fact_report", tables.daily_figures, ["max_damage"]),
-        "completion": ("completion_report", tables.completion_matrix, ["month_total"]),
-        "site_summary": ("site_completion_summary", tables.site_summary, ["completion_pct"]),
-        "mileage": ("route_mileage_report", tables.route_mileage, ["fact_km"]),
-        "damage": ("damage_report", tables.damage_matrix, damage_cells),
-    }
-
-
 def _manifest_entry(report: str, rows: DataFrame, columns: list[str]) -> DataFrame:
     """Percentages are summed as decimals too, so that the total does not depend on row order."""
     types = dict(rows.dtypes)
@@ -187,33 +213,31 @@ def run_reports_from_workbooks(
     Returns control figures: for each report, month, scope and numeric column, the number of rows
     and the number and total of its values.
     """
-    warehouse = Warehouse(spark, store_dir)
-    data = with_stored(Dataset(spark, data_dir), warehouse, stored)
-    parse_months(months)
-    require_period(period, data["route_tariffs"].columns)
-    trips = load_workbook_trips(data, warehouse)
-    held = ReportRun(data, warehouse, months, period, trips).trip_months()
-    run = ReportRun(data, warehouse, held, period, trips).run(*STAGES)
-    figures = (
-        _control_figures(report, run.stored(table))
-        for report, table, _ in _outputs(warehouse).values()
-    )
+    inputs = CurrentInputs.of(spark, data_dir, store_dir, stored)
+    chosen = parse_months(months)
+    require_period(period, inputs.data["route_tariffs"].columns)
+    load_workbook_trips(inputs.data, inputs.warehouse)
+    held = inputs.months({WORKBOOKS})
+    if chosen is not None:
+        held &= {month.label for month in chosen}
+    run = ReportRun(inputs, held, period, frozenset({WORKBOOKS})).run(*STAGES)
+    tables = stage_tables(run.warehouse).items()
+    figures = (control_figures(REPORT_NAMES[stage], run.stored(table)) for stage, table in tables)
     return reduce(DataFrame.union, figures)
 
 
-def _control_figures(report: str, rows: DataFrame) -> DataFrame:
-    def figures(name: str, kind: str) -> Column:
-        exact = F.col(name).cast("decimal(38,15)") if kind == "double" else name
-        return F.struct(
-            F.lit(name).alias("measure"),
-            F.count("*").alias("row_count"),
-            F.count(name).alias("value_count"),
-            total(exact).cast("double").alias("total"),
-        )
+def control_figures(report: str, rows: DataFrame) -> DataFrame:
+    """For each month, scope and numeric column: its rows, and its values and their total."""
+
+    def figures(name: str, kind: str) -> str:
+        exact = f"CAST({name} AS decimal(38,15))" if kind == "double" else name
+        counts = f"count(*) AS row_count, count({name}) AS value_count"
+        return f"struct('{name}' AS measure, {counts}, double(coalesce(sum({exact}), 0)) AS total)"
 
     measures = (figures(name, kind) for name, kind in rows.dtypes if kind not in ("string", "date"))
     scope = "scope" if "scope" in rows.columns else F.lit(COMPANY).alias("scope")
-    summed = rows.groupBy("report_month", scope).agg(F.array(*measures).alias("measures"))
+    listed = F.expr(f"array({', '.join(measures)})").alias("measures")
+    summed = rows.groupBy("report_month", scope).agg(listed)
     return summed.selectExpr(f"'{report}' AS report", "report_month", "scope", "inline(measures)")
 
 
@@ -222,15 +246,16 @@ def publish_report_files(
     data_dir: str,
     store_dir: str | None = None,
     months: Months = None,
-    period: str = DEFAULT_PERIOD,
+    period: str | None = None,
     stored: Sequence[str] = (),
 ) -> DataFrame:
     """Publish the three trip reports as text files and list their lines as read back.
 
     Each line is shown with its position, its label and the report's leading figure.
     """
-    run = ReportRun.of(spark, data_dir, store_dir, months, period, stored)
-    files = run.fill_gaps("prepare").run("plan_fact", "completion", "mileage").publisher
+    inputs = CurrentInputs.of(spark, data_dir, store_dir, stored)
+    run = _caught_up(inputs, months, period, "prepare")
+    files = run.run("plan_fact", "completion", "mileage").publisher
     return (
         files.read_back("plan_fact_report", ["day"], "max_damage")
         .union(files.read_back("completion_report", ["fleet_column", "route"], "month_total"))

@@ -1,135 +1,40 @@
-"""Bringing stored plan-fact figures up to date: daily, for a month, after revisions, or in full."""
+"""Making stored plan-fact figures again on request: for a month, after revisions, or in full."""
 
-from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from itertools import batched
 from types import MappingProxyType
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from routeledger.operators.counts import tally
-from routeledger.operators.filters import (
-    project_trips,
-    service_trips,
-    trips_in_months,
-    with_service_day,
-)
+from routeledger.operators.filters import service_trips, trips_in_months
 from routeledger.operators.lookups import ROUTE_DAY
 from routeledger.operators.plan_fact import MEASURES, plan_fact_by_scope
 from routeledger.operators.prepare import enrich_trips
 from routeledger.periods import Month, Months, parse_months, periods_in, require_period
 from routeledger.plans.inputs import TRIP_TABLES
-from routeledger.plans.loading import changed_trip_months, merge_exports
+from routeledger.plans.lineage import ALL_SOURCES, CurrentInputs
 from routeledger.plans.report_run import FIGURE_STAGES, ReportRun
 from routeledger.plans.revisions import (
     merge_distance_versions,
     unrevised_sheets,
     upsert_route_rates,
 )
-from routeledger.plans.stored_inputs import InputLog, with_stored
 from routeledger.plans.warehouse import DAILY_FIGURES, Warehouse
 from routeledger.plans.workbook_loads import load_workbook_trips
 from routeledger.rules import DEFAULT_PERIOD
 from routeledger.schemas import as_doubles
-from routeledger.session import materialize, side_by_side
-from routeledger.sources.dataset import Dataset
+from routeledger.session import side_by_side
 
 DEFAULT_PERIODS = MappingProxyType({"04_2025": DEFAULT_PERIOD, "07_2025": "p20250701_20250930"})
 
 _DAY_OF_SCOPE = ["scope", "service_date"]
 
 
-def _seed_figures(data: Dataset, warehouse: Warehouse, period: str) -> None:
-    """Give an empty store its first daily figures, or finish doing so after a stop."""
-    progress = warehouse.progress("daily_figures")
-    if not warehouse.daily_figures.values():
-        progress.mark("seeding")
-    if progress.is_marked("seeding") and not progress.is_marked("seeded"):
-        ReportRun(data, warehouse, period=period, publish=False).run(*FIGURE_STAGES)
-        progress.mark("seeded")
-
-
 def _stored_figures(warehouse: Warehouse) -> DataFrame:
     return warehouse.daily_figures.read().select(*DAILY_FIGURES)
 
 
-def compare_figures(old: DataFrame, new: DataFrame) -> DataFrame:
-    """Each scope and day of either report, with whether and how its figures changed."""
-    key = _DAY_OF_SCOPE
-    both = new.select(*key, F.struct(*MEASURES).alias("new")).join(
-        old.select(*key, F.struct(*MEASURES).alias("old")), key, "full"
-    )
-    change_kind = (
-        F.when(F.isnull("old"), "added")
-        .when(F.isnull("new"), "removed")
-        .when(F.col("old") != F.col("new"), "restated")
-        .otherwise("unchanged")
-    )
-    return both.select(
-        *key,
-        change_kind.alias("change_kind"),
-        *(f"new.{name}" for name in ("plan_trips", "fact_trips", "fact_cost", "max_damage")),
-        *(F.col(f"old.{name}").alias(f"old_{name}") for name in ("fact_trips", "max_damage")),
-    )
-
-
-def _periods_as_stored(warehouse: Warehouse, months: Sequence[str], period: str) -> dict[str, str]:
-    """For each month, the tariff period that its stored figures have, or else `period`."""
-    warehouse.daily_figures.create()
-    stored = warehouse.daily_figures.read(months).groupBy("report_month")
-    return dict.fromkeys(months, period) | dict(stored.agg(F.max("tariff_period")).collect())
-
-
-def refresh_months(
-    data: Dataset,
-    warehouse: Warehouse,
-    months: Sequence[str],
-    period: str,
-    trips: DataFrame | None = None,
-) -> None:
-    """Make the months' figures again, without undoing an earlier restatement.
-
-    Each month keeps its tariff period and the stored inputs that it was last prepared from.
-    `period` prices the months that are new.
-    """
-    log, by_inputs = InputLog(warehouse), defaultdict(list)
-    for month in months:
-        by_inputs[log[month] - data.origins].append(month)
-    for stored, alike in by_inputs.items():
-        inputs = with_stored(data, warehouse, sorted(stored))
-        pricing = _periods_as_stored(warehouse, alike, period)
-        ReportRun(inputs, warehouse, alike, pricing, trips).run(*FIGURE_STAGES)
-
-
-def morning_refresh(
-    spark: SparkSession,
-    data_dir: str,
-    store_dir: str | None = None,
-    period: str = DEFAULT_PERIOD,
-    stored: Sequence[str] = (),
-) -> DataFrame:
-    """Load the new exports, restate the months whose trips changed, and show which days moved.
-
-    A month keeps the tariff period and the stored inputs that made it, and `period` prices new
-    months. An empty store is first filled from the input trips. If nothing is new, nothing is
-    written.
-    """
-    warehouse = Warehouse(spark, store_dir)
-    data = with_stored(Dataset(spark, data_dir), warehouse, stored)
-    data.check("inbox_files", *TRIP_TABLES)
-    require_period(period, data["route_tariffs"].columns)
-    _seed_figures(data, warehouse, period)
-    old, trips = side_by_side(
-        spark,
-        lambda: materialize(_stored_figures(warehouse), "old-figures"),
-        lambda: merge_exports(data, warehouse),
-    )
-    with changed_trip_months(warehouse).working_off() as months:
-        refresh_months(data, warehouse, months, period, trips)
-    return as_doubles(compare_figures(old, _stored_figures(warehouse)))
-
-
 def restate_one_month(
     spark: SparkSession,
     data_dir: str,
@@ -141,16 +46,19 @@ def restate_one_month(
 ) -> DataFrame:
     """Price one month again with the named tariff period, and return the whole stored report.
 
-    Other months are not written. An empty store is first filled using `seed_period`.
+    The month keeps its workbook trips, and other months are not written. Only where no report has
+    ever been stored, and so there is none to restate, one is first made using `seed_period`.
     """
-    warehouse = Warehouse(spark, store_dir)
-    data = with_stored(Dataset(spark, data_dir), warehouse, stored)
+    inputs = CurrentInputs.of(spark, data_dir, store_dir, stored)
     Month.parse(month)
-    data.check(*TRIP_TABLES)
-    require_period(period, data["route_tariffs"].columns)
-    _seed_figures(data, warehouse, seed_period)
-    ReportRun(data, warehouse, month, period).run(*FIGURE_STAGES)
-    return as_doubles(_stored_figures(warehouse))
+    inputs.data.check(*TRIP_TABLES)
+    require_period(period, inputs.data["route_tariffs"].columns)
+    if not inputs.warehouse.prepared_trips.exists():
+        ReportRun(inputs, period=seed_period).run("prepare")
+    if not inputs.warehouse.daily_figures.exists():
+        ReportRun(inputs).run("plan_fact")
+    ReportRun(inputs, month, period).run(*FIGURE_STAGES)
+    return as_doubles(_stored_figures(inputs.warehouse))
 
 
 def restate_with_route_revisions(
@@ -169,20 +77,23 @@ def restate_with_route_revisions(
     if not periods or not all(periods.values()):
         raise ValueError("a tariff period must be named for the months that are restated")
     chosen = parse_months(months)
-    data, warehouse = Dataset(spark, data_dir), Warehouse(spark, store_dir)
+    inputs = CurrentInputs.of(spark, data_dir, store_dir)
+    data, warehouse = inputs.data, inputs.warehouse
     data.check("inbox_files", *TRIP_TABLES)
 
-    def merge_revisions() -> Dataset:
+    def merge_revisions() -> CurrentInputs:
         merge_distance_versions(spark, data_dir, warehouse.root)
         upsert_route_rates(spark, data_dir, warehouse.root)
-        return with_stored(data, warehouse, ["routes"])
+        return inputs.using(frozenset({"routes"}))
 
-    revised, trips = side_by_side(spark, merge_revisions, lambda: merge_exports(data, warehouse))
-    run = ReportRun(revised, warehouse, months, periods, trips).run(*FIGURE_STAGES)
+    revised, _ = side_by_side(spark, merge_revisions, inputs.merge_exports)
+    run = ReportRun(revised, months, periods).run(*FIGURE_STAGES)
     new = run.stored(warehouse.daily_figures).select(*_DAY_OF_SCOPE, *MEASURES)
 
-    before = data.replacing(**unrevised_sheets(data, periods_in(revised["route_tariffs"].columns)))
-    counts = tally(service_trips(trips_in_months(trips, chosen)), [*ROUTE_DAY, "direction", "duty"])
+    known_periods = periods_in(revised.data["route_tariffs"].columns)
+    before = data.replacing(**unrevised_sheets(data, known_periods))
+    trips = service_trips(trips_in_months(run.raw_trips(), chosen))
+    counts = tally(trips, [*ROUTE_DAY, "direction", "duty"])
     priced = enrich_trips(counts, *before.route_sheets, data["route_allocations"], periods)
     compared = (f"{name} AS old_{name}" for name in ("fact_km", "fact_cost", "max_damage"))
     old = plan_fact_by_scope(priced).selectExpr(*_DAY_OF_SCOPE, *compared)
@@ -202,22 +113,19 @@ def backfill_plan_fact(
     reported on a few months at a time. After a stop the job goes on from the last finished step;
     after a finished backfill it starts afresh.
     """
-    warehouse = Warehouse(spark, store_dir)
-    data = with_stored(Dataset(spark, data_dir), warehouse, stored)
+    inputs = CurrentInputs.of(spark, data_dir, store_dir, stored)
+    data, warehouse = inputs.data, inputs.warehouse
     data.check("inbox_files", *TRIP_TABLES)
-    merged, in_workbooks = side_by_side(
-        spark, lambda: merge_exports(data, warehouse), lambda: load_workbook_trips(data, warehouse)
-    )
-    history = project_trips(merged).union(project_trips(with_service_day(in_workbooks)))
+    side_by_side(spark, inputs.merge_exports, lambda: load_workbook_trips(data, warehouse))
 
     backfills = warehouse.progress("backfills")
-    number = len(list(backfills.names("finished-"))) + 1
+    number = len(backfills.names("finished-")) + 1
     progress = backfills / f"months-{number}"
     warehouse.daily_figures.create()
-    held = ReportRun(data, warehouse, trips=history).trip_months()
+    held = inputs.months(ALL_SOURCES)
     pending = sorted({*held, *warehouse.daily_figures.values()} - set(progress.names()))
     for months in batched(pending, months_per_step):
-        ReportRun(data, warehouse, months, period=None, trips=history).run(*FIGURE_STAGES)
+        ReportRun(inputs, months, period=None, sources=ALL_SOURCES).run(*FIGURE_STAGES)
         for month in months:
             progress.mark(month)
     backfills.mark(f"finished-{number}")

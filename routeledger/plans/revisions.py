@@ -18,7 +18,7 @@ from routeledger.plans.warehouse import Warehouse
 from routeledger.plans.workbook_loads import load_route_measures
 from routeledger.schemas import CAPACITY, KM, TARIFF, ddl
 from routeledger.sources.dataset import Dataset
-from routeledger.sources.store import Snapshots
+from routeledger.sources.store import PartitionedTable, Snapshots
 
 _VALIDITY = {"valid_from": "date", "valid_to": "date"}
 _LENGTHS = {"km_forward": "double", "km_reverse": "double"}
@@ -94,6 +94,11 @@ def _sheet_history(distances: DataFrame) -> DataFrame:
     )
 
 
+def unplaced_versions(warehouse: Warehouse) -> PartitionedTable:
+    """The quarantine of route lengths that lack a route or a date."""
+    return warehouse.by_value("unplaced_versions", UNPLACED_VERSION, "source")
+
+
 def merge_distance_versions(
     spark: SparkSession, data_dir: str, store_dir: str | None = None
 ) -> DataFrame:
@@ -109,7 +114,7 @@ def merge_distance_versions(
         sheet.withColumns({"valid_from": F.col("effective_date"), "source": F.lit("sheet")}),
         revisions.withColumn("source", F.lit("workbook")),
     )
-    warehouse.by_value("unplaced_versions", UNPLACED_VERSION, "source").replace(
+    unplaced_versions(warehouse).replace(
         versions.where("route IS NULL OR valid_from IS NULL"), covering=["sheet", "workbook"]
     )
 

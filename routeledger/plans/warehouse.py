@@ -91,9 +91,13 @@ def with_month(rows: DataFrame, day: str = "service_date") -> DataFrame:
     return rows.withColumn("report_month", month_label(day))
 
 
+def month_of(day: str) -> str:
+    """The month partition in which the partition of an ISO day lies."""
+    return day if day == NO_VALUE else day.rpartition("-")[0]
+
+
 def months_of(days: Iterable[str]) -> list[str]:
-    """The month partitions in which the partitions of some ISO days lie."""
-    return sorted({day if day == NO_VALUE else day.rpartition("-")[0] for day in days})
+    return sorted(set(map(month_of, days)))
 
 
 class Warehouse:

@@ -9,11 +9,26 @@ from routeledger.plans.warehouse import Warehouse
 from routeledger.session import cached, side_by_side
 from routeledger.sources import workbooks
 from routeledger.sources.dataset import Dataset
-from routeledger.sources.store import PartitionedTable
+from routeledger.sources.store import PartitionedTable, Snapshots
 
 LOADED_WORKBOOK = {"file_id": "bigint", "content_hash": "bigint", "load": "string"}
 
 
+def _ledger(warehouse: Warehouse, table: PartitionedTable) -> Snapshots:
+    return warehouse.snapshots(f"{table.name}_files", files=LOADED_WORKBOOK)
+
+
+def loads_so_far(warehouse: Warehouse, table: PartitionedTable) -> int:
+    """A number that rises whenever a table of workbook rows changes; 0 before its first load."""
+    return _ledger(warehouse, table).number()
+
+
+def loaded_rows(warehouse: Warehouse, table: PartitionedTable) -> DataFrame:
+    """The rows of every workbook that was loaded into a table, each in its last version."""
+    files = _ledger(warehouse, table).read("files")
+    return table.read().join(files, ["file_id", "load"], "semi").drop("load")
+
+
 def _load(
     inbox: DataFrame,
     warehouse: Warehouse,
@@ -26,7 +41,7 @@ def _load(
     `sort_out` turns sheet rows into the table's rows and the rejects. A ledger, written last, says
     which load holds each file, so a load that was stopped counts for nothing and is made again.
     """
-    ledger = warehouse.snapshots(f"{table.name}_files", files=LOADED_WORKBOOK)
+    ledger = _ledger(warehouse, table)
     load = f"{table.name}-{ledger.number() + 1}"
     files = inbox.where(F.col("file_kind").isin(*layouts)).withColumns(
         {"content_hash": F.xxhash64("exported_at", "body"), "load": F.lit(load)}
@@ -38,11 +53,11 @@ def _load(
             sound, rejects = (part.withColumn("load", F.lit(load)) for part in sort_out(rows))
             side_by_side(
                 warehouse.spark,
-                lambda: table.replace(sound, [load], within=[load]),
-                lambda: warehouse.workbook_rejects.replace(rejects, [load], within=[load]),
+                lambda: table.replace(sound, [load]),
+                lambda: warehouse.workbook_rejects.replace(rejects, [load]),
             )
         ledger.write(files=known.join(new, "file_id", "anti").union(new.select(*LOADED_WORKBOOK)))
-    return table.read().join(ledger.read("files"), ["file_id", "load"], "semi").drop("load")
+    return loaded_rows(warehouse, table)
 
 
 def load_workbook_trips(data: Dataset, warehouse: Warehouse) -> DataFrame:

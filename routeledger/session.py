@@ -1,14 +1,18 @@
 """The Spark session, its shared scratch space, and the size checks that choose between plans."""
 
+import json
 import re
 import tempfile
 import uuid
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from routeledger.schemas import Schema, ddl
 
 SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
@@ -61,6 +65,13 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def small_table(spark: SparkSession, rows: Iterable[tuple], schema: Schema) -> DataFrame:
+    """A few rows of plain values as a table that is part of the plan and needs no Python worker."""
+    listed = json.dumps([dict(zip(schema, row)) for row in rows])
+    parsed = F.from_json(F.lit(listed), f"array<struct<{ddl(schema)}>>")
+    return spark.range(0, 1, 1, 1).select(F.inline(parsed))
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep `rows` for the actions of one block. Lost partitions are recomputed from lineage."""

@@ -1,8 +1,11 @@
 """The input tables: one Parquet file or folder, `<name>.parquet`, for each."""
 
+from collections.abc import Iterable
 from functools import partial
+from urllib.parse import urlparse
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from routeledger.periods import periods_in
 from routeledger.schemas import INPUTS, TARIFF, require_schema
@@ -11,6 +14,12 @@ from routeledger.session import side_by_side
 ROUTE_SHEETS = ("route_distances", "route_capacity", "route_tariffs")
 
 
+def is_one_of(expression: str, texts: Iterable[str]) -> Column:
+    """`isin` for a long list of texts, which it passes to Spark at once instead of one by one."""
+    quoted = ("'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'" for text in texts)
+    return F.expr(f"{expression} IN ({listed})" if (listed := ", ".join(quoted)) else "false")
+
+
 def _checked(name: str, rows: DataFrame) -> DataFrame:
     schema = dict(INPUTS[name])
     if name == "route_tariffs":
@@ -21,13 +30,14 @@ def _checked(name: str, rows: DataFrame) -> DataFrame:
 class Dataset:
     """A folder of input tables. Each is checked against its declared schema when first used.
 
-    `origins` names the sources of the tables that stand in for the folder's own.
+    `stand_ins` names the tables that replace the folder's own, and `origins` their sources.
     """
 
     def __init__(self, spark: SparkSession, data_dir: str):
         self.spark = spark
         self.data_dir = str(data_dir).rstrip("/")
         self.origins: frozenset[str] = frozenset()
+        self.stand_ins: frozenset[str] = frozenset()
         self._tables: dict[str, DataFrame] = {}
 
     def __getitem__(self, name: str) -> DataFrame:
@@ -39,6 +49,7 @@ class Dataset:
         """The same inputs, except that the given tables stand in for those of the folder."""
         other = Dataset(self.spark, self.data_dir)
         other.origins = self.origins.union(origins)
+        other.stand_ins = self.stand_ins.union(tables)
         other._tables = self._tables | {name: _checked(name, rows) for name, rows in tables.items()}
         return other
 
@@ -53,6 +64,25 @@ class Dataset:
         self.check(*ROUTE_SHEETS)
         return [self[name] for name in ROUTE_SHEETS]
 
+    def files(self, name: str) -> DataFrame:
+        """Each `file` of a table with its `size` and when it was `modified`. None is opened.
+
+        A file that arrived after the table was first used is no part of it, and is left out.
+        """
+        reader = self.spark.read.format("binaryFile").option("recursiveFileLookup", True)
+        listed = reader.load(f"{self.data_dir}/{name}.parquet").selectExpr(
+            f"'{name}' AS table",
+            "_metadata.file_path AS file",
+            "length AS size",
+            "unix_millis(modificationTime) AS modified",
+        )
+        in_table = (urlparse(file).path for file in self[name].inputFiles())
+        return listed.where(is_one_of("regexp_replace(file, '^[^/]*(//[^/]*)?', '')", in_table))
+
+    def with_file(self, name: str) -> DataFrame:
+        """The table with each row's `file`. A filter on it keeps the other files closed."""
+        return self[name].select("*", F.col("_metadata.file_path").alias("file"))
+
     def with_extra(self, name: str, **columns: str) -> DataFrame:
         """The table with further columns, given with their types, that only some jobs need."""
         return require_schema(self._scan(name), {**INPUTS[name], **columns}, name)

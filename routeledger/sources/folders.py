@@ -1,9 +1,9 @@
-"""Listing folders and leaving marks in them, on any file system that Spark can write to."""
+"""Listing folders and leaving small files in them, on any file system that Spark can write to."""
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -12,17 +12,18 @@ from pyspark.sql import SparkSession
 class Folder:
     """A folder that need not exist yet. Nothing here removes a file."""
 
-    def __init__(self, file_system, path):
+    def __init__(self, jvm, file_system, path):
+        self._jvm = jvm
         self._file_system = file_system
         self._path = path
 
     @classmethod
     def at(cls, spark: SparkSession, path: str) -> Folder:
         location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
-        return cls(location.getFileSystem(spark._jsc.hadoopConfiguration()), location)
+        return cls(spark._jvm, location.getFileSystem(spark._jsc.hadoopConfiguration()), location)
 
     def __truediv__(self, name: str) -> Folder:
-        return Folder(self._file_system, self._path.suffix(f"/{name}"))
+        return Folder(self._jvm, self._file_system, self._path.suffix(f"/{name}"))
 
     def exists(self) -> bool:
         return self._file_system.exists(self._path)
@@ -30,15 +31,16 @@ class Folder:
     def create(self) -> None:
         self._file_system.mkdirs(self._path)
 
-    def names(self, prefix: str = "") -> Iterator[str]:
-        """The names in the folder that start with `prefix`, fetched as they are asked for."""
+    def names(self, prefix: str = "") -> list[str]:
+        """The names in the folder that start with `prefix`. They leave the JVM as one text."""
         if not self.exists():
-            return
-        entries = self._file_system.listStatusIterator(self._path)
-        while entries.hasNext():
-            name = entries.next().getPath().getName()
-            if name.startswith(prefix):
-                yield name
+            return []
+        entries = self._file_system.listStatus(self._path)
+        paths = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
+        sequences = getattr(self._jvm, "scala.collection.immutable.ArraySeq")
+        joined = sequences.unsafeWrapArray(paths).mkString("\0")
+        names = (path.rpartition("/")[2] for path in joined.split("\0") if path)
+        return [name for name in names if name.startswith(prefix)]
 
     def mark(self, name: str) -> None:
         """Record that something is finished, as an empty file that is either there or not."""
@@ -47,6 +49,18 @@ class Folder:
     def is_marked(self, name: str) -> bool:
         return (self / name).exists()
 
+    def publish(self, name: str, text: str) -> None:
+        """Add a small file that is never seen in part. It is an error if the name is taken."""
+        draft = (self / f"_draft-{uuid4().hex}")._path
+        with closing(self._file_system.create(draft, False)) as stream:
+            stream.write(text.encode())
+        if self.is_marked(name) or not self._file_system.rename(draft, (self / name)._path):
+            raise FileExistsError(f"another job has written {self._path}/{name}")
+
+    def read(self, name: str) -> str:
+        with closing(self._file_system.open((self / name)._path)) as stream:
+            return bytes(stream.readAllBytes()).decode()
+
 
 class Backlog:
     """Days or months whose upkeep is owed. They are added before the change that causes it."""

@@ -1,17 +1,20 @@
 """Reports as ordered, semicolon-separated text files that open in a spreadsheet."""
 
 from collections.abc import Iterable, Mapping, Sequence
+from functools import partial
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from routeledger.functions import ColumnOrName
-from routeledger.session import spread
-from routeledger.sources.store import store_table
+from routeledger.session import side_by_side, spread
+from routeledger.sources.folders import Folder
+from routeledger.sources.store import partition_value
 
 LINE_NUMBER = "№"
 
+_OWN_REPORT = "_ROUTELEDGER"
 _DIALECT = {
     "header": True,
     "sep": ";",
@@ -22,6 +25,48 @@ _DIALECT = {
 }
 
 
+def _partition_files(folder: Folder, columns: Sequence[str]) -> dict[tuple[str, ...], str]:
+    """One file name for each partition folder. The name holds the id of the write that made it."""
+    if not columns:
+        return {(): name for name in folder.names("part-")[:1]}
+    return {
+        (name, *deeper): file_name
+        for name in folder.names(f"{columns[0]}=")
+        for deeper, file_name in _partition_files(folder / name, columns[1:]).items()
+    }
+
+
+def _write_in_place(
+    lines: DataFrame, path: str, partition_by: Sequence[str], covering: Iterable[str], options: dict
+) -> list[str]:
+    """People open these files where they lie, so unlike a stored table's they keep their folders.
+
+    Spark stages the new files and swaps them in only when every task has succeeded. A stop during
+    the swap leaves each partition old, new or absent, and writing again repairs that.
+    """
+    folder = Folder.at(lines.sparkSession, path)
+
+    def writer(frame: DataFrame):
+        return frame.write.format("csv").mode("overwrite").options(**options)
+
+    def empty(partition: tuple[str, ...]) -> None:
+        writer(lines.drop(*partition_by).where("false")).save("/".join([path, *partition]))
+
+    if not folder.is_marked(_OWN_REPORT) and any(folder.names(f"{partition_by[0]}=")):
+        raise FileExistsError(f"{path} holds files that this library did not write")
+    folder.mark(_OWN_REPORT)
+    before = _partition_files(folder, partition_by)
+    writer(lines).option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by).save(path)
+    after = _partition_files(folder, partition_by)
+
+    untouched = {partition for partition, _ in before.items() & after.items()}
+    written = {partition_value(partition[0]) for partition in after.keys() - untouched}
+    replaced = written | set(covering)
+    stale = (partition for partition in untouched if partition_value(partition[0]) in replaced)
+    side_by_side(lines.sparkSession, *(partial(empty, partition) for partition in stale))
+    return sorted(written)
+
+
 def export_report(
     report: DataFrame,
     path: str,
@@ -31,7 +76,10 @@ def export_report(
     covering: Iterable[str] = (),
     lines_per_file: int | None = None,
 ) -> list[str]:
-    """Write one numbered, ordered file per partition, replacing as `store_table` does.
+    """Write one numbered, ordered file per partition.
+
+    The values of the first partition column that occur in the report are replaced and returned, and
+    those in `covering` are replaced too. A folder that something else wrote is refused.
 
     `headings` maps the columns to show to their titles. A partition is one file however long it
     is, unless the caller asks for it to be cut after every `lines_per_file` lines.
@@ -44,7 +92,7 @@ def export_report(
         *(f"CAST({name} AS string) AS `{title}`" for name, title in headings.items()),
     )
     options = {**_DIALECT, "maxRecordsPerFile": lines_per_file or 0}
-    return store_table(shown, path, partition_by, covering=covering, file_format="csv", **options)
+    return _write_in_place(shown, path, partition_by, covering, options)
 
 
 def read_report(spark: SparkSession, path: str, partition: str | None = None) -> DataFrame:

@@ -1,86 +1,35 @@
-"""Stored tables: plain Parquet folders that a rerun can safely write again."""
+"""Stored tables: Parquet folders that are written once and become part of a table in one step."""
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
-from itertools import islice
+from typing import Any
 from urllib.parse import unquote
+from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from routeledger.schemas import Schema, conform, ddl
 from routeledger.session import cluster_by, side_by_side
 from routeledger.sources.folders import Folder
-
-_OWN_TABLE = "_ROUTELEDGER"
+from routeledger.sources.manifest import Entry, TableManifest
 
 # What Spark names the partition of a null value.
 NO_VALUE = "__HIVE_DEFAULT_PARTITION__"
 
+_WRITE = "write_id"
 
-def _partition_files(
-    folder: Folder, columns: Sequence[str], within: Iterable[str] | None = None
-) -> dict[tuple[str, ...], str]:
-    """One file name for each partition folder. The name holds the id of the write that made it."""
-    if not columns:
-        return {(): name for name in islice(folder.names("part-"), 1)}
-    prefix = f"{columns[0]}="
-    return {
-        (name, *deeper): file_name
-        for name in (folder.names(prefix) if within is None else (prefix + v for v in within))
-        for deeper, file_name in _partition_files(folder / name, columns[1:]).items()
-    }
-
-
-def _value(partition_folder: str) -> str:
-    return unquote(partition_folder.partition("=")[2])
-
-
-def store_table(
-    rows: DataFrame,
-    path: str,
-    partition_by: Sequence[str],
-    unit: str | None = None,
-    covering: Iterable[str] = (),
-    within: Sequence[str] | None = None,
-    file_format: str = "parquet",
-    **options: str | int | bool,
-) -> list[str]:
-    """Replace the parts of a partitioned table that `rows` speak for, and no others.
-
-    `unit` is the partition column whose values are replaced whole, by default the first. The
-    write speaks for the units that occur in `rows`, which are returned, and for those in
-    `covering`. Any partition of theirs that gets no new rows is left empty. A caller that knows
-    which values of the first partition column it writes names them in `within`, and then only
-    their folders are listed.
-
-    Spark stages the new files and swaps them in only when every task has succeeded. A stop during
-    the swap leaves each partition old, new or absent, and writing again repairs that. A table
-    that something else wrote is refused.
-    """
-    table = Folder.at(rows.sparkSession, path)
-    level = partition_by.index(unit) if unit else 0
-
-    def writer(frame: DataFrame):
-        return frame.write.format(file_format).mode("overwrite").options(**options)
 
-    def empty(partition: tuple[str, ...]) -> None:
-        writer(rows.drop(*partition_by).where("false")).save("/".join([path, *partition]))
+def partition_value(folder: str) -> str:
+    """The value that the last step of a partition's path stands for."""
+    return unquote(folder.rpartition("=")[2])
 
-    if not table.is_marked(_OWN_TABLE) and any(table.names(f"{partition_by[0]}=")):
-        raise FileExistsError(f"{path} holds a table that this library did not write")
-    table.mark(_OWN_TABLE)
-    before = _partition_files(table, partition_by, within)
-    writer(rows).option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by).save(path)
-    after = _partition_files(table, partition_by, within)
 
-    untouched = {partition for partition, _ in before.items() & after.items()}
-    written = {_value(partition[level]) for partition in after.keys() - untouched}
-    replaced = written | set(covering)
-    stale = (partition for partition in untouched if _value(partition[level]) in replaced)
-    side_by_side(rows.sparkSession, *(partial(empty, partition) for partition in stale))
-    return sorted(written)
+def row_hash(columns: Iterable[str]) -> Column:
+    """A hash of the columns that tells where a null stands, in a type that can be summed."""
+    cells = ", ".join(f"`{name}` IS NULL, `{name}`" for name in columns)
+    return F.expr(f"CAST(xxhash64({cells}) AS decimal(24,0))")
 
 
 def differing_units(old: DataFrame, new: DataFrame, unit: str) -> list[str]:
@@ -90,8 +39,7 @@ def differing_units(old: DataFrame, new: DataFrame, unit: str) -> list[str]:
     """
 
     def signed(rows: DataFrame, sign: int) -> DataFrame:
-        cells = (part for name in new.columns for part in (F.isnull(name), name))
-        return rows.select(unit, (F.xxhash64(*cells).cast("decimal(20,0)") * sign).alias("hash"))
+        return rows.select(unit, (row_hash(new.columns) * sign).alias("hash"))
 
     balance = signed(old, -1).union(signed(new, 1)).groupBy(unit).agg(F.sum("hash").alias("hash"))
     values = balance.where("hash != 0").select(F.col(unit).cast("string")).collect()
@@ -100,7 +48,11 @@ def differing_units(old: DataFrame, new: DataFrame, unit: str) -> list[str]:
 
 @dataclass(frozen=True)
 class PartitionedTable:
-    """A Parquet table with a declared schema that is replaced one `unit` at a time.
+    """A Parquet table with a declared schema that is replaced by `unit`, a partition column.
+
+    A write puts its files in a new folder and then commits a manifest, which names the folder of
+    every unit. A reader therefore sees all of a write or none of it, lists only the units that it
+    asks for, and keeps its rows however the table changes later. One job at a time may write.
 
     A table with many partitions sets `clustered`, so that rows are gathered by partition first
     instead of every task writing a small file into every folder.
@@ -117,31 +69,104 @@ class PartitionedTable:
     def name(self) -> str:
         return self.path.rpartition("/")[2]
 
+    def exists(self) -> bool:
+        return self._manifest.exists()
+
     def create(self) -> None:
         """Make the table readable, as empty, for a job that may find nothing to write."""
-        Folder.at(self.spark, self.path).create()
+        if not self.exists():
+            self._refuse_foreign_table()
+            self._manifest.commit({})
+
+    def units(self) -> list[str]:
+        """The units that have rows or a note. Like the next three, this reads only the manifest."""
+        return list(self._manifest.entries())
 
     def values(self) -> list[str]:
-        """The values that have been written of the first partition column. No data is read."""
-        folders = Folder.at(self.spark, self.path).names(f"{self.partition_by[0]}=")
-        return sorted(map(_value, folders))
+        """The units that have rows."""
+        return list(self.folders())
 
-    def read(self, units: Sequence[str] | None = None) -> DataFrame:
+    def folders(self) -> dict[str, str]:
+        """The folder of each unit that has rows. A unit that is written again gets another."""
+        return {unit: folder for unit, (folder, _) in self._manifest.entries().items() if folder}
+
+    def notes(self) -> dict[str, Any]:
+        entries = self._manifest.entries().items()
+        return {unit: note for unit, (_, note) in entries if note is not None}
+
+    def read(self, units: Iterable[str] | None = None) -> DataFrame:
         """The whole table, or only the given units. A table never written is an error."""
-        rows = self.spark.read.schema(ddl(self.schema)).parquet(self.path).selectExpr(*self.schema)
-        return rows if units is None else rows.where(F.col(self.unit).cast("string").isin(*units))
+        folders = self.folders()
+        if not folders and not self.exists():
+            raise FileNotFoundError(f"no table has been stored in {self.path}")
+        wanted = folders.keys() if units is None else folders.keys() & set(units)
+        paths = [f"{self.path}/{folders[unit]}" for unit in sorted(wanted)]
+        reader = self.spark.read.schema(ddl({**self.schema, _WRITE: "string"}))
+        rows = (reader.option("basePath", self.path) if paths else reader).parquet(*paths)
+        return rows.selectExpr(*(f"`{name}`" for name in self.schema))
 
     def replace(
         self,
         rows: DataFrame,
         covering: Iterable[str] | None = None,
-        within: Sequence[str] | None = None,
+        notes: Callable[[list[str]], Mapping[str, Any]] | None = None,
     ) -> list[str]:
-        """Replace the units in `rows` and in `covering`; returns those that got rows."""
+        """Replace the units in `rows` and in `covering`; returns those that got rows.
+
+        `notes` is asked for what to commit with these units, as JSON values. Their old notes go.
+        """
         rows = conform(rows, self.schema)
         if self.clustered:
             rows = cluster_by(rows, *self.partition_by)
-        return store_table(rows, self.path, self.partition_by, self.unit, covering or (), within)
+        if not self.exists():
+            self._refuse_foreign_table()
+        write = f"{_WRITE}={uuid4().hex}"
+        rows.write.partitionBy(*self.partition_by).parquet(f"{self.path}/{write}")
+        written = {partition_value(folder): folder for folder in self._unit_folders(write)}
+        replaced = sorted({*written, *(covering or ())})
+        noted = notes(replaced) if notes else {}
+        self._manifest.commit({u: Entry(written.get(u), noted.get(u)) for u in replaced})
+        return sorted(written)
+
+    def annotate(self, notes: Mapping[str, Any]) -> None:
+        """Commit notes for units whose rows stay as they are."""
+        if notes:
+            folders = self.folders()
+            self._manifest.commit({u: Entry(folders.get(u), note) for u, note in notes.items()})
+
+    def superseded(self) -> list[str]:
+        """The paths of replaced units and stopped writes, which may go once no job is running."""
+        current, writes = set(self.folders().values()), self._folder.names(f"{_WRITE}=")
+        folders = (folder for write in writes for folder in self._unit_folders(write))
+        return sorted(f"{self.path}/{folder}" for folder in folders if folder not in current)
+
+    @property
+    def _folder(self) -> Folder:
+        return Folder.at(self.spark, self.path)
+
+    @property
+    def _manifest(self) -> TableManifest:
+        return TableManifest(self._folder)
+
+    def _unit_folders(self, parent: str, level: int = 0) -> Iterator[str]:
+        column = self.partition_by[level]
+        for name in (self._folder / parent).names(f"{column}="):
+            folder = f"{parent}/{name}"
+            yield from [folder] if column == self.unit else self._unit_folders(folder, level + 1)
+
+    def _refuse_foreign_table(self) -> None:
+        if any(self._folder.names(f"{self.partition_by[0]}=")):
+            raise FileExistsError(f"{self.path} holds a table that has no manifest")
+
+
+def store_table(
+    rows: DataFrame, path: str, partition_by: Sequence[str], covering: Iterable[str] = ()
+) -> PartitionedTable:
+    """Store any rows as a table whose unit is the first partition column, and return that table."""
+    unit = partition_by[0]
+    table = PartitionedTable(rows.sparkSession, path, dict(rows.dtypes), partition_by, unit)
+    table.replace(rows, covering)
+    return table
 
 
 class Snapshots:

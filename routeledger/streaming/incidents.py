@@ -25,6 +25,7 @@ from routeledger.schemas import INPUTS, PRICE, as_doubles
 from routeledger.session import materialize, side_by_side
 from routeledger.sources.dataset import Dataset
 from routeledger.streaming.upkeep import run_stream
+from routeledger.streaming.waiting import WaitingRows
 
 PRICED_INCIDENT = {
     "id": "bigint",
@@ -46,20 +47,15 @@ DAMAGE_TOTALS = {
 def new_pairs(incidents: DataFrame, prices: DataFrame, batch_id: int) -> DataFrame:
     """The pairs that a batch completes, among incidents and prices that are stored by `batch`.
 
-    Only the range of ids that the batch holds is asked of the other side, which lets its scan
-    skip most of the history. Adaptive execution splits an id that has very many prices.
+    Adaptive execution splits an id that has very many prices.
     """
-    batch = F.col("batch").cast("bigint")
-    new_incidents, new_prices = incidents.where(batch == batch_id), prices.where(batch == batch_id)
 
-    def near(rows: DataFrame, key: str, new: DataFrame, new_key: str) -> DataFrame:
-        return rows.where(F.col(key).between(*new.agg(F.min(new_key), F.max(new_key)).first()))
+    def of_batches(rows: DataFrame, comparison: str) -> DataFrame:
+        return rows.where(f"batch {comparison} {batch_id}").drop("batch")
 
-    all_prices = near(prices.where(batch <= batch_id), FORECASTS.price_key, new_incidents, "id")
-    waiting = near(incidents.where(batch < batch_id), "id", new_prices, FORECASTS.price_key)
-    return priced_entries(new_incidents.drop("batch"), all_prices, FORECASTS).unionByName(
-        priced_entries(waiting.drop("batch"), new_prices, FORECASTS)
-    )
+    by_incident = priced_entries(of_batches(incidents, "="), of_batches(prices, "<="), FORECASTS)
+    by_price = priced_entries(of_batches(incidents, "<"), of_batches(prices, "="), FORECASTS)
+    return by_incident.unionByName(by_price)
 
 
 def stream_priced_incidents(
@@ -71,30 +67,24 @@ def stream_priced_incidents(
 ) -> DataFrame:
     """Pair forecast incidents with their prices, whichever comes first, and value the damage.
 
-    Both sides are stored batch by batch, so rows wait for their partners on shared storage for as
-    long as it takes. A pair is stored under the batch that brought the later of its two rows, and
-    a replayed batch writes the same pairs over its own.
+    Both sides are kept as `WaitingRows`, and a batch reads only the buckets of its own ids. A pair
+    is stored under the batch that brought the later of its two rows, and a replayed batch writes
+    the same pairs over its own.
     """
     data, warehouse = Dataset(spark, data_dir), Warehouse(spark, store_dir)
-    table = warehouse.by_value("live_priced_incidents", PRICED_INCIDENT, "batch")
+    pairs = Journal(warehouse, "live_priced_incidents", PRICED_INCIDENT, day="date_event")
     keys = {FORECASTS.table: "id", FORECASTS.price_table: FORECASTS.price_key}
-    table.create()
-
-    def record(name: str, rows: DataFrame, batch: str) -> DataFrame:
-        side = warehouse.by_value(f"arrived_{name}", INPUTS[name], "batch")
-        own = having(rows, keys[name]).sortWithinPartitions(keys[name])
-        side.replace(own.withColumn("batch", F.lit(batch)), within=[batch])
-        return side.read()
+    sides = {key: WaitingRows(warehouse, f"waiting_{n}", INPUTS[n], key) for n, key in keys.items()}
 
     def pair(rows: DataFrame, batch_id: int) -> None:
-        batch = str(batch_id)
-        sides = side_by_side(spark, *(partial(record, name, rows, batch) for name in keys))
-        valued = impute_damage(new_pairs(*sides, batch_id), data["event_codes"])
-        table.replace(valued.withColumn("batch", F.lit(batch)), within=[batch])
+        writes = (partial(side.record, having(rows, key), batch_id) for key, side in sides.items())
+        ranges = [each for ranges in side_by_side(spark, *writes) for each in ranges]
+        completed = new_pairs(*(side.within(ranges) for side in sides.values()), batch_id)
+        pairs.write(impute_damage(completed, data["event_codes"]), batch_id)
 
     arriving = stack_levels(*(data.stream(name, files_per_batch) for name in keys))
-    run_stream(arriving.writeStream.foreachBatch(pair), warehouse, table, poll_seconds)
-    return as_doubles(table.read().select(*PRICED_INCIDENT))
+    run_stream(arriving.writeStream.foreachBatch(pair), warehouse, pairs, poll_seconds)
+    return as_doubles(pairs.read_months(pairs.months()).select(*PRICED_INCIDENT))
 
 
 def stream_damage_totals(

@@ -29,7 +29,6 @@ from routeledger.plans.warehouse import (
     DATED_TRIP,
     PREPARED_TRIP,
     Warehouse,
-    months_of,
     with_month,
 )
 from routeledger.schemas import as_doubles
@@ -171,8 +170,7 @@ def stream_trip_corrections(
         if parts := [part for (part,) in recorded.select("day_part").distinct().collect()]:
             days = sorted({part.partition("_")[0] for part in parts})
             latest = latest_versions(journal.read_days(days).where(F.col("day_part").isin(*parts)))
-            placed = with_month(latest).withColumn("day_part", day_part)
-            current.replace(placed, within=months_of(days))
+            current.replace(with_month(latest).withColumn("day_part", day_part))
 
     trips = Dataset(spark, data_dir).stream("trips", files_per_batch)
     arriving = exclude_routes(trips, rules.EXCLUDED_TRIP_ROUTES, keep_null=False)

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
 from routeledger.plans.journal import Journal
-from routeledger.plans.warehouse import Warehouse, months_of, with_month
+from routeledger.plans.warehouse import Warehouse, with_month
 from routeledger.sources.store import PartitionedTable
 
 
@@ -23,7 +23,7 @@ def rebuild_days(
 
     def handle(rows: DataFrame, batch_id: int) -> None:
         if days := journal.append(rows, batch_id):
-            table.replace(with_month(summarise(journal.read_days(days))), within=months_of(days))
+            table.replace(with_month(summarise(journal.read_days(days))))
 
     return handle
 
@@ -31,7 +31,7 @@ def rebuild_days(
 def run_stream(
     writer: DataStreamWriter,
     warehouse: Warehouse,
-    table: PartitionedTable,
+    table: PartitionedTable | Journal,
     poll_seconds: int | None,
 ) -> None:
     """Run a table's stream from its checkpoint until caught up or, if polling, until stopped."""

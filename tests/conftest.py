@@ -7,10 +7,11 @@ from unittest.mock import patch
 
 import pytest
 
+from routeledger.plans.journal import BatchFolders
 from routeledger.session import build_session, materialize
 from routeledger.sources.store import PartitionedTable
 from tests.awkward import awkward_tables
-from tests.support import plan_of, stoppable_replace, write_tables
+from tests.support import plan_of, stoppable, write_tables
 
 # The tests run thousands of tiny Spark jobs. These cut the fixed cost of each and change no result.
 QUICK_JVM = (
@@ -47,7 +48,10 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session", autouse=True)
 def stoppable_writes():
-    with patch.object(PartitionedTable, "replace", stoppable_replace):
+    with (
+        patch.object(PartitionedTable, "replace", stoppable(PartitionedTable.replace)),
+        patch.object(BatchFolders, "write", stoppable(BatchFolders.write)),
+    ):
         yield
 
 

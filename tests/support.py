@@ -18,7 +18,6 @@ import pyarrow.parquet as pq
 import pytest
 
 from routeledger.schemas import INPUTS, TARIFF
-from routeledger.sources.store import PartitionedTable
 from routeledger.specs import spec_sql
 
 PERIODS = ("p20250101_20250331", "p20250401_20250630", "p20250701_20250930")
@@ -150,6 +149,11 @@ def workbook(sheets):
     return zip_workbook(markup, "".join(strings))
 
 
+def trip_workbook(*rows):
+    headings = ["Маршрут", "Дата", "Причина", "Направление", "План начало", "Наряд"]
+    return inbox_file("trip_workbook", workbook({"CSV без 557": [headings, *rows]}))
+
+
 def duck(data_dir):
     """A DuckDB connection with a view for each input table."""
     connection = duckdb.connect()
@@ -160,6 +164,17 @@ def duck(data_dir):
     return connection
 
 
+def use_merged_trips(connection, *other_sources):
+    """Makes the `trips` view show the trips after the exports were merged into them."""
+    merged = f"""
+        SELECT * REPLACE (strftime(service_date, '%d.%m.%Y') AS service_date)
+        FROM ({spec_sql("merge_exports_into_trips")})
+    """
+    sources = " UNION ALL BY NAME ".join(["FROM trips WHERE false", merged, *other_sources])
+    connection.execute(f"CREATE TABLE history AS {sources}")
+    connection.execute("CREATE OR REPLACE VIEW trips AS FROM history")
+
+
 def rows_of(frame, *columns):
     """A result's rows as tuples, in an order that does not depend on Spark. Nulls come last."""
     rows = map(tuple, (frame.select(*columns) if columns else frame).collect())
@@ -182,14 +197,17 @@ def plan_of(frame):
     return text.getvalue()
 
 
-_replace = PartitionedTable.replace
 _stops = {}
 
 
-def stoppable_replace(stored, *arguments, **options):
-    """`PartitionedTable.replace`, except where `stopping_at` has asked for a stop."""
-    write = partial(_replace, stored, *arguments, **options)
-    return _stops[stored.path](write) if stored.path in _stops else write()
+def stoppable(method):
+    """A method that writes to a stored table, except where `stopping_at` has asked for a stop."""
+
+    def write_or_stop(stored, *arguments, **options):
+        write = partial(method, stored, *arguments, **options)
+        return _stops[stored.path](write) if stored.path in _stops else write()
+
+    return write_or_stop
 
 
 @contextmanager
@@ -212,6 +230,9 @@ def stopping_at(table_path, after_writing=False, skip=0):
         del _stops[table_path]
 
 
-def data_files(folder):
-    """The data files under a folder. A file that is written again gets another name."""
-    return {str(path.relative_to(folder)) for path in Path(folder).rglob("part-*")}
+def data_files(folder, within=""):
+    """The data files under a folder whose paths hold some text. A new write adds new names."""
+    paths = {str(path.relative_to(folder)) for path in Path(folder).rglob("part-*")}
+    chosen = {path for path in paths if within in path}
+    assert chosen
+    return chosen

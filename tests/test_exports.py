@@ -106,7 +106,7 @@ def test_merging_writes_only_exported_days_and_can_be_repeated(spark, tmp_path,
     stored = [trip("old", "1.7.2025"), trip("kept", "30.06.2025"), trip("undated", "н/д")]
     files = [export_file(DAY, MORNING, line("new")), export_file("2025-06-30", MORNING)]
     plans.merge_exports_into_trips(spark, write_tables(tmp_path / "1", trips=stored), store_dir)
-    june = data_files(f"{store_dir}/trips/report_month=2025-06")
+    june = data_files(f"{store_dir}/trips", "2025-06")
 
     with_exports = write_tables(tmp_path / "2", trips=stored, inbox_files=files)
     for _ in range(2):
@@ -116,7 +116,7 @@ def test_merging_writes_only_exported_days_and_can_be_repeated(spark, tmp_path,
             ("new", date(2025, 7, 1), "export"),
             ("undated", None, "stored"),
         ]
-    assert data_files(f"{store_dir}/trips/report_month=2025-06") == june
+    assert data_files(f"{store_dir}/trips", "2025-06") == june
 
 
 def test_exports_load_from_a_landing_folder(spark, tmp_path, store_dir):

@@ -22,6 +22,7 @@ from tests.support import (
     rows_of,
     stopping_at,
     trip,
+    use_merged_trips,
     write_tables,
 )
 
@@ -49,7 +50,8 @@ def test_bad_arguments_are_refused_before_any_write(spark, data_dir, store_dir,
 def test_a_stopped_run_skips_later_stages_and_completes_on_restart(spark, data_dir, store_dir):
     with stopping_at(f"{store_dir}/daily_figures", after_writing=True):
         plans.run_monthly_reports(spark, data_dir, store_dir)
-    assert {path.name for path in Path(store_dir).iterdir()} == {"prepared_trips", "daily_figures"}
+    written = {path.name for path in Path(store_dir).iterdir()}
+    assert written == {"input_files", "prepared_trips", "daily_figures"}
 
     manifest = rows_of(plans.run_monthly_reports(spark, data_dir, store_dir))
     assert manifest == sorted(duck(data_dir).sql(spec_sql("run_monthly_reports")).fetchall())
@@ -109,7 +111,7 @@ def test_reports_keep_the_exports_that_were_merged_into_their_store(spark, data_
 def test_later_reports_read_stored_months_and_make_only_the_missing(spark, data_dir, store_dir):
     def may_figures():
         tables = ("prepared_trips", "daily_figures")
-        return [data_files(f"{store_dir}/{table}/report_month=2025-05") for table in tables]
+        return [data_files(f"{store_dir}/{table}", "2025-05") for table in tables]
 
     plans.plan_fact_report(spark, data_dir, store_dir, months="05_2025", period=WINTER)
     restated = may_figures()
@@ -151,17 +153,6 @@ def test_backfill_keeps_finished_months_across_a_stop(spark, data_dir, store_dir
     ]
 
 
-def use_merged_trips(connection, *other_sources):
-    """Makes the `trips` view show the trips after the exports were merged into them."""
-    merged = f"""
-        SELECT * REPLACE (strftime(service_date, '%d.%m.%Y') AS service_date)
-        FROM ({spec_sql("merge_exports_into_trips")})
-    """
-    sources = " UNION ALL BY NAME ".join(["FROM trips WHERE false", merged, *other_sources])
-    connection.execute(f"CREATE TABLE history AS {sources}")
-    connection.execute("CREATE OR REPLACE VIEW trips AS FROM history")
-
-
 def test_a_refreshed_report_equals_one_made_afresh(spark, awkward_dir, store_dir):
     plans.morning_refresh(spark, awkward_dir, store_dir)
     stored = Warehouse(spark, store_dir).daily_figures.read()

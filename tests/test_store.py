@@ -1,6 +1,7 @@
 """Stored tables and report files: what a second write replaces and what a failed one leaves."""
 
 import csv
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -11,7 +12,7 @@ from routeledger.session import scratch_dir
 from routeledger.sources.dataset import Dataset
 from routeledger.sources.folders import Folder
 from routeledger.sources.report_files import LINE_NUMBER, export_report, read_report
-from routeledger.sources.store import PartitionedTable, Snapshots
+from routeledger.sources.store import PartitionedTable, Snapshots, store_table
 from tests.support import data_files, rows_of
 
 SCHEMA = {"month": "string", "scope": "string", "value": "string"}
@@ -35,10 +36,10 @@ def failing(rows):
 
 
 def test_a_unit_is_replaced_whole_and_others_are_not_written(table, frame, store_dir):
-    may = data_files(f"{store_dir}/month=05")
+    may = data_files(store_dir, "month=05")
     assert table.replace(frame(("04", "a", "new"))) == ["04"]
     assert rows_of(table.read()) == [("04", "a", "new"), ("05", "a", "old")]
-    assert data_files(f"{store_dir}/month=05") == may
+    assert data_files(store_dir, "month=05") == may
 
 
 def test_a_covered_unit_is_emptied_when_nothing_replaces_it(table, frame):
@@ -64,7 +65,8 @@ def test_a_table_that_something_else_wrote_is_not_overwritten(spark, store_dir,
     foreign = PartitionedTable(spark, store_dir, SCHEMA, ["month"], unit="month")
     with pytest.raises(FileExistsError):
         foreign.replace(frame(("04", "a", "new")))
-    assert rows_of(foreign.read()) == START
+    untouched = spark.read.schema(ddl(SCHEMA)).parquet(store_dir)
+    assert rows_of(untouched, *SCHEMA) == START
 
 
 def test_snapshots_change_together_or_not_at_all(spark, store_dir, frame):
@@ -95,14 +97,63 @@ def test_a_report_is_one_file_even_beyond_a_spreadsheets_length(spark, store_dir
     assert file.read_text("utf-8").endswith("\n1099999;1\n1100000;0\n")
 
 
-def test_a_write_that_names_its_month_lists_no_other(table, frame, store_dir, monkeypatch):
-    entered, enter = [], Folder.__truediv__
+def test_a_write_lists_only_its_own_folder(table, frame, monkeypatch):
+    entered, enter, (earlier, *_) = [], Folder.__truediv__, table.folders()["05"].split("/")
     monkeypatch.setattr(Folder, "__truediv__", lambda *way: entered.append(way[1]) or enter(*way))
-    table.replace(frame(("04", "a", "new")), within=["04"])
-    assert "month=04" in entered and "month=05" not in entered
+    table.replace(frame(("04", "a", "new")))
+    assert entered and not any(earlier in name or "month=05" in name for name in entered)
     assert rows_of(table.read()) == [("04", "a", "new"), ("05", "a", "old")]
 
 
+def test_a_read_of_one_month_lists_one_month(spark, store_dir):
+    rows = spark.range(0, 30, 1, 1).selectExpr("id AS month", "1")
+    table = store_table(rows, store_dir, ["month"])
+    metrics = getattr(spark._jvm, "org.apache.spark.metrics.source.HiveCatalogMetrics")
+    listed_before = metrics.METRIC_FILES_DISCOVERED().getCount()
+    assert rows_of(table.read(["7", "absent"])) == [(7, 1)]
+    assert metrics.METRIC_FILES_DISCOVERED().getCount() == listed_before + 1
+
+
+def test_a_reader_sees_a_write_whole_or_not_at_all(table, frame):
+    def rewrite():
+        for number in range(6):
+            table.replace(frame(*((month, scope, str(number)) for month, scope, _ in START)))
+
+    opened_before = table.read()
+    with ThreadPoolExecutor(max_workers=1) as pool:
+        writing = pool.submit(rewrite)
+        while not writing.done():
+            values = rows_of(table.read(), "value")
+            assert values == values[:1] * len(START)
+    writing.result()
+    assert rows_of(opened_before) == START
+
+
+def test_a_write_that_stops_before_its_commit_counts_for_nothing(table, frame):
+    with pytest.raises(ZeroDivisionError):
+        table.replace(frame(("04", "a", "new")), notes=lambda _: 1 / 0)
+    assert rows_of(table.read()) == START
+
+    table.replace(frame(), covering=["05"])
+    assert sorted(Path(path).name for path in table.superseded()) == ["month=04", "month=05"]
+    assert not any(table.folders()["04"] in path for path in table.superseded())
+
+
+def test_notes_come_and_go_with_their_rows_over_many_commits(table, frame):
+    for number in range(300):
+        table.annotate({"04": number, "05": [number]})
+    assert table.notes() == {"04": 299, "05": [299]} and rows_of(table.read()) == START
+    table.replace(frame(), covering=["04", "06"], notes=lambda units: {"06": units})
+    assert table.notes() == {"05": [299], "06": ["04", "06"]}
+    assert (table.units(), table.values()) == (["05", "06"], ["05"])
+
+
+def test_report_files_that_something_else_wrote_are_not_overwritten(store_dir, frame):
+    frame(*START).write.partitionBy("month").csv(store_dir)
+    with pytest.raises(FileExistsError):
+        export_report(frame(*START), store_dir, ["month"], ["value"], {"value": "Value"})
+
+
 def test_on_request_a_report_is_cut_into_files_that_keep_its_order(spark, store_dir, frame):
     values = [f"{number:03d}" for number in range(95)]
     rows = frame(*(("m", "a", value) for value in reversed(values)))

@@ -6,20 +6,24 @@ from pathlib import Path
 import pytest
 
 from routeledger import plans
+from routeledger.plans.lineage import ALL_SOURCES, Lineage, Recipe, as_notes, recorded_lineages
 from routeledger.plans.snapshot import DATABASE_TABLES, store_database_copies
-from routeledger.plans.stored_inputs import InputLog
 from routeledger.plans.warehouse import Warehouse
 from routeledger.sources.dataset import Dataset
 from tests.example import EXAMPLE
-from tests.support import PERIODS, data_files, inbox_file, rows_of, trip, workbook, write_tables
+from tests.support import (
+    PERIODS,
+    data_files,
+    inbox_file,
+    rows_of,
+    trip,
+    trip_workbook,
+    workbook,
+    write_tables,
+)
 
 WINTER, SPRING, SUMMER = PERIODS
 AUTUMN = "01.10.2025-31.12.2025"
-TRIP_HEADINGS = ["Маршрут", "Дата", "Причина", "Направление", "План начало", "Наряд"]
-
-
-def trip_workbook(*rows):
-    return inbox_file("trip_workbook", workbook({"CSV без 557": [TRIP_HEADINGS, *rows]}))
 
 
 def test_workbooks_outlast_the_inbox_and_a_changed_one_replaces_itself(spark, tmp_path, store_dir):
@@ -103,12 +107,13 @@ def test_a_refresh_prices_each_month_from_the_sheets_that_made_it(spark, tmp_pat
     ]
 
 
-def test_the_input_log_gives_each_months_latest_entry(spark, store_dir):
-    warehouse = Warehouse(spark, store_dir)
+def test_a_table_gives_each_months_latest_lineage(spark, store_dir):
+    table = Warehouse(spark, store_dir).prepared_trips
     for stored in [{"routes", "database"}, set(), {"routes"}] * 4:
-        InputLog(warehouse).record(["2025-04"], frozenset(stored))
-        log = InputLog(warehouse)
-        assert (log["2025-04"], log["2025-05"]) == (stored, set())
+        recipe = Recipe(None, ALL_SOURCES, frozenset(stored))
+        latest = {"2025-04": Lineage(recipe, {"trips": 2**90})}
+        table.annotate(as_notes(latest))
+        assert recorded_lineages(table) == latest
 
 
 def test_damage_follows_the_database_copies(spark, tmp_path, store_dir):

@@ -4,7 +4,9 @@ import random
 import time
 from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from routeledger import streaming
@@ -68,19 +70,19 @@ def test_one_run_trip_makes_earlier_losses_count_and_only_its_day_is_written(
 ):
     trips = [trip(reason="Сход"), trip(reason="Сход"), trip(day="02.04.2025")]
     data_dir = write_tables(tmp_path / "data", **EXAMPLE | {"trips": trips})
-    other_day = f"{store_dir}/live_plan_fact/report_month=2025-04/service_date=2025-04-02"
+    other_day = f"{store_dir}/live_plan_fact", "service_date=2025-04-02"
 
     def company_losses():
         report = streaming.stream_plan_fact(spark, data_dir, store_dir).where("scope = 'ALL'")
         return [lost for _, lost in rows_of(report, "service_date", "delta_trips")]
 
     assert company_losses() == [0, 0]
-    written = data_files(other_day)
+    written = data_files(*other_day)
     add_rows(data_dir, "trips", [trip()])
     with stopping_at(f"{store_dir}/live_plan_fact"):
         company_losses()
     assert company_losses() == [2, 0]
-    assert data_files(other_day) == written
+    assert data_files(*other_day) == written
 
 
 @pytest.mark.parametrize("name", [name for name in STREAMS if STREAMS[name][0] == ["trips"]])
@@ -101,7 +103,22 @@ def test_a_late_row_rewrites_only_a_part_of_its_day(spark, tmp_path, store_dir):
     add_rows(data_dir, "trips", [trip(reason="Сход", exported_at="2025-07-09 06:00")])
     current = streaming.stream_trip_corrections(spark, data_dir, store_dir)
     assert rows_of(current, "run_trips", "lost_trips") == [(59, 1)]
-    assert len(parts - data_files(f"{store_dir}/current_trips")) == 1 < len(parts)
+    assert len(data_files(f"{store_dir}/current_trips") - parts) == 1 < len(parts)
+
+
+def test_late_prices_read_only_the_buckets_of_their_own_ids(spark, tmp_path, store_dir):
+    late, ids = {-(2**63), 2**63 - 1}, range(0, 2_000_000, 100_000)
+    incidents = [(number, *EXAMPLE["forecast_incidents"][0][1:]) for number in [*late, *ids]]
+    data_dir = write_tables(tmp_path / "data", forecast_incidents=incidents)
+    assert streaming.stream_priced_incidents(spark, data_dir, store_dir).isEmpty()
+
+    waiting = Path(store_dir, "waiting_forecast_incidents").rglob("part-*")
+    others = [file for file in waiting if late.isdisjoint(pq.read_table(file)["id"].to_pylist())]
+    for file in others:
+        file.write_bytes(b"damage made up for the test")
+    add_rows(data_dir, "forecast_prices", [(number, 100) for number in late])
+    pairs = streaming.stream_priced_incidents(spark, data_dir, store_dir)
+    assert len(others) > 15 and rows_of(pairs, "id", "damage") == [(i, 1101) for i in sorted(late)]
 
 
 def test_an_equal_export_adds_and_an_older_one_changes_nothing(spark, tmp_path):

@@ -10,6 +10,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from routeledger import plans
+from routeledger.plans.revisions import unplaced_versions
 from routeledger.plans.warehouse import Warehouse
 from routeledger.sources import xlsx
 from routeledger.sources.landing import read_workbooks
@@ -181,7 +182,7 @@ def test_distance_revisions_are_merged_once(spark, tmp_path, store_dir):
         ("44", JULY_1, None, 20.12345, None, "updated"),
     ]
     assert [row[:-1] for row in again] == [row[:-1] for row in merged]
-    unplaced = spark.read.parquet(f"{store_dir}/unplaced_versions")
+    unplaced = unplaced_versions(Warehouse(spark, store_dir)).read()
     assert rows_of(unplaced, "source", "src_order") == [("sheet", 4), ("workbook", 4)]
 
 
