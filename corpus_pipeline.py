@@ -2,8 +2,8 @@
 
 A stage takes the session, the documents that the stage before it kept, and the input folder. All
 but the last return the columns that they were given. In every stage a null text counts as an empty
-one, texts are read whole, ids may be null or shared, and an empty table gives an empty one. Repeated
-rows stay or go together, except that the second stage leaves one of them.
+one, texts are read whole, ids may be null or shared, and an empty table gives an empty one.
+Repeated rows stay or go together, except that the second stage leaves one of them.
 """
 
 from pyspark.sql import DataFrame, SparkSession

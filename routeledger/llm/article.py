@@ -62,7 +62,7 @@ class Reading:
         self.scores = self._scores()
 
     def best_path(self) -> str | None:
-        """The best of the host's paths, unless another scores far better. A tie goes to the first."""
+        """The best of the host's paths, unless another scores far better. The first wins a tie."""
         own = max(self.scores, key=self.scores.get, default=None)
         advised = (path for path in self.scores if path in self._advised)
         hosts = max(advised, key=self.scores.get, default=own)
@@ -82,15 +82,15 @@ class Reading:
             return []
         chosen = next(e for e in self._kept if e.path == best and e.chars)
         places = {element.path: AROUND for element in chosen.upwards()} | {best: BEST}
-        story = max(self._page.blocks[chosen.first : chosen.end], key=lambda block: block.prose)
-        votes = {}
+        longest = max(self._page.blocks[chosen.first : chosen.end], key=lambda block: block.prose)
+        story, votes = longest.element.digest, {}
         for element in self._kept:
             if element.path not in places:
                 is_inner = places[element.parent.path] in (BEST, WITHIN)
                 places[element.path] = WITHIN if is_inner else BESIDE
             place = places[element.path]
             if place == WITHIN and self._may_be_notice(element, chosen):
-                votes[element.path] = Vote(element.path, place, element.digest, story.element.digest)
+                votes[element.path] = Vote(element.path, place, element.digest, story)
             elif element.chars and element.tag in CONTAINERS:
                 votes.setdefault(element.path, Vote(element.path, place))
         return list(votes.values())
@@ -111,8 +111,9 @@ class Reading:
         scores = Counter()
         for element in self._kept:
             if element.tag in CONTAINERS and reach[element]:
-                standing = 1.4 if self._layout.is_named_article(element) else 1
-                scores[element.path] += reach[element] * (4 if element.tag == "article" else standing)
+                is_named = self._layout.is_named_article(element)
+                standing = 4 if element.tag == "article" else 1.4 if is_named else 1
+                scores[element.path] += reach[element] * standing
         return scores
 
     def _is_text(self, block: Block) -> bool:

@@ -20,7 +20,7 @@ def limit_batch_bytes(spark: SparkSession) -> None:
 
 
 def shared[T](spark: SparkSession, value: T) -> Callable[[], T]:
-    """Send a value to each executor once, with the code of its classes; call the result to get it."""
+    """Send a value to each executor once, with its code. A task calls the result to get it."""
     sent = spark.sparkContext.broadcast(cloudpickle.dumps(value))
     return lambda: cloudpickle.loads(sent.value)
 

@@ -1,5 +1,6 @@
-"""The strings of a text that stand where a secret could: after a sensitive name, in the user part of
-an address, or in an armoured block. Whether one is a secret is left to `novelty`.
+"""The strings of a text that stand where a secret could. Whether one is, is left to `novelty`.
+
+Such a place is after a sensitive name, in the user part of an address, or in an armoured block.
 """
 
 import re
@@ -40,7 +41,9 @@ _BARE = r"(?<![\\\w+/.-])[\w+/-][\w+/.-]{%d,}(?<!\.)={0,2}"
 _BARE_VALUE = r"[\w+/.!@#$%%^*~-]{%d,}(?<![.!])={0,2}"
 _IN_ADDRESS = re.compile(r"://[^\s/:@]*+:(?!\d{2,5}/)([^\s:@]++)@")
 
-_ARMOUR = re.compile(r"-----BEGIN ([^\n]{1,60}?)-----(?:\s|\\[rn])*+((?:[^-]++|-(?!----))++)-----END")
+_ARMOUR = re.compile(
+    r"-----BEGIN ([^\n]{1,60}?)-----(?:\s|\\[rn])*+((?:[^-]++|-(?!----))++)-----END"
+)
 _ARMOUR_MARGIN = re.compile(r"(?:\s|[rn]\\)*+")
 _FULL_LINE = r"[\w+/-]{32,}+"
 _LINE_BREAK = r"""(?:["' \t,+\\]*?(?:\r?\n|(?:\\r)?\\n)){1,2}[ \t>#*+]*+["']?"""

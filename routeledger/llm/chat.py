@@ -58,7 +58,7 @@ def _place(conv_id: Column, part: Column, id_type: str) -> Column:
 
 
 def _placed(turns: DataFrame, turns_per_part: int, id_type: str) -> tuple[DataFrame, bool]:
-    """The turns, each with a `digest` and the `place` of its part; and whether any chat has several."""
+    """The turns, each with a `digest` and the `place` of its part; and whether any was cut."""
     role = F.coalesce(valid_text("role"), F.lit("unknown"))
     turns = turns.select(
         F.struct("conv_id").alias("conversation"),

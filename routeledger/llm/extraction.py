@@ -23,7 +23,7 @@ _VOTES = "array<struct<path string, place string, digest long, story long>>"
 
 @dataclass(frozen=True)
 class Consensus:
-    """A path matters to a host from `least_share` of its pages on. Rarer templates go by themselves.
+    """A path matters to a host from `least_share` of its pages on. Rarer templates go alone.
 
     To count as furniture or as a notice, a box must also be seen so on `least_pages`.
     """

@@ -72,7 +72,7 @@ class Layout:
         )
 
     def furniture(self) -> set[Element]:
-        """The suspect elements that do not wrap the article. All that they hold is furniture too."""
+        """The suspects that do not wrap the article. All that they hold is furniture too."""
         doubts = {e: doubt for e in self._page.elements if e.chars and (doubt := self._doubt(e))}
         claims = self._claims(doubts)
         return doubts.keys() - max(claims, key=claims.get).upwards()

@@ -94,7 +94,7 @@ def _random_likes(payload: str) -> Iterator[bytes]:
 
 
 class NoveltyMeter:
-    """Gives a candidate's marginal compressed size as a share of the least that a key would have."""
+    """Gives a candidate's marginal compressed size as a share of the least that a key has."""
 
     def __init__(self, identifiers: Sequence[str] = ()):
         words = dict.fromkeys([*identifiers, *COMMON_IDENTIFIERS, *SENSITIVE_WORDS])

@@ -53,7 +53,7 @@ def _logits(weights: np.ndarray, features: np.ndarray) -> np.ndarray:
 
 
 def _gradient(features: np.ndarray, slopes: Callable, ridge: float) -> Callable:
-    """The gradient of a loss, given its slope by each profile's logit as a function of the scores."""
+    """A loss's gradient, given its slope by each profile's logit as a function of the scores."""
 
     def gradient(weights: np.ndarray) -> np.ndarray:
         slope = slopes(sigmoid(_logits(weights, features)))
@@ -80,8 +80,8 @@ def estimate_prior(ranking: np.ndarray, trusted: np.ndarray, corpus: np.ndarray)
     """The share of good text, from the counts of trusted and of all documents in each profile.
 
     The top of the ranking holds only good text, so its share of the corpus is the prior times its
-    share of the trusted documents. The top is cut where the upper bound of that ratio is least. And n
-    trusted documents, however unusual, never make it less than 1 / n.
+    share of the trusted documents. The top is cut where the upper bound of that ratio is least.
+    And n trusted documents, however unusual, never make it less than 1 / n.
     """
     order = np.argsort(-ranking, kind="stable")
     top_trusted, top_corpus = (np.cumsum(n[order]) / n.sum() for n in (trusted, corpus))

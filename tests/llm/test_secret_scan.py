@@ -139,7 +139,8 @@ def test_a_key_block_is_one_span_down_to_its_last_line(line_break):
 def test_every_key_of_a_list_and_one_far_along_its_line_are_found():
     keys = [made_up_key(seed, 16, string.ascii_lowercase) for seed in range(3)]
     assert novel_strings("api_keys = [\n  '" + "',\n  '".join(keys) + "',\n]") == keys
-    assert novel_strings(f"The key, {'as we said, ' * 50}is now {made_up_key(1)}.") == [made_up_key(1)]
+    far = made_up_key(1)
+    assert novel_strings(f"The key, {'as we said, ' * 50}is now {far}.") == [far]
 
 
 @pytest.mark.parametrize(
@@ -164,7 +165,8 @@ def test_shorter_strings_are_measured_on_request():
 
 
 @pytest.mark.parametrize(
-    "piece", ["key ", "key=", "key_", "://a:", "key: aaaaaaaaaaaa, ", "-----BEGIN KEY-----", " ", "'"]
+    "piece",
+    ["key ", "key=", "key_", "://a:", "key: aaaaaaaaaaaa, ", "-----BEGIN KEY-----", " ", "'"]
 )
 def test_no_text_stalls_the_scan(piece):
     started = time.process_time()

@@ -49,7 +49,7 @@ def test_tangled_rules(spark, rules_per_pass):
         host = ".".join(chance.choices(["a", "b", "ab", "é", "casino"], k=chance.randint(2, most)))
         return host, "/"[: chance.randrange(9)] and "/" + "".join(chance.choices("x/", k=most - 2))
 
-    rules = [(*address(chance.randint(2, 4)), chance.choice(["allow", "block"])) for _ in range(170)]
+    rules = [(*address(chance.randint(2, 4)), verdict) for verdict in ["allow", "block"] * 85]
     pages = [(i, "http://" + "".join(address(6))) for i in range(3000)]
     judged = judge_urls(
         pages_table(spark, pages), rules_table(spark, rules), rules_per_pass=rules_per_pass
