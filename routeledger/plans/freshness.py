@@ -3,6 +3,7 @@
 import logging
 from collections import defaultdict
 from collections.abc import Collection, Iterable, Sequence
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import functions as F
@@ -18,7 +19,8 @@ from routeledger.periods import (
 )
 from routeledger.plans.inputs import TRIP_TABLES
 from routeledger.plans.lineage import TRIPS, CurrentInputs, Lineage, Recipe, recorded_lineages
-from routeledger.plans.report_run import STAGES, ReportRun, stage_tables
+from routeledger.plans.report_run import FIGURE_STAGES, STAGES, ReportRun, stage_tables
+from routeledger.session import side_by_side
 
 log = logging.getLogger(__name__)
 
@@ -90,16 +92,26 @@ class Upkeep:
             table.create()
 
     def rebuild(self, lags: Iterable[Lag]) -> None:
-        """Work off the lags, each stage before those that read it. Other months are not written."""
-        runs, in_order = defaultdict(dict), sorted(lags, key=lambda lag: STAGES.index(lag.stage))
-        for stage, month, state, changed, recipe in in_order:
+        """Work off the lags: prepared trips, daily figures, then the other reports side by side."""
+        self.create_tables()
+        by_stage = defaultdict(list)
+        for lag in lags:
+            by_stage[lag.stage].append(lag)
+        for stage in FIGURE_STAGES:
+            self._rebuild_stage(stage, by_stage.pop(stage, []))
+        later = (partial(self._rebuild_stage, *each) for each in by_stage.items())
+        side_by_side(self._inputs.data.spark, *later)
+
+    def _rebuild_stage(self, stage: str, lags: Sequence[Lag]) -> None:
+        """One run serves all months that the stage reads alike. Other months are not written."""
+        runs = defaultdict(dict)
+        for _, month, state, changed, recipe in lags:
             log.info("%s of %s is %s: %s", stage, month, state, ", ".join(changed))
             sources = recipe.sources if stage == "prepare" else None
             stored = recipe.stored if stage in ("prepare", "damage") else frozenset()
             by_day = stage == "prepare" and recipe.period is None
-            runs[stage, sources, stored, by_day][month] = recipe.period
-        self.create_tables()
-        for (stage, sources, stored, by_day), periods in runs.items():
+            runs[sources, stored, by_day][month] = recipe.period
+        for (sources, stored, by_day), periods in runs.items():
             pricing = None if by_day else periods
             run = ReportRun(self._inputs.using(stored), list(periods), pricing, sources)
             if stage == "damage":

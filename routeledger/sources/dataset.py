@@ -2,7 +2,7 @@
 
 from collections.abc import Iterable
 from functools import partial
-from urllib.parse import urlparse
+from urllib.parse import urlsplit
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -76,7 +76,7 @@ class Dataset:
             "length AS size",
             "unix_millis(modificationTime) AS modified",
         )
-        in_table = (urlparse(file).path for file in self[name].inputFiles())
+        in_table = (urlsplit(file).path for file in self[name].inputFiles())
         return listed.where(is_one_of("regexp_replace(file, '^[^/]*(//[^/]*)?', '')", in_table))
 
     def with_file(self, name: str) -> DataFrame:

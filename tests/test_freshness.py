@@ -106,7 +106,7 @@ def test_a_refresh_keeps_every_month_and_trip_after_any_job(refreshed_after, job
 
 
 def test_a_refresh_reads_only_what_is_new(spark, tmp_path, store_dir):
-    data_dir = write_tables(tmp_path / "the day's input", **TABLES)
+    data_dir = write_tables(tmp_path / "the day's 100% ввод", **TABLES)
     plans.run_reports_from_workbooks(spark, data_dir, store_dir)
     plans.morning_refresh(spark, data_dir, store_dir)
     kept_trips = ["trips", "exported_trips", "export_lines", "workbook_trips", "prepared_trips"]
@@ -189,7 +189,7 @@ def test_stale_reports_are_rebuilt_across_a_stop_and_equal_fresh_ones(spark, tmp
     with stopping_at(f"{store_dir}/route_mileage", after_writing=True):
         plans.refresh_stale_reports(spark, late_dir, store_dir, SUMMER, months=MARCH)
     owed = plans.stale_reports(spark, late_dir, store_dir, months=MARCH)
-    assert rows_of(owed, "report") == [("damage_report",), ("route_mileage_report",)]
+    assert rows_of(owed, "report") == [("route_mileage_report",)]
     result = plans.refresh_stale_reports(spark, late_dir, store_dir, SUMMER).collect()
 
     mileage = (r for r in result if (r.report, r.measure) == ("route_mileage_report", "fact_km"))
