@@ -101,12 +101,19 @@ class Reading:
         return self._page.blocks[element.end - 1].element.tag not in HEADINGS
 
     def _scores(self) -> Counter:
-        """A container scores the prose close beneath it, and more if its markup speaks for it."""
-        reach = Counter()
+        """A container scores the prose close beneath it, and more if its markup speaks for it.
+
+        Sections, and whatever lies in an article element, are parts of a whole and pass all up.
+        """
+        reach, parts = Counter(), set()
         for block in self._page.blocks:
             reach[block.element] += block.prose
-        for element in reversed(self._kept):
-            share = _SHARE_PASSED_UP if element.tag in CONTAINERS else 1
+        for element in self._kept[1:]:
+            if element.parent.tag == "article" or element.parent in parts:
+                parts.add(element)
+        for element in reversed(self._kept[1:]):
+            is_part = element in parts or element.tag == "section" and element.parent.parent
+            share = _SHARE_PASSED_UP if element.tag in CONTAINERS and not is_part else 1
             reach[element.parent] += reach[element] * share
         scores = Counter()
         for element in self._kept:

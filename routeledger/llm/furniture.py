@@ -32,8 +32,8 @@ _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _WORDS = _COMMENT_WORDS + _FURNITURE_WORDS + _ARTICLE_WORDS + _LAYOUT_WORDS
 _COMPOUND = re.compile("({0})s?(?:({0})s?)?(?:({0})s?)?".format("|".join(_WORDS)))
 
-_PARAGRAPH_CHARS = 200
-# What landmarks add to a claim, and what suspicion and each form control take off, in characters.
+_LINE_CHARS, _PARAGRAPH_CHARS = 100, 200
+# What landmarks add to a claim, and what suspicion and form controls take off, in characters.
 _NAMED_CLAIM, _ARTICLE_CLAIM, _HEADED_ARTICLE_CLAIM, _HANDICAP = 100, 400, 800, 20
 
 
@@ -48,9 +48,17 @@ _TRUST = dict(zip(_Doubt, (1, 0.5, 0.3, 0.05, 0)))
 
 
 def _words_of(name: str) -> list[str | None]:
-    """The known words in a class or id, also where they run together. Any other word is None."""
-    compounds = (_COMPOUND.fullmatch(part.lower()) for part in _NAME_PART.findall(name))
-    return [word for c in compounds for word in (filter(None, c.groups()) if c else [None])]
+    """The known words in a class or id, also where they run together.
+
+    Any other word is None, but for one of two letters or less, which is only a prefix.
+    """
+    words = []
+    for part in _NAME_PART.findall(name):
+        if compound := _COMPOUND.fullmatch(part.lower()):
+            words += filter(None, compound.groups())
+        elif len(part) > 2:
+            words.append(None)
+    return words
 
 
 class Layout:
@@ -86,22 +94,29 @@ class Layout:
 
     def _doubt(self, element: Element) -> _Doubt:
         tag = element.tag
-        if element.attributes.get("role") in _MARGIN_ROLES:
+        is_own_header = tag == "header" and element.in_article
+        is_attribution = tag == "footer" and element.parent.tag in ("blockquote", "figure")
+        if tag in MARGINS and not (is_own_header or is_attribution):
             return _Doubt.MARGIN
-        if tag in MARGINS and not (tag == "header" and element.in_article):
+        if element.attributes.get("role") in _MARGIN_ROLES or element in self._threads:
             return _Doubt.MARGIN
-        doubt = _Doubt.FORM if tag == "form" else _Doubt.NONE
-        if element in self._threads:
-            doubt = _Doubt.MARGIN
-        for words in () if tag in HEADINGS else self._names.get(element, ()):
-            hints = self._hints(element, words)
-            of_comments = not hints.isdisjoint(_COMMENT_WORDS)
-            may_be_topic = None in words or not of_comments and self._is_chapter(element)
-            if hints and not may_be_topic:
-                doubt = max(doubt, _Doubt.COMMENTS if of_comments else _Doubt.NAMED)
-            elif hints and not self._reads_as_content(element):
-                doubt = max(doubt, _Doubt.NAMED)
-        return doubt
+        if tag in HEADINGS or tag in ("td", "th", "tr") and element.in_article:
+            return _Doubt.NONE
+        by_name = (self._doubt_by_name(element, words) for words in self._names.get(element, ()))
+        return max([_Doubt.FORM if tag == "form" else _Doubt.NONE, *by_name])
+
+    def _doubt_by_name(self, element: Element, words: list[str | None]) -> _Doubt:
+        """A name that may as well give a topic or a state needs the element's shape to agree."""
+        if not (hints := self._hints(element, words)):
+            return _Doubt.NONE
+        if hints.isdisjoint(_COMMENT_WORDS):
+            doubt, is_sure = _Doubt.NAMED, None not in words and not self._is_chapter(element)
+        else:
+            is_headword = words[-1] and not self._is_chapter(element)
+            doubt, is_sure = _Doubt.COMMENTS, None not in words or is_headword
+        if is_sure and not self.is_named_article(element):
+            return doubt
+        return _Doubt.NONE if self._reads_as_content(element) else _Doubt.NAMED
 
     def _opens_with_heading(self, element: Element) -> bool:
         return self._page.blocks[element.first].element.tag in HEADINGS
@@ -134,7 +149,10 @@ class Layout:
         return _NAMED_CLAIM * self.is_named_article(element)
 
     def _claims(self, doubts: dict[Element, _Doubt]) -> dict[Element, float]:
-        """The claim of the body and of each suspect, by the text that no inner suspect holds."""
+        """The claim of the body and of each suspect, by the text that no inner suspect holds.
+
+        One stray line in the body, such as a copyright, claims nothing.
+        """
         body, *others = self._page.elements
         place = {body: (body, _Doubt.NONE, 0)}
         for element in others:
@@ -143,10 +161,11 @@ class Layout:
                 region, doubt = element, max(doubt, doubts[element])
             place[element] = region, doubt, max(landmark, self._landmark(element))
 
-        prose, landmarks, headed = Counter({body: 0}), Counter(), set()
+        prose, lines, landmarks, headed = Counter({body: 0}), Counter(), Counter(), set()
         for block in self._page.blocks:
             region, _, landmark = place[block.element]
             prose[region] += block.prose
+            lines[region] += block.prose > 0
             landmarks[region] = max(landmarks[region], landmark)
             if block.element.tag == "h1":
                 headed.add(region)
@@ -155,7 +174,9 @@ class Layout:
             doubt, landmark = place[region][1], landmarks[region]
             if doubt >= _Doubt.MARGIN and not (region in headed and landmark > _ARTICLE_CLAIM):
                 return prose[region] * _TRUST[doubt] - _HANDICAP
-            handicaps = region.controls if doubt == _Doubt.FORM else bool(doubt)
+            if region is body and not landmark and lines[body] < 2 and prose[body] < _LINE_CHARS:
+                return 0
+            handicaps = min(region.controls, 2) if doubt == _Doubt.FORM else bool(doubt)
             trust = 1 if region in headed else _TRUST[doubt]
             return prose[region] * trust + landmark - _HANDICAP * handicaps
 
