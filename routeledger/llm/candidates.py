@@ -11,12 +11,12 @@ from typing import NamedTuple
 # Words after which a string may be a secret.
 SENSITIVE_WORDS = (
     "auth", "authorization", "bearer", "credential", "key", "pass", "passphrase", "passwd",
-    "password", "pwd", "secret", "signature", "token",
+    "password", "pw", "pwd", "secret", "signature", "token",
 )
 # Words that are run together with them, as in "accesskey" or "dbpass".
 _COMPANIONS = (
     "access account admin api app aws client code crypt db encryption file hash id jwt license"
-    " master o private refresh root session shared signing ssh string user value"
+    " master my o private refresh root session shared signing ssh string user value"
 ).split()
 
 _ASCII_LOWER = bytes.maketrans(string.ascii_uppercase.encode(), string.ascii_lowercase.encode())
@@ -27,6 +27,7 @@ _SENSITIVE_PART = re.compile(
     "(?:{0}|{1}){{0,2}}(?:{0})s?(?:{1})?".format("|".join(SENSITIVE_WORDS), "|".join(_COMPANIONS))
 )
 
+_OPTION = re.compile(r"--\w[\w-]*\Z")
 _TO_VALUE = re.compile(
     r"""\\?["'\]]*+ (?: >                                  # the end of the name, or of its tag
         | [ \t]*+ (?::[ \t]*+\w++[ \t]*+(?==))?            # a type
@@ -111,7 +112,8 @@ class CandidateFinder:
         line_end = list_end = 0
         for name_end in _sensitive_name_ends(text):
             lead = name_end >= list_end and _TO_VALUE.match(text, name_end)
-            is_value = bool(lead) and not lead["space"]
+            is_option = _OPTION.search(text, max(name_end - 40, 0), name_end)
+            is_value = bool(lead and (is_option or not lead["space"]))
             while lead and (value := self._value_after(lead)):
                 yield Candidate(*value.span(), is_value)
                 lead = _TO_NEXT_VALUE.match(text, list_end := value.end())

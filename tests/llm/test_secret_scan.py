@@ -113,6 +113,7 @@ def test_context_decides_and_a_copy_does_not_hide_a_key():
         "api_keys = ['{}']",
         "tokens:\n  - {}",
         "postgres://admin:{}@host/db",
+        "login --password {}",
         "<password>{}</password>",
         "signing_key: str =" + " " * 45 + "'{}'",
     ],
