@@ -23,7 +23,6 @@ from pyspark.sql import functions as F
 from routeledger.functions import computed_once
 from routeledger.llm.bloom import BloomFilter
 from routeledger.llm.documents import document_key, whole_text, without
-from routeledger.operators.joins import join_lookup
 from routeledger.session import materialize
 
 _WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
@@ -212,7 +211,7 @@ def find_contamination(
         F.sort_array(F.collect_set("item_id")).alias("item_ids"),
     )
     # The repeats of a row are never gathered, so there may be any number of them.
-    return join_lookup(rows, hits, ["document"]).select(
+    return rows.join(materialize(hits, "leaks"), "document", "left").select(
         "document.doc_id",
         F.col("n_words").cast("long"),
         *(F.coalesce(name, F.array()).alias(name) for name in ("hit_words", "item_ids")),

@@ -59,7 +59,7 @@ def plain_packing(lengths, size):
 
 
 def test_a_whole_packing_equals_a_plain_replay(spark, library_ids):
-    docs = documents(spark, [(i, prose(i, i * i % 47)) for i in range(150)]).coalesce(1)
+    docs = documents(spark, [(i, prose(i, i * i % 47)) for i in range(150)]).repartition(1)
     in_order = docs.orderBy(F.xxhash64("doc_id")).collect()
     lengths = [(doc_id, len(library_ids(PACKING_TOKENIZER, text)) + 1) for doc_id, text in in_order]
     uncut = Packing(window=64, max_gap=64)
