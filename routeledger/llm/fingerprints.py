@@ -12,13 +12,14 @@ texts. Collisions by chance are out of reach, but this is no defence against a f
 A fingerprint is an array of longs, and everything here is a built-in Spark expression.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from routeledger.functions import ColumnOrName
-from routeledger.llm.documents import whole_text
+from routeledger.llm.documents import document_key, whole_text
+from routeledger.llm.succession import KEYS_PER_RANGE, with_next
 
 LANES = 64
 _MODULUS = 2**32
@@ -67,6 +68,18 @@ def delete_paragraphs(fingerprint: ColumnOrName, text: ColumnOrName) -> Column:
     return F.zip_with(fingerprint, multiset_hash(text), lambda lane, less: _wrapped(lane - less))
 
 
+def replace_ending(
+    fingerprint: ColumnOrName, kept: ColumnOrName, old: ColumnOrName, new: ColumnOrName
+) -> Column:
+    """The fingerprint after the text that follows `kept` was changed from `old` to `new`.
+
+    Of what is kept, only the paragraph in which the change begins is hashed again.
+    """
+    begun = F.substring_index(whole_text(kept), "\n", -1)
+    shortened = delete_paragraphs(fingerprint, F.concat(begun, whole_text(old)))
+    return insert_paragraphs(shortened, F.concat(begun, whole_text(new)))
+
+
 def likeness(first: ColumnOrName, second: ColumnOrName) -> Column:
     """From 0 to 1, the share of two texts' paragraphs that both hold, give or take about 0.06.
 
@@ -88,7 +101,8 @@ def likeness(first: ColumnOrName, second: ColumnOrName) -> Column:
 def fingerprint_documents(docs: DataFrame) -> DataFrame:
     """For each row its `doc_id` and the `fingerprint` of its whole text, without a shuffle.
 
-    Repeated rows and rows without an id are treated like any other. Other columns are ignored.
+    Repeated rows and rows without an id are treated like any other. Other columns are ignored,
+    and an empty table gives no rows.
     """
     return docs.select("doc_id", multiset_hash("text").alias("fingerprint"))
 
@@ -105,6 +119,38 @@ def compare_versions(docs: DataFrame, versions: Mapping[str, str]) -> DataFrame:
     )
 
 
+def compare_with_next(
+    docs: DataFrame,
+    opening_chars: Callable[[Column], Column] = lambda n_chars: F.lit(0),
+    keys_per_range: int = KEYS_PER_RANGE,
+) -> DataFrame:
+    """Compare each document with the next by id, as with the revisions of a page in a history.
+
+    A row has `doc_id`, `text`, `n_chars`, `fingerprint`, the likeness `near_next`, and
+    `next_opening`: as many first characters of the next text as `opening_chars` asks for, given
+    the row's own length. Each text is hashed once.
+
+    The last document is followed by the first, and a lone one by itself. Null ids come first, and
+    texts that share an id go by a hash. Repeated rows are one document, and each gets its row. A
+    null text is empty, other columns are ignored, and an empty table gives no rows.
+    """
+
+    def reply(wanted: Column) -> dict[str, Column]:
+        return {"next_opening": F.left("text", wanted), "next_fingerprint": F.col("fingerprint")}
+
+    texts = docs.select(document_key(), whole_text().alias("text"))
+    printed = texts.withColumn("fingerprint", multiset_hash("text"))
+    request = opening_chars(F.length("text")).cast("int")
+    return with_next(printed, request, reply, keys_per_range).select(
+        "document.doc_id",
+        "text",
+        F.length("text").cast("long").alias("n_chars"),
+        "fingerprint",
+        likeness("fingerprint", "next_fingerprint").alias("near_next"),
+        "next_opening",
+    )
+
+
 def fingerprint_groups(fingerprints: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """One `fingerprint` for all the paragraphs of each group, such as a source or a whole corpus.
 

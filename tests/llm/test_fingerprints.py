@@ -1,20 +1,24 @@
 """The homomorphic paragraph fingerprint."""
 
 import hashlib
+import random
 
 import pytest
 from pyspark.sql import functions as F
 
 from routeledger.llm.fingerprints import (
     compare_versions,
+    compare_with_next,
     delete_paragraphs,
     fingerprint_documents,
     fingerprint_groups,
     from_hex,
     insert_paragraphs,
     multiset_hash,
+    replace_ending,
     to_hex,
 )
+from routeledger.llm.succession import successors
 from tests.llm.support import documents, in_order, odd_documents, with_clashing_columns
 from tests.support import plan_of, rows_of
 
@@ -65,3 +69,48 @@ def test_a_group_is_the_sum_of_its_documents(spark):
         (1, plain_fingerprint("a\na\nb\nc")), (2, [0] * 64)
     ]
     assert rows_of(fingerprint_groups(prints.where("false"))) == [([0] * 64,)]
+
+
+def test_a_new_ending_gives_the_fingerprint_made_from_scratch(spark):
+    chance = random.Random(4)
+    parts = ("".join(chance.choices("ab😀\n", k=chance.randrange(7))) for _ in range(1500))
+    edits = spark.createDataFrame([*zip(parts, parts, parts), (None,) * 3], ["kept", "old", "new"])
+    before = multiset_hash(F.concat("kept", "old"))
+    for row in edits.withColumn("after", replace_ending(before, "kept", "old", "new")).collect():
+        assert row.after == plain_fingerprint((row.kept or "") + (row.new or ""))
+
+
+@pytest.mark.parametrize("n_keys", [500, 5000])
+def test_successors_are_found_in_ranges_that_stay_as_small(spark, record_plans, n_keys):
+    steps = record_plans("routeledger.llm.succession")
+    keys = spark.range(3 * n_keys).selectExpr(f"pow(id % {n_keys}, 3) AS key")
+    ordered = [float(number**3) for number in range(n_keys)]
+    expected = list(zip(ordered, [3] * n_keys, [*ordered[1:], 0]))
+    assert rows_of(successors(keys, "key", 100)) == expected
+    assert f"NULLS FIRST, {n_keys // 100 + 1})" in steps[-1]
+
+
+@pytest.mark.parametrize(
+    "rows",
+    [[], [(1, "all alone")], [row for row in odd_documents()[3:] * 2 if row != (None, None)]],
+    ids=["empty", "lone", "odd"],
+)
+def test_each_row_gets_the_opening_of_the_next_document(spark, rows):
+    texts = {doc_id: text or "" for doc_id, text in rows}
+    ids = sorted(texts, key=lambda doc_id: (doc_id is not None, doc_id))
+    following = {doc_id: texts[after] for doc_id, after in zip(ids, ids[1:] + ids[:1])}
+    docs = with_clashing_columns(documents(spark, rows))
+    compared = compare_with_next(docs, lambda n_chars: n_chars / 2, keys_per_range=2)
+    assert rows_of(compared, "doc_id", "fingerprint", "next_opening", F.col("near_next") == 1) == (
+        in_order(
+            (i, own := plain_fingerprint(text), following[i][: len(texts[i]) // 2])
+            + (own == plain_fingerprint(following[i]),)
+            for i, text in rows
+        )
+    )
+
+
+def test_texts_are_hashed_and_shuffled_once_to_meet_their_neighbours(spark, sample_dir):
+    compared = compare_with_next(spark.read.parquet(f"{sample_dir}/documents.parquet"))
+    compared.toArrow()
+    assert plan_of(compared).partition("Initial Plan")[0].count("ReusedExchange") == 1
