@@ -5,10 +5,12 @@ A row's next position is the number of rows with a smaller digit, plus those wit
 earlier blocks, plus those with its digit before it in its own block (Zagha and Blelloch, "Radix
 Sort for Vector Multiprocessors", 1991).
 
-Nothing is sampled, and however many rows share a key, no group is larger than a block.
+Nothing is sampled. There are about as many blocks as rows in each, so however many rows share a
+key, no group is much larger than the square root of their number.
 """
 
 from collections.abc import Iterator, Sequence
+from math import isqrt
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -69,9 +71,7 @@ def _counting_pass(rows: DataFrame, digit: Column, starts: DataFrame, block_rows
     return moved.selectExpr("row", "keys", "first + in_cell AS position")
 
 
-def radix_rank(
-    rows: DataFrame, keys: Sequence[Column], digit_bits: int = 12, block_rows: int = 2**20
-) -> DataFrame:
+def radix_rank(rows: DataFrame, keys: Sequence[Column], digit_bits: int = 12) -> DataFrame:
     """The rows with their `rank`, from 1 and without gaps, by ascending integer `keys`.
 
     Null keys come last, and rows with equal keys keep the order in which they were read. A column
@@ -84,7 +84,7 @@ def radix_rank(
         F.monotonically_increasing_id().alias("position"),
     )
     keyed = materialize(keyed, "radix-keys")
-    digits = _digits(keyed, len(keys), digit_bits)
+    digits, block_rows = _digits(keyed, len(keys), digit_bits), isqrt(keyed.count()) + 1
     starts = materialize(_digit_starts(keyed, digits), "radix-starts")
     for number, digit in enumerate(digits):
         own_starts = starts.where(F.col("pass") == number)

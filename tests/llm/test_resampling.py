@@ -61,14 +61,14 @@ def test_the_radix_sort_is_a_stable_sort(spark, values, digit_bits):
     chance = random.Random(3)
     rows = [(i, chance.choice(values), chance.choice(values), 0) for i in range(300)]
     table = spark.createDataFrame(rows, "position int, row long, keys long, rank int")
-    ranked = radix_rank(table, [descending("row"), F.col("keys")], digit_bits, block_rows=16)
+    ranked = radix_rank(table, [descending("row"), F.col("keys")], digit_bits)
     rows.sort(key=lambda row: (row[1] is None, -(row[1] or 0), row[2] is None, row[2] or 0))
     assert rows_of(ranked) == in_order((*row[:3], rank) for rank, row in enumerate(rows, start=1))
 
 
 def test_rows_that_share_a_key_are_ranked_by_many_tasks(spark, set_conf):
     set_conf({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
-    ranked = radix_rank(spark.range(20_000), [F.lit(7)], block_rows=500)
+    ranked = radix_rank(spark.range(20_000), [F.lit(7)])
     assert ranked.where("rank = id + 1").count() == 20_000 and len(ranked.inputFiles()) > 4
 
 
