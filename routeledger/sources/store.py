@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
-from functools import partial
+from functools import cached_property, partial
 from typing import Any
 from urllib.parse import unquote
 from uuid import uuid4
@@ -140,11 +140,11 @@ class PartitionedTable:
         folders = (folder for write in writes for folder in self._unit_folders(write))
         return sorted(f"{self.path}/{folder}" for folder in folders if folder not in current)
 
-    @property
+    @cached_property
     def _folder(self) -> Folder:
         return Folder.at(self.spark, self.path)
 
-    @property
+    @cached_property
     def _manifest(self) -> TableManifest:
         return TableManifest(self._folder)
 
