@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from typing import NamedTuple
 
 from routeledger.llm.furniture import Layout
-from routeledger.llm.markup import CONTAINERS, HEADINGS, Block, Element, Page
+from routeledger.llm.markup import CONTAINERS, HEADINGS, LINE_CHARS, Block, Element, Page
 
 # Where a path lies on a page: at its best container, around it, within it or beside it.
 BEST, AROUND, WITHIN, BESIDE = "best", "around", "within", "beside"
@@ -69,8 +69,8 @@ class Reading:
         return hosts if self.scores[hosts] >= _LEAST_SCORE_SHARE * self.scores[own] else own
 
     def text_at(self, path: str | None) -> str:
-        """The text of every element with this path, without the furniture inside it."""
-        containers = [element for element in self._kept if element.path == path and element.chars]
+        """The text that lies at this path, without the furniture inside it."""
+        containers = self._parts_at(path)
         blocks = [block for container in containers for block in self._blocks_in(container)]
         if blocks and all(block.element.tag != "h1" for block in blocks):
             blocks[:0] = self._opening_before(containers[0])
@@ -80,7 +80,7 @@ class Reading:
         """Where each path with text lies, as seen from the page's best container."""
         if not (best := self.best_path()):
             return []
-        chosen = next(e for e in self._kept if e.path == best and e.chars)
+        chosen = self._parts_at(best)[0]
         places = {element.path: AROUND for element in chosen.upwards()} | {best: BEST}
         longest = max(self._page.blocks[chosen.first : chosen.end], key=lambda block: block.prose)
         story, votes = longest.element.digest, {}
@@ -95,6 +95,38 @@ class Reading:
                 votes.setdefault(element.path, Vote(element.path, place))
         return list(votes.values())
 
+    def _parts_at(self, path: str | None) -> list[Element]:
+        """The elements with this path that make up one text with the longest of them.
+
+        Teasers share their path with the story, and so does a footer if neither has a class.
+        """
+        found = [element for element in self._kept if element.path == path and element.chars]
+        lead = max(found, key=lambda element: element.prose, default=None)
+        if len(found) < 2 or lead.end - lead.first < 2:
+            return found
+        if lead.tag == "article":
+            return [element for element in found if not self._is_teaser(element, lead)]
+        if "class" in lead.attributes or lead.in_article:
+            return found
+        parts = [at for at, element in enumerate(found) if not self._is_stray(element, lead)]
+        left_out = found[: parts[0]] + found[parts[-1] + 1 :]
+        is_little = sum(element.prose for element in left_out) < lead.prose
+        return found[parts[0] : parts[-1] + 1] if is_little else found
+
+    def _is_teaser(self, element: Element, lead: Element) -> bool:
+        if not self._page.blocks[element.first].prose and self._page.blocks[lead.first].prose:
+            return True
+        return lead.headlines > element.headlines and 2 * element.prose < lead.prose
+
+    def _is_stray(self, element: Element, lead: Element) -> bool:
+        """Whether it is a mere line, and no heading or paragraph that goes on with the text."""
+        if element is lead or element.prose >= LINE_CHARS:
+            return False
+        is_heading = self._page.blocks[element.first].element.tag in HEADINGS
+        if lead.headlines:
+            return not (is_heading and element.first > lead.first)
+        return element.controls > 0 or not (is_heading or element.paragraphs)
+
     def _may_be_notice(self, element: Element, container: Element) -> bool:
         if not (_is_box(element) and 0 < 2 * element.chars < container.chars):
             return False

@@ -6,21 +6,22 @@ a page inside a form, or inside a layout that is named after its sidebar, keeps
 """
 
 import re
-from collections import Counter, defaultdict
+from collections import Counter
 from enum import IntEnum
-from functools import cached_property
 
-from routeledger.llm.markup import HEADINGS, MARGINS, Element, Page
+from routeledger.llm.markup import HEADINGS, LINE_CHARS, MARGINS, PARAGRAPH_CHARS, Element, Page
+from routeledger.llm.threads import comment_elements
 
-# Words in a class or id: for readers' comments, for other furniture, for an article, and those
-# that only say how something is laid out.
-_COMMENT_WORDS = "comment replies reply".split()
+# Words in a class or id: for readers' comments, for other furniture, for the main content, for a
+# single article, and those that only say how something is laid out.
+_COMMENT_WORDS = "comment disqus replies reply".split()
 _FURNITURE_WORDS = (
     "ad advert advertisement advertising alert banner breadcrumb consent cookie footer header"
     " masthead menu modal nav navigation newsletter notice pagination popup promo related share"
     " sharing sidebar social sponsor sponsored subscribe toolbar widget"
 ).split()
 _ARTICLE_WORDS = "article content entry main post story".split()
+_POST_WORDS = frozenset("article entry post".split())
 _LAYOUT_WORDS = (
     "area bar block body bottom box button container form inner item left link list outer page"
     " panel right section site slot text thread top unit user wrap wrapper"
@@ -32,7 +33,6 @@ _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _WORDS = _COMMENT_WORDS + _FURNITURE_WORDS + _ARTICLE_WORDS + _LAYOUT_WORDS
 _COMPOUND = re.compile("({0})s?(?:({0})s?)?(?:({0})s?)?".format("|".join(_WORDS)))
 
-_LINE_CHARS, _PARAGRAPH_CHARS = 100, 200
 # What landmarks add to a claim, and what suspicion and form controls take off, in characters.
 _NAMED_CLAIM, _ARTICLE_CLAIM, _HEADED_ARTICLE_CLAIM, _HANDICAP = 100, 400, 800, 20
 
@@ -61,6 +61,13 @@ def _words_of(name: str) -> list[str | None]:
     return words
 
 
+def _names_of(element: Element) -> list[str]:
+    """Its classes and its id, and what it tells machines and screen readers that it is."""
+    values = element.attributes
+    label = "-".join(values.get("aria-label", "").split())
+    return " ".join([label, *(values.get(key, "") for key in ("class", "id", "itemprop"))]).split()
+
+
 class Layout:
     """What a page's own structure says about its elements."""
 
@@ -69,12 +76,12 @@ class Layout:
         self._names = {
             element: list(map(_words_of, names))
             for element in page.elements
-            if (values := element.attributes)
-            and (names := f"{values.get('class', '')} {values.get('id', '')}".split())
+            if element.attributes and (names := _names_of(element))
         }
+        self._comments = comment_elements(page)
 
     def is_named_article(self, element: Element) -> bool:
-        return element.tag == "main" or any(
+        return "main" in (element.tag, element.attributes.get("role")) or any(
             not set(words).isdisjoint(_ARTICLE_WORDS) and not self._hints(element, words)
             for words in self._names.get(element, ())
         )
@@ -89,22 +96,33 @@ class Layout:
     def _hints(element: Element, words: list[str | None]) -> set[str]:
         hints = set(words).intersection(_COMMENT_WORDS + _FURNITURE_WORDS)
         # An article's own header holds its headline.
-        is_own = element.in_article or not {"article", "entry", "post"}.isdisjoint(words)
+        is_own = element.in_article or not _POST_WORDS.isdisjoint(words)
         return hints - {"header"} if is_own else hints
 
     def _doubt(self, element: Element) -> _Doubt:
         tag = element.tag
-        is_own_header = tag == "header" and element.in_article
+        is_own_header = tag == "header" and (element.in_article or self._heads_story(element))
         is_attribution = tag == "footer" and element.parent.tag in ("blockquote", "figure")
         if tag in MARGINS and not (is_own_header or is_attribution):
             return _Doubt.MARGIN
-        if element.attributes.get("role") in _MARGIN_ROLES or element in self._threads:
+        if element.attributes.get("role") in _MARGIN_ROLES or element in self._comments:
             return _Doubt.MARGIN
         if tag in HEADINGS or tag in ("td", "th", "tr") and element.in_article:
             return _Doubt.NONE
         by_name = (self._doubt_by_name(element, words) for words in self._names.get(element, ()))
+        if element.attributes.get("aria-hidden") == "true":
+            return max([_Doubt.NAMED, *by_name])
         return max([_Doubt.FORM if tag == "form" else _Doubt.NONE, *by_name])
 
+    def _heads_story(self, header: Element) -> bool:
+        """Whether it holds the page's only headline, not as a link, in a box with a story."""
+        box, body = header.parent, self._page.elements[0]
+        has_headline = header.headlines == body.headlines == 1 and 2 * header.prose > header.chars
+        return has_headline and box is not body and (box.paragraphs > 0 or self._is_post(box))
+
+    def _is_post(self, element: Element) -> bool:
+        return any(not _POST_WORDS.isdisjoint(words) for words in self._names.get(element, ()))
+
     def _doubt_by_name(self, element: Element, words: list[str | None]) -> _Doubt:
         """A name that may as well give a topic or a state needs the element's shape to agree."""
         if not (hints := self._hints(element, words)):
@@ -127,22 +145,11 @@ class Layout:
         return is_plain_section and self._opens_with_heading(element)
 
     def _reads_as_content(self, element: Element) -> bool:
-        if element.controls * _PARAGRAPH_CHARS > element.prose or 2 * element.prose < element.chars:
+        if element.controls * PARAGRAPH_CHARS > element.prose or 2 * element.prose < element.chars:
             return False
-        is_small_box = element.tag == "div" and element.prose < _PARAGRAPH_CHARS
+        is_small_box = element.tag == "div" and element.prose < PARAGRAPH_CHARS
         return not is_small_box or self._opens_with_heading(element)
 
-    @cached_property
-    def _threads(self) -> set[Element]:
-        """Like entries side by side that each end in the same link, as comments do with "Reply"."""
-        alike = defaultdict(list)
-        for element in self._page.elements:
-            if element.tag in ("article", "div", "li") and element.end - element.first > 1:
-                first, last = (self._page.blocks[at] for at in (element.first, element.end - 1))
-                if element.prose and not last.prose and first.element.tag not in ("h1", "h2", "h3"):
-                    alike[element.parent, last.text].append(element)
-        return {entry for entries in alike.values() if len(entries) > 1 for entry in entries}
-
     def _landmark(self, element: Element) -> int:
         if element.tag == "article":
             return _HEADED_ARTICLE_CLAIM if element.headlines else _ARTICLE_CLAIM
@@ -151,7 +158,8 @@ class Layout:
     def _claims(self, doubts: dict[Element, _Doubt]) -> dict[Element, float]:
         """The claim of the body and of each suspect, by the text that no inner suspect holds.
 
-        One stray line in the body, such as a copyright, claims nothing.
+        One stray line in the body, such as a copyright, claims nothing. Once the body has a whole
+        story, a headline with paragraphs beside it, length alone does not speak for a named box.
         """
         body, *others = self._page.elements
         place = {body: (body, _Doubt.NONE, 0)}
@@ -162,6 +170,7 @@ class Layout:
             place[element] = region, doubt, max(landmark, self._landmark(element))
 
         prose, lines, landmarks, headed = Counter({body: 0}), Counter(), Counter(), set()
+        has_story = False
         for block in self._page.blocks:
             region, _, landmark = place[block.element]
             prose[region] += block.prose
@@ -169,12 +178,16 @@ class Layout:
             landmarks[region] = max(landmarks[region], landmark)
             if block.element.tag == "h1":
                 headed.add(region)
+                has_story |= region is body and block.element.parent.paragraphs > 1
+        has_story &= prose[body] >= 2 * PARAGRAPH_CHARS
 
         def claim(region: Element) -> float:
             doubt, landmark = place[region][1], landmarks[region]
+            if has_story and doubt >= _Doubt.NAMED and not landmark and region not in headed:
+                return 0
             if doubt >= _Doubt.MARGIN and not (region in headed and landmark > _ARTICLE_CLAIM):
                 return prose[region] * _TRUST[doubt] - _HANDICAP
-            if region is body and not landmark and lines[body] < 2 and prose[body] < _LINE_CHARS:
+            if region is body and not landmark and lines[body] < 2 and prose[body] < LINE_CHARS:
                 return 0
             handicaps = min(region.controls, 2) if doubt == _Doubt.FORM else bool(doubt)
             trust = 1 if region in headed else _TRUST[doubt]

@@ -36,6 +36,9 @@ _ENDS_OPEN = {
     "tr": ("td", "th", "tr"),
 }
 
+# A text is a mere line below the first length, and as good as a paragraph from the second on.
+LINE_CHARS, PARAGRAPH_CHARS = 100, 200
+
 _MARKUP = re.compile(
     r"""<(?:
         !--(?:-?>|.*?(?:--!?>|\Z))
@@ -61,8 +64,8 @@ _LONGEST_PATH = 240
 class Element:
     """A block element, which holds the page's blocks from `first` to before `end`.
 
-    The figures from `chars` on are totals of all that it holds. `prose` counts the characters
-    outside links, and `digest` stands for the text.
+    `paragraphs` counts its own children. The figures from `chars` on are totals of all that it
+    holds: `prose` counts the characters outside links, and `digest` stands for the text.
     """
 
     tag: str = "body"
@@ -72,6 +75,7 @@ class Element:
     in_article: bool = False
     first: int = 0
     end: int = 0
+    paragraphs: int = 0
     chars: int = 0
     prose: int = 0
     controls: int = 0
@@ -207,6 +211,7 @@ class Page:
             self._places[tag].pop()
             if tag in _BLOCKS:
                 element.end, parent = len(self.blocks), element.parent
+                parent.paragraphs += tag == "p" and element.prose > 0
                 parent.chars += element.chars
                 parent.prose += element.prose
                 parent.controls += element.controls
