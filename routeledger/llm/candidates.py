@@ -1,6 +1,7 @@
 """The strings of a text that stand where a secret could. Whether one is, is left to `novelty`.
 
-Such a place is after a sensitive name, in the user part of an address, or in an armoured block.
+Such a place is after a sensitive name, in the login of an address or a command, or in an armoured
+block.
 """
 
 import re
@@ -18,20 +19,30 @@ _COMPANIONS = (
     "access account admin api app aws client code crypt db encryption file hash id jwt license"
     " master my o private refresh root session shared signing ssh string user value"
 ).split()
+# Words that stay sensitive whatever they are the end of, as in "pgpassword".
+_SENSITIVE_ENDINGS = ("apikey", "passphrase", "passwd", "password", "secret", "token")
+# Ends of names that are mostly harmless, so that only a value assigned to them is measured.
+_LESSER_ENDINGS = ("cookie", "jwt", "key", "salt", "session", "session_?id", "sid", "sig")
 
 _ASCII_LOWER = bytes.maketrans(string.ascii_uppercase.encode(), string.ascii_lowercase.encode())
 _REST_OF_NAME = re.compile(f"(?:{'|'.join(SENSITIVE_WORDS)})[\\w-]*+".encode())
 _START_OF_PART = re.compile(r"[A-Za-z]{0,24}\Z")
 _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _SENSITIVE_PART = re.compile(
-    "(?:{0}|{1}){{0,2}}(?:{0})s?(?:{1})?".format("|".join(SENSITIVE_WORDS), "|".join(_COMPANIONS))
+    "(?:{0}|{1}){{0,2}}(?:{0})s?(?:{1})?|[a-z]+(?:{2})".format(
+        *map("|".join, (SENSITIVE_WORDS, _COMPANIONS, _SENSITIVE_ENDINGS))
+    )
 )
+_LESSER_NAME = re.compile(rf"""(?:{'|'.join(_LESSER_ENDINGS)})(?=["']?[ \t]*\Z)""", re.IGNORECASE)
+_SIGN = r"""[:=](?=[ \t]*+["']?[!-~]{%d})"""
 
 _OPTION = re.compile(r"--\w[\w-]*\Z")
 _TO_VALUE = re.compile(
     r"""\\?["'\]]*+ (?: >                                  # the end of the name, or of its tag
         | [ \t]*+ (?::[ \t]*+\w++[ \t]*+(?==))?            # a type
           (?::=?|=>?) [\s\[(|]*+ (?:-[ \t]++)?             # a sign, and the start of a list
+          (?:(?i:basic|token)[ \t]++)?                     # the scheme of a request's header
+        | [\s,]++ ["']?value["']? [ \t]*+ [:=] [ \t]*+     # a field of its own for the value
         | [ \t]++ is[ \t]++ | (?<=(?i:bearer))[ \t]++ | (?P<space>[ \t]++) )
     (?P<quote>[bru]?\\?["'`])?""",
     re.ASCII | re.VERBOSE,
@@ -39,8 +50,20 @@ _TO_VALUE = re.compile(
 _TO_NEXT_VALUE = re.compile(r"""["'`]?(?:[ \t]*+,\s*+|\s++-[ \t]++)(?P<quote>["'`])?""")
 _QUOTED = r"""[!#-&(-\[\]-_a-~]{%d,}+(?=\\?["'`])"""
 _BARE = r"(?<![\\\w+/.-])[\w+/-][\w+/.-]{%d,}(?<!\.)={0,2}"
-_BARE_VALUE = r"[\w+/.!@#$%%^*~-]{%d,}(?<![.!])={0,2}"
-_IN_ADDRESS = re.compile(r"://[^\s/:@]*+:(?!\d{2,5}/)([^\s:@]++)@")
+# An ampersand ends a value only where the next parameter of an address starts.
+_BARE_VALUE = r"(?:[\w+/.!?@#$%%^*~-]|&(?!\w{1,40}[=;])){%d,}(?<![.!?])={0,2}"
+# Where addresses, commands and statements take a password, and an address a token for a user.
+_PASSWORDS = tuple(
+    re.compile(pattern)
+    for pattern in (
+        r"://[^\s/:@]*+:(?!\d{2,5}/)([^\s:@]++(?:@[^\s/:@]*+(?=@))*+)@",
+        r"""-(?<!\S-)(?:u|-user)[ =]["']?[\w.@-]{1,64}+:([^\s"']++)""",
+        r"""mysql[^\n]{0,200}? -p["']?([^\s"']++)""",
+        r"""IDENTIFIED BY ["']([^\s"']++)""",
+        r"""identified by ["']([^\s"']++)["'];""",
+    )
+)
+_USER = re.compile(r"://([^\s/:@]++)@")
 
 _ARMOUR = re.compile(
     r"-----BEGIN ([^\n]{1,60}?)-----(?:\s|\\[rn])*+((?:[^-]++|-(?!----))++)-----END"
@@ -97,9 +120,11 @@ class CandidateFinder:
         quoted, bare = _QUOTED % least_length, _BARE % (least_length - 1)
         self.strings = re.compile(rf"""(?<=["'`]){quoted}|{bare}""", re.ASCII)
         self._bare_value = re.compile(_BARE_VALUE % least_length, re.ASCII)
+        self._sign = re.compile(_SIGN % least_length)
 
     def __call__(self, text: str) -> Iterator[Candidate]:
-        found = [*self._after_names(text), *self._in_addresses(text), *self._armoured(text)]
+        places = self._after_names, self._after_lesser_names, self._in_logins, self._armoured
+        found = [candidate for place in places for candidate in place(text)]
         position = 0
         for start, end, is_value in sorted(found, key=lambda c: (c.start, -c.end, not c.is_value)):
             if end - (start := max(start, position)) >= self._least_length:
@@ -124,11 +149,20 @@ class CandidateFinder:
                 if below := _FULL_LINES.match(text, line_end + 1):
                     yield Candidate(*below.span(), is_value=False)
 
+    def _after_lesser_names(self, text: str) -> Iterator[Candidate]:
+        for sign in self._sign.finditer(text):
+            name = _LESSER_NAME.search(text, max(sign.start() - 24, 0), sign.start())
+            lead = name and _TO_VALUE.match(text, name.end())
+            if lead and (value := self._value_after(lead)):
+                yield Candidate(*value.span(), is_value=False)
+
     def _value_after(self, lead: re.Match) -> re.Match | None:
         return (self.strings if lead["quote"] else self._bare_value).match(lead.string, lead.end())
 
-    def _in_addresses(self, text: str) -> Iterator[Candidate]:
-        return (Candidate(*found.span(1), is_value=True) for found in _IN_ADDRESS.finditer(text))
+    def _in_logins(self, text: str) -> Iterator[Candidate]:
+        for pattern in (*_PASSWORDS, _USER):
+            for found in pattern.finditer(text):
+                yield Candidate(*found.span(1), is_value=pattern is not _USER)
 
     def _armoured(self, text: str) -> Iterator[Candidate]:
         """All between the marks of a key, if most of it is long lines, as it is not in code."""

@@ -48,6 +48,8 @@ _STANDARD_DEVIATIONS = 3
 # key file. It needs only this share of the new bytes, or this many if they are at least half.
 _SHARE_OF_A_KEY = 0.8
 _BYTES_OF_A_KEY = 24
+# So many bytes are saved at once where one more string makes Huffman coding of the context pay.
+_CODING_STEP = 3
 
 
 def _reads_as_words(text: str) -> bool:
@@ -132,5 +134,6 @@ class NoveltyMeter:
         )
         least = statistics.fmean(trials) - _STANDARD_DEVIATIONS * statistics.stdev(trials)
         if not is_words:
-            least = min(least * _SHARE_OF_A_KEY, max(_BYTES_OF_A_KEY, least / 2))
+            eased = min(least * _SHARE_OF_A_KEY, statistics.fmean(trials) - _CODING_STEP)
+            least = min(eased, max(_BYTES_OF_A_KEY, least / 2))
         return own / max(least, 1)

@@ -116,6 +116,13 @@ def test_context_decides_and_a_copy_does_not_hide_a_key():
         "login --password {}",
         "<password>{}</password>",
         "signing_key: str =" + " " * 45 + "'{}'",
+        "Authorization: Basic {}",
+        "- name: API_KEY\n  value: {}",
+        '<add key="ApiKey" value="{}"/>',
+        "curl -u admin:{} https://host.example",
+        "mysql -u root -p{} shop",
+        "CREATE USER app IDENTIFIED BY '{}';",
+        "run --vaulttoken {}",
     ],
 )
 def test_keys_of_any_alphabet_and_length_are_found_in_any_form(place):
@@ -127,6 +134,29 @@ def test_keys_of_any_alphabet_and_length_are_found_in_any_form(place):
         assert sum(found) >= 95
 
 
+@pytest.mark.parametrize(
+    "place", ["DB_PASS={}", "PGPASSWORD={} psql", "postgres://admin:{}@host/db", "a=1;Pwd={};b=2"]
+)
+def test_a_password_with_signs_is_found_whole(place):
+    keys = [made_up_key(seed, 22, BASE62 + "!?@#$%^&*") + "*x" for seed in range(100)]
+    assert sum(novel_strings(place.format(key)) == [key] for key in keys) >= 95
+
+
+@pytest.mark.parametrize(
+    "place",
+    [
+        "https://{}@host.example/code.git",
+        "https://host.example/file?sig={}&page=2",
+        "Cookie: sessionid={}; theme=dark",
+        "mailerkey = '{}'",
+    ],
+)
+def test_a_mostly_harmless_place_gives_keys_but_no_words(place):
+    keys = [made_up_key(seed) for seed in range(100)]
+    assert sum(novel_strings(place.format(key)) == [key] for key in keys) >= 95
+    assert novel_strings(place.format("QuokkaWranglerZephyrVortex")) == []
+
+
 @pytest.mark.parametrize("line_break", ["\n", "\r\n", "\n    ", "\\n"])
 def test_a_key_block_is_one_span_down_to_its_last_line(line_break):
     for seed in range(200):
@@ -168,6 +198,7 @@ def test_shorter_strings_are_measured_on_request():
 @pytest.mark.parametrize(
     "piece",
     ["key ", "key=", "key_", "://a:", "key: aaaaaaaaaaaa, ", "-----BEGIN KEY-----", " ", "'"]
+    + ["sig=", "key=a&", "mysql", " -u a:", "://a:@", "key ,"],
 )
 def test_no_text_stalls_the_scan(piece):
     started = time.process_time()
