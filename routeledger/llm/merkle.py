@@ -16,7 +16,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from routeledger.functions import ColumnOrName
+from routeledger.functions import ColumnOrName, total
 from routeledger.operators.joins import join_lookup
 from routeledger.operators.ordering import running_sums
 from routeledger.session import materialize
@@ -218,7 +218,7 @@ class Manifest:
         Adds the `folded_root` that this row leads to, and whether it is `verified` as the root.
         Of rows that share a key, an unchanged one is tried if there is one, else that with the
         least leaf. A key that the copy lacks has no folded root and is not verified. Rows added to
-        the copy have no proof; they show in the root of its own manifest.
+        the copy have no proof; `changes_since` lists them from its own manifest.
         """
         found = materialize(self._leaves_of(copy).select("key", "node"), "copy-hashes")
         unchanged = found.distinct().withColumn("unchanged", F.col("node"))
@@ -230,6 +230,23 @@ class Manifest:
         folded = self._proofs(tried, "tried").withColumn("folded_root", fold_proof("tried"))
         return folded.drop("tried").withColumn("verified", F.expr("folded_root <=> root"))
 
+    def changes_since(self, earlier: "Manifest") -> DataFrame:
+        """Each key with the `rows_added` and `rows_removed` since a manifest of the same layout.
+
+        An altered row counts as one of each, and repeats count. Neither table is read again, and
+        the leaves of a group whose subroot is unchanged are not compared.
+        """
+        tops, earlier_tops = (each._groups.tops.select("tree", "node") for each in (self, earlier))
+        unchanged = materialize(tops.intersect(earlier_tops).select("tree"), "unchanged-groups")
+        signed = self._groups.leaves.selectExpr("tree", "key", "node", "1 AS sign").union(
+            earlier._groups.leaves.selectExpr("tree", "key", "node", "-1")
+        )
+        compared = signed.join(unchanged, "tree", "anti").groupBy("key", "node")
+        gains, gain = compared.agg(F.sum("sign").alias("gain")), F.col("gain")
+        return gains.where(gain != 0).groupBy(F.col("key.value").alias(self.layout.key)).agg(
+            total(gain, gain > 0).alias("rows_added"), total(-gain, gain < 0).alias("rows_removed")
+        )
+
     def _leaves_of(self, rows: DataFrame) -> DataFrame:
         return rows.select(
             _boxed(rows, self.layout.group).alias("tree"),

@@ -105,3 +105,17 @@ def test_the_sample_corpus_is_proven_with_one_shuffle_and_one_sort(spark, sample
     plan = plan_of(proofs)
     assert plan.count(") Exchange") == plan.count(") Sort") == 1 and "Python" not in plan
     assert rows_of(proofs) == plain_proofs(stored_rows(sample_dir, "documents", *FIELDS))
+
+
+def test_changes_between_manifests_count_added_removed_altered_and_repeated_rows(spark):
+    def manifest(rows):
+        table = spark.createDataFrame(rows, "doc_id long, lang string, text string")
+        return Manifest(table, TreeLayout(fields=("doc_id", "lang", "text")))
+
+    same = [(1, "de", "a"), (2, "en", "b"), (None, None, None)]
+    before = manifest([*same, (3, "en", "old"), (4, "en", "gone"), (5, "en", "moved")])
+    after = manifest([*same, *same[1:], (3, "en", "new"), (5, "fr", "moved"), (6, "fr", "come")])
+    assert rows_of(after.changes_since(before)) == [
+        (2, 1, 0), (3, 1, 1), (4, 0, 1), (5, 1, 1), (6, 1, 0), (None, 1, 0),
+    ]
+    assert after.changes_since(after).isEmpty()
