@@ -6,7 +6,6 @@ no longer have those digests. That is decided from the store alone, whichever jo
 and wherever that job stopped.
 """
 
-import json
 from collections import Counter, defaultdict
 from collections.abc import Collection, Iterable, Mapping, Sequence
 from dataclasses import dataclass, replace
@@ -30,6 +29,8 @@ from routeledger.sources.store import PartitionedTable, row_hash
 TRIPS, EXPORTS, WORKBOOKS = "trips", "exports", "workbooks"
 ALL_SOURCES = frozenset({TRIPS, WORKBOOKS})
 
+_CODE_TABLES = ("column_sites", "event_codes")
+
 
 @dataclass(frozen=True)
 class Recipe:
@@ -158,9 +159,17 @@ class CurrentInputs:
     def incident_digests(self) -> dict[str, dict[str, int]]:
         """For each month, or for the `WHOLE` history, the digests of the inputs of damage.
 
-        A price belongs to the month of its entry, which takes a join and so cannot be kept by file.
+        A price belongs to the month of its entry, which takes a join. So they are not kept by file,
+        but for each version of these tables, and no row is read while their files stay the same.
         """
-        tables = {name: self.data[name] for name in ("column_sites", "event_codes")}
+        logs = (name for log in LOGS for name in (log.table, log.price_table))
+        if (version := self.data.version(*_CODE_TABLES, *logs)) is None:
+            return self._digest_incidents()
+        folder = self.warehouse.progress("incident-digests")
+        return defaultdict(dict, folder.remembered(f"of-files-{version}", self._digest_incidents))
+
+    def _digest_incidents(self) -> dict[str, dict[str, int]]:
+        tables = {name: self.data[name] for name in _CODE_TABLES}
         for log in LOGS:
             entries = self.data[log.table]
             priced = priced_entries(entries, self.data[log.price_table], log)
@@ -195,9 +204,8 @@ class CurrentInputs:
         table, folder = self.warehouse.workbook_trips, self.warehouse.progress("workbook-digests")
         if not (loads := loads_so_far(self.warehouse, table)):
             return {}
-        if not folder.is_marked(name := f"after-load-{loads}"):
-            folder.publish(name, json.dumps(day_digests(loaded_rows(self.warehouse, table))))
-        return json.loads(folder.read(name))
+        name = f"after-load-{loads}"
+        return folder.remembered(name, lambda: day_digests(loaded_rows(self.warehouse, table)))
 
     def _lookup_digests(self, month: str, period: str | None) -> dict[str, int]:
         """Only what can reach the month: no later distance, and no other day's or period's rows."""

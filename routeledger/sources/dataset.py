@@ -1,7 +1,7 @@
 """The input tables: one Parquet file or folder, `<name>.parquet`, for each."""
 
 from collections.abc import Iterable
-from functools import partial
+from functools import partial, reduce
 from urllib.parse import urlsplit
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from routeledger.periods import periods_in
 from routeledger.schemas import INPUTS, TARIFF, require_schema
 from routeledger.session import side_by_side
+from routeledger.sources.store import row_hash
 
 ROUTE_SHEETS = ("route_distances", "route_capacity", "route_tariffs")
 
@@ -79,6 +80,18 @@ class Dataset:
         in_table = (urlsplit(file).path for file in self[name].inputFiles())
         return listed.where(is_one_of("regexp_replace(file, '^[^/]*(//[^/]*)?', '')", in_table))
 
+    def version(self, *names: str) -> int | None:
+        """A number that changes when a file of these tables comes, goes or changes.
+
+        No row is read. A table that stands in has no files, and then there is no version.
+        """
+        if not self.stand_ins.isdisjoint(names):
+            return None
+        self.check(*names)
+        listings = side_by_side(self.spark, *(partial(self.files, name) for name in names))
+        files = reduce(DataFrame.union, listings)
+        return int(files.agg(F.sum(row_hash(files.columns))).first()[0] or 0)
+
     def with_file(self, name: str) -> DataFrame:
         """The table with each row's `file`. A filter on it keeps the other files closed."""
         return self[name].select("*", F.col("_metadata.file_path").alias("file"))

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
-from contextlib import closing, contextmanager
+import json
+from collections.abc import Callable, Iterable, Iterator
+from contextlib import closing, contextmanager, suppress
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -61,6 +62,15 @@ class Folder:
         with closing(self._file_system.open((self / name)._path)) as stream:
             return bytes(stream.readAllBytes()).decode()
 
+    def remembered[T](self, name: str, work_out: Callable[[], T]) -> T:
+        """A JSON value that depends only on its name, and so is worked out only the first time."""
+        if self.is_marked(name):
+            return json.loads(self.read(name))
+        value = work_out()
+        with suppress(FileExistsError):
+            self.publish(name, json.dumps(value))
+        return value
+
 
 class Backlog:
     """Days or months whose upkeep is owed. They are added before the change that causes it."""

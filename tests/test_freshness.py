@@ -159,6 +159,18 @@ def test_a_change_makes_only_the_months_stale_that_it_can_reach(
     assert data_files(f"{fresh_store}/reports") == published
 
 
+def test_an_idle_check_reads_no_input_row_and_a_late_price_still_shows(spark, tmp_path, store_dir):
+    data_dir = write_tables(tmp_path / "data", **TABLES | {"inbox_files": []})
+    plans.refresh_stale_reports(spark, data_dir, store_dir, SPRING)
+    inputs = [file for file in Path(data_dir).rglob("part-*") if "inbox" not in file.parent.name]
+    with unreadable(*inputs):
+        assert plans.stale_reports(spark, data_dir, store_dir).isEmpty()
+
+    add_rows(data_dir, "act_prices", [(21, 5)])
+    listed = plans.stale_reports(spark, data_dir, store_dir).drop("tariff_period")
+    assert rows_of(listed) == [("damage_report", APRIL, "stale", ["act_prices"])]
+
+
 def test_a_changed_tariff_reaches_only_the_months_of_its_period(spark, tmp_path, fresh_store):
     tariffs = [(route, 8, *later) for route, _, *later in TABLES["route_tariffs"]]
     data_dir = write_tables(tmp_path, **TABLES | {"route_tariffs": tariffs})
