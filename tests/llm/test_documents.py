@@ -10,10 +10,12 @@ from routeledger.llm.inputs import tokenizer_file
 from routeledger.llm.jobs import COUNTING_TOKENIZER, PACKING_TOKENIZER
 from routeledger.llm.packing import pack_documents
 from routeledger.llm.quality import score_quality
+from routeledger.llm.resampling import importance_ranks
 from routeledger.llm.secret_scan import redact_secrets, scan_secrets
 from routeledger.llm.simhash import near_duplicate_classes
 from routeledger.llm.token_counts import count_tokens
 from routeledger.llm.toxicity import score_toxicity
+from routeledger.llm.url_filter import judge_urls, rules_table
 from tests.support import rows_of
 
 DAMAGED = [b"caf\xe9 \xff token=made-up-value", b"cut in a letter \xe2\x82", b"sound"]
@@ -33,6 +35,11 @@ OPERATORS = {
     "decontamination": lambda docs: find_contamination(docs, docs.toDF("item_id", "text")),
     "token_counts": lambda docs: count_tokens(docs, tokenizer_file(COUNTING_TOKENIZER)),
     "packing": lambda docs: pack_documents(docs, tokenizer_file(PACKING_TOKENIZER)),
+    "resampling": lambda docs: importance_ranks(docs, docs.where("doc_id = 0")),
+    "url_filter": lambda docs: judge_urls(
+        docs.selectExpr("doc_id AS page_id", "concat('http://host/', text) AS url"),
+        rules_table(docs.sparkSession, [("host", "/caf", "block")]),
+    ),
 }
 
 
