@@ -8,7 +8,11 @@ document is known by its id together with its text.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from routeledger.functions import ColumnOrName, to_column
+from routeledger.functions import ColumnOrName, computed_once, to_column
+from routeledger.llm.bloom import BloomFilter
+from routeledger.session import materialize
+
+FILTER_BYTES = 32 * 2**20
 
 
 def valid_text(column: ColumnOrName = "text") -> Column:
@@ -47,6 +51,30 @@ def one_row_of_each(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     return distinct.join(wanted.select(F.col("document").alias(key)), key, "semi").drop(key)
 
 
+def thinned_to(
+    docs: DataFrame, present: DataFrame, wanted: DataFrame, filter_bytes: int = FILTER_BYTES
+) -> DataFrame:
+    """The rows of `one_row_of_each`, for when most documents are wanted and have only one row.
+
+    `present` has the `document` of every row of `docs`, and `wanted` names none twice. A Bloom
+    filter holds the documents that must lose a row. Only the texts that it lets through are
+    shuffled; the others stay where they lie. A filter that is too small changes no result.
+    """
+    signed = present.selectExpr("document", "1 AS rows").union(wanted.selectExpr("document", "-1"))
+    balance = signed.groupBy("document").agg(
+        F.sum("rows").alias("surplus"), (F.min("rows") < 0).alias("is_wanted")
+    )
+    contested = materialize(balance.where("surplus > 0"), "contested-documents")
+    bloom = BloomFilter(contested.select(F.xxhash64("document")), contested.count(), filter_bytes)
+
+    key = _unused_name(docs, "document")
+    hashed = docs.withColumn(key, computed_once(F.xxhash64(document_key())))
+    is_suspect = bloom.may_hold(F.col(key))
+    suspects = hashed.where(is_suspect).withColumn(key, document_key()).dropDuplicates([key])
+    unwanted = contested.where("NOT is_wanted").select(F.col("document").alias(key))
+    return hashed.where(~is_suspect).drop(key).union(suspects.join(unwanted, key, "anti").drop(key))
+
+
 def without(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
     """The rows of `docs`, with all their columns, that are no `document` of `unwanted`."""
     key = _unused_name(docs, "document")

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from routeledger.llm.batches import batched
-from routeledger.llm.documents import document_key, one_row_of_each, whole_text
+from routeledger.llm.documents import document_key, thinned_to, whole_text
 from routeledger.llm.forests import component_roots
 from routeledger.operators.joins import join_lookup
 from routeledger.session import materialize
@@ -138,5 +138,5 @@ def drop_near_duplicates(
     It is the row with the lowest id. A null id comes last, and the hash of the text breaks a tie.
     Of rows that agree in id and text, any one stays. An empty table stays empty.
     """
-    classes = _classes(_fingerprints(docs, shingle_words), max_distance)
-    return one_row_of_each(docs, _keepers(classes))
+    fingerprints = _fingerprints(docs, shingle_words)
+    return thinned_to(docs, fingerprints, _keepers(_classes(fingerprints, max_distance)))

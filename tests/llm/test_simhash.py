@@ -7,6 +7,7 @@ from itertools import combinations
 import pytest
 import xxhash
 
+from routeledger.llm.documents import FILTER_BYTES, document_key, thinned_to
 from routeledger.llm.forests import component_roots
 from routeledger.llm.jobs import simhash_components
 from routeledger.llm.simhash import drop_near_duplicates, near_duplicate_classes, neighbourhoods
@@ -18,7 +19,7 @@ from tests.llm.support import (
     stored_rows,
     with_clashing_columns,
 )
-from tests.support import rows_of
+from tests.support import plan_of, rows_of
 
 
 def plain_fingerprint(text):
@@ -105,8 +106,23 @@ def test_exactly_one_row_of_each_class_stays(spark):
     ]
 
 
+@pytest.mark.parametrize("filter_bytes", [FILTER_BYTES, 0])
+def test_thinning_keeps_each_wanted_document_once_with_any_filter(spark, filter_bytes):
+    docs = spark.range(66_000).selectExpr("id % 60000 AS doc_id", "string(id % 60000) AS text")
+    wanted = docs.where("doc_id % 3 != 0").select(document_key()).distinct()
+    kept = thinned_to(docs, docs.select(document_key()), wanted, filter_bytes)
+    assert rows_of(kept) == [(i, str(i)) for i in range(60_000) if i % 3]
+
+
+def test_documents_without_a_duplicate_reach_the_result_unshuffled(spark):
+    kept = drop_near_duplicates(documents(spark, [(1, "a"), (2, "a"), (3, "b")]))
+    first_branch = re.search(r"Union.*?Scan", plan_of(kept), re.DOTALL)[0]
+    assert "Exchange" not in first_branch and rows_of(kept) == [(1, "a"), (3, "b")]
+
+
 def test_an_empty_table_has_no_classes(spark):
     assert near_duplicate_classes(documents(spark, [])).count() == 0
+    assert drop_near_duplicates(documents(spark, [])).count() == 0
 
 
 def test_the_sample_corpus_gets_the_classes_of_brute_force(spark, sample_dir):
