@@ -71,7 +71,8 @@ def thinned_to(
     hashed = docs.withColumn(key, computed_once(F.xxhash64(document_key())))
     is_suspect = bloom.may_hold(F.col(key))
     suspects = hashed.where(is_suspect).withColumn(key, document_key()).dropDuplicates([key])
-    unwanted = contested.where("NOT is_wanted").select(F.col("document").alias(key))
+    # The suspects are already shuffled by this key, so a broadcast would only burden the driver.
+    unwanted = contested.where("NOT is_wanted").select(F.col("document").alias(key)).hint("merge")
     return hashed.where(~is_suspect).drop(key).union(suspects.join(unwanted, key, "anti").drop(key))
 
 

@@ -89,7 +89,8 @@ def neighbourhoods(nodes: DataFrame, max_distance: int, tile_size: int = 256) ->
     def is_near(other: Column) -> Column:
         return F.bit_count(other.bitwiseXOR(F.col("node"))).between(1, max_distance)
 
-    found = probes.join(table, "slot").where(F.exists("members", is_near))
+    # The planner takes the probes to be as few as the nodes, though each node has dozens.
+    found = probes.join(table.hint("merge"), "slot").where(F.exists("members", is_near))
     return found.select("node", F.filter("members", is_near).alias("near"))
 
 
@@ -103,7 +104,7 @@ def _classes(fingerprints: DataFrame, max_distance: int) -> DataFrame:
     """Each distinct fingerprint with the `root` of its class and its own `first` document."""
     place = F.struct(F.isnull("document.doc_id").alias("lacks_id"), "document")
     nodes = materialize(fingerprints.groupBy("node").agg(F.min(place).alias("first")), "nodes")
-    roots = component_roots(neighbourhoods(nodes, max_distance))
+    roots = component_roots(neighbourhoods(nodes, max_distance)).hint("merge")
     return nodes.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
 
 

@@ -120,6 +120,26 @@ def test_documents_without_a_duplicate_reach_the_result_unshuffled(spark):
     assert "Exchange" not in first_branch and rows_of(kept) == [(1, "a"), (3, "b")]
 
 
+def broadcast_keys(plans):
+    """The leading key column of each broadcast join."""
+    return re.findall(r"\) BroadcastHashJoin.*\nLeft keys \[\d+\]: \[(\w+)", "\n".join(plans))
+
+
+@pytest.fixture
+def stored_documents(spark, tmp_path):
+    """Documents in files, whose small size invites the planner to broadcast."""
+    documents(spark, [(1, "a"), (2, "a"), (3, "b")]).write.parquet(str(tmp_path / "documents"))
+    return spark.read.parquet(str(tmp_path / "documents"))
+
+
+def test_dropping_duplicates_broadcasts_only_the_crowded_slots(stored_documents, record_plans):
+    search = record_plans("routeledger.llm.forests")
+    thinning = record_plans("routeledger.llm.documents")
+    kept = drop_near_duplicates(stored_documents)
+    assert rows_of(kept) == [(1, "a"), (3, "b")]
+    assert broadcast_keys([*search, *thinning, plan_of(kept)]) == ["slot"]
+
+
 def test_an_empty_table_has_no_classes(spark):
     assert near_duplicate_classes(documents(spark, [])).count() == 0
     assert drop_near_duplicates(documents(spark, [])).count() == 0
