@@ -7,6 +7,9 @@ Space with Multi-Index Hashing", 2012). The search is exact. Two segments of 32
 matches to a handful even among tens of billions of fingerprints.
 
 Only distinct fingerprints are searched, so a group of exact copies costs as much as one text.
+
+Tables that grow with the corpus are joined by merging. Spark sizes them by their compressed files,
+and would build a broadcast many times that size on the driver.
 """
 
 from collections.abc import Iterator
@@ -125,8 +128,8 @@ def near_duplicate_classes(
     fingerprints = _fingerprints(docs, shingle_words)
     classes = _classes(fingerprints, max_distance)
     names = _keepers(classes).selectExpr("root", "document.doc_id AS component_id")
-    named = join_lookup(classes.select("node", "root"), names, ["root"])
-    return fingerprints.join(named, "node").selectExpr(
+    named = join_lookup(classes.select("node", "root"), names.hint("merge"), ["root"])
+    return fingerprints.join(named.hint("merge"), "node").selectExpr(
         "document.doc_id", "lpad(lower(hex(node)), 16, '0') AS fingerprint", "component_id"
     )
 

@@ -140,6 +140,13 @@ def test_dropping_duplicates_broadcasts_only_the_crowded_slots(stored_documents,
     assert broadcast_keys([*search, *thinning, plan_of(kept)]) == ["slot"]
 
 
+def test_naming_classes_broadcasts_only_the_crowded_slots(stored_documents, record_plans):
+    search = record_plans("routeledger.llm.forests")
+    classes = near_duplicate_classes(stored_documents)
+    assert rows_of(classes) == plain_classes([(1, "a"), (2, "a"), (3, "b")])
+    assert broadcast_keys([*search, plan_of(classes)]) == ["slot"]
+
+
 def test_an_empty_table_has_no_classes(spark):
     assert near_duplicate_classes(documents(spark, [])).count() == 0
     assert drop_near_duplicates(documents(spark, [])).count() == 0
