@@ -1,10 +1,13 @@
 """Which fleet column, at which site, worked a trip.
 
 A busy route has many allocation rows a day, so trips are never compared with their candidates.
-The candidates are reduced to two lookups with unique keys, and each is met by an equi-join.
+The candidates are reduced to two lookups with unique keys, and each is met by an equi-join. Once
+they are too large to broadcast they are first made into one, so that trips are shuffled only once.
 """
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from routeledger.functions import column_number, duty_number
@@ -12,10 +15,16 @@ from routeledger.operators.filters import having
 from routeledger.operators.joins import join_lookup
 from routeledger.operators.lookups import ROUTE_DAY
 from routeledger.operators.ordering import first_per_key
-from routeledger.session import spread
+from routeledger.session import fits_broadcast, spread
 
 DUTY_DAY = [*ROUTE_DAY, "duty_number"]
 
+# A block is a run of 64 duty numbers.
+_BLOCK_BITS = 6
+_BLOCK_DAY = [*ROUTE_DAY, "duty_block"]
+# Lists of duties are stored compactly, and their lookup has a whole row for each element.
+_LOOKUP_GROWTH = 10
+
 
 def allocation_rows(allocations: DataFrame) -> DataFrame:
     """The allocations that name a route and a day, with the label read as `fleet_column`."""
@@ -43,30 +52,77 @@ def _first_allocations(candidates: DataFrame, keys: list[str], name: str) -> Dat
     return first.select(*keys, F.struct("src_order", "fleet_column", "site").alias(name))
 
 
-def attach_day_allocation(rows: DataFrame, allocations: DataFrame) -> DataFrame:
-    """Add `day_allocation`, the route's first allocation of the day, whatever duties it lists."""
-    first = _first_allocations(allocation_rows(allocations), ROUTE_DAY, "day_allocation")
-    return join_lookup(rows, first, ROUTE_DAY)
+def _day_allocations(allocations: DataFrame) -> DataFrame:
+    return _first_allocations(allocation_rows(allocations), ROUTE_DAY, "day_allocation")
 
 
-def prefer_duty_allocation(trips: DataFrame, allocations: DataFrame) -> DataFrame:
-    """Settle on the first allocation that lists the trip's duty, else on its `day_allocation`."""
-    first = _first_allocations(listed_duties(allocations), DUTY_DAY, "duty_allocation")
-    joined = join_lookup(trips.withColumn("duty_number", duty_number("duty")), first, DUTY_DAY)
+def _block_of(number: Column) -> Column:
+    """The block of a duty number. Unreadable duties share one that no allocation lists."""
+    return F.coalesce(F.shiftright(number, _BLOCK_BITS), F.lit(-1))
+
+
+def _block_allocations(allocations: DataFrame) -> DataFrame:
+    """Per route, day and block, `duty_allocations` maps each duty to the first that lists it."""
+    listed = listed_duties(allocations).withColumn("duty_block", _block_of(F.col("duty_number")))
+    gathered = listed.repartition(*_BLOCK_DAY)
+    first = _first_allocations(gathered, [*_BLOCK_DAY, "duty_number"], "allocation")
+    entries = F.collect_list(F.struct("duty_number", "allocation"))
+    return first.groupBy(*_BLOCK_DAY).agg(F.map_from_entries(entries).alias("duty_allocations"))
+
+
+def _settled(trips: DataFrame) -> DataFrame:
+    """Replace `duty_allocation` and `day_allocation` by the fields of the one that counts."""
     chosen = F.coalesce("duty_allocation", "day_allocation")
     match_kind = (
         F.when(F.isnotnull("duty_allocation"), "duty")
         .when(F.isnotnull("day_allocation"), "fallback")
         .otherwise("none")
     )
-    return joined.withColumns(
+    return trips.withColumns(
         {
             "match_kind": match_kind,
             "allocation_src_order": chosen["src_order"],
             "fleet_column": chosen["fleet_column"],
             "site": chosen["site"],
         }
-    ).drop("duty_number", "duty_allocation", "day_allocation")
+    ).drop("duty_allocation", "day_allocation")
+
+
+def attach_day_allocation(rows: DataFrame, allocations: DataFrame) -> DataFrame:
+    """Add `day_allocation`, the route's first allocation of the day, whatever duties it lists."""
+    return join_lookup(rows, _day_allocations(allocations), ROUTE_DAY)
+
+
+def prefer_duty_allocation(trips: DataFrame, allocations: DataFrame) -> DataFrame:
+    """Settle on the first allocation that lists the trip's duty, else on its `day_allocation`."""
+    first = _first_allocations(listed_duties(allocations), DUTY_DAY, "duty_allocation")
+    joined = join_lookup(trips.withColumn("duty_number", duty_number("duty")), first, DUTY_DAY)
+    return _settled(joined.drop("duty_number"))
+
+
+def allocate_by_block(
+    trips: DataFrame,
+    allocations: DataFrame,
+    look_up: Callable[[DataFrame], DataFrame] | None = None,
+) -> DataFrame:
+    """`attach_allocation` for allocations of any size, in one shuffle of the trips as they came.
+
+    The day's first allocation and those of a block's duties meet in one row for each route, day
+    and block that has trips. However many duties a route has, no such row holds more than 64.
+    `look_up` may add columns that depend only on route and day, which the same join then brings.
+    """
+    number = duty_number("duty")
+    blocked = trips.withColumn("duty_block", _block_of(number))
+    blocks = blocked.select(*_BLOCK_DAY).distinct()
+    answers = (
+        (look_up(blocks) if look_up else blocks)
+        .join(_day_allocations(allocations).hint("merge"), ROUTE_DAY, "left")
+        .join(_block_allocations(allocations).hint("merge"), _BLOCK_DAY, "left")
+    )
+    joined = join_lookup(blocked, answers, _BLOCK_DAY).withColumn(
+        "duty_allocation", F.try_element_at("duty_allocations", number)
+    )
+    return _settled(joined.drop("duty_block", "duty_allocations"))
 
 
 def attach_allocation(trips: DataFrame, allocations: DataFrame) -> DataFrame:
@@ -75,4 +131,6 @@ def attach_allocation(trips: DataFrame, allocations: DataFrame) -> DataFrame:
     The first allocation of the route and day that lists the duty wins (`duty`). Failing that, the
     day's first allocation does (`fallback`). Trips are never dropped or multiplied.
     """
-    return prefer_duty_allocation(attach_day_allocation(trips, allocations), allocations)
+    if fits_broadcast(allocations, growth=_LOOKUP_GROWTH):
+        return prefer_duty_allocation(attach_day_allocation(trips, allocations), allocations)
+    return allocate_by_block(trips, allocations)

@@ -99,13 +99,13 @@ def _size_setting(spark: SparkSession, key: str) -> int:
     return int(number) * 1024 ** ["", "k", "m", "g", "t", "p"].index(unit)
 
 
-def fits_broadcast(*tables: DataFrame) -> bool:
+def fits_broadcast(*tables: DataFrame, growth: int = 2) -> bool:
     """Whether lookups built from these tables stay under the session's broadcast threshold.
 
-    Half of the threshold is left for the columns that a lookup adds to its table.
+    A lookup counts as `growth` times its table. The default leaves room for a few added columns.
     """
     limit = _size_setting(tables[0].sparkSession, "spark.sql.autoBroadcastJoinThreshold")
-    return all(2 * _estimated_bytes(table) <= limit for table in tables)
+    return all(growth * _estimated_bytes(table) <= limit for table in tables)
 
 
 def fits_one_task(rows: DataFrame) -> bool:
