@@ -3,11 +3,12 @@
 from pyspark.sql import DataFrame
 
 from routeledger import rules
-from routeledger.operators.allocations import attach_day_allocation, prefer_duty_allocation
+from routeledger.operators.allocations import allocate_by_block, attach_allocation
 from routeledger.operators.filters import project_trips, service_trips
 from routeledger.operators.lookups import attach_route_terms, per_route_day, with_distance
 from routeledger.periods import Pricing
 from routeledger.schemas import TRIP_COLUMNS
+from routeledger.session import fits_broadcast
 
 PREPARED_COLUMNS = (*TRIP_COLUMNS, "distance_km", "capacity", "tariff", "fleet_column", "site")
 
@@ -24,15 +25,18 @@ def enrich_trips(
 
     A row needs only `route`, `service_date`, `direction` and, for allocations, `duty`. It may
     therefore stand for many trips: jobs that want totals count first and enrich afterwards.
-    However large the lookups are, the rows are shuffled at most twice.
+    However large the lookups are, the rows are shuffled at most once, and before they are widened.
     """
+    sheets = [distances, capacity, tariffs]
 
     def look_up(rows: DataFrame) -> DataFrame:
-        rows = attach_route_terms(rows, distances, capacity, tariffs, period)
-        return rows if allocations is None else attach_day_allocation(rows, allocations)
+        return attach_route_terms(rows, *sheets, period)
 
-    enriched = with_distance(per_route_day(trips, look_up, [distances, capacity, tariffs]))
-    return enriched if allocations is None else prefer_duty_allocation(enriched, allocations)
+    if allocations is None:
+        return with_distance(per_route_day(trips, look_up, sheets))
+    if fits_broadcast(*sheets):
+        return with_distance(look_up(attach_allocation(trips, allocations)))
+    return with_distance(allocate_by_block(trips, allocations, look_up))
 
 
 def prepare_trips(

@@ -6,7 +6,9 @@ from pathlib import Path
 import pytest
 
 from routeledger.catalog import JOBS
+from routeledger.operators.prepare import prepare_trips
 from routeledger.schemas import TRIP_COLUMNS
+from routeledger.sources.dataset import Dataset
 from tests.example import EXAMPLE
 from tests.support import assert_matches_spec, duck, plan_of, trip, write_tables
 
@@ -53,3 +55,12 @@ def test_trips_are_allocated_in_one_shuffle(spark, set_conf, busy_dir):
 def test_allocations_that_fit_only_while_compressed_are_not_broadcast(spark, set_conf, busy_dir):
     set_conf({THRESHOLD: str(3 * allocation_bytes(busy_dir))})
     assert "Broadcast" not in plan_of(JOBS["trips_with_allocation"](spark, busy_dir))
+
+
+@pytest.mark.parametrize("sheets_fit", [False, True])
+def test_trips_are_shuffled_once_and_before_they_are_widened(spark, set_conf, busy_dir, sheets_fit):
+    set_conf({THRESHOLD: str(allocation_bytes(busy_dir) if sheets_fit else -1)})
+    data = Dataset(spark, busy_dir)
+    prepared = prepare_trips(data["trips"], *data.route_sheets, data["route_allocations"])
+    assert trip_shuffles(prepared) == [BARE_TRIP]
+    assert ("Broadcast" in plan_of(prepared)) == sheets_fit
