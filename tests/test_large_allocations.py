@@ -64,3 +64,10 @@ def test_trips_are_shuffled_once_and_before_they_are_widened(spark, set_conf, bu
     prepared = prepare_trips(data["trips"], *data.route_sheets, data["route_allocations"])
     assert trip_shuffles(prepared) == [BARE_TRIP]
     assert ("Broadcast" in plan_of(prepared)) == sheets_fit
+
+
+def test_losses_by_hour_shuffle_the_trips_once(spark, set_conf, awkward_dir):
+    set_conf({THRESHOLD: "-1", "spark.sql.files.openCostInBytes": "0"})
+    losses = JOBS["loss_by_weekday_and_hour"](spark, awkward_dir)
+    assert trip_shuffles(losses) == [BARE_TRIP]
+    assert assert_matches_spec(losses, "loss_by_weekday_and_hour", duck(awkward_dir)) > 0
