@@ -66,6 +66,13 @@ def test_trips_are_shuffled_once_and_before_they_are_widened(spark, set_conf, bu
     assert ("Broadcast" in plan_of(prepared)) == sheets_fit
 
 
+def test_the_trips_of_reported_sites_are_found_in_one_shuffle(spark, set_conf, busy_dir):
+    set_conf({THRESHOLD: "-1"})
+    reported = JOBS["trips_at_reported_sites"](spark, busy_dir)
+    assert trip_shuffles(reported) == [BARE_TRIP]
+    assert assert_matches_spec(reported, "trips_at_reported_sites", duck(busy_dir)) > 0
+
+
 def test_losses_by_hour_shuffle_the_trips_once(spark, set_conf, awkward_dir):
     set_conf({THRESHOLD: "-1", "spark.sql.files.openCostInBytes": "0"})
     losses = JOBS["loss_by_weekday_and_hour"](spark, awkward_dir)
