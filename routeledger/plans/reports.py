@@ -11,7 +11,7 @@ its tariff period, so a restatement is never undone, and a `period` that names a
 
 import logging
 from collections.abc import Sequence
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,6 +33,7 @@ from routeledger.plans.report_run import (
 from routeledger.plans.workbook_loads import load_workbook_trips
 from routeledger.rules import COMPANY, DEFAULT_PERIOD
 from routeledger.schemas import as_doubles
+from routeledger.session import side_by_side
 
 log = logging.getLogger(__name__)
 
@@ -255,7 +256,10 @@ def publish_report_files(
     """
     inputs = CurrentInputs.of(spark, data_dir, store_dir, stored)
     run = _caught_up(inputs, months, period, "prepare")
-    files = run.run("plan_fact", "completion", "mileage").publisher
+    # One task writes each file, so a report on its own would leave most cores idle meanwhile.
+    stages = ("plan_fact", "completion", "mileage")
+    side_by_side(spark, *(partial(run.run, stage) for stage in stages))
+    files = run.publisher
     return (
         files.read_back("plan_fact_report", ["day"], "max_damage")
         .union(files.read_back("completion_report", ["fleet_column", "route"], "month_total"))
