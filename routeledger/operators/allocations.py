@@ -12,10 +12,10 @@ from pyspark.sql import functions as F
 
 from routeledger.functions import column_number, duty_number
 from routeledger.operators.filters import having
-from routeledger.operators.joins import join_lookup
+from routeledger.operators.joins import join_lookup, sortable_parts
 from routeledger.operators.lookups import ROUTE_DAY
 from routeledger.operators.ordering import first_per_key
-from routeledger.session import fits_broadcast, spread
+from routeledger.session import fits_broadcast, materialize, spread
 
 DUTY_DAY = [*ROUTE_DAY, "duty_number"]
 
@@ -61,10 +61,14 @@ def _block_of(number: Column) -> Column:
     return F.coalesce(F.shiftright(number, _BLOCK_BITS), F.lit(-1))
 
 
-def _block_allocations(allocations: DataFrame) -> DataFrame:
+def _by_block(rows: DataFrame, parts: int | None) -> DataFrame:
+    return rows.repartition(parts, *_BLOCK_DAY) if parts else rows.repartition(*_BLOCK_DAY)
+
+
+def _block_allocations(allocations: DataFrame, parts: int | None) -> DataFrame:
     """Per route, day and block, `duty_allocations` maps each duty to the first that lists it."""
     listed = listed_duties(allocations).withColumn("duty_block", _block_of(F.col("duty_number")))
-    gathered = listed.repartition(*_BLOCK_DAY)
+    gathered = _by_block(listed, parts)
     first = _first_allocations(gathered, [*_BLOCK_DAY, "duty_number"], "allocation")
     entries = F.collect_list(F.struct("duty_number", "allocation"))
     return first.groupBy(*_BLOCK_DAY).agg(F.map_from_entries(entries).alias("duty_allocations"))
@@ -110,19 +114,24 @@ def allocate_by_block(
     The day's first allocation and those of a block's duties meet in one row for each route, day
     and block that has trips. However many duties a route has, no such row holds more than 64.
     `look_up` may add columns that depend only on route and day, which the same join then brings.
+
+    The trips of each block are counted at once. The counts size the join's tasks.
     """
     number = duty_number("duty")
     blocked = trips.withColumn("duty_block", _block_of(number))
-    blocks = blocked.select(*_BLOCK_DAY).distinct()
-    answers = (
-        (look_up(blocks) if look_up else blocks)
-        .join(_day_allocations(allocations).hint("merge"), ROUTE_DAY, "left")
-        .join(_block_allocations(allocations).hint("merge"), _BLOCK_DAY, "left")
-    )
-    joined = join_lookup(blocked, answers, _BLOCK_DAY).withColumn(
-        "duty_allocation", F.try_element_at("duty_allocations", number)
+    counts = materialize(blocked.groupBy(*_BLOCK_DAY).count(), "duty-blocks")
+    parts, blocks = sortable_parts(counts), counts.drop("count")
+    by_day = (look_up(blocks) if look_up else blocks).join(
+        _day_allocations(allocations).hint("merge"), ROUTE_DAY, "left"
     )
-    return _settled(joined.drop("duty_block", "duty_allocations"))
+    by_duty = _block_allocations(allocations, parts).hint("merge")
+    if parts:
+        answers = _by_block(by_day, parts).join(by_duty, _BLOCK_DAY, "left")
+        joined = _by_block(blocked, parts).join(answers.hint("merge"), _BLOCK_DAY, "left")
+    else:
+        joined = join_lookup(blocked, by_day.join(by_duty, _BLOCK_DAY, "left"), _BLOCK_DAY)
+    matched = joined.withColumn("duty_allocation", F.try_element_at("duty_allocations", number))
+    return _settled(matched.drop("duty_block", "duty_allocations"))
 
 
 def attach_allocation(trips: DataFrame, allocations: DataFrame) -> DataFrame:

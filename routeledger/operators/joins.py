@@ -5,12 +5,16 @@ over many tasks, but only if both sides come straight out of a shuffle and no la
 the join's partitioning.
 """
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from routeledger.functions import computed_once
+from routeledger.functions import computed_once, total
+
+# Sorted for a join and again for a partitioned write, this many trips take some 300 MB of memory.
+TASK_ROWS = 400_000
 
 
 def forget_partitioning(rows: DataFrame, key: str) -> DataFrame:
@@ -26,3 +30,16 @@ def join_lookup(
     The price, when nothing is broadcast, is one more shuffle of the lookup.
     """
     return rows.join(forget_partitioning(lookup, keys[0]), list(keys), how)
+
+
+def sortable_parts(counts: DataFrame) -> int | None:
+    """Into how many parts to hash rows so that each is sorted in memory, given each key's `count`.
+
+    Adaptive execution sizes tasks by compressed bytes, which gives them more short, repetitive
+    rows than they can sort without spilling. None leaves the choice to it all the same: when the
+    rows are few, or when one key would fill a task and so needs splitting.
+    """
+    rows, busiest = counts.agg(total("count"), F.zeroifnull(F.max("count"))).first()
+    parts = math.ceil(rows / TASK_ROWS)
+    cores = counts.sparkSession.sparkContext.defaultParallelism
+    return parts if parts > cores and busiest <= TASK_ROWS else None
