@@ -1,6 +1,7 @@
 """Every table that the batch jobs store: its name, columns and partitioning."""
 
 from collections.abc import Iterable
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -107,7 +108,7 @@ class Warehouse:
         self.spark = spark
         self.root = str(store_dir).rstrip("/") if store_dir else scratch_dir(spark, "store")
 
-        self.trips = self.by_day("trips", LOADED_TRIP)
+        self.trips = replace(self.by_day("trips", LOADED_TRIP), clustered=False, unshuffled=True)
         self.exported_trips = self.by_day("exported_trips", LOADED_TRIP)
         self.export_rejects = self.by_day("export_rejects", EXPORT_REJECT, "report_day")
         self.workbook_trips = self.by_value("workbook_trips", WORKBOOK_TRIP, "load")

@@ -29,6 +29,7 @@ SETTINGS = {
 
 _CONCURRENT_ACTIONS = 8
 _MOST_PARTITIONS = 2**31 - 1
+_MANY_OPEN_FILES = {"spark.sql.maxConcurrentOutputFileWriters": "128"}
 
 
 def build_session(
@@ -140,3 +141,28 @@ def merge_small_partitions(rows: DataFrame, least_bytes: int) -> DataFrame:
 def cluster_by(rows: DataFrame, *keys: str) -> DataFrame:
     """Gather rows by key before a partitioned write. In large data, big keys are split again."""
     return over_cores(rows, *keys) if _leaves_cores_idle(rows) else rows.hint("rebalance", *keys)
+
+
+def _with_settings(rows: DataFrame, settings: Mapping[str, str]) -> DataFrame:
+    """The same rows in a session of their own, so that the settings reach no other action."""
+    spark, view = rows.sparkSession, f"routeledger_{uuid.uuid4().hex}"
+    own = spark.newSession()
+    for key, value in {**spark.conf.getAll, **settings}.items():
+        if own.conf.get(key, None) != value:
+            own.conf.set(key, value)
+    rows.createGlobalTempView(view)
+    try:
+        return own.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}")
+    finally:
+        spark.catalog.dropGlobalTempView(view)
+
+
+def write_unshuffled(rows: DataFrame, path: str, *keys: str) -> None:
+    """Write a large scan into a folder for each key as it is read, at the price of more files.
+
+    Each task keeps a file open for each of its first 128 keys, and sorts only the rows that follow.
+    A small scan is gathered by key instead.
+    """
+    is_small = _leaves_cores_idle(rows)
+    rows = over_cores(rows, *keys) if is_small else _with_settings(rows, _MANY_OPEN_FILES)
+    rows.write.partitionBy(*keys).parquet(path)

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from routeledger.schemas import Schema, conform, ddl
-from routeledger.session import cluster_by, side_by_side
+from routeledger.session import cluster_by, side_by_side, write_unshuffled
 from routeledger.sources.folders import Folder
 from routeledger.sources.manifest import Entry, TableManifest
 
@@ -55,7 +55,8 @@ class PartitionedTable:
     asks for, and keeps its rows however the table changes later. One job at a time may write.
 
     A table with many partitions sets `clustered`, so that rows are gathered by partition first
-    instead of every task writing a small file into every folder.
+    instead of every task writing a small file into every folder. One that copies a long input,
+    which comes roughly in the order of its partitions, sets `unshuffled` instead.
     """
 
     spark: SparkSession
@@ -64,6 +65,7 @@ class PartitionedTable:
     partition_by: Sequence[str]
     unit: str
     clustered: bool = False
+    unshuffled: bool = False
 
     @property
     def name(self) -> str:
@@ -121,7 +123,10 @@ class PartitionedTable:
         if not self.exists():
             self._refuse_foreign_table()
         write = f"{_WRITE}={uuid4().hex}"
-        rows.write.partitionBy(*self.partition_by).parquet(f"{self.path}/{write}")
+        if self.unshuffled:
+            write_unshuffled(rows, f"{self.path}/{write}", *self.partition_by)
+        else:
+            rows.write.partitionBy(*self.partition_by).parquet(f"{self.path}/{write}")
         written = {partition_value(folder): folder for folder in self._unit_folders(write)}
         replaced = sorted({*written, *(covering or ())})
         noted = notes(replaced) if notes else {}
