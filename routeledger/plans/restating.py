@@ -24,7 +24,7 @@ from routeledger.plans.warehouse import DAILY_FIGURES, Warehouse
 from routeledger.plans.workbook_loads import load_workbook_trips
 from routeledger.rules import DEFAULT_PERIOD
 from routeledger.schemas import as_doubles
-from routeledger.session import side_by_side
+from routeledger.session import materialize, side_by_side
 
 DEFAULT_PERIODS = MappingProxyType({"04_2025": DEFAULT_PERIOD, "07_2025": "p20250701_20250930"})
 
@@ -93,7 +93,7 @@ def restate_with_route_revisions(
     known_periods = periods_in(revised.data["route_tariffs"].columns)
     before = data.replacing(**unrevised_sheets(data, known_periods))
     trips = service_trips(trips_in_months(run.raw_trips(), chosen))
-    counts = tally(trips, [*ROUTE_DAY, "direction", "duty"])
+    counts = materialize(tally(trips, [*ROUTE_DAY, "direction", "duty"]), "duty-counts")
     priced = enrich_trips(counts, *before.route_sheets, data["route_allocations"], periods)
     compared = (f"{name} AS old_{name}" for name in ("fact_km", "fact_cost", "max_damage"))
     old = plan_fact_by_scope(priced).selectExpr(*_DAY_OF_SCOPE, *compared)
