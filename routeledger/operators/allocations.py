@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from routeledger.functions import column_number, duty_number
-from routeledger.operators.filters import having
+from routeledger.operators.filters import days_of, having, on_days
 from routeledger.operators.joins import join_lookup, sortable_parts
 from routeledger.operators.lookups import ROUTE_DAY
 from routeledger.operators.ordering import first_per_key
@@ -115,12 +115,14 @@ def allocate_by_block(
     and block that has trips. However many duties a route has, no such row holds more than 64.
     `look_up` may add columns that depend only on route and day, which the same join then brings.
 
-    The trips of each block are counted at once. The counts size the join's tasks.
+    The trips of each block are counted at once. The counts size the join's tasks, and tell which
+    days' allocations are needed.
     """
     number = duty_number("duty")
     blocked = trips.withColumn("duty_block", _block_of(number))
     counts = materialize(blocked.groupBy(*_BLOCK_DAY).count(), "duty-blocks")
     parts, blocks = sortable_parts(counts), counts.drop("count")
+    allocations = on_days(allocations, "alloc_date", days_of(blocks, "service_date"))
     by_day = (look_up(blocks) if look_up else blocks).join(
         _day_allocations(allocations).hint("merge"), ROUTE_DAY, "left"
     )

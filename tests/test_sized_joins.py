@@ -4,6 +4,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from routeledger.catalog import JOBS
+from routeledger.operators.filters import trips_in_months
+from routeledger.operators.prepare import prepare_trips
+from routeledger.periods import parse_months
+from routeledger.sources.dataset import Dataset
 from tests.example import EXAMPLE
 from tests.support import assert_matches_spec, duck, plan_of, trip, write_tables
 
@@ -46,3 +50,10 @@ def test_a_block_that_would_fill_a_task_can_still_be_split(spark, tmp_path):
         for line in plan_of(JOBS["trips_with_allocation"](spark, data_dir)).splitlines()
         if "duty_block" in line
     )
+
+
+def test_one_month_reads_only_the_allocations_of_its_days(spark, data_dir):
+    data = Dataset(spark, data_dir)
+    may = trips_in_months(data["trips"], parse_months("05_2025"))
+    prepared = prepare_trips(may, *data.route_sheets, data["route_allocations"])
+    assert plan_of(prepared).count("EqualTo(alloc_date,2025-05-01)") == 2
