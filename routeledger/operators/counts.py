@@ -10,9 +10,9 @@ Four counters describe any set of trips, and each adds up over subsets:
 Rows that carry the counters are called a tally. The report operators take trips or a tally.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from routeledger.functions import ColumnOrName
@@ -26,10 +26,13 @@ COUNTERS = {
 }
 
 
+def _is_tally(rows: DataFrame) -> bool:
+    return COUNTERS.keys() <= set(rows.columns)
+
+
 def tally(trips: DataFrame, keys: Sequence[ColumnOrName]) -> DataFrame:
     """The four counters per key, from service trips or from a finer tally. Null keys are kept."""
-    tallied = COUNTERS.keys() <= set(trips.columns)
-    counters = {name: f"sum({name})" for name in COUNTERS} if tallied else COUNTERS
+    counters = {name: f"sum({name})" for name in COUNTERS} if _is_tally(trips) else COUNTERS
     return trips.groupBy(*keys).agg(*(F.expr(f"{sql} AS {name}") for name, sql in counters.items()))
 
 
@@ -50,3 +53,25 @@ def plan_fact_counts(trips: DataFrame, keys: Sequence[str]) -> DataFrame:
     """
     counts = tally(having(trips, *keys), keys)
     return counts.selectExpr(*keys, "plan_trips", "nullif(fact_trips, 0) AS fact_trips")
+
+
+def scoped_plan_fact_counts(
+    trips: DataFrame, keys: Sequence[str], scopes: Mapping[str, Column]
+) -> DataFrame:
+    """`plan_fact_counts` within each `scope`, which holds the trips that meet its condition.
+
+    Scopes may overlap. They are counted side by side, so that a key is shuffled once for all.
+    """
+    plan, fact = F.isnotnull("planned_start").cast("int"), F.isnull("reason").cast("int")
+    if _is_tally(trips):
+        plan, fact = F.col("plan_trips"), F.col("fact_trips")
+    cells = (
+        F.struct(
+            F.lit(scope).alias("scope"),
+            F.sum(F.when(holds, plan)).alias("plan_trips"),
+            F.sum(F.when(holds & (fact > 0), fact)).alias("fact_trips"),
+        )
+        for scope, holds in scopes.items()
+    )
+    counts = having(trips, *keys).groupBy(*keys).agg(F.array(*cells).alias("scopes"))
+    return having(counts.select(*keys, F.inline("scopes")), "plan_trips")

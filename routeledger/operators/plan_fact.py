@@ -2,13 +2,13 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from routeledger import rules
 from routeledger.functions import max_damage, month_label, times, total, work_measures
-from routeledger.operators.counts import plan_fact_counts, tally
-from routeledger.operators.filters import having, with_scopes
+from routeledger.operators.counts import plan_fact_counts, scoped_plan_fact_counts, tally
+from routeledger.operators.filters import having
 
 # Trips that agree in these columns have one price, and the daily report nets them off together.
 PRICE_GROUP = ("route", "direction", "distance_km", "tariff", "capacity", "service_date")
@@ -27,6 +27,18 @@ MEASURES = (
 )
 
 
+def _price_group(by: Sequence[str]) -> list[str]:
+    return list(dict.fromkeys([*by, *PRICE_GROUP]))
+
+
+def _summed_by_day(groups: DataFrame, fact: Column, by: Sequence[str]) -> DataFrame:
+    measures = work_measures("plan_trips", fact)
+    days = groups.groupBy(*by, "service_date").agg(
+        *(total(measure).alias(name) for name, measure in measures.items())
+    )
+    return days.withColumn("max_damage", max_damage("delta_trips", "delta_cost"))
+
+
 def daily_plan_fact(
     prepared: DataFrame, count_lost_groups: bool = False, by: Sequence[str] = ()
 ) -> DataFrame:
@@ -36,13 +48,9 @@ def daily_plan_fact(
     operator's convention, a price group in which nothing ran adds its plan but no loss, so a
     delta can be less than plan minus fact. `count_lost_groups` counts those losses too.
     """
-    groups = plan_fact_counts(prepared, list(dict.fromkeys([*by, *PRICE_GROUP])))
+    groups = plan_fact_counts(prepared, _price_group(by))
     fact = F.zeroifnull("fact_trips") if count_lost_groups else F.col("fact_trips")
-    measures = work_measures("plan_trips", fact)
-    days = groups.groupBy(*by, "service_date").agg(
-        *(total(measure).alias(name) for name, measure in measures.items())
-    )
-    return days.withColumn("max_damage", max_damage("delta_trips", "delta_cost"))
+    return _summed_by_day(groups, fact, by)
 
 
 def plan_fact_by_scope(
@@ -53,7 +61,9 @@ def plan_fact_by_scope(
     Price groups are formed within each scope. A group may be wholly lost at one site and run at
     another, so the company's figures are not the sum of the sites'.
     """
-    return daily_plan_fact(with_scopes(prepared, sites), by=["scope", *by])
+    scopes = {site: F.col("site") == site for site in sites} | {rules.COMPANY: F.lit(True)}
+    groups = scoped_plan_fact_counts(prepared, _price_group(by), scopes)
+    return _summed_by_day(groups, F.col("fact_trips"), ["scope", *by])
 
 
 def route_mileage(prepared: DataFrame) -> DataFrame:
