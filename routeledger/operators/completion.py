@@ -68,11 +68,13 @@ def completion_matrix(subtotals: DataFrame, days: Iterable[int] = DAYS_OF_MONTH)
         cell.alias("cell"),
         "completion_pct",
     )
-    return (
-        cells.groupBy("report_month", "fleet_column", "row_level", "route")
-        .pivot("cell", [*map(day_column, days), "month_total"])
-        .agg(F.max("completion_pct"))
+    row = ["report_month", "fleet_column", "row_level", "route"]
+    columns = (
+        F.expr(f"max(if(cell = '{name}', completion_pct, NULL)) AS {name}")
+        for name in [*map(day_column, days), "month_total"]
     )
+    # A row's cells are gathered first, or each task would send a wide, nearly empty row for them.
+    return cells.repartition(*row).groupBy(*row).agg(*columns)
 
 
 def site_summary(completion: DataFrame) -> DataFrame:
